@@ -1,0 +1,12 @@
+WITH covered_days AS (
+    SELECT unnest(generate_series(
+        make_date(coalesce(min(year(order_purchase_timestamp)), 2016), 1, 1),
+        make_date(coalesce(max(year(order_purchase_timestamp)), 2018), 12, 31),
+        INTERVAL 1 DAY))::DATE AS d
+    FROM typed_orders
+)
+SELECT d AS date_key, year(d)::INT AS year, month(d)::INT AS month, monthname(d) AS month_name,
+       day(d)::INT AS day, quarter(d)::INT AS quarter, dayname(d) AS weekday_name,
+       (isodow(d) > 5)::INT AS is_weekend, isodow(d)::INT AS weekday_number,
+       strftime(d, '%b') AS month_abbr, 'Q' || quarter(d) AS quarter_label
+FROM covered_days
