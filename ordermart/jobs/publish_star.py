@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import EXACT_TYPE
 from ordermart.model.calendar import DEFAULT_CALENDAR, Calendar, dim_date
+from ordermart.model.relationships import MODEL_TABLES
 from ordermart.model.star import (
     DIM_CUSTOMERS,
     DIM_DATE,
@@ -16,7 +17,6 @@ from ordermart.model.star import (
     DIM_SELLERS,
     FACT_ORDER_ITEMS,
     FACT_ORDERS,
-    PAYMENTS,
     STAR_COLUMNS,
     UNKNOWN_CATEGORY,
     StarSchema,
@@ -74,9 +74,15 @@ def publish_views(warehouse: Warehouse) -> None:
         warehouse.replace_view(name, f"{rows} |> SELECT {', '.join(STAR_COLUMNS[name])}")
 
 
+def create_session_views(star: StarSchema) -> None:
+    """Make the star's tables known to `spark.sql` in this session only, without writing anything."""
+    for name in MODEL_TABLES:
+        star[name].createOrReplaceTempView(name)
+
+
 def published_star(warehouse: Warehouse, calendar: Calendar = DEFAULT_CALENDAR) -> StarSchema:
     """The star as SQL users see it, read from the catalog by name."""
-    tables = LazyTables((*STAR_COLUMNS, PAYMENTS), lambda name: warehouse.spark.table(warehouse.qualified(name)))
+    tables = LazyTables(MODEL_TABLES, lambda name: warehouse.spark.table(warehouse.qualified(name)))
     return StarSchema(tables, calendar)
 
 

@@ -17,7 +17,7 @@ from ordermart.jobs.publish_star import publish_star
 from ordermart.model.calendar import DEFAULT_CALENDAR, Calendar
 from ordermart.model.slicers import of_known_orders
 from ordermart.model.slicing import slice_measures
-from ordermart.model.star import StarSchema
+from ordermart.model.star import StarSchema, build_star
 from ordermart.reports.analytics import ANALYTICAL_QUERIES
 from ordermart.sources.csv_files import csv_path, read_clean_csv, read_raw_csv
 from ordermart.sources.parquet_files import read_clean_tables, write_parquet_tables
@@ -49,6 +49,12 @@ def refresh(
     return star
 
 
+def read_refreshed_star(spark: SparkSession, output_folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> StarSchema:
+    """The star over the tables that the last refresh loaded. It needs no catalog."""
+    tables = VersionedFolder(spark, f"{output_folder}/warehouse").require_current().path
+    return build_star(spark, read_clean_tables(spark, tables), calendar)
+
+
 def yearly_headlines(star: StarSchema) -> DataFrame:
     """Orders, revenue, payments, delivery time and review score per year: a refresh at a glance."""
     measures = ("total_orders", "total_revenue", "total_payment_value", "avg_delivery_days", "avg_review_score")

@@ -117,13 +117,11 @@ def fact_rows(star: StarSchema, fact: str, columns: Iterable[str], filters: Filt
     if unrelated := wanted - _tables_reaching(fact):
         raise ValueError(f"{fact} is not related to {', '.join(sorted(unrelated))}.")
     by_order = fact == FACT_ORDER_ITEMS and wanted <= {DIM_CUSTOMERS, DIM_DATE}
-    rows = _with_aliases(star.order_sales if by_order else star[fact], fact)
+    rows = _with_model_columns(star.order_sales if by_order else star[fact], fact)
     return apply_filters(_attach_related(star, rows, fact, wanted), filters)
 
 
 def _attach_related(star: StarSchema, rows: DataFrame, table: str, wanted: set[str]) -> DataFrame:
-    if table in wanted:
-        rows = with_report_columns(rows, table)
     for link in RELATIONSHIPS:
         if link.from_table == table and wanted & _tables_reaching(link.to_table):
             rows = _attach_related(star, _follow(star, rows, link), link.to_table, wanted)
@@ -131,13 +129,18 @@ def _attach_related(star: StarSchema, rows: DataFrame, table: str, wanted: set[s
 
 
 def _follow(star: StarSchema, rows: DataFrame, link: Relationship) -> DataFrame:
-    if link.to_table == DIM_DATE:
-        return with_date_attributes(rows.withColumn(link.to_column, star.calendar.date_key(link.alias)))
-    return lookup(rows, _with_aliases(star[link.to_table], link.to_table), {link.alias: link.to_column})
-
-
-def _with_aliases(rows: DataFrame, table: str) -> DataFrame:
-    return rows.toDF(*(_ALIASES.get((table, column), column) for column in rows.columns))
+    table, on = link.to_table, {link.alias: link.to_column}
+    if table == DIM_DATE:
+        return with_date_columns(rows.withColumn(link.to_column, star.calendar.date_key(link.alias)))
+    if table == DIM_CUSTOMERS:
+        # The map label comes after the join, so an unknown customer gets that of a missing state.
+        return with_report_columns(lookup(rows, star[table], on), table)
+    return lookup(rows, _with_model_columns(star[table], table), on)
+
+
+def _with_model_columns(rows: DataFrame, table: str) -> DataFrame:
+    aliases = {column: alias for (owner, column), alias in _ALIASES.items() if owner == table}
+    return with_report_columns(rows, table).withColumnsRenamed(aliases)
 
 
 def _tables_reaching(table: str) -> set[str]:

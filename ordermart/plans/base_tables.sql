@@ -20,12 +20,12 @@ typed_items AS (
     SELECT * REPLACE (
         if(strftime(try_cast(shipping_limit_date AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = shipping_limit_date,
            try_cast(shipping_limit_date AS TIMESTAMP), NULL) AS shipping_limit_date,
-        nullif(price, 'NaN') AS price,
-        nullif(freight_value, 'NaN') AS freight_value)
+        if(isnan(price), NULL, price) AS price,
+        if(isnan(freight_value), NULL, freight_value) AS freight_value)
     FROM raw_order_items
 ),
 typed_payments AS (
-    SELECT * REPLACE (nullif(payment_value, 'NaN') AS payment_value) FROM raw_order_payments
+    SELECT * REPLACE (if(isnan(payment_value), NULL, payment_value) AS payment_value) FROM raw_order_payments
 ),
 typed_reviews AS (
     SELECT review_id, order_id, review_score, review_comment_title, review_comment_message,
@@ -37,7 +37,7 @@ typed_reviews AS (
 ),
 typed_products AS (
     SELECT product_id, product_category_name,
-           nullif(COLUMNS('.*_(?:lenght|qty|g|cm)$'), 'NaN') AS "\0",
+           if(isnan(COLUMNS('.*_(?:lenght|qty|g|cm)$')), NULL, COLUMNS('.*_(?:lenght|qty|g|cm)$')) AS "\0",
            product_weight_g IS NOT DISTINCT FROM 0 AS zero_weight_flag,
            product_category_name IS NULL AS missing_category_flag
     FROM raw_products

@@ -2,45 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.model.star import DIM_PRODUCTS
-from ordermart.plans.inputs import open_clean_orders, open_star
 from ordermart.sources.scratch import scratch_folder
-from ordermart.sources.tables import ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS, ORDER_UPDATES, ORDERS, Table
-from ordermart.streaming.job import ROW_ID, read_arriving
-from ordermart.streaming.orders import keep_clean_orders, keep_fact_orders, keep_order_status
-from ordermart.streaming.revenue import keep_daily_revenue
-from ordermart.streaming.reviews import keep_shared_review_flags
+from ordermart.streaming import landing
+from ordermart.streaming.reviews import ROW_ID
 
 
 def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and store orders as they arrive, and count their anomalies per purchase date."""
-    return keep_clean_orders(_stream(spark, data_dir, ORDERS), scratch_folder(spark, "clean-orders")).wait()
+    return landing.clean_orders(spark, data_dir, scratch_folder(spark, "clean-orders")).wait()
 
 
 def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's current status, from a feed with late and repeated updates."""
-    return keep_order_status(_stream(spark, data_dir, ORDER_UPDATES), scratch_folder(spark, "statuses")).wait()
+    return landing.order_status(spark, data_dir, scratch_folder(spark, "order-status")).wait()
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, orders and revenue per day and category, kept current as order lines arrive."""
-    orders, products = open_clean_orders(spark, data_dir), open_star(spark, data_dir)[DIM_PRODUCTS]
-    items = _stream(spark, data_dir, ORDER_ITEMS)
-    return keep_daily_revenue(items, orders, products, scratch_folder(spark, "daily-revenue")).wait()
+    return landing.daily_revenue(spark, data_dir, scratch_folder(spark, "daily-revenue")).wait()
 
 
 def stream_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's payment and review roll-ups, kept current as the three arrive separately."""
-    streams = (_stream(spark, data_dir, table) for table in (ORDERS, ORDER_PAYMENTS, ORDER_REVIEWS))
-    return keep_fact_orders(*streams, scratch_folder(spark, "fact-orders")).wait()
+    return landing.fact_orders(spark, data_dir, scratch_folder(spark, "fact-orders")).wait()
 
 
 def stream_shared_review_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review row with its shared-id flag, corrected when its id turns up again."""
-    reviews = _stream(spark, data_dir, ORDER_REVIEWS)
-    return keep_shared_review_flags(reviews, scratch_folder(spark, "review-flags")).wait().drop(ROW_ID)
-
-
-def _stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """The file source refuses the path of a single file, but takes a glob that matches only that."""
-    return read_arriving(spark, f"{data_dir}/{{{table.raw_name}}}.parquet", table)
+    job = landing.shared_review_flags(spark, data_dir, scratch_folder(spark, "review-flags"))
+    return job.wait().drop(ROW_ID)

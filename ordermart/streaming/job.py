@@ -1,4 +1,4 @@
-"""What the streaming jobs share: a file source, checkpoints, and sinks that are safe to replay.
+"""What the streaming jobs share: triggers, checkpoints, and sinks that are safe to replay.
 
 No row is ever too late here: a review can follow its order by months. So the jobs set no watermark,
 and keep their state in RocksDB, which is not limited by the executors' memory.
@@ -8,14 +8,10 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ordermart.sources.tables import Table, conformed_columns
 from ordermart.sources.upsert_table import UpsertTable
 
-ROW_ID = "row_id"
-
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,16 +20,6 @@ _STATE_SETTINGS = {
 }
 
 
-def read_arriving(spark: SparkSession, path: str, table: Table, files_per_batch: int = 1_000) -> DataFrame:
-    """A stream of the raw Parquet files that arrive in the folder, or match the glob, `path`.
-
-    Beside the table's columns, each row has a `ROW_ID` that stays the same if it is read again.
-    """
-    files = spark.readStream.schema(table.raw_schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    row_id = F.concat_ws("#", "_metadata.file_path", "_metadata.row_index").alias(ROW_ID)
-    return files.select(*conformed_columns(table.raw_schema), row_id)
-
-
 class StreamJob:
     """Streaming queries that end in one stored table, with all their files under `folder`.
 

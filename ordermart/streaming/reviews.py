@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.streaming.job import ROW_ID, StreamJob
+from ordermart.streaming.job import StreamJob
+
+# Tells repeated rows apart. The source supplies it, and gives the same one if a row is read again.
+ROW_ID = "row_id"
 
 _ROW = (ROW_ID, "review_id", "order_id", "review_score")
 _FLAG = "shared_review_id_flag"

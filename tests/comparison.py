@@ -13,7 +13,8 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for path in Path(data_dir).glob("raw_*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
+        # Parquet statistics leave out NaN, and by default DuckDB concludes from them that there is none.
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}', can_have_nan = true)")
     return connection
 
 
