@@ -1,4 +1,8 @@
-"""A stored summary per purchase month that follows order updates without a full rebuild."""
+"""A stored summary per purchase month that follows order updates without a full rebuild.
+
+Beside the summary lies a narrow ledger with each order's month, status and revenue, partitioned by
+month. An update then only needs the lines of the changed orders, and the ledger of their months.
+"""
 
 from datetime import date
 
@@ -6,65 +10,70 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions import money
-from ordermart.jobs.order_updates import OrderStore
+from ordermart.jobs.order_updates import first_versions, newer_versions
 from ordermart.model.calendar import DEFAULT_CALENDAR, Calendar
 from ordermart.model.star import line_totals, order_date_key
 from ordermart.operators.cleaning import is_delivered
+from ordermart.operators.joins import lookup
 from ordermart.sources.scratch import materialize
 from ordermart.sources.upsert_table import UpsertTable
 
 
 class MonthlySummary:
-    """The summary table under `folder`, kept in step with the orders in `store`."""
+    """The summary and its ledger under `folder`. Orders outside the calendar are in the ledger only."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, store: OrderStore, calendar: Calendar = DEFAULT_CALENDAR
-    ) -> None:
-        self.table = UpsertTable(spark, folder, ["year", "month"])
-        self._store, self._calendar = store, calendar
+    def __init__(self, spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> None:
+        self.table = UpsertTable(spark, f"{folder}/summary", ["year", "month"])
+        self.ledger = UpsertTable(spark, f"{folder}/ledger", ["order_id"], partition_by="purchase_month")
+        self._calendar = calendar
 
-    def rebuild(self, items: DataFrame) -> None:
-        """Summarise all stored orders."""
-        self.table.replace(self._summarize(self._store.orders.read(), items))
+    def rebuild(self, raw_orders: DataFrame, items: DataFrame) -> None:
+        """Start from a full export of the orders and their lines."""
+        self.ledger.replace(_with_revenue(first_versions(raw_orders).select(*self._entry()), items))
+        self.table.replace(_summarize(self.ledger.read()))
 
     def apply_updates(self, updates: DataFrame, items: DataFrame) -> list[date]:
-        """Merge `updates` into the store, redo the months that they touch, and return those months.
+        """Redo the months that hold or held an updated order, and return those months.
 
-        The summary is written before the orders. If the job stops in between, running it again
+        The summary is written before the ledger. If the job stops in between, running it again
         finds the same changes, and with them the months that the orders are leaving.
         """
-        stored = self._store.orders.read()
-        changes = materialize(self._store.prepare_merge(updates), "order-changes")
-        touched = self._touched_months(stored, changes)
+        ledger = self.ledger.read()
+        old_month = F.col("stored.purchase_month").alias("old_month")
+        moves = materialize(newer_versions(updates, ledger).select(*self._entry(), old_month), "moves")
+        changed_items = lookup(items, moves.select("order_id"), "order_id", "left_semi")
+        changes = materialize(_with_revenue(moves.drop("old_month"), changed_items), "ledger-changes")
+
+        touched = moves.select(F.explode(F.array("old_month", "purchase_month")).alias("purchase_month"))
+        touched = touched.dropna().distinct()
         months = sorted(row.purchase_month for row in touched.collect())
         if months:
-            merged = stored.join(changes, "order_id", "left_anti").unionByName(changes)
-            # The stored orders are partitioned by month, so the other months are not read.
-            redone = self._summarize(merged.where(F.col("purchase_month").isin(months)), items)
-            redone = materialize(redone, "redone-months")
+            merged = ledger.join(changes, "order_id", "left_anti").unionByName(changes)
+            redone = materialize(_summarize(merged.where(F.col("purchase_month").isin(months))), "months")
             emptied = touched.select(*_month_key()).join(redone, ["year", "month"], "left_anti")
             self.table.upsert(redone, removed_keys=emptied)
-        self._store.orders.upsert(changes)
+        self.ledger.upsert(changes)
         return months
 
-    def _touched_months(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """The months of the calendar that hold or held a changed order."""
-        before = stored.join(changes, "order_id", "left_semi")
-        months = before.unionByName(changes).select("purchase_month").distinct()
-        in_calendar = F.col("purchase_month").between(self._calendar.start.replace(day=1), self._calendar.end)
-        return materialize(months.where(in_calendar), "touched-months")
-
-    def _summarize(self, orders: DataFrame, items: DataFrame) -> DataFrame:
-        return (
-            orders.where(self._calendar.contains(order_date_key()))
-            .join(line_totals(items), "order_id", "left")
-            .groupBy(*_month_key())
-            .agg(
-                F.count("*").alias("total_orders"),
-                F.count_if(is_delivered()).alias("delivered_orders"),
-                money.total("item_total").alias("total_revenue"),
-            )
+    def _entry(self) -> list[Column | str]:
+        month = F.trunc(self._calendar.date_key(order_date_key()), "month").alias("purchase_month")
+        return ["order_id", "exported_at", "update_id", month, is_delivered().alias("delivered")]
+
+
+def _with_revenue(entries: DataFrame, items: DataFrame) -> DataFrame:
+    return entries.join(line_totals(items).select("order_id", F.col("item_total").alias("revenue")), "order_id", "left")
+
+
+def _summarize(ledger: DataFrame) -> DataFrame:
+    return (
+        ledger.where(F.isnotnull("purchase_month"))
+        .groupBy(*_month_key())
+        .agg(
+            F.count("*").alias("total_orders"),
+            F.count_if("delivered").alias("delivered_orders"),
+            money.total("revenue").alias("total_revenue"),
         )
+    )
 
 
 def _month_key() -> list[Column]:

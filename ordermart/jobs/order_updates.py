@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.model.star import order_date_key
 from ordermart.operators.cleaning import clean_table
 from ordermart.operators.joins import lookup, mark_found
 from ordermart.sources.scratch import materialize
@@ -25,17 +24,12 @@ class OrderStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.orders = UpsertTable(spark, f"{folder}/orders", ["order_id"], partition_by="purchase_month")
+        self.orders = UpsertTable(spark, f"{folder}/orders", ["order_id"])
         self.quarantine = UpsertTable(spark, f"{folder}/quarantine", ["update_id"])
 
     def initialize(self, raw_orders: DataFrame) -> None:
-        """Start the table from a full export, which counts as older than any update."""
-        origin = {
-            "change": F.lit(KEPT),
-            "update_id": F.lit(None).cast(BIGINT),
-            "exported_at": F.lit(None).cast(TIMESTAMP),
-        }
-        self.orders.replace(_as_stored(clean_table(raw_orders, ORDERS).withColumns(origin)))
+        """Start the table from a full export."""
+        self.orders.replace(_as_stored(first_versions(raw_orders).withColumn("change", F.lit(KEPT))))
 
     def append(self, updates: DataFrame) -> DataFrame:
         """Add the first export of each new order, and never change a stored one.
@@ -52,18 +46,9 @@ class OrderStore:
 
     def merge(self, updates: DataFrame) -> None:
         """Let each order's latest update replace or add its whole row, with the flags worked out anew."""
-        self.orders.upsert(self.prepare_merge(updates))
-
-    def prepare_merge(self, updates: DataFrame) -> DataFrame:
-        """Quarantine the updates without an order id, and return the rows that `merge` would store."""
         self._set_aside(updates.where(F.isnull("order_id")).distinct().withColumn("outcome", F.lit(NULL_KEY)))
-        row = F.struct(*ORDER_UPDATES.raw_schema.names)
-        latest = updates.dropna(subset="order_id").groupBy("order_id").agg(F.max_by(row, _recency()).alias("row"))
-        stored = self.orders.read().select("order_id", F.col("change").alias("was"), _recency().alias("stored_recency"))
-        is_newer = F.isnull("stored_recency.update_id") | (_recency() > F.col("stored_recency"))
-        change = F.when(F.col("was").isin(KEPT, UPDATED), UPDATED).otherwise(INSERTED)
-        candidates = clean_table(latest.select("row.*"), ORDER_UPDATES).join(stored, "order_id", "left")
-        return _as_stored(candidates.where(is_newer).withColumn("change", change))
+        change = F.when(F.col("stored.change").isin(KEPT, UPDATED), UPDATED).otherwise(INSERTED)
+        self.orders.upsert(_as_stored(newer_versions(updates, self.orders.read()).withColumn("change", change)))
 
     def _judge(self, updates: DataFrame) -> DataFrame:
         stored = self.orders.read().select("order_id", F.col("update_id").alias("stored_update"))
@@ -88,6 +73,24 @@ class OrderStore:
         self.quarantine.upsert(refused)
 
 
+def first_versions(raw_orders: DataFrame) -> DataFrame:
+    """The cleaned orders of a full export. They have no update id, and so are older than any update."""
+    origin = {"update_id": F.lit(None).cast(BIGINT), "exported_at": F.lit(None).cast(TIMESTAMP)}
+    return clean_table(raw_orders, ORDERS).withColumns(origin)
+
+
+def newer_versions(updates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each order's latest update, cleaned, unless `stored` already has that update or a later one.
+
+    The row that it supersedes, if any, comes along in the struct column `stored`.
+    """
+    row = F.struct(*ORDER_UPDATES.raw_schema.names)
+    latest = updates.dropna(subset="order_id").groupBy("order_id").agg(F.max_by(row, _recency()).alias("row"))
+    current = stored.select("order_id", F.struct(*stored.columns).alias("stored"))
+    is_newer = F.isnull("stored.update_id") | (_recency() > F.struct("stored.exported_at", "stored.update_id"))
+    return clean_table(latest.select("row.*"), ORDER_UPDATES).join(current, "order_id", "left").where(is_newer)
+
+
 def _recency() -> Column:
     """Sorts the updates of an order from the earliest to the latest."""
     return F.struct("exported_at", "update_id")
@@ -95,5 +98,4 @@ def _recency() -> Column:
 
 def _as_stored(orders: DataFrame) -> DataFrame:
     order_id, *details = (*ORDERS.raw_schema.names, "delivery_time_days", *ORDERS.flag_columns)
-    purchase_month = F.trunc(order_date_key(), "month").alias("purchase_month")
-    return orders.select(order_id, "change", "update_id", *details, "exported_at", purchase_month)
+    return orders.select(order_id, "change", "update_id", *details, "exported_at")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordermart.jobs.snapshot import write_snapshot
 from ordermart.model.star import StarSchema
 from ordermart.operators.reshape import union_labelled
-from ordermart.reports.dashboard import PAGES
+from ordermart.reports.dashboard import ATTRIBUTES_IN_USE, PAGES
 from ordermart.sources.parquet_files import write_parquet_tables
 from ordermart.sources.table_sets import LazyTables, NamedTables
 from ordermart.sources.versioned_folder import VersionedFolder
@@ -19,7 +19,7 @@ def publish_dashboard(spark: SparkSession, star: StarSchema, folder: str) -> Nam
 
     All datasets become current together, so two pages never show different refreshes.
     """
-    snapshot = write_snapshot(spark, star, f"{folder}/model")
+    snapshot = write_snapshot(spark, star, f"{folder}/model", ATTRIBUTES_IN_USE)
     datasets = LazyTables(_DATASETS, lambda name: _DATASETS[name](snapshot))
     with VersionedFolder(spark, f"{folder}/datasets").draft() as draft:
         stored = write_parquet_tables(spark, datasets, draft)

@@ -4,26 +4,35 @@ The joins that build the facts are paid for once, and every report made from the
 same rows even while the clean tables move on.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.model.calendar import Calendar
-from ordermart.model.relationships import MODEL_TABLES, RELATIONSHIPS, Relationship, with_report_columns
-from ordermart.model.star import StarSchema
+from ordermart.model.relationships import MODEL_TABLES, RELATIONSHIPS, Relationship, widened_fact, with_report_columns
+from ordermart.model.star import FACT_ORDER_ITEMS, FACT_ORDERS, StarSchema
 from ordermart.operators.reshape import union_all
 from ordermart.sources.parquet_files import write_parquet_tables
 from ordermart.sources.table_sets import LazyTables
 from ordermart.sources.versioned_folder import VersionedFolder
 
 
-def write_snapshot(spark: SparkSession, star: StarSchema, folder: str) -> StarSchema:
-    """Replace the snapshot in `folder` with the seven model tables and their calculated columns."""
-    tables = {name: with_report_columns(star[name], name) for name in MODEL_TABLES}
+def write_snapshot(spark: SparkSession, star: StarSchema, folder: str, attributes: Sequence[str] = ()) -> StarSchema:
+    """Replace the snapshot in `folder` with the seven model tables and their calculated columns.
+
+    Dimension columns named in `attributes` are also stored on the facts, which saves reports their joins.
+    """
+
+    def stored_form(name: str) -> DataFrame:
+        if name in (FACT_ORDER_ITEMS, FACT_ORDERS):
+            return widened_fact(star, name, attributes)
+        return with_report_columns(star[name], name)
+
     start, end = star.calendar.start.isoformat(), star.calendar.end.isoformat()
     with VersionedFolder(spark, folder).draft(calendar_start=start, calendar_end=end) as draft:
-        stored = write_parquet_tables(spark, tables, draft)
+        stored = write_parquet_tables(spark, LazyTables(MODEL_TABLES, stored_form), draft)
     return StarSchema(stored, star.calendar)
 
 

@@ -14,6 +14,7 @@ from ordermart.functions.timestamps import SECONDS_PER_DAY, seconds_between
 from ordermart.learning.common import HOLD_OUT_FROM, clipped, is_before
 from ordermart.operators.cleaning import EXTREME_DELAY_DAYS
 from ordermart.operators.reshape import union_all
+from ordermart.sources.scratch import materialize
 
 HIGHEST_LOW_SCORE = 2
 
@@ -29,16 +30,22 @@ def split(fact_orders: DataFrame, hold_out_from: date = HOLD_OUT_FROM) -> tuple[
 
 
 def train(labelled_orders: DataFrame) -> PipelineModel:
-    """Fit the model on orders that have a `low_review` label."""
-    features = _features()
-    examples = labelled_orders.select(F.col("low_review").cast("double").alias("label"), *named(features))
-    # One neutral example of each label keeps the fit defined when the orders have only one, or none.
-    prior = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
+    """Fit the model on orders that have a `low_review` label.
+
+    Orders with the same label and the same features, to the day, become one weighted example. So the
+    orders are read once, and the solver iterates over a few thousand rows however many there are.
+    """
+    features = {name: F.rint(feature) for name, feature in _features().items()}
+    orders = labelled_orders.select(F.col("low_review").cast("double").alias("label"), *named(features))
+    # One neutral order of each label keeps the fit defined when the real ones have only one, or none.
+    prior = orders.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
+    examples = union_all([orders, prior]).fillna(0.0).groupBy("label", *features).count()
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="features"),
-        LogisticRegression(regParam=0.001, tol=1e-4),
+        LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(union_all([examples, prior]).fillna(0.0))
+    # In a fixed order, the same examples give the same model to the last digit.
+    return Pipeline(stages=stages).fit(materialize(examples.orderBy("label", *features), "review-examples"))
 
 
 def predict(model: PipelineModel, orders: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.columns import ColumnOrName, as_column
 
+# Looking a name up is several times faster than formatting the date.
+_MONTHS = "January February March April May June July August September October November December"
+_WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday"
 _SATURDAY = 5
 
 
@@ -63,10 +66,10 @@ def with_date_attributes(rows: DataFrame) -> DataFrame:
         {
             "year": F.year("date_key"),
             "month": F.month("date_key"),
-            "month_name": F.date_format("date_key", "MMMM"),
+            "month_name": F.get(F.split(F.lit(_MONTHS), " "), F.month("date_key") - 1),
             "day": F.dayofmonth("date_key"),
             "quarter": F.quarter("date_key"),
-            "weekday_name": F.date_format("date_key", "EEEE"),
+            "weekday_name": F.get(F.split(F.lit(_WEEKDAYS), " "), F.weekday("date_key")),
             "is_weekend": (F.weekday("date_key") >= _SATURDAY).cast("int"),
         }
     )

@@ -20,9 +20,12 @@ from ordermart.model.star import (
     DIM_SELLERS,
     FACT_ORDER_ITEMS,
     FACT_ORDERS,
+    ORDER_KEYS,
+    ORDER_LINES,
     PAYMENTS,
     STAR_COLUMNS,
     StarSchema,
+    line_totals,
 )
 from ordermart.operators.joins import lookup
 from ordermart.sources.tables import ORDER_PAYMENTS
@@ -42,14 +45,15 @@ class Relationship:
     alias: str
 
 
+# Payments come first, because they reach dates and customers only once their orders are joined.
 RELATIONSHIPS = (
+    Relationship(PAYMENTS, "order_id", FACT_ORDERS, "order_id", "payment_order_id"),
+    Relationship(FACT_ORDERS, "order_date_key", DIM_DATE, "date_key", "order_date_key"),
+    Relationship(FACT_ORDERS, "customer_id", DIM_CUSTOMERS, "customer_id", "order_customer_id"),
     Relationship(FACT_ORDER_ITEMS, "order_date_key", DIM_DATE, "date_key", "line_date_key"),
-    Relationship(FACT_ORDER_ITEMS, "product_id", DIM_PRODUCTS, "product_id", "line_product_id"),
     Relationship(FACT_ORDER_ITEMS, "seller_id", DIM_SELLERS, "seller_id", "line_seller_id"),
+    Relationship(FACT_ORDER_ITEMS, "product_id", DIM_PRODUCTS, "product_id", "line_product_id"),
     Relationship(FACT_ORDER_ITEMS, "customer_id", DIM_CUSTOMERS, "customer_id", "line_customer_id"),
-    Relationship(FACT_ORDERS, "order_date_key", DIM_DATE, "date_key", "order_date_key"),
-    Relationship(FACT_ORDERS, "customer_id", DIM_CUSTOMERS, "customer_id", "order_customer_id"),
-    Relationship(PAYMENTS, "order_id", FACT_ORDERS, "order_id", "payment_order_id"),
 )
 
 # The calculated columns that the report adds to the star's tables.
@@ -110,26 +114,51 @@ def fact_rows(star: StarSchema, fact: str, columns: Iterable[str], filters: Filt
     """The rows of `fact` that pass the filters which reach it, with the model `columns` attached.
 
     Only the tables that are asked for are joined. A row without a match stays, with nulls in that
-    table's columns. When nothing below an order is asked of the lines, they come rolled up to orders.
+    table's columns. When nothing below an order is asked of the lines, they may come added up by order.
     """
     filters = {column: slicer for column, slicer in (filters or {}).items() if reaches(column, fact)}
-    wanted = {table_of(column) for column in (*columns, *filters)}
-    if unrelated := wanted - _tables_reaching(fact):
-        raise ValueError(f"{fact} is not related to {', '.join(sorted(unrelated))}.")
-    by_order = fact == FACT_ORDER_ITEMS and wanted <= {DIM_CUSTOMERS, DIM_DATE}
-    rows = _with_model_columns(star.order_sales if by_order else star[fact], fact)
-    return apply_filters(_attach_related(star, rows, fact, wanted), filters)
+    wanted = {*columns, *filters}
+    if unrelated := sorted(column for column in wanted if not reaches(column, fact)):
+        raise ValueError(f"The columns {unrelated} do not reach {fact}.")
+    if fact == FACT_ORDER_ITEMS and ORDER_LINES in star.tables:
+        rows = _lines_from_halves(star, wanted)
+    else:
+        rows = _attach_related(star, _with_model_columns(star[fact], fact), wanted)
+    return apply_filters(rows, filters)
+
+
+def widened_fact(star: StarSchema, fact: str, attributes: Iterable[str] = ()) -> DataFrame:
+    """A fact with its calculated columns, and those of the dimension `attributes` that reach it.
+
+    Once such a fact is stored, `fact_rows` finds the attributes on it and skips their joins.
+    """
+    own = [*STAR_COLUMNS[fact], *REPORT_COLUMNS.get(fact, ())]
+    added = [attribute for attribute in attributes if reaches(attribute, fact)]
+    columns = [*(_ALIASES.get((fact, column), column) for column in own), *added]
+    return fact_rows(star, fact, columns).select(*columns).toDF(*own, *added)
+
+
+def _lines_from_halves(star: StarSchema, wanted: set[str]) -> DataFrame:
+    """Customers are joined once per order and not once per line, and lines are added up early if possible."""
+    by_order = {table_of(column) for column in wanted} <= {DIM_CUSTOMERS, DIM_DATE}
+    lines, orders = (
+        _attach_related(star, _with_model_columns(half, FACT_ORDER_ITEMS), wanted)
+        for half in (line_totals(star[ORDER_LINES]) if by_order else star[ORDER_LINES], star[ORDER_KEYS])
+    )
+    return lines.join(orders, "line_order_id") if by_order else lookup(lines, orders, "line_order_id", "inner")
 
 
-def _attach_related(star: StarSchema, rows: DataFrame, table: str, wanted: set[str]) -> DataFrame:
+def _attach_related(star: StarSchema, rows: DataFrame, wanted: set[str]) -> DataFrame:
     for link in RELATIONSHIPS:
-        if link.from_table == table and wanted & _tables_reaching(link.to_table):
-            rows = _attach_related(star, _follow(star, rows, link), link.to_table, wanted)
+        missing_tables = {table_of(column) for column in wanted.difference(rows.columns)}
+        if link.alias in rows.columns and missing_tables & _tables_reaching(link.to_table):
+            rows = _follow(star, rows, link)
     return rows
 
 
 def _follow(star: StarSchema, rows: DataFrame, link: Relationship) -> DataFrame:
     table, on = link.to_table, {link.alias: link.to_column}
+    rows = rows.drop(*(column for column in rows.columns if MODEL_COLUMNS.get(column) == table))
     if table == DIM_DATE:
         return with_date_columns(rows.withColumn(link.to_column, star.calendar.date_key(link.alias)))
     if table == DIM_CUSTOMERS:

@@ -28,8 +28,10 @@ FACT_ORDER_ITEMS = "fact_order_items"
 FACT_ORDERS = "fact_orders"
 PAYMENTS = ORDER_PAYMENTS.clean_name
 
-# The line fact rolled up to orders. It is a shortcut for reports, not a published object.
-ORDER_SALES = "order_sales"
+# The two halves of the line fact. A star that is not stored offers them too, so that reports can
+# shrink each half before joining them.
+ORDER_LINES = "order_lines"
+ORDER_KEYS = "order_keys"
 
 UNKNOWN_CATEGORY = "unknown"
 
@@ -86,11 +88,6 @@ class StarSchema:
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
-    @property
-    def order_sales(self) -> DataFrame:
-        """Line amounts with their order, customer and date, on as few rows as can be had for free."""
-        return self[ORDER_SALES if ORDER_SALES in self.tables else FACT_ORDER_ITEMS]
-
 
 def build_star(spark: SparkSession, clean: Tables, calendar: Calendar = DEFAULT_CALENDAR) -> StarSchema:
     """The star as lazy DataFrames. Spark drops the joins and columns that a query does not use."""
@@ -102,7 +99,8 @@ def build_star(spark: SparkSession, clean: Tables, calendar: Calendar = DEFAULT_
         FACT_ORDER_ITEMS: lambda: fact_order_items(clean[ORDER_ITEMS], clean[ORDERS]),
         FACT_ORDERS: lambda: fact_orders(clean[ORDERS], clean[ORDER_PAYMENTS], clean[ORDER_REVIEWS]),
         PAYMENTS: lambda: clean[ORDER_PAYMENTS],
-        ORDER_SALES: lambda: line_totals(clean[ORDER_ITEMS]).join(_order_keys(clean[ORDERS]), "order_id"),
+        ORDER_LINES: lambda: _order_lines(clean[ORDER_ITEMS]),
+        ORDER_KEYS: lambda: _order_keys(clean[ORDERS]),
     }
     return StarSchema(LazyTables(builders, lambda name: builders[name]()), calendar)
 
@@ -126,8 +124,8 @@ def dim_products(products: DataFrame, translations: DataFrame) -> DataFrame:
 
 def fact_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per line of a known order, whatever the order's status."""
-    placed = lookup(items.dropna(subset="order_id"), _order_keys(orders), "order_id", "inner")
-    return placed.withColumn("item_total", item_total()).select(*STAR_COLUMNS[FACT_ORDER_ITEMS])
+    placed = lookup(_order_lines(items), _order_keys(orders), "order_id", "inner")
+    return placed.select(*STAR_COLUMNS[FACT_ORDER_ITEMS])
 
 
 def fact_orders(orders: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -176,5 +174,9 @@ def review_totals(reviews: DataFrame) -> DataFrame:
     )
 
 
+def _order_lines(items: DataFrame) -> DataFrame:
+    return items.where(F.isnotnull("order_id")).withColumn("item_total", item_total())
+
+
 def _order_keys(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", "customer_id", order_date_key().alias("order_date_key"))

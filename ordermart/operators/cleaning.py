@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.timestamps import SECONDS_PER_DAY, elapsed_days, parse_timestamp, seconds_between
-from ordermart.operators.joins import mark_found
 from ordermart.sources.table_sets import LazyTables, Tables
 from ordermart.sources.tables import ORDER_REVIEWS, ORDER_UPDATES, ORDERS, PRODUCTS, Table, conform_schema
 
@@ -62,10 +61,15 @@ def flag_extreme_delay(orders: DataFrame, days: int = EXTREME_DELAY_DAYS) -> Dat
 def flag_shared_review_id(reviews: DataFrame) -> DataFrame:
     """Flag every row whose review id is on more than one row. Null ids equal each other.
 
-    The ids are counted and looked up, because a window would send all rows of one id to one task.
+    The ids are counted and joined back, because a window would send all rows of one id to one task.
+    The join is on plain equality, so that Spark drops it from queries that do not read the flag. The
+    rebalance gives it a shuffle of its own, in which Spark can split a hot id.
     """
-    shared_ids = reviews.groupBy("review_id").count().where(F.col("count") > 1).select("review_id")
-    return mark_found(reviews, shared_ids, "review_id", "shared_review_id_flag")
+    keys = {"_id": F.coalesce("review_id", F.lit("")), "_no_id": F.isnull("review_id")}
+    keyed = reviews.withColumns(keys)
+    shared = keyed.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1).hint("rebalance")
+    flag = F.isnotnull("_rows").alias("shared_review_id_flag")
+    return keyed.join(shared, list(keys), "left").select(*reviews.columns, flag)
 
 
 def flag_zero_weight(products: DataFrame) -> DataFrame:

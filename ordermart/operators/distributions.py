@@ -27,6 +27,11 @@ def sliced_frequencies(values: DataFrame) -> DataFrame:
     return materialize(sliced, "frequencies")
 
 
+def column_frequencies(rows: DataFrame, column: str) -> DataFrame:
+    """The `sliced_frequencies` of one numeric column."""
+    return sliced_frequencies(rows.select(F.lit(0).alias("series"), F.col(column).cast("double").alias("value")))
+
+
 def summarize(frequencies: DataFrame) -> DataFrame:
     """Per series of `sliced_frequencies`: count, sum, mean, sample deviation, extremes and quartiles."""
     deviation = F.col("value").cast("double") - F.col("mean")
@@ -61,7 +66,10 @@ def _with_ranks(frequencies: DataFrame) -> DataFrame:
     up_to_value = F.sum("frequency").over(Window.partitionBy("series", "slice").orderBy("value"))
     # There is at most one row of `slices` for each series plus one for each partition.
     located = frequencies.join(F.broadcast(slices), ["series", "slice"])
-    return located.withColumn("first_rank", F.col("slice_start") + up_to_value - F.col("frequency"))
+    # Hashing so few slices would pile several into one task, so each is sent to a partition of its own.
+    (last_slice,) = frequencies.agg(F.zeroifnull(F.max("slice"))).first()
+    spread = located.repartitionById(last_slice + 1, "slice")
+    return spread.withColumn("first_rank", F.col("slice_start") + up_to_value - F.col("frequency"))
 
 
 def _quantile(share: float) -> Column:

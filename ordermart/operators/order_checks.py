@@ -1,14 +1,13 @@
 """Checks on the course of an order, from purchase to delivery. They take cleaned orders."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.timestamps import SECONDS_PER_DAY
 from ordermart.operators.cleaning import SUSPICIOUS_APPROVAL_DAYS, approval_gap_seconds
-from ordermart.operators.distributions import QUARTILES
+from ordermart.operators.distributions import QUARTILES, column_frequencies, summarize
 from ordermart.operators.joins import with_totals
-from ordermart.operators.profiling import describe_numeric, null_cells, value_counts
-from ordermart.operators.quality import full_row_duplicates
+from ordermart.operators.profiling import null_cells, value_counts
 from ordermart.sources.scratch import materialize
 from ordermart.sources.tables import ORDERS
 
@@ -44,20 +43,16 @@ def approval_gaps(orders: DataFrame) -> DataFrame:
     return timed.where(F.col("gap_seconds") > 0)
 
 
-def approval_gap_stats(gaps: DataFrame) -> DataFrame:
-    """One row: the number of `approval_gaps`, and their distribution in seconds."""
-    statistics = ("mean", "std", "min", *QUARTILES, "max")
-    return describe_numeric({"gaps": gaps.select("gap_seconds")}).select(
-        F.col("value_count").alias("gap_count"), *(F.col(name).alias(f"{name}_seconds") for name in statistics)
-    )
+def approval_gap_split(gaps: DataFrame, days: int = SUSPICIOUS_APPROVAL_DAYS) -> DataFrame:
+    """One row: the number of `approval_gaps`, of those longer than `days`, and of the minor rest."""
+    return _count_gaps(gaps.select(F.col("gap_seconds").alias("value"), F.lit(1).alias("frequency")), days)
 
 
-def approval_gap_split(gaps: DataFrame, days: int = SUSPICIOUS_APPROVAL_DAYS) -> DataFrame:
-    """One row: how many `approval_gaps` are longer than `days`, and how many are not."""
-    suspicious = F.col("gap_seconds") > days * SECONDS_PER_DAY
-    return gaps.agg(
-        F.count_if(suspicious).alias("suspicious_count"), F.count_if(~suspicious).alias("minor_count")
-    )
+def approval_gap_stats(gaps: DataFrame, days: int = SUSPICIOUS_APPROVAL_DAYS) -> DataFrame:
+    """One row: the counts of `approval_gap_split`, and the gaps' distribution in seconds."""
+    frequencies = column_frequencies(gaps, "gap_seconds")
+    statistics = (F.col(name).alias(f"{name}_seconds") for name in ("mean", "std", "min", *QUARTILES, "max"))
+    return with_totals(_count_gaps(frequencies, days), summarize(frequencies).select(*statistics))
 
 
 def top_approval_gaps(gaps: DataFrame, count: int = 15, days: int = SUSPICIOUS_APPROVAL_DAYS) -> DataFrame:
@@ -96,28 +91,36 @@ def suspicious_approval_batches(orders: DataFrame) -> DataFrame:
 def validation_report(raw_orders: DataFrame, clean_orders: DataFrame) -> DataFrame:
     """One row that compares cleaned with raw orders; `passed` tells whether they are fit to export."""
     new_columns = sum(field.name in clean_orders.columns for field in ORDERS.added_fields)
-    has_days = "delivery_time_days" in clean_orders.columns
-    before = raw_orders.agg(
-        F.count("*").alias("raw_rows"), null_cells(raw_orders.columns).alias("raw_null_cells")
-    )
-    after = clean_orders.agg(
-        F.count("*").alias("clean_rows"),
-        null_cells(raw_orders.columns).alias("clean_null_cells"),
-        (null_cells(["delivery_time_days"]) if has_days else F.count("*")).alias("null_delivery_days"),
-        F.lit(new_columns).alias("new_columns"),
+    before = raw_orders.agg(F.count("*").alias("raw_rows"), null_cells(raw_orders.columns).alias("raw_null_cells"))
+
+    def nulls_in(columns: list[str]) -> Column:
+        """A column that cleaning failed to add counts as null on every row."""
+        nulls = sum(F.isnull(column).cast("int") if column in clean_orders.columns else 1 for column in columns)
+        return F.zeroifnull(F.sum(F.col("count") * nulls))
+
+    copies = clean_orders.groupBy(*clean_orders.columns).count()
+    after = copies.agg(
+        F.zeroifnull(F.sum("count")).alias("clean_rows"),
+        F.zeroifnull(F.sum(F.col("count") - 1)).alias("duplicate_rows"),
+        nulls_in(raw_orders.columns).alias("clean_null_cells"),
+        nulls_in(["delivery_time_days"]).alias("null_delivery_days"),
     )
-    passed = (
-        (F.col("raw_rows") == F.col("clean_rows"))
-        & (F.col("duplicate_rows") == 0)
-        & (F.col("new_columns") == len(ORDERS.added_fields))
-    )
-    return with_totals(with_totals(before, after), full_row_duplicates(clean_orders)).select(
+    rows_intact = (F.col("raw_rows") == F.col("clean_rows")) & (F.col("duplicate_rows") == 0)
+    return with_totals(after, before).select(
         "raw_rows",
         "clean_rows",
         "duplicate_rows",
         "raw_null_cells",
         "clean_null_cells",
         "null_delivery_days",
-        "new_columns",
-        passed.alias("passed"),
+        F.lit(new_columns).alias("new_columns"),
+        (rows_intact & F.lit(new_columns == len(ORDERS.added_fields))).alias("passed"),
+    )
+
+
+def _count_gaps(frequencies: DataFrame, days: int) -> DataFrame:
+    suspicious = F.when(F.col("value") > days * SECONDS_PER_DAY, F.col("frequency"))
+    counts = frequencies.agg(
+        F.zeroifnull(F.sum("frequency")).alias("gap_count"), F.zeroifnull(F.sum(suspicious)).alias("suspicious_count")
     )
+    return counts.withColumn("minor_count", F.col("gap_count") - F.col("suspicious_count"))

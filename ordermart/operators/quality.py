@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.statistics import FENCE_WIDTH, upper_fence
 from ordermart.functions.text import is_untidy
-from ordermart.operators.distributions import sliced_frequencies, summarize
+from ordermart.operators.distributions import column_frequencies, summarize
 from ordermart.operators.joins import lookup, with_totals
 from ordermart.operators.reshape import aggregate_to_rows, first_rows, union_all
 from ordermart.sources.table_sets import Tables
@@ -91,8 +91,7 @@ def iqr_outliers(rows: DataFrame, column: str, width: float = FENCE_WIDTH) -> Da
 
     There is no lower fence: for waiting times and amounts only the long tail is of interest.
     """
-    values = rows.select(F.lit(0).alias("series"), F.col(column).cast("double").alias("value"))
-    frequencies = sliced_frequencies(values)
+    frequencies = column_frequencies(rows, column)
     fence = summarize(frequencies).select("q1", "q3", upper_fence("q1", "q3", width).alias("upper_bound"))
     outliers = F.when(F.col("value") > F.col("upper_bound"), F.col("frequency"))
     return with_totals(frequencies, fence).agg(

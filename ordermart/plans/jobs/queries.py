@@ -1,6 +1,6 @@
 """Run a job that writes, in a scratch folder and a namespace of its own, and report on what it stored."""
 
-import uuid
+import hashlib
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from ordermart.jobs.guards import PrimaryKeyError
 from ordermart.jobs.load import append_load
 from ordermart.jobs.monthly_summary import MonthlySummary
 from ordermart.jobs.order_updates import OrderStore
-from ordermart.jobs.publish_star import model_inventory, publish_star
+from ordermart.jobs.publish_star import create_session_views, model_inventory, publish_star
 from ordermart.jobs.snapshot import check_relationships, write_snapshot
 from ordermart.operators.reshape import union_all
 from ordermart.plans.inputs import open_clean, open_star
@@ -26,7 +26,7 @@ from ordermart.sources.warehouse import Warehouse
 def load_clean_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the clean CSV exports into an empty warehouse, and show that a second load is refused."""
     exports = clean_to_csv(spark, read_raw_tables(spark, data_dir), scratch_folder(spark, "exports"))
-    warehouse = _empty_warehouse(spark)
+    warehouse = _empty_warehouse(spark, "load", data_dir)
     rows_loaded = append_load(spark, exports, warehouse)
     with suppress(PrimaryKeyError):
         append_load(spark, exports, warehouse)
@@ -45,9 +45,9 @@ def load_clean_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the clean tables, publish the star over them for SQL users, and list its six objects."""
-    warehouse = _empty_warehouse(spark)
+    warehouse = _empty_warehouse(spark, "star", data_dir)
     append_load(spark, open_clean(spark, data_dir), warehouse)
-    publish_star(warehouse)
+    create_session_views(publish_star(warehouse))
     return model_inventory(warehouse)
 
 
@@ -72,14 +72,14 @@ def merge_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the order updates into the stored orders, and return the merged table."""
     store = _stored_orders(spark, data_dir)
     store.merge(read_raw_table(spark, data_dir, ORDER_UPDATES))
-    return store.orders.read().drop("exported_at", "purchase_month")
+    return store.orders.read().drop("exported_at")
 
 
 def incremental_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a monthly summary, redo only the months that the order updates touch, and return it."""
     items = read_raw_table(spark, data_dir, ORDER_ITEMS)
-    summary = MonthlySummary(spark, scratch_folder(spark, "monthly-summary"), _stored_orders(spark, data_dir))
-    summary.rebuild(items)
+    summary = MonthlySummary(spark, scratch_folder(spark, "monthly-summary"))
+    summary.rebuild(read_raw_table(spark, data_dir, ORDERS), items)
     summary.apply_updates(read_raw_table(spark, data_dir, ORDER_UPDATES), items)
     return summary.table.read()
 
@@ -89,8 +89,10 @@ def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_buyers(store_daily_buyers(spark, open_star(spark, data_dir), scratch_folder(spark, "buyers")))
 
 
-def _empty_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, f"ordermart_{uuid.uuid4().hex[:12]}", scratch_folder(spark, "warehouse"))
+def _empty_warehouse(spark: SparkSession, job: str, data_dir: str) -> Warehouse:
+    """Runs of one job on one folder share a namespace, so each replaces the objects of the last."""
+    namespace = f"ordermart_{job}_{hashlib.sha256(str(data_dir).encode()).hexdigest()[:8]}"
+    return Warehouse(spark, namespace, scratch_folder(spark, "warehouse"))
 
 
 def _stored_orders(spark: SparkSession, data_dir: str) -> OrderStore:

@@ -1,4 +1,4 @@
-"""What the raw tables hold, before anything is changed."""
+"""What the tables hold: shapes, types, nulls, distributions and frequent values."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +59,12 @@ def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled("table_name", info)
 
 
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls of each column after cleaning, where unreadable timestamps count too."""
+    clean = open_clean(spark, data_dir)
+    return union_labelled("table_name", {table.clean_name: profiling.null_counts(rows) for table, rows in clean.items()})
+
+
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread and exact quartiles of each numeric column, and of delivery time."""
     delivery_times = open_clean_orders(spark, data_dir).select("delivery_time_days")
@@ -87,6 +93,13 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled("table_name", counts).orderBy("table_name", F.desc("row_count"), "value")
 
 
+def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sorted list of order statuses, payment types and states, as a slicer would offer them."""
+    raw = read_raw_tables(spark, data_dir)
+    domains = {name: profiling.distinct_values(raw[table], name).toDF("value") for table, name in _CODE_COLUMNS.items()}
+    return union_labelled("column_name", domains).orderBy("column_name", F.asc_nulls_last("value"))
+
+
 def schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each text column fits its declared length."""
     raw = read_raw_tables(spark, data_dir)

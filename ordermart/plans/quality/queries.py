@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators import order_checks, quality
-from ordermart.operators.joins import with_totals
 from ordermart.operators.reshape import union_all, union_labelled
 from ordermart.plans.inputs import open_clean, open_clean_orders
 from ordermart.sources.parquet_files import read_raw_table, read_raw_tables
@@ -96,12 +95,14 @@ def approval_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_checks.approval_gaps(open_clean_orders(spark, data_dir))
 
 
+def approval_gap_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many late approvals are suspicious and how many minor, in a single scan."""
+    return order_checks.approval_gap_split(approval_gaps(spark, data_dir))
+
+
 def approval_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many late approvals are suspicious or minor, and how their gaps are distributed."""
-    gaps = approval_gaps(spark, data_dir)
-    stats, split = order_checks.approval_gap_stats(gaps), order_checks.approval_gap_split(gaps)
-    gap_count, *statistics = stats.columns
-    return with_totals(stats, split).select(gap_count, *split.columns, *statistics)
+    return order_checks.approval_gap_stats(approval_gaps(spark, data_dir))
 
 
 def top_approval_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,25 +9,17 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import money
 from ordermart.functions.report_columns import delivery_bucket
-from ordermart.model.calendar import with_date_attributes
-from ordermart.model.star import (
-    DIM_CUSTOMERS,
-    DIM_PRODUCTS,
-    DIM_SELLERS,
-    FACT_ORDER_ITEMS,
-    FACT_ORDERS,
-    PAYMENTS,
-    StarSchema,
-)
+from ordermart.model.relationships import fact_rows
+from ordermart.model.star import DIM_CUSTOMERS, DIM_SELLERS, FACT_ORDER_ITEMS, FACT_ORDERS, PAYMENTS, StarSchema
 from ordermart.operators.cleaning import is_delivered
 from ordermart.operators.joins import lookup
 
 
 def revenue_by_category(star: StarSchema) -> DataFrame:
     """Orders and revenue per English product category, highest revenue first."""
-    lines = lookup(star[FACT_ORDER_ITEMS], star[DIM_PRODUCTS], "product_id", "inner")
     return (
-        lines.groupBy("product_category_english")
+        fact_rows(star, FACT_ORDER_ITEMS, ["product_category_english"], {"product_id": F.isnotnull})
+        .groupBy("product_category_english")
         .agg(_order_count(), _total_revenue())
         .orderBy(F.desc_nulls_last("total_revenue"), "product_category_english")
     )
@@ -35,7 +27,8 @@ def revenue_by_category(star: StarSchema) -> DataFrame:
 
 def top_sellers(star: StarSchema, count: int = 10, offset: int = 0) -> DataFrame:
     """The `count` sellers with the most revenue, after skipping the best `offset`."""
-    sales = star[FACT_ORDER_ITEMS].groupBy("seller_id").agg(_order_count(), _total_revenue())
+    lines = fact_rows(star, FACT_ORDER_ITEMS, ["line_seller_id"])
+    sales = lines.groupBy(F.col("line_seller_id").alias("seller_id")).agg(_order_count(), _total_revenue())
     return (
         sales.join(star[DIM_SELLERS], "seller_id")
         .select("seller_id", "seller_state", "order_count", "total_revenue")
@@ -62,13 +55,9 @@ def delivery_by_state(star: StarSchema) -> DataFrame:
 
 def monthly_revenue(star: StarSchema) -> DataFrame:
     """Revenue and orders for each month of the calendar that has sales, in time order."""
-    first_of_month = F.trunc(star.calendar.date_key("order_date_key"), "month")
-    months = star.order_sales.groupBy(first_of_month.alias("date_key")).agg(_total_revenue(), _order_count())
-    return (
-        with_date_attributes(months.dropna(subset="date_key"))
-        .select("year", "month", "month_name", "total_revenue", "order_count")
-        .orderBy("year", "month")
-    )
+    month = ("year", "month", "month_name")
+    lines = fact_rows(star, FACT_ORDER_ITEMS, month, {"date_key": F.isnotnull})
+    return lines.groupBy(*month).agg(_total_revenue(), _order_count()).orderBy("year", "month")
 
 
 def payment_type_breakdown(star: StarSchema) -> DataFrame:
@@ -134,7 +123,7 @@ def _with_customers(star: StarSchema, orders: DataFrame) -> DataFrame:
 
 
 def _order_count() -> Column:
-    return F.count_distinct("order_id").alias("order_count")
+    return F.count_distinct("line_order_id").alias("order_count")
 
 
 def _total_revenue() -> Column:

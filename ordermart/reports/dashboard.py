@@ -17,6 +17,9 @@ from ordermart.reports.trends import trend
 
 CATEGORY = "product_category_english"
 
+# The columns of the large dimensions that the datasets group or count by.
+ATTRIBUTES_IN_USE = (CATEGORY, "seller_state", "customer_state", "state_location", "customer_unique_id")
+
 # Per KPI card, the measures that give its value, last year's value, the change and its colour.
 KPI_CARDS = {
     "revenue": ("total_revenue", "revenue_py", "revenue_yoy_pct", "revenue_yoy_color"),

@@ -103,18 +103,24 @@ def review_bundles(reviews: DataFrame) -> DataFrame:
     `bundle_id` is the bundle's smallest order id. Orders are linked to the first order of each of
     their reviews and not to one another, so a review of n orders gives n links, not n squared.
     """
-    pairs = reviews.select("review_id", "order_id").dropna().distinct()
-    first_orders = pairs.groupBy("review_id").agg(F.min("order_id").alias("first_order"))
-    links = materialize(lookup(pairs, first_orders, "review_id").drop("review_id"), "review-links")
-    # A review is counted at its first order, and so once in its bundle.
-    leads = F.count_if(F.col("order_id") == F.col("first_order")).alias("reviews_led")
+    pairs = reviews.select("review_id", "order_id").dropna()
+    is_shared = (F.min("order_id") < F.max("order_id")).alias("is_shared")
+    per_review = pairs.groupBy("review_id").agg(F.min("order_id").alias("first_order"), is_shared)
+    per_review = materialize(per_review, "reviews")
+    # Most reviews and bundles have one order, and are kept out of the two lookups.
+    links = lookup(pairs, per_review.where("is_shared"), "review_id", "inner").select("order_id", "first_order")
+    # Every order is first in a review or linked to a smaller order. A review counts at its first order.
     members = (
-        links.groupBy("order_id")
-        .agg(leads)
-        .join(connected_components(links).withColumnRenamed("node", "order_id"), "order_id", "left")
-        .withColumn("bundle_id", F.coalesce("root", "order_id"))
+        union_all([connected_components(links), per_review.select(F.col("first_order").alias("node"), "is_shared")])
+        .groupBy(F.col("node").alias("order_id"))
+        .agg(F.max("root").alias("root"), F.count("is_shared").alias("own_reviews"))
+        .select("order_id", F.coalesce("root", "order_id").alias("bundle_id"), "own_reviews")
     )
-    sizes = members.groupBy("bundle_id").agg(
-        F.count("*").alias("bundle_orders"), F.sum("reviews_led").alias("bundle_reviews")
+    members = materialize(members, "bundle-members")
+    sizes = members.groupBy("bundle_id").agg(F.count("*").alias("orders"), F.sum("own_reviews").alias("reviews"))
+    return lookup(members, sizes.where(F.col("orders") > 1), "bundle_id").select(
+        "order_id",
+        "bundle_id",
+        F.coalesce("orders", F.lit(1)).alias("bundle_orders"),
+        F.coalesce("reviews", "own_reviews").alias("bundle_reviews"),
     )
-    return lookup(members.select("order_id", "bundle_id"), sizes, "bundle_id")

@@ -2,8 +2,7 @@
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -209,19 +208,15 @@ EXPORTED_TABLES = (*CORE_TABLES, GEOLOCATION)
 
 
 def conform_schema(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Give `rows` exactly the columns, order and types of `schema`."""
-    return rows.select(*conformed_columns(schema))
-
-
-def conformed_columns(schema: StructType) -> list[Column]:
-    """Each column of `schema`, cast to its type.
+    """Give `rows` exactly the columns, order and types of `schema`.
 
     The exports do not tell NaN from a missing value. Spark does, and sorts NaN above every number,
     so NaN becomes null here.
     """
 
-    def conformed(declared: StructField) -> Column:
-        column = F.col(declared.name).cast(declared.dataType.simpleString())
-        return F.nanvl(column, F.lit(None)) if declared.dataType == DOUBLE else column
+    def conformed(declared: StructField) -> str:
+        name = "`{}`".format(declared.name.replace("`", "``"))
+        typed = f"CAST({name} AS {declared.dataType.simpleString()})"
+        return f"nanvl({typed}, NULL) AS {name}" if declared.dataType == DOUBLE else f"{typed} AS {name}"
 
-    return [conformed(declared).alias(declared.name) for declared in schema]
+    return rows.selectExpr(*map(conformed, schema))

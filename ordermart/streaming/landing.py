@@ -14,8 +14,9 @@ from ordermart.sources.tables import (
     ORDER_UPDATES,
     ORDERS,
     PRODUCTS,
+    TEXT,
     Table,
-    conformed_columns,
+    conform_schema,
 )
 from ordermart.streaming.job import StreamJob
 from ordermart.streaming.orders import keep_clean_orders, keep_fact_orders, keep_order_status
@@ -24,14 +25,18 @@ from ordermart.streaming.reviews import ROW_ID, keep_shared_review_flags
 
 FILES_PER_BATCH = 1_000
 
+# By default Spark silently skips a file that is over a week older than the newest it has seen.
+_MAX_FILE_AGE = "36500d"
+
 
 def read_arriving(spark: SparkSession, landing: str, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of a table's raw rows, each with a `ROW_ID` that stays the same if it is read again."""
     # The braces make a glob. Unlike a plain path, the file source lets that name a single file too.
     pattern = f"{landing}/{{{table.raw_name}}}.parquet"
-    files = spark.readStream.schema(table.raw_schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
-    row_id = F.concat_ws("#", "_metadata.file_path", "_metadata.row_index").alias(ROW_ID)
-    return files.select(*conformed_columns(table.raw_schema), row_id)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_MAX_FILE_AGE)
+    files = reader.schema(table.raw_schema).parquet(pattern)
+    row_id = F.md5(F.concat_ws("#", "_metadata.file_path", "_metadata.row_index"))
+    return conform_schema(files.withColumn(ROW_ID, row_id), table.raw_schema.add(ROW_ID, TEXT))
 
 
 def clean_orders(spark: SparkSession, landing: str, folder: str, interval: str | None = None) -> StreamJob:

@@ -59,25 +59,36 @@ def test_batches_in_any_order_and_twice_give_the_result_of_a_full_rebuild(spark,
     updates = messy_marketplace()[ORDER_UPDATES]
     random.Random(4).shuffle(updates)
     store, items = open_store(messy_dir), read_raw_table(spark, messy_dir, ORDER_ITEMS)
-    summary = MonthlySummary(spark, str(tmp_path / "summary"), store)
-    summary.rebuild(items)
+    summary = MonthlySummary(spark, str(tmp_path / "summary"))
+    summary.rebuild(read_raw_table(spark, messy_dir, ORDERS), items)
     for batch in (updates[0::3], updates[1::3], updates[2::3]):
+        store.merge(raw_frame(spark, ORDER_UPDATES, batch))
         summary.apply_updates(raw_frame(spark, ORDER_UPDATES, batch), items)
     assert summary.apply_updates(raw_frame(spark, ORDER_UPDATES, updates), items) == []
     store.merge(raw_frame(spark, ORDER_UPDATES, updates[0::3]))
 
     database, sql = duckdb_over(messy_dir), all_sql()
-    merged = store.orders.read().drop("exported_at", "purchase_month")
+    merged = store.orders.read().drop("exported_at")
     assert_same_result(merged.toArrow(), database.sql(sql["merge_order_updates"]))
     assert_same_result(summary.table.read().toArrow(), database.sql(sql["incremental_monthly_refresh"]))
     without_id = {(row["update_id"], "null_key") for row in updates if row["order_id"] is None}
     assert_same_rows(store.quarantine.read().select("update_id", "outcome").collect(), without_id)
 
 
-def test_only_touched_months_are_redone_even_after_a_stop(spark, small_dir, open_store, tmp_path, monkeypatch):
-    store, items = open_store(small_dir), read_raw_table(spark, small_dir, ORDER_ITEMS)
-    summary = MonthlySummary(spark, str(tmp_path / "summary"), store)
-    summary.rebuild(items)
+def test_a_merge_that_is_stopped_loses_no_order(spark, small_dir, open_store, monkeypatch):
+    store, updates = open_store(small_dir), raw_frame(spark, ORDER_UPDATES, [update(1, 1, "o2")])
+    stored = store.orders.read().collect()
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(store.orders, "_commit", Mock(side_effect=KeyboardInterrupt))
+        store.merge(updates)
+    assert_same_rows(store.orders.read().collect(), stored)
+    store.merge(updates)
+    assert_same_rows(store.orders.read().groupBy("change").count().collect(), [("kept", 5), ("updated", 1)])
+
+
+def test_only_touched_months_are_redone_even_after_a_stop(spark, small_dir, tmp_path, monkeypatch):
+    summary, items = MonthlySummary(spark, str(tmp_path)), read_raw_table(spark, small_dir, ORDER_ITEMS)
+    summary.rebuild(read_raw_table(spark, small_dir, ORDERS), items)
     in_june = {"order_purchase_timestamp": "2018-06-01 00:00:00"}
     # The only order of March 2017 moves, and a new order brings a line that had no order before.
     updates = raw_frame(spark, ORDER_UPDATES, [update(1, 1, "o2", **in_june), update(2, 1, "o9", **in_june)])
@@ -85,9 +96,8 @@ def test_only_touched_months_are_redone_even_after_a_stop(spark, small_dir, open
     items = items.where("order_id IN ('o2', 'o9')")
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(store.orders, "upsert", Mock(side_effect=KeyboardInterrupt))
+        patch.setattr(summary.ledger, "upsert", Mock(side_effect=KeyboardInterrupt))
         summary.apply_updates(updates, items)
-    assert store.orders.read().where("change = 'kept'").count() == 6
 
     assert summary.apply_updates(updates, items) == [date(2017, 3, 1), date(2018, 6, 1)]
     assert_same_rows(

@@ -61,7 +61,7 @@ def test_impossible_sequences(small_clean):
 def test_a_gap_of_exactly_seven_days_is_minor(small_clean):
     gaps = order_checks.approval_gaps(small_clean[ORDERS])
     assert gaps.select("order_id", "gap_seconds").collect() == [("o2", 604_800), ("o3", 604_801)]
-    assert order_checks.approval_gap_split(gaps).first() == (1, 1)
+    assert order_checks.approval_gap_split(gaps).first() == (2, 1, 1)
     assert [row.order_id for row in order_checks.top_approval_gaps(gaps).collect()] == ["o3"]
     assert order_checks.approval_gap_stats(gaps).first().median_seconds == 604_800.5
 

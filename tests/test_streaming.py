@@ -1,5 +1,6 @@
 """Whatever the batches, the order of arrival and the restarts, the tables equal the batch result."""
 
+import os
 import random
 from pathlib import Path
 
@@ -25,13 +26,13 @@ from tests.marketplaces import messy_marketplace, records, write_raw_file
 DELIVERIES = 3
 
 
-def deliver(folder: Path, table: Table, rows: list[dict]) -> None:
+def deliver(folder: Path, table: Table, rows: list[dict]) -> Path:
     """Let one more file arrive, under a name that sorts before the earlier ones."""
     files = folder / f"{table.raw_name}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     hidden = files / "_arriving"
     write_raw_file(table, rows, hidden)
-    hidden.rename(files / f"part-{999 - len(list(files.iterdir()))}.parquet")
+    return hidden.rename(files / f"part-{999 - len(list(files.iterdir()))}.parquet")
 
 
 def assert_matches_batch_result(rows, query: str, folder: Path) -> None:
@@ -78,6 +79,13 @@ def test_a_lone_review_is_corrected_when_its_id_comes_again(spark, tmp_path):
     assert_same_rows(flags, [("a", True), ("a", True), ("b", True), ("c", False), ("d", True), ("e", True)])
 
 
+def test_a_file_that_was_written_years_ago_still_counts(spark, tmp_path):
+    deliver(tmp_path, ORDERS, [{"order_id": "recent"}])
+    landing.clean_orders(spark, str(tmp_path), str(tmp_path / "job")).wait()
+    os.utime(deliver(tmp_path, ORDERS, [{"order_id": "old"}]), (1e9, 1e9))
+    assert landing.clean_orders(spark, str(tmp_path), str(tmp_path / "job")).wait().first().total_orders == 2
+
+
 def test_a_job_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(spark, tmp_path):
     settings = spark.conf.getAll
     deliver(tmp_path, ORDERS, [])
