@@ -5,7 +5,7 @@ import sys
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from ordermart.jobs.guards import DataCheckError
@@ -33,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.run(arguments)
-    except (AnalysisException, DataCheckError, FileNotFoundError, ValueError) as error:
+    except (DataCheckError, FileNotFoundError, PySparkException, ValueError) as error:
         print(f"ordermart: {error}", file=sys.stderr)
         return 1
     return 0
@@ -50,7 +50,7 @@ def _refresh(arguments: Arguments) -> None:
 
 def _dashboard(arguments: Arguments) -> None:
     """Snapshot a refreshed mart, and write the dashboard's datasets to its dashboard folder."""
-    datasets = publish_dashboard(build_session(), _refreshed_star(arguments), f"{arguments.mart}/dashboard")
+    datasets = publish_dashboard(_refreshed_star(arguments), f"{arguments.mart}/dashboard")
     _deliver(dashboard_inventory(datasets), arguments)
 
 

@@ -4,7 +4,7 @@ Distinct counts do not add up, so each exact figure needs another pass over the
 be united instead, at the price of an error of about one percent.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.model.calendar import DEFAULT_CALENDAR, Calendar
@@ -14,13 +14,13 @@ from ordermart.operators.sketches import distinct_sketch
 from ordermart.sources.upsert_table import UpsertTable
 
 
-def store_daily_buyers(spark: SparkSession, star: StarSchema, folder: str) -> DataFrame:
+def store_daily_buyers(star: StarSchema, folder: str) -> DataFrame:
     """Store or replace the sketch of each day that `star` has orders for, and return all stored days."""
     orders = fact_rows(star, FACT_ORDERS, ["date_key", "customer_unique_id"], {"date_key": F.isnotnull})
     days = orders.groupBy("date_key").agg(
         F.count("*").alias("total_orders"), distinct_sketch("customer_unique_id").alias("buyers")
     )
-    table = UpsertTable(spark, folder, ["date_key"])
+    table = UpsertTable(star.spark, folder, ["date_key"])
     table.upsert(days)
     return table.read()
 

@@ -83,7 +83,7 @@ def create_session_views(star: StarSchema) -> None:
 def published_star(warehouse: Warehouse, calendar: Calendar = DEFAULT_CALENDAR) -> StarSchema:
     """The star as SQL users see it, read from the catalog by name."""
     tables = LazyTables(MODEL_TABLES, lambda name: warehouse.spark.table(warehouse.qualified(name)))
-    return StarSchema(tables, calendar)
+    return StarSchema(warehouse.spark, tables, calendar)
 
 
 def model_inventory(warehouse: Warehouse) -> DataFrame:

@@ -7,6 +7,7 @@ was, running it twice changes nothing, and new raw files replace everything.
 """
 
 from collections.abc import Collection
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ def refresh(
     warehouse = Warehouse(spark, namespace, tables)
     warehouse.declare()
     star = publish_star(warehouse, calendar)
-    _analyse(spark, star, f"{tables} {calendar.start} {calendar.end}", f"{output_folder}/analytics")
+    _analyse(spark, star, f"{basename(tables)} {calendar.start} {calendar.end}", f"{output_folder}/analytics")
     return star
 
 
@@ -69,11 +70,11 @@ def _export(spark: SparkSession, input_folder: str, folder: str, single_line: Co
 
 
 def _load(spark: SparkSession, exports: str, folder: str) -> str:
-    output = VersionedFolder(spark, folder)
-    if not _is_made_from(output, exports):
+    output, source = VersionedFolder(spark, folder), basename(exports)
+    if not _is_made_from(output, source):
         clean = read_clean_csv(spark, exports)
         check_primary_keys(clean)
-        with output.draft(source=exports) as draft:
+        with output.draft(source=source) as draft:
             write_parquet_tables(spark, by_clean_name(clean), draft)
             check_row_counts(clean, read_clean_tables(spark, draft))
     return output.require_current().path

@@ -19,7 +19,7 @@ from ordermart.sources.table_sets import LazyTables
 from ordermart.sources.versioned_folder import VersionedFolder
 
 
-def write_snapshot(spark: SparkSession, star: StarSchema, folder: str, attributes: Sequence[str] = ()) -> StarSchema:
+def write_snapshot(star: StarSchema, folder: str, attributes: Sequence[str] = ()) -> StarSchema:
     """Replace the snapshot in `folder` with the seven model tables and their calculated columns.
 
     Dimension columns named in `attributes` are also stored on the facts, which saves reports their joins.
@@ -31,16 +31,17 @@ def write_snapshot(spark: SparkSession, star: StarSchema, folder: str, attribute
         return with_report_columns(star[name], name)
 
     start, end = star.calendar.start.isoformat(), star.calendar.end.isoformat()
-    with VersionedFolder(spark, folder).draft(calendar_start=start, calendar_end=end) as draft:
-        stored = write_parquet_tables(spark, LazyTables(MODEL_TABLES, stored_form), draft)
-    return StarSchema(stored, star.calendar)
+    with VersionedFolder(star.spark, folder).draft(calendar_start=start, calendar_end=end) as draft:
+        stored = write_parquet_tables(star.spark, LazyTables(MODEL_TABLES, stored_form), draft)
+    return StarSchema(star.spark, stored, star.calendar)
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> StarSchema:
     """The current snapshot in `folder`."""
     version = VersionedFolder(spark, folder).require_current()
     calendar = Calendar(*(date.fromisoformat(version.notes[end]) for end in ("calendar_start", "calendar_end")))
-    return StarSchema(LazyTables(MODEL_TABLES, lambda name: spark.read.parquet(f"{version.path}/{name}")), calendar)
+    tables = LazyTables(MODEL_TABLES, lambda name: spark.read.parquet(f"{version.path}/{name}"))
+    return StarSchema(spark, tables, calendar)
 
 
 def check_relationships(star: StarSchema) -> DataFrame:

@@ -37,9 +37,10 @@ class Calendar:
         first, last = orders.select(year.alias("year")).agg(F.min("year"), F.max("year")).first()
         return DEFAULT_CALENDAR if first is None else cls.of_years(first, last)
 
-    @property
-    def day_count(self) -> int:
-        return (self.end - self.start).days + 1
+    def days(self, spark: SparkSession) -> DataFrame:
+        """One row per day, with the column `date_key`."""
+        offsets = spark.range((self.end - self.start).days + 1, numPartitions=1)
+        return offsets.select(F.date_add(F.lit(self.start), F.col("id").cast("int")).alias("date_key"))
 
     def contains(self, day: ColumnOrName) -> Column:
         """True for a date inside the calendar."""
@@ -55,21 +56,18 @@ DEFAULT_CALENDAR = Calendar.of_years(2016, 2018)
 
 def dim_date(spark: SparkSession, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """One row per day of the calendar."""
-    offsets = spark.range(calendar.day_count, numPartitions=1)
-    days = offsets.select(F.date_add(F.lit(calendar.start), F.col("id").cast("int")).alias("date_key"))
-    return with_date_attributes(days)
+    return with_date_attributes(calendar.days(spark))
 
 
 def with_date_attributes(rows: DataFrame) -> DataFrame:
     """Add the columns of the date dimension. They follow from `date_key`, so facts need no join."""
-    return rows.withColumns(
-        {
-            "year": F.year("date_key"),
-            "month": F.month("date_key"),
-            "month_name": F.get(F.split(F.lit(_MONTHS), " "), F.month("date_key") - 1),
-            "day": F.dayofmonth("date_key"),
-            "quarter": F.quarter("date_key"),
-            "weekday_name": F.get(F.split(F.lit(_WEEKDAYS), " "), F.weekday("date_key")),
-            "is_weekend": (F.weekday("date_key") >= _SATURDAY).cast("int"),
-        }
+    return rows.selectExpr(
+        "*",
+        "year(date_key) AS year",
+        "month(date_key) AS month",
+        f"split_part('{_MONTHS}', ' ', month(date_key)) AS month_name",
+        "day(date_key) AS day",
+        "quarter(date_key) AS quarter",
+        f"split_part('{_WEEKDAYS}', ' ', weekday(date_key) + 1) AS weekday_name",
+        f"int(weekday(date_key) >= {_SATURDAY}) AS is_weekend",
     )

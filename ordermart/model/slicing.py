@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType
 from ordermart.model.measures import MEASURES, Aggregate, row_count
 from ordermart.model.relationships import DATE_COLUMNS, FACTS, fact_rows, reaches, table_of
 from ordermart.model.slicers import Filters
-from ordermart.model.star import DIM_DATE, FACT_ORDER_ITEMS, FACT_ORDERS, PAYMENTS, StarSchema
+from ordermart.model.star import FACT_ORDER_ITEMS, FACT_ORDERS, PAYMENTS, StarSchema
 from ordermart.model.timeline import PERIOD_END, Dates, Timeline, running_total, with_period_labels
 from ordermart.operators.joins import lookup, merge_aggregates, with_totals
 from ordermart.operators.profiling import columns_of_type
@@ -79,7 +79,7 @@ class _Slice:
         self._timeline = None
         if any(aggregate.dates != Dates.SELECTED for aggregate in aggregates.values()):
             self._timeline = Timeline(
-                star[DIM_DATE].sparkSession,
+                star.spark,
                 star.calendar,
                 by=[column for column in by if column in DATE_COLUMNS],
                 filters={column: slicer for column, slicer in filters.items() if column in DATE_COLUMNS},

@@ -82,6 +82,7 @@ STAR_COLUMNS = {
 class StarSchema:
     """The dimensions, facts and payments by name, with the calendar that dates them."""
 
+    spark: SparkSession
     tables: NamedTables
     calendar: Calendar
 
@@ -102,7 +103,7 @@ def build_star(spark: SparkSession, clean: Tables, calendar: Calendar = DEFAULT_
         ORDER_LINES: lambda: _order_lines(clean[ORDER_ITEMS]),
         ORDER_KEYS: lambda: _order_keys(clean[ORDERS]),
     }
-    return StarSchema(LazyTables(builders, lambda name: builders[name]()), calendar)
+    return StarSchema(spark, LazyTables(builders, lambda name: builders[name]()), calendar)
 
 
 def dim_customers(customers: DataFrame) -> DataFrame:

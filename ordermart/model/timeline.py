@@ -8,12 +8,15 @@ Every table and array built here holds at most a few entries per calendar day.
 """
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
+from datetime import timedelta
 from enum import Enum
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermart.model.calendar import Calendar, dim_date
+from ordermart.model.calendar import Calendar
 from ordermart.model.relationships import with_date_columns
 from ordermart.model.slicers import Filters, apply_filters
 from ordermart.operators.joins import lookup
@@ -36,26 +39,35 @@ class Dates(Enum):
 
 
 class Timeline:
-    """The periods that date slicers select and date columns tell apart."""
+    """The periods that date slicers select and date columns tell apart.
+
+    Undated facts belong to a blank day, which slicers and groupings treat like any other. It has no
+    year to date and no prior year.
+    """
 
     def __init__(self, spark: SparkSession, calendar: Calendar, by: Sequence[str], filters: Filters) -> None:
         self._calendar = calendar
-        self._keeps_undated = not filters
-        selected = apply_filters(with_date_columns(dim_date(spark, calendar)), filters)
-        self._periods = selected.groupBy(*by).agg(
-            F.max("date_key").alias(PERIOD_END), F.collect_list("date_key").alias("days")
+        self._bridge = cache(self._build_bridge)
+        # The one day past the calendar's end becomes the blank day.
+        days = replace(calendar, end=calendar.end + timedelta(days=1)).days(spark)
+        days = with_date_columns(days.select(calendar.date_key("date_key").alias("date_key")))
+        self._periods = (
+            apply_filters(days, filters)
+            .groupBy(*by)
+            .agg(
+                F.max("date_key").alias(PERIOD_END),
+                F.collect_list("date_key").alias("days"),
+                F.bool_or(F.isnull("date_key")).alias("has_blank_day"),
+            )
         )
 
     def assign(self, rows: DataFrame, roles: Collection[Dates]) -> DataFrame:
-        """Repeat each dated row for every period it feeds, with `PERIOD_END` and one flag per role.
+        """Repeat each row for every period that it feeds, with `PERIOD_END` and one flag per role.
 
         A day adds to the year to date of one period only, and `running_total` carries it forward, so
-        no row is repeated more than once per role. Undated rows stay only if no date slicer is set.
+        no row is repeated more than once per role.
         """
-        bridge = F.broadcast(self._bridge(roles))
-        if self._keeps_undated and Dates.SELECTED in roles:
-            return lookup(rows, bridge, "date_key").fillna({Dates.SELECTED.value: True})
-        return lookup(rows, bridge, "date_key", "inner")
+        return lookup(rows, F.broadcast(self._bridge(frozenset(roles))), "date_key", "inner")
 
     def fill(self, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Give every group of `keys` a row for every period; the added rows hold nulls."""
@@ -68,10 +80,10 @@ class Timeline:
         rows = known.withColumn(PERIOD_END, periods).select(*keys, F.inline(F.arrays_zip(PERIOD_END, "known")))
         return rows.select(*keys, PERIOD_END, *(f"known.{value}" for value in values))
 
-    def _bridge(self, roles: Collection[Dates]) -> DataFrame:
+    def _build_bridge(self, roles: Collection[Dates]) -> DataFrame:
         periods = self._periods.withColumn("prior_days", _a_year_earlier(F.col("days")))
         days_by_role = {
-            Dates.SELECTED: F.col("days"),
+            Dates.SELECTED: F.when(F.col("has_blank_day"), F.array_append("days", None)).otherwise(F.col("days")),
             Dates.YEAR_TO_DATE: _days_since_previous(F.col(PERIOD_END)),
             Dates.PRIOR_YEAR: F.col("prior_days"),
             Dates.PRIOR_YEAR_TO_DATE: _days_since_previous(F.array_max("prior_days")),
@@ -81,7 +93,7 @@ class Timeline:
             periods.withColumns(wanted)
             .select(PERIOD_END, as_rows({"role": F.lit(role), "days": F.col(role)} for role in wanted))
             .select(PERIOD_END, "role", F.explode("days").alias("date_key"))
-            .where(self._calendar.contains("date_key"))
+            .where(self._calendar.contains("date_key") | F.isnull("date_key"))
             .groupBy("date_key", PERIOD_END)
             .agg(*(F.bool_or(F.col("role") == role).alias(role) for role in wanted))
         )

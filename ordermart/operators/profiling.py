@@ -62,24 +62,20 @@ def column_info(rows: DataFrame, timestamp_text: Collection[str] = ()) -> DataFr
 
     For the columns in `timestamp_text`, `unparsed_count` tells how many values parsing would lose.
     """
+    row_count, not_applicable = F.count("*"), F.lit(None).cast("long")
 
-    def unparsed_count(column: str) -> Column:
-        if column in timestamp_text:
-            return F.count(column) - F.count(parse_timestamp(column))
-        return F.lit(None).cast("long")
-
-    facts = (
-        {
-            "column_name": F.lit(field.name),
+    def facts(position: int, name: str, data_type: str) -> dict[str, Column]:
+        filled = F.count(name)
+        return {
+            "column_name": F.lit(name),
             "position": F.lit(position),
-            "data_type": F.lit(field.dataType.simpleString()),
-            "non_null_count": F.count(field.name),
-            "null_count": F.count("*") - F.count(field.name),
-            "unparsed_count": unparsed_count(field.name),
+            "data_type": F.lit(data_type),
+            "non_null_count": filled,
+            "null_count": row_count - filled,
+            "unparsed_count": filled - F.count(parse_timestamp(name)) if name in timestamp_text else not_applicable,
         }
-        for position, field in enumerate(rows.schema, start=1)
-    )
-    return aggregate_to_rows(rows, facts)
+
+    return aggregate_to_rows(rows, (facts(position, *typed) for position, typed in enumerate(rows.dtypes, start=1)))
 
 
 def null_counts(rows: DataFrame) -> DataFrame:

@@ -53,13 +53,13 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_report_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot the seven-table report model, and check each of its relationships."""
-    return check_relationships(write_snapshot(spark, open_star(spark, data_dir), scratch_folder(spark, "model")))
+    return check_relationships(write_snapshot(open_star(spark, data_dir), scratch_folder(spark, "model")))
 
 
 def publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fifteen dashboard datasets from one snapshot, and list them."""
     folder = scratch_folder(spark, "dashboard")
-    datasets = dashboard_job.publish_dashboard(spark, open_star(spark, data_dir), folder)
+    datasets = dashboard_job.publish_dashboard(open_star(spark, data_dir), folder)
     return dashboard_job.dashboard_inventory(datasets)
 
 
@@ -86,7 +86,7 @@ def incremental_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each day's buyers, and estimate monthly and running buyer counts from them."""
-    return monthly_buyers(store_daily_buyers(spark, open_star(spark, data_dir), scratch_folder(spark, "buyers")))
+    return monthly_buyers(store_daily_buyers(open_star(spark, data_dir), scratch_folder(spark, "buyers")))
 
 
 def _empty_warehouse(spark: SparkSession, job: str, data_dir: str) -> Warehouse:

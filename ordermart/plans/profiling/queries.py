@@ -61,8 +61,8 @@ def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls of each column after cleaning, where unreadable timestamps count too."""
-    clean = open_clean(spark, data_dir)
-    return union_labelled("table_name", {table.clean_name: profiling.null_counts(rows) for table, rows in clean.items()})
+    counts = {table.clean_name: profiling.null_counts(rows) for table, rows in open_clean(spark, data_dir).items()}
+    return union_labelled("table_name", counts)
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.session import is_local
 from ordermart.sources.parquet_files import write_parquet
 
 
@@ -23,7 +24,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermart-"))
     return context.getCheckpointDir()

@@ -13,10 +13,10 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_RECORDS = "_versions"
+from ordermart.sources.folders import Folder
+
 _DATA_PREFIX = "data-"
 
 
@@ -39,16 +39,14 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._root = root.rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._hadoop_path(_RECORDS).getFileSystem(configuration)
+        self._folder = Folder(spark, root)
 
     def current(self) -> Version | None:
         """The latest committed version, if there is one."""
         count = self._version_count()
         if count == 0:
             return None
-        record = json.loads(self._read(_record_name(count - 1)))
+        record = json.loads(self._folder.read_text(_record_name(count - 1)))
         return Version([self._path(name) for name in record["subfolders"]], record["notes"])
 
     def require_current(self) -> Version:
@@ -71,49 +69,28 @@ class VersionedFolder:
 
     def commit(self, paths: Sequence[str], **notes: str) -> None:
         """Make the given subfolders the current version."""
-        pending = f"{_RECORDS}/pending-{uuid.uuid4().hex}"
-        self._write(pending, json.dumps({"subfolders": [posixpath.basename(p) for p in paths], "notes": notes}))
-        record = _record_name(self._version_count())
-        if not self._files.rename(self._hadoop_path(pending), self._hadoop_path(record)):
-            raise OSError(f"Could not commit {self._path(record)}. Is another job writing there?")
+        record = {"subfolders": [posixpath.basename(path) for path in paths], "notes": notes}
+        self._folder.create_text(_record_name(self._version_count()), json.dumps(record))
 
     def unused_paths(self) -> list[str]:
         """Superseded and abandoned subfolders, which may be removed once no job reads or writes here."""
         in_use = self.require_current().paths
-        found = self._files.globStatus(self._hadoop_path(f"{_DATA_PREFIX}*"))
-        return sorted({self._path(status.getPath().getName()) for status in found}.difference(in_use))
+        return sorted(set(map(self._path, self._folder.names(f"{_DATA_PREFIX}*"))).difference(in_use))
 
     def _version_count(self) -> int:
         """Records are numbered without gaps, so a search finds the last without listing them all."""
 
         def is_free(number: int) -> bool:
-            return not self._files.exists(self._hadoop_path(_record_name(number)))
+            return not self._folder.exists(_record_name(number))
 
         free = 1
         while not is_free(free):
             free *= 2
         return bisect_left(range(free), True, key=is_free)
 
-    def _read(self, name: str) -> str:
-        stream = self._files.open(self._hadoop_path(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def _write(self, name: str, text: str) -> None:
-        stream = self._files.create(self._hadoop_path(name), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-
     def _path(self, name: str) -> str:
         return f"{self._root}/{name}"
 
-    def _hadoop_path(self, name: str) -> JavaObject:
-        return self._jvm.org.apache.hadoop.fs.Path(self._path(name))
-
 
 def _record_name(number: int) -> str:
-    return f"{_RECORDS}/{number:08d}.json"
+    return f"_versions/{number:08d}.json"

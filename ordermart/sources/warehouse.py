@@ -2,12 +2,14 @@
 
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ordermart.sources.folders import Folder
 from ordermart.sources.tables import CORE_TABLES, Table, conform_schema
 
 
@@ -34,7 +36,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, namespace: str, location: str) -> None:
         if not re.fullmatch(r"\w+(\.\w+)*", namespace, re.ASCII):
             raise ValueError(f"{namespace!r} is not a plain namespace name.")
-        self.spark, self.namespace, self.location = spark, namespace, location
+        self.spark, self.namespace = spark, namespace
+        self._folder = Folder(spark, location)
+        # The catalog would take a relative path as relative to its own folder.
+        self.location = self._folder.absolute_path
 
     def qualified(self, name: str) -> str:
         """The name of an object as SQL users write it."""
@@ -44,6 +49,7 @@ class Warehouse:
         """Create the tables, or point those that exist at this warehouse's location."""
         self._create_namespace()
         for table in tables:
+            self._folder.make_subfolder(table.clean_name)
             name, path = self.qualified(table.clean_name), f"{self.location}/{table.clean_name}"
             if self.spark.catalog.tableExists(name):
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {{path}}", path=path)
@@ -81,10 +87,20 @@ class Warehouse:
 
 
 class JdbcWarehouse:
-    """The clean tables in a relational database. `options` are those of Spark's JDBC source."""
+    """The clean tables in a relational database. `options` are those of Spark's JDBC source.
 
-    def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None) -> None:
-        self.spark, self.url, self.options = spark, url, dict(options or {})
+    A table is read over several connections, cut at the `key_splits` of its first column. The default
+    suits hexadecimal ids; any sorted values give the same rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        options: Mapping[str, str] | None = None,
+        key_splits: Sequence[str] = tuple("123456789abcdef"),
+    ) -> None:
+        self.spark, self.url, self.options, self._key_splits = spark, url, dict(options or {}), key_splits
 
     def declare(self, tables: Iterable[Table] = CORE_TABLES) -> None:
         """Create the missing tables, which Spark does when it appends to them, even no rows."""
@@ -93,8 +109,19 @@ class JdbcWarehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The stored rows of a table."""
-        return self.spark.read.jdbc(self.url, table.clean_name, properties=self.options)
+        ranges = key_ranges(table.fields[0].name, self._key_splits)
+        return self.spark.read.jdbc(self.url, table.clean_name, predicates=ranges, properties=self.options)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, over one connection per partition."""
         conform_schema(rows, table.clean_schema).write.jdbc(self.url, table.clean_name, "append", self.options)
+
+
+def key_ranges(column: str, splits: Sequence[str]) -> list[str]:
+    """SQL conditions on a text column of which every row meets exactly one."""
+    bounds = ["'{}'".format(split.replace("'", "''")) for split in splits]
+    return [
+        f"{column} < {bounds[0]} OR {column} IS NULL",
+        *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)),
+        f"{column} >= {bounds[-1]}",
+    ]

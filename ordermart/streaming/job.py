@@ -4,6 +4,7 @@ No row is ever too late here: a review can follow its order by months. So the jo
 and keep their state in RocksDB, which is not limited by the executors' memory.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -18,6 +19,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 class StreamJob:
@@ -76,11 +78,12 @@ class StreamJob:
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply those `_STATE_SETTINGS` that the session leaves open. A query copies them as it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, _STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -8,6 +8,7 @@ from ordermart.model.star import order_date_key
 from ordermart.operators.cleaning import clean_table
 from ordermart.operators.reshape import union_all
 from ordermart.sources.tables import ORDERS
+from ordermart.streaming.distinct import first_occurrences
 from ordermart.streaming.job import StreamJob
 
 
@@ -28,10 +29,9 @@ def keep_clean_orders(orders: DataFrame, folder: str, interval: str | None = Non
 def keep_order_status(updates: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Keep each order's status from its latest update, however late or often the updates arrive."""
     latest = F.max(F.struct("exported_at", "update_id", "order_status"))
+    known = updates.where(F.isnotnull("order_id")).select("order_id", "order_status", "update_id", "exported_at")
     statuses = (
-        updates.dropna(subset="order_id")
-        .select("order_id", "order_status", "update_id", "exported_at")
-        .dropDuplicates(["update_id"])
+        first_occurrences(known)
         .groupBy("order_id")
         .agg(
             latest["order_status"].alias("order_status"),

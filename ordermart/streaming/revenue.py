@@ -7,6 +7,7 @@ from ordermart.functions import money
 from ordermart.model.star import fact_order_items
 from ordermart.operators.joins import lookup
 from ordermart.operators.reshape import union_all
+from ordermart.streaming.distinct import first_occurrences
 from ordermart.streaming.job import StreamJob
 
 _KEYS = ("order_date_key", "product_category_english")
@@ -27,7 +28,7 @@ def keep_daily_revenue(
     events = union_all(
         [
             lines.select(*_KEYS, "item_total", F.lit(True).alias("line")),
-            lines.select(*_KEYS, "order_id").dropDuplicates(),
+            first_occurrences(lines.select(*_KEYS, "order_id")),
         ]
     )
     return job.maintain(

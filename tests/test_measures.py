@@ -1,10 +1,12 @@
 """Measures under groupings and slicers: by hand, against a brute-force version, and against each other."""
 
 from datetime import date, timedelta
+from itertools import chain
 
 import pytest
 from pyspark.sql import functions as F
 
+from ordermart.concurrency import run_for_each
 from ordermart.functions.blanks import BAD_COLOR, GOOD_COLOR
 from ordermart.model.calendar import Calendar
 from ordermart.model.measures import MEASURES
@@ -17,11 +19,15 @@ from ordermart.plans.inputs import open_clean
 from ordermart.plans.measures import queries
 from ordermart.reports import dashboard, trends
 from ordermart.sources.tables import ORDERS
+from tests.background import started_cases
 from tests.brute_force import Model
 from tests.comparison import assert_same_rows
 
 CATEGORY = "product_category_english"
 AROUND_LEAP_DAY = [date(2017, 2, 26) + timedelta(days=offset) for offset in range(6)]
+WITHOUT_OTHER_DATES = [
+    name for name, measure in MEASURES.items() if {part.dates for part in measure.aggregates} == {Dates.SELECTED}
+]
 
 SLICES = {
     "everything": ([], {}),
@@ -54,15 +60,17 @@ def assert_cells_are_right(model, rows, by, filters):
         assert shown == pytest.approx({name: expected[name] for name in shown}), row[: len(by)]
 
 
-@pytest.mark.parametrize("by, filters", SLICES.values(), ids=SLICES)
-def test_all_measures_equal_their_brute_force_values(messy_star, model, by, filters):
-    assert_cells_are_right(model, slice_measures(messy_star, list(MEASURES), by, filters).collect(), by, filters)
+@pytest.fixture(scope="module")
+def slice_results(request, messy_star):
+    with started_cases(request, lambda **case: slice_measures(messy_star, **case).collect()) as results:
+        yield results
 
 
 @pytest.mark.parametrize("by, filters", SLICES.values(), ids=SLICES)
-def test_measures_of_the_selected_dates_show_every_group_that_occurs(messy_star, model, by, filters):
-    plain = [name for name, measure in MEASURES.items() if all(a.dates == Dates.SELECTED for a in measure.aggregates)]
-    rows = slice_measures(messy_star, plain, by, filters).collect()
+@pytest.mark.parametrize("measures", [list(MEASURES), WITHOUT_OTHER_DATES], ids=["all", "without other dates"])
+def test_slices_equal_their_brute_force_values_and_miss_no_group(request, slice_results, model, measures, by, filters):
+    rows = slice_results[request.node].result()
+    assert list(rows[0].asDict()) == [*by, *measures]
     assert_cells_are_right(model, rows, by, filters)
     selected = model.cell(list(filters.items()))
     for fact in (model.lines, model.orders, model.payments):
@@ -155,10 +163,11 @@ def test_a_viewers_slicer_adds_to_a_datasets_own(small_star):
     assert_same_rows(months.collect(), [(2018, 1, 200, 200, 150, 1 / 3)])
 
 
-def test_every_dashboard_dataset_takes_slicers(small_star):
-    for datasets in dashboard.PAGES.values():
-        for dataset in datasets:
-            assert dataset(small_star, {"year": 2018, "customer_state": "NO", CATEGORY: "books"}).collect()
+def test_every_dashboard_dataset_takes_slicers(spark, small_star):
+    def check(dataset):
+        assert dataset(small_star, {"year": 2018, "customer_state": "NO", CATEGORY: "books"}).collect()
+
+    run_for_each(spark, check, chain(*dashboard.PAGES.values()))
 
 
 @pytest.mark.parametrize(

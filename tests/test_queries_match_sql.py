@@ -1,36 +1,30 @@
 """Every query that plain SQL can state returns what that SQL returns: on ordinary, messy and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from ordermart.plans.catalog import all_queries, all_sql
+from tests.background import started_cases
 from tests.comparison import assert_same_result, duckdb_over
 
 QUERIES, SQL = all_queries(), all_sql()
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
-    """The results of the selected cases. They are computed side by side, as each is mostly waiting."""
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+def folders(sample_dir, messy_dir, empty_dir):
+    return {"sample": sample_dir, "messy": messy_dir, "empty": empty_dir}
 
-    def run(name, data_dir):
-        return QUERIES[name](spark, data_dir).toArrow()
 
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+@pytest.fixture(scope="module")
+def query_results(request, spark, folders):
+    with started_cases(request, lambda name, data: QUERIES[name](spark, folders[data]).toArrow()) as results:
+        yield results
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-@pytest.mark.parametrize("data", ["sample_dir", "messy_dir", "empty_dir"])
-def test_query_matches_its_sql(request, results, name, data):
-    expected = duckdb_over(request.getfixturevalue(data)).sql(SQL[name])
-    assert_same_result(results[name, data].result(), expected, ordered="\nORDER BY" in SQL[name])
+@pytest.mark.parametrize("data", ["sample", "messy", "empty"])
+def test_query_matches_its_sql(request, query_results, folders, name, data):
+    expected = duckdb_over(folders[data]).sql(SQL[name])
+    assert_same_result(query_results[request.node].result(), expected, ordered="\nORDER BY" in SQL[name])
 
 
 def test_every_sql_file_belongs_to_a_query():

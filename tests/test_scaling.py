@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import redirect_stdout
 from io import StringIO
 
@@ -18,6 +17,7 @@ from ordermart.plans.catalog import all_queries
 from ordermart.plans.inputs import open_star
 from ordermart.sources.parquet_files import read_raw_table, read_raw_tables
 from ordermart.sources.tables import EXPORTED_TABLES, ORDER_ITEMS, ORDER_REVIEWS, ORDER_UPDATES, TEXT
+from tests.background import started_cases
 
 QUERIES = all_queries()
 READING_TOPICS = ("analytics", "dashboard", "findings", "measures", "profiling", "quality", "star")
@@ -63,12 +63,9 @@ def hot_dir(spark, sample_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def plans(request, large, hot_dir):
-    """The executed plans of the selected cases, computed side by side."""
-    names = {item.callspec.params["name"] for item in request.session.items if "plans" in item.fixturenames}
-    pool = ThreadPoolExecutor(3)
-    yield {name: pool.submit(lambda query: executed(query(large, hot_dir)), QUERIES[name]) for name in sorted(names)}
-    pool.shutdown(cancel_futures=True)
+def executed_plans(request, large, hot_dir):
+    with started_cases(request, lambda name: executed(QUERIES[name](large, hot_dir))) as plans:
+        yield plans
 
 
 def executed(rows: DataFrame) -> JavaObject:
@@ -107,8 +104,8 @@ def scanned_columns(rows: DataFrame) -> dict[str, list[str]]:
 
 
 @pytest.mark.parametrize("name", sorted(READING_QUERIES))
-def test_no_task_gets_a_hot_key_whole_and_no_row_leaves_the_jvm(plans, name):
-    plan = plans[name].result()
+def test_no_task_gets_a_hot_key_whole_and_no_row_leaves_the_jvm(request, executed_plans, name):
+    plan = executed_plans[request.node].result()
     assert not list(lopsided_shuffles(plan))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan.toString())
 

@@ -94,8 +94,8 @@ def test_sketches_of_more_values_than_they_can_hold(spark):
 
 
 def test_the_unique_customers_query(spark, data_dir):
-    columns = ["year", "month", "customer_unique_id"]
-    orders = fact_rows(open_star(spark, data_dir), FACT_ORDERS, columns).select(*columns).dropna(subset="year").collect()
+    star, columns = open_star(spark, data_dir), ["year", "month", "customer_unique_id"]
+    orders = fact_rows(star, FACT_ORDERS, columns).select(*columns).dropna(subset="year").collect()
     rows = approx_unique_customers(spark, data_dir).collect()
     assert {(row.year, row.month): row.total_orders for row in rows} == Counter(order[:2] for order in orders)
 
@@ -111,6 +111,6 @@ def test_the_unique_customers_query(spark, data_dir):
 def test_days_can_be_added_later_or_stored_again(spark, small_clean, tmp_path):
     for year in (2017, 2018, 2018):
         orders = small_clean[ORDERS].where(F.year("order_purchase_timestamp") == year)
-        days = store_daily_buyers(spark, build_star(spark, {**small_clean, ORDERS: orders}), str(tmp_path))
+        days = store_daily_buyers(build_star(spark, {**small_clean, ORDERS: orders}), str(tmp_path))
     expected = [(2017, 1, 1, 1, 1, 1), (2017, 3, 1, 1, 2, 2), (2018, 1, 2, 2, 2, 3), (2018, 2, 2, 2, 4, 5)]
     assert_same_rows(monthly_buyers(days).collect(), expected)

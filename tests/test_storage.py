@@ -54,7 +54,11 @@ def test_a_csv_file_without_line_breaks_is_split_over_tasks(spark, tmp_path, con
 
 @pytest.mark.parametrize(
     "text",
-    [f"{SELLERS_HEADER}\ns1,not a number,city,NO\n", "seller_id,seller_zip_code_prefix,seller_state,seller_city\ns,1,a,b"],
+    # Both files are made up for the test, and damaged on purpose.
+    [
+        f"{SELLERS_HEADER}\ns1,not a number,city,NO\n",
+        "seller_id,seller_zip_code_prefix,seller_state,seller_city\ns1,1,NO,city\n",
+    ],
     ids=["wrong type", "swapped columns"],
 )
 def test_a_damaged_csv_file_fails_the_read(spark, tmp_path, text):

@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -79,6 +80,15 @@ def test_a_lone_review_is_corrected_when_its_id_comes_again(spark, tmp_path):
     assert_same_rows(flags, [("a", True), ("a", True), ("b", True), ("c", False), ("d", True), ("e", True)])
 
 
+def test_copies_of_one_update_are_thinned_out_before_they_reach_the_state(spark, tmp_path):
+    copies = [{"update_id": 1, "exported_at": datetime(2018, 11, 4), "order_id": "o"}] * 50_000
+    deliver(tmp_path, ORDER_UPDATES, copies)
+    job = landing.order_status(spark, str(tmp_path), str(tmp_path / "job"))
+    assert job.wait().first().update_count == 1
+    (dedupe,) = (step for step in job.queries[0].lastProgress.stateOperators if step.operatorName == "dedupe")
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 50
+
+
 def test_a_file_that_was_written_years_ago_still_counts(spark, tmp_path):
     deliver(tmp_path, ORDERS, [{"order_id": "recent"}])
     landing.clean_orders(spark, str(tmp_path), str(tmp_path / "job")).wait()

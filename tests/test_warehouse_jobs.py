@@ -1,5 +1,6 @@
 """Exporting, loading, publishing and refreshing: run twice, stopped halfway, and given bad data."""
 
+import os
 import uuid
 from pathlib import Path
 from unittest.mock import Mock
@@ -25,9 +26,9 @@ from ordermart.sources.parquet_files import read_raw_tables
 from ordermart.sources.table_sets import by_raw_name
 from ordermart.sources.tables import CORE_TABLES, ORDER_ITEMS, ORDERS, SELLERS
 from ordermart.sources.versioned_folder import VersionedFolder
-from ordermart.sources.warehouse import JdbcWarehouse, Warehouse
+from ordermart.sources.warehouse import JdbcWarehouse, Warehouse, key_ranges
 from tests.comparison import assert_same_result, assert_same_rows, duckdb_over
-from tests.marketplaces import raw_frame, six_orders
+from tests.marketplaces import frame, raw_frame, six_orders
 
 SIX_ORDER_HEADLINES = [(2017, 2, 200, 200, 33.5, 3.25), (2018, 4, 330, 300, 130 / 3, 1.5)]
 
@@ -100,9 +101,10 @@ def test_a_load_with_new_keys_is_added_and_any_other_is_refused_whole(spark, sma
     assert stored_counts(warehouse, [ORDER_ITEMS, SELLERS]) == {ORDER_ITEMS: 14, SELLERS: 3}
 
 
-def test_a_fresh_catalog_finds_the_stored_rows(spark, small_clean, warehouse):
+def test_a_fresh_catalog_finds_the_stored_rows_also_by_a_relative_path(spark, small_clean, warehouse):
     append_load(spark, {ORDERS: small_clean[ORDERS]}, warehouse)
-    reopened = Warehouse(spark, f"{warehouse.namespace}_again", warehouse.location)
+    relative_path = os.path.relpath(warehouse.location.removeprefix("file:"))
+    reopened = Warehouse(spark, f"{warehouse.namespace}_again", relative_path)
     reopened.declare([ORDERS])
     assert_same_rows(reopened.read(ORDERS).collect(), small_clean[ORDERS].collect())
 
@@ -119,6 +121,12 @@ def test_a_database_load_appends_through_sparks_jdbc_writer(spark, small_clean,
         append_load(spark, {SELLERS: sellers}, database)
 
 
+def test_key_ranges_cover_every_row_once(spark):
+    keys = frame(spark, "id string", [(key,) for key in (None, "", "a", "b", "ba", "it's", "z")])
+    parts = [keys.where(condition).collect() for condition in key_ranges("id", ["b", "it's"])]
+    assert [[row.id for row in part] for part in parts] == [[None, "", "a"], ["b", "ba"], ["it's", "z"]]
+
+
 def test_only_external_tables_are_replaced(spark, warehouse):
     warehouse.replace_table("numbers", spark.range(5))
     warehouse.replace_table("numbers", spark.range(2).toDF("renamed"))
@@ -147,8 +155,8 @@ def test_the_published_views_hold_the_same_rows_as_the_star(spark, messy_dir, me
 
 def test_a_snapshot_replaces_the_last_and_has_the_calculated_columns(spark, messy_star, small_clean, tmp_path):
     calendar = Calendar.of_years(2017, 2018)
-    write_snapshot(spark, messy_star, str(tmp_path))
-    write_snapshot(spark, build_star(spark, small_clean, calendar), str(tmp_path))
+    write_snapshot(messy_star, str(tmp_path))
+    write_snapshot(build_star(spark, small_clean, calendar), str(tmp_path))
     snapshot = read_snapshot(spark, str(tmp_path))
     assert (snapshot.calendar, snapshot["fact_orders"].count()) == (calendar, 6)
     assert sum(map(len, REPORT_COLUMNS.values())) == 8
@@ -165,7 +173,7 @@ def test_a_repeated_dimension_key_breaks_its_relationship(spark, small_clean):
 
 def test_published_datasets_replace_the_last_and_match_their_sql(spark, small_star, messy_star, messy_dir, tmp_path):
     for star in (small_star, messy_star):
-        publish_dashboard(spark, star, str(tmp_path))
+        publish_dashboard(star, str(tmp_path))
     datasets, database, sql = read_dashboard(spark, str(tmp_path)), duckdb_over(messy_dir), all_sql()
     inventory = dashboard_inventory(datasets).collect()
     assert len(inventory) == 15
@@ -186,7 +194,8 @@ def test_a_refresh_carries_on_after_a_stop_in_any_stage(spark, small_csv, small_
         return refresh.refresh(spark, small_csv, str(tmp_path), namespace)
 
     def versions():
-        return [VersionedFolder(spark, str(tmp_path / part)).current() for part in ("exports", "warehouse", "analytics")]
+        stages = ("exports", "warehouse", "analytics")
+        return [VersionedFolder(spark, str(tmp_path / stage)).current() for stage in stages]
 
     stop = Mock(side_effect=Stop, __name__="stop")
     stops = [
