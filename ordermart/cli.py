@@ -13,6 +13,7 @@ from ordermart.jobs.order_updates import OrderStore
 from ordermart.jobs.publish_dashboard import dashboard_inventory, publish_dashboard
 from ordermart.jobs.publish_star import create_session_views
 from ordermart.jobs.refresh import read_refreshed_star, refresh, yearly_headlines
+from ordermart.jobs.snapshot import read_snapshot
 from ordermart.model.calendar import DEFAULT_CALENDAR, Calendar
 from ordermart.model.measures import MEASURES
 from ordermart.model.relationships import MODEL_COLUMNS
@@ -50,7 +51,7 @@ def _refresh(arguments: Arguments) -> None:
 
 def _dashboard(arguments: Arguments) -> None:
     """Snapshot a refreshed mart, and write the dashboard's datasets to its dashboard folder."""
-    datasets = publish_dashboard(_refreshed_star(arguments), f"{arguments.mart}/dashboard")
+    datasets = publish_dashboard(_refreshed_star(arguments), f"{arguments.mart}/dashboard", arguments.by_day)
     _deliver(dashboard_inventory(datasets), arguments)
 
 
@@ -59,7 +60,11 @@ def _slice(arguments: Arguments) -> None:
     filters = defaultdict(list)
     for column, value in arguments.where:
         filters[column].append(value)
-    result = slice_measures(_refreshed_star(arguments), arguments.measures, arguments.by, filters)
+    if arguments.snapshot:
+        star = read_snapshot(build_session(), f"{arguments.mart}/dashboard/model")
+    else:
+        star = _refreshed_star(arguments)
+    result = slice_measures(star, arguments.measures, arguments.by, filters)
     _deliver(result.orderBy(*arguments.by) if arguments.by else result, arguments)
 
 
@@ -177,10 +182,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("dashboard", _dashboard, years, result)
     command.add_argument("mart", help=mart_help)
+    command.add_argument("--by-day", action="store_true", help="partition the snapshot's facts by purchase date")
 
     command = add("slice", _slice, years, result)
     command.add_argument("mart", help=mart_help)
     command.add_argument("measures", nargs="+")
+    command.add_argument("--snapshot", action="store_true", help="read the dashboard's snapshot, which is faster")
     command.add_argument("--by", nargs="+", default=[], metavar="COLUMN")
     command.add_argument(
         "--where",

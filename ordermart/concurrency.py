@@ -8,14 +8,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
 
-def run_for_each(spark: SparkSession, action: Callable[[Item], None], items: Iterable[Item]) -> None:
-    """Call `action` on every item, wait for all calls to end, and raise the first failure."""
+def run_for_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """The results of `action` on every item, in order. A failure is raised once all calls have ended."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         # Each call is wrapped on its own, so that it gets its own copy of the job properties.
         calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    for call in calls:
-        call.result()
+    return [call.result() for call in calls]

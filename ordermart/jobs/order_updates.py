@@ -85,7 +85,7 @@ def newer_versions(updates: DataFrame, stored: DataFrame) -> DataFrame:
     The row that it supersedes, if any, comes along in the struct column `stored`.
     """
     row = F.struct(*ORDER_UPDATES.raw_schema.names)
-    latest = updates.dropna(subset="order_id").groupBy("order_id").agg(F.max_by(row, _recency()).alias("row"))
+    latest = updates.where(F.isnotnull("order_id")).groupBy("order_id").agg(F.max_by(row, _recency()).alias("row"))
     current = stored.select("order_id", F.struct(*stored.columns).alias("stored"))
     is_newer = F.isnull("stored.update_id") | (_recency() > F.struct("stored.exported_at", "stored.update_id"))
     return clean_table(latest.select("row.*"), ORDER_UPDATES).join(current, "order_id", "left").where(is_newer)

@@ -14,12 +14,12 @@ from ordermart.sources.versioned_folder import VersionedFolder
 _DATASETS = {dataset.__name__: dataset for datasets in PAGES.values() for dataset in datasets}
 
 
-def publish_dashboard(star: StarSchema, folder: str) -> NamedTables:
+def publish_dashboard(star: StarSchema, folder: str, partition_by_day: bool = False) -> NamedTables:
     """Replace the snapshot in `<folder>/model` and the datasets in `<folder>/datasets`.
 
     All datasets become current together, so two pages never show different refreshes.
     """
-    snapshot = write_snapshot(star, f"{folder}/model", ATTRIBUTES_IN_USE)
+    snapshot = write_snapshot(star, f"{folder}/model", ATTRIBUTES_IN_USE, partition_by_day)
     datasets = LazyTables(_DATASETS, lambda name: _DATASETS[name](snapshot))
     with VersionedFolder(star.spark, f"{folder}/datasets").draft() as draft:
         stored = write_parquet_tables(star.spark, datasets, draft)

@@ -9,39 +9,47 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordermart.model.calendar import Calendar
 from ordermart.model.relationships import MODEL_TABLES, RELATIONSHIPS, Relationship, widened_fact, with_report_columns
 from ordermart.model.star import FACT_ORDER_ITEMS, FACT_ORDERS, StarSchema
 from ordermart.operators.reshape import union_all
-from ordermart.sources.parquet_files import write_parquet_tables
+from ordermart.sources.parquet_files import read_parquet, write_parquet_tables
 from ordermart.sources.table_sets import LazyTables
 from ordermart.sources.versioned_folder import VersionedFolder
 
 
-def write_snapshot(star: StarSchema, folder: str, attributes: Sequence[str] = ()) -> StarSchema:
+def write_snapshot(
+    star: StarSchema, folder: str, attributes: Sequence[str] = (), partition_by_day: bool = False
+) -> StarSchema:
     """Replace the snapshot in `folder` with the seven model tables and their calculated columns.
 
-    Dimension columns named in `attributes` are also stored on the facts, which saves reports their joins.
+    Dimension columns named in `attributes` are also stored on the facts, which saves reports their
+    joins. With `partition_by_day`, worthwhile once a day fills a file, date slicers skip the other days.
     """
-
-    def stored_form(name: str) -> DataFrame:
-        if name in (FACT_ORDER_ITEMS, FACT_ORDERS):
-            return widened_fact(star, name, attributes)
-        return with_report_columns(star[name], name)
-
-    start, end = star.calendar.start.isoformat(), star.calendar.end.isoformat()
-    with VersionedFolder(star.spark, folder).draft(calendar_start=start, calendar_end=end) as draft:
-        stored = write_parquet_tables(star.spark, LazyTables(MODEL_TABLES, stored_form), draft)
+    tables = {
+        name: widened_fact(star, name, attributes)
+        if name in (FACT_ORDER_ITEMS, FACT_ORDERS)
+        else with_report_columns(star[name], name)
+        for name in MODEL_TABLES
+    }
+    notes = {"calendar_start": star.calendar.start.isoformat(), "calendar_end": star.calendar.end.isoformat()}
+    schemas = {name: rows.schema.toDDL() for name, rows in tables.items()}
+    with VersionedFolder(star.spark, folder).draft(**notes, **schemas) as draft:
+        stored = write_parquet_tables(star.spark, tables, draft, "order_date_key" if partition_by_day else None)
     return StarSchema(star.spark, stored, star.calendar)
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> StarSchema:
     """The current snapshot in `folder`."""
     version = VersionedFolder(spark, folder).require_current()
+
+    def read(name: str) -> DataFrame:
+        return read_parquet(spark, f"{version.path}/{name}", StructType.fromDDL(version.notes[name]))
+
     calendar = Calendar(*(date.fromisoformat(version.notes[end]) for end in ("calendar_start", "calendar_end")))
-    tables = LazyTables(MODEL_TABLES, lambda name: spark.read.parquet(f"{version.path}/{name}"))
-    return StarSchema(spark, tables, calendar)
+    return StarSchema(spark, LazyTables(MODEL_TABLES, read), calendar)
 
 
 def check_relationships(star: StarSchema) -> DataFrame:

@@ -150,7 +150,10 @@ class _Slice:
         return self._groups_across_facts()
 
     def _groups_across_facts(self) -> DataFrame:
-        """The combinations of line columns with order or payment columns that occur on the same order."""
+        """The combinations of line columns with order or payment columns that occur on the same order.
+
+        Both sides are made distinct first, so one order yields no more rows than the result has.
+        """
         lines, orders, payments = map(self._scan_for, map(row_count, (FACT_ORDER_ITEMS, FACT_ORDERS, PAYMENTS)))
         other, order_key = (orders, "order_id") if orders.by == payments.by else (payments, "payment_order_id")
         other_columns = [column for column in other.by if column not in lines.by]

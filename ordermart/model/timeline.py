@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from ordermart.model.calendar import Calendar
 from ordermart.model.relationships import with_date_columns
 from ordermart.model.slicers import Filters, apply_filters
-from ordermart.operators.joins import lookup
 from ordermart.operators.reshape import as_rows
 
 PERIOD_END = "period_end"
@@ -48,8 +47,9 @@ class Timeline:
     def __init__(self, spark: SparkSession, calendar: Calendar, by: Sequence[str], filters: Filters) -> None:
         self._calendar = calendar
         self._bridge = cache(self._build_bridge)
-        # The one day past the calendar's end becomes the blank day.
-        days = replace(calendar, end=calendar.end + timedelta(days=1)).days(spark)
+        # The day after the calendar's end stands in for the blank day wherever a null will not do.
+        self._blank_day = calendar.end + timedelta(days=1)
+        days = replace(calendar, end=self._blank_day).days(spark)
         days = with_date_columns(days.select(calendar.date_key("date_key").alias("date_key")))
         self._periods = (
             apply_filters(days, filters)
@@ -65,9 +65,11 @@ class Timeline:
         """Repeat each row for every period that it feeds, with `PERIOD_END` and one flag per role.
 
         A day adds to the year to date of one period only, and `running_total` carries it forward, so
-        no row is repeated more than once per role.
+        no row is repeated more than once per role. The join is on plain equality, which lets Spark
+        skip the unneeded days of facts that are partitioned by day.
         """
-        return lookup(rows, F.broadcast(self._bridge(frozenset(roles))), "date_key", "inner")
+        dated = rows.withColumn("date_key", F.coalesce("date_key", F.lit(self._blank_day)))
+        return dated.join(F.broadcast(self._bridge(frozenset(roles))), "date_key")
 
     def fill(self, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Give every group of `keys` a row for every period; the added rows hold nulls."""
@@ -82,8 +84,9 @@ class Timeline:
 
     def _build_bridge(self, roles: Collection[Dates]) -> DataFrame:
         periods = self._periods.withColumn("prior_days", _a_year_earlier(F.col("days")))
+        with_blank_day = F.array_append("days", self._blank_day)
         days_by_role = {
-            Dates.SELECTED: F.when(F.col("has_blank_day"), F.array_append("days", None)).otherwise(F.col("days")),
+            Dates.SELECTED: F.when(F.col("has_blank_day"), with_blank_day).otherwise(F.col("days")),
             Dates.YEAR_TO_DATE: _days_since_previous(F.col(PERIOD_END)),
             Dates.PRIOR_YEAR: F.col("prior_days"),
             Dates.PRIOR_YEAR_TO_DATE: _days_since_previous(F.array_max("prior_days")),
@@ -93,7 +96,7 @@ class Timeline:
             periods.withColumns(wanted)
             .select(PERIOD_END, as_rows({"role": F.lit(role), "days": F.col(role)} for role in wanted))
             .select(PERIOD_END, "role", F.explode("days").alias("date_key"))
-            .where(self._calendar.contains("date_key") | F.isnull("date_key"))
+            .where(F.col("date_key") >= self._calendar.start)
             .groupBy("date_key", PERIOD_END)
             .agg(*(F.bool_or(F.col("role") == role).alias(role) for role in wanted))
         )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.model import calendar
+from ordermart.model.calendar import Calendar
 from ordermart.model.relationships import REPORT_COLUMNS, with_date_columns, with_report_columns
 from ordermart.model.star import DIM_CUSTOMERS, DIM_PRODUCTS, DIM_SELLERS, FACT_ORDER_ITEMS, FACT_ORDERS
 from ordermart.plans.inputs import open_clean_orders, open_star
@@ -25,8 +25,7 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """A date dimension, with its chart labels, for the whole years that cover every purchase."""
-    years = calendar.Calendar.covering(open_clean_orders(spark, data_dir))
-    return with_date_columns(calendar.dim_date(spark, years))
+    return with_date_columns(Calendar.covering(open_clean_orders(spark, data_dir)).days(spark))
 
 
 def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:

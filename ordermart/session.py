@@ -24,11 +24,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """
     builder = SparkSession.builder.appName("ordermart").config(map={**_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    for key, value in unset_among(spark, local_settings(spark)).items():
+        spark.conf.set(key, value)
     return spark
 
 
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """One partition per core in a local session, where Spark's default of 200 is mostly overhead."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+
+
+def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the `settings` for which the session's owner has not chosen a value."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ordermart.concurrency import run_for_each
 from ordermart.sources.table_sets import LazyTables, NamedTables, Tables
@@ -29,13 +30,29 @@ def read_clean_tables(spark: SparkSession, folder: str, tables: Iterable[Table]
     return LazyTables(tables, scan)
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write `rows` to a path that does not exist yet, and return them as read back from it."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    # Rebalancing gathers each partition into few files, but splits one that is too large.
+    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+    writer.parquet(path)
+    return read_parquet(rows.sparkSession, path, rows.schema)
 
 
-def write_parquet_tables(spark: SparkSession, tables: NamedTables, folder: str) -> NamedTables:
-    """Write each table to `<folder>/<name>`, side by side, and return them as read back."""
-    run_for_each(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)
-    return LazyTables(tables, lambda name: spark.read.schema(tables[name].schema).parquet(f"{folder}/{name}"))
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a folder in the column order of `schema`; Spark alone would put partition columns last."""
+    return spark.read.schema(schema).parquet(path).to(schema.toNullable())
+
+
+def write_parquet_tables(
+    spark: SparkSession, tables: NamedTables, folder: str, partition_by: str | None = None
+) -> NamedTables:
+    """Write each table to `<folder>/<name>`, side by side, and return them as read back.
+
+    The tables that have the column `partition_by` are partitioned by it.
+    """
+
+    def write(name: str) -> DataFrame:
+        rows = tables[name]
+        return write_parquet(rows, f"{folder}/{name}", partition_by if partition_by in rows.columns else None)
+
+    return dict(zip(tables, run_for_each(spark, write, tables), strict=True))

@@ -5,7 +5,6 @@ than the batch. So an upsert writes only its own rows, as a change set, and read
 sets over the base. Each write is one commit of a `VersionedFolder`: it happens whole or not at all.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +13,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from ordermart.operators.joins import lookup
 from ordermart.operators.reshape import union_all
+from ordermart.sources.parquet_files import read_parquet, write_parquet
 from ordermart.sources.versioned_folder import VersionedFolder
 
 MAX_CHANGE_SETS = 16
@@ -41,7 +41,7 @@ class UpsertTable:
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not affect the DataFrame."""
         schema, base, change_sets = self._current()
-        rows = self._scan(base, schema)
+        rows = read_parquet(self._spark, base, schema)
         if not change_sets:
             return rows
         changes = self._latest_changes(change_sets, schema)
@@ -51,12 +51,7 @@ class UpsertTable:
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         base = self._folder.new_path()
-        if self._partition_by:
-            # Rebalancing gathers each partition into few files, but splits one that is too large.
-            writer = rows.hint("rebalance", self._partition_by).write.partitionBy(self._partition_by)
-        else:
-            writer = rows.write
-        writer.parquet(base)
+        write_parquet(rows, base, self._partition_by)
         self._commit(rows.schema, base, [])
 
     def upsert(self, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
@@ -76,13 +71,13 @@ class UpsertTable:
     def _compact(self) -> None:
         schema, base, change_sets = self._current()
         changes = self._latest_changes(change_sets, schema)
-        if changes.count() >= REWRITE_AT_SHARE * self._scan(base, schema).count():
+        if changes.count() >= REWRITE_AT_SHARE * read_parquet(self._spark, base, schema).count():
             self.replace(self.read())
         else:
             self._commit(schema, base, [self._write_changes(changes, schema)])
 
     def _latest_changes(self, change_sets: Sequence[str], schema: StructType) -> DataFrame:
-        scans = [self._scan(change_set, _change_schema(schema)) for change_set in change_sets]
+        scans = [read_parquet(self._spark, change_set, _change_schema(schema)) for change_set in change_sets]
         if len(scans) == 1:
             return scans[0]
         # A key has at most one row in each change set, so these windows are small.
@@ -95,16 +90,13 @@ class UpsertTable:
         changes.to(_change_schema(schema)).write.parquet(change_set)
         return change_set
 
-    def _scan(self, path: str, schema: StructType) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(path).select(*schema.names)
-
     def _commit(self, schema: StructType, base: str, change_sets: Sequence[str]) -> None:
-        self._folder.commit([base, *change_sets], schema=schema.toNullable().json())
+        self._folder.commit([base, *change_sets], schema=schema.toNullable().toDDL())
 
     def _current(self) -> tuple[StructType, str, list[str]]:
         version = self._folder.require_current()
         base, *change_sets = version.paths
-        return StructType.fromJson(json.loads(version.notes["schema"])), base, change_sets
+        return StructType.fromDDL(version.notes["schema"]), base, change_sets
 
 
 def _change_schema(schema: StructType) -> StructType:

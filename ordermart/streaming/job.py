@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ordermart.session import local_settings, unset_among
 from ordermart.sources.upsert_table import UpsertTable
 
 _STATE_SETTINGS = {
@@ -77,11 +78,11 @@ class StreamJob:
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply those `_STATE_SETTINGS` that the session leaves open. A query copies them as it starts."""
+    """Fill in, for a moment, the settings that the session leaves open. A query copies them as it starts."""
     with _SETTINGS_LOCK:
-        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, _STATE_SETTINGS[key])
+        unset = unset_among(spark, _STATE_SETTINGS | local_settings(spark))
+        for key, value in unset.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:

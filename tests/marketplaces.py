@@ -61,7 +61,7 @@ AWKWARD_TEXTS = (
     "NA",
     "null",
     "café",
-    "café",
+    "cafe\N{COMBINING ACUTE ACCENT}",
     "\U0001f44d",
     "long " * 3_000,
 )
@@ -211,7 +211,7 @@ class _MessyMarketplace:
         return {
             "order_id": order_id,
             "customer_id": self._key("c", self._order_count),
-            "order_status": self._mostly("delivered", "canceled", "canceled", "Delivered", "delivered ", None),
+            "order_status": self._mostly("delivered", "canceled", "canceled", "Delivered", "delivered\xa0", None),
             **dict(zip(ORDERS.timestamp_columns, map(self._text_of, (purchased, *later)), strict=True)),
         }
 
@@ -260,7 +260,7 @@ class _MessyMarketplace:
     def _at(self, owner: str) -> dict:
         return {
             f"{owner}_zip_code_prefix": self._mostly(self._chance.randint(1_000, 99_999), None),
-            f"{owner}_city": self._mostly("são nada", "SÃO NADA", " nada", "two\nlines", None),
+            f"{owner}_city": self._mostly("são nada", "SÃO NADA", "\N{EM SPACE}nada", "two\nlines", None),
             f"{owner}_state": self._mostly(self._chance.choice(["NO", "NO", "SO", "WE"]), "no", "NO - rural", None),
         }
 

@@ -40,7 +40,8 @@ def test_sql(mart, shown):
 
 
 def test_dashboard_and_paths(spark, mart, shown, capsys):
-    assert ["kpi_scorecard", "executive_summary", "15"] in shown("dashboard", mart)
+    assert ["kpi_scorecard", "executive_summary", "15"] in shown("dashboard", mart, "--by-day")
+    assert shown("slice", mart, "total_revenue", "--snapshot", "--where", "customer_city=southport") == [["50.0"]]
     assert main(["paths", f"{mart}/dashboard/datasets"]) == 0
     assert spark.read.parquet(f"{capsys.readouterr().out.strip()}/kpi_scorecard").count() == 15
 

@@ -94,7 +94,7 @@ def test_no_change_and_a_blank_change_are_good(check):
 
 def test_untidy_text(check):
     tidy = ("são nada", "two  spaces", "")
-    untidy = ("São", "sÃo", " a", "a\t", "a\n", "a ", " a", None)
+    untidy = ("São", "sÃo", " a", "a\t", "a\n", "a\N{NO-BREAK SPACE}", "\N{EM SPACE}a", None)
     check(text.is_untidy, "text string", *((value, False) for value in tidy), *((value, True) for value in untidy))
 
 

@@ -67,8 +67,8 @@ def test_timestamp_statistics_are_floored_also_before_1970(spark):
 
 
 def test_the_top_value_of_a_tie_is_the_smallest_by_code_point(spark):
-    rows = frame(spark, "word string", [(word,) for word in ("\U0001f44d", "Ａ") * 2 + ("a", None)])
-    assert profiling.describe_categorical({"t": rows}).collect() == [("t", "word", 5, 3, "Ａ", 2)]
+    rows = frame(spark, "word string", [(word,) for word in ("\U0001f44d", "\uff21") * 2 + ("a", None)])
+    assert profiling.describe_categorical({"t": rows}).collect() == [("t", "word", 5, 3, "\uff21", 2)]
 
 
 def test_value_counts_distinct_values_and_null_counts(spark):

@@ -10,6 +10,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.jobs.snapshot import read_snapshot, write_snapshot
 from ordermart.model.slicing import slice_measures
 from ordermart.operators.cleaning import flag_shared_review_id
 from ordermart.operators.joins import lookup
@@ -81,6 +82,12 @@ def children(node: JavaObject) -> list[JavaObject]:
     return [node.children().apply(index) for index in range(node.children().size())]
 
 
+def descendants(node: JavaObject) -> Iterator[JavaObject]:
+    for child in children(node):
+        yield child
+        yield from descendants(child)
+
+
 def lopsided_shuffles(node: JavaObject, split: bool = False) -> Iterator[str]:
     """The large shuffles that leave a big share of their rows to one task."""
     if node.nodeName() == "ShuffleQueryStage" and not split and node.mapStats().isDefined():
@@ -147,3 +154,12 @@ def test_a_slicer_reaches_the_scan_of_its_dimension(spark, sample_dir, configure
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     sliced = slice_measures(open_star(spark, sample_dir), ["total_revenue"], filters={"customer_state": "NO"})
     assert "EqualTo(customer_state,NO)" in executed(sliced).toString()
+
+
+@pytest.mark.parametrize("measure, value, days_read", [("total_revenue", 300, 2), ("revenue_py", 150, 1)])
+def test_date_slicers_skip_the_other_days_of_a_snapshot(spark, small_star, tmp_path, measure, value, days_read):
+    write_snapshot(small_star, str(tmp_path), partition_by_day=True)
+    january = slice_measures(read_snapshot(spark, str(tmp_path)), [measure], filters={"year": 2018, "month": 1})
+    (scan,) = (node for node in descendants(executed(january)) if node.nodeName().startswith("Scan parquet"))
+    assert scan.metrics().apply("numPartitions").value() == days_read
+    assert january.collect() == [(value,)]

@@ -36,7 +36,7 @@ def test_csv_keeps_text_numbers_and_times_exactly(spark, tmp_path):
 
 
 def test_csv_from_other_tools(spark, tmp_path):
-    path = csv_file(tmp_path, f'﻿{SELLERS_HEADER}\r\ns1,01234,"a, ""b""\nc",NA\r\ns2,,"",\r\n')
+    path = csv_file(tmp_path, f'\ufeff{SELLERS_HEADER}\r\ns1,01234,"a, ""b""\nc",NA\r\ns2,,"",\r\n')
     assert csv_scan(spark, path, SELLERS.raw_schema).collect() == [
         ("s1", 1234, 'a, "b"\nc', "NA"),
         ("s2", None, None, None),
