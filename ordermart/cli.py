@@ -22,7 +22,7 @@ from ordermart.model.star import StarSchema
 from ordermart.plans.catalog import all_queries
 from ordermart.session import build_session
 from ordermart.sources.parquet_files import read_raw_table
-from ordermart.sources.tables import CORE_TABLES, ORDER_UPDATES, ORDERS
+from ordermart.sources.tables import ORDER_UPDATES, ORDERS
 from ordermart.sources.versioned_folder import VersionedFolder
 from ordermart.streaming.landing import STREAM_JOBS
 
@@ -42,10 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _refresh(arguments: Arguments) -> None:
     """Clean and load raw CSV exports, publish the star, and write the standing queries' results."""
-    single_line = [table for table in CORE_TABLES if table.name in arguments.single_line]
-    star = refresh(
-        build_session(), arguments.exports, arguments.mart, arguments.namespace, _calendar(arguments), single_line
-    )
+    star = refresh(build_session(), arguments.exports, arguments.mart, arguments.namespace, _calendar(arguments))
     _deliver(yearly_headlines(star).orderBy("year"), arguments)
 
 
@@ -171,14 +168,6 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("exports", help="a folder of raw_<table>.csv files or folders")
     command.add_argument("mart", help="the output folder")
     command.add_argument("--namespace", default="ordermart", help="where in the catalog to publish")
-    command.add_argument(
-        "--single-line",
-        nargs="+",
-        default=[],
-        choices=[table.name for table in CORE_TABLES],
-        metavar="TABLE",
-        help="tables without line breaks in their values, whose large files can be split",
-    )
 
     command = add("dashboard", _dashboard, years, result)
     command.add_argument("mart", help=mart_help)

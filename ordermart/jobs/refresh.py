@@ -6,7 +6,6 @@ made from. A run skips the stages whose input is unchanged. So after a stop it c
 was, running it twice changes nothing, and new raw files replace everything.
 """
 
-from collections.abc import Collection
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,24 +22,19 @@ from ordermart.reports.analytics import ANALYTICAL_QUERIES
 from ordermart.sources.csv_files import csv_path, read_clean_csv, read_raw_csv
 from ordermart.sources.parquet_files import read_clean_tables, write_parquet_tables
 from ordermart.sources.table_sets import by_clean_name
-from ordermart.sources.tables import CORE_TABLES, Table
+from ordermart.sources.tables import CORE_TABLES
 from ordermart.sources.versioned_folder import VersionedFolder
 from ordermart.sources.warehouse import Warehouse
 
 
 def refresh(
-    spark: SparkSession,
-    input_folder: str,
-    output_folder: str,
-    namespace: str,
-    calendar: Calendar = DEFAULT_CALENDAR,
-    single_line: Collection[Table] = (),
+    spark: SparkSession, input_folder: str, output_folder: str, namespace: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> StarSchema:
     """Bring `output_folder` up to date with the `raw_<table>.csv` exports in `input_folder`.
 
-    Returns the star as published in the catalog `namespace`. See `read_raw_csv` for `single_line`.
+    Returns the star as published in the catalog `namespace`.
     """
-    exports = _export(spark, input_folder, f"{output_folder}/exports", single_line)
+    exports = _export(spark, input_folder, f"{output_folder}/exports")
     tables = _load(spark, exports, f"{output_folder}/warehouse")
     # Publishing moves no fact rows, and a new session's catalog may be empty, so it is never skipped.
     warehouse = Warehouse(spark, namespace, tables)
@@ -62,10 +56,10 @@ def yearly_headlines(star: StarSchema) -> DataFrame:
     return slice_measures(star, measures, ["year"], of_known_orders(None))
 
 
-def _export(spark: SparkSession, input_folder: str, folder: str, single_line: Collection[Table]) -> str:
+def _export(spark: SparkSession, input_folder: str, folder: str) -> str:
     output, source = VersionedFolder(spark, folder), _fingerprint(spark, input_folder)
     if not _is_made_from(output, source):
-        clean_to_csv(spark, read_raw_csv(spark, input_folder, single_line=single_line), folder, source=source)
+        clean_to_csv(spark, read_raw_csv(spark, input_folder), folder, source=source)
     return output.require_current().path
 
 

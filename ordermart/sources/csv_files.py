@@ -4,32 +4,35 @@ Spark's defaults would damage free text: they take a backslash for an escape, en
 line break and trim white space on writing. The options here turn all three off.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart.concurrency import run_for_each
 from ordermart.functions.timestamps import TIMESTAMP_FORMAT
+from ordermart.sources.folders import Folder
 from ordermart.sources.table_sets import LazyTables, NamedTables, Tables
 from ordermart.sources.tables import CORE_TABLES, Table, conform_schema
 
-# A file that may hold quoted line breaks is read by one task, so exports are cut into small files.
+# A file with quoted line breaks is read by one task, so exports are cut into small files.
 MAX_ROWS_PER_FILE = 1_000_000
 
+# A file above this size is worth an extra pass to find out whether it can be split over tasks.
+LARGE_FILE_BYTES = 512 * 1024**2
+
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "timestampNTZFormat": TIMESTAMP_FORMAT}
 
 
-def csv_scan(
-    spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = True
-) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a CSV file, or a folder of them. Without a schema, types are inferred in an extra pass.
 
     A header that differs from the schema, or a value that is not of its column's type, fails the
-    read instead of turning into nulls. Pass `line_breaks=False` when no value holds a line break:
-    Spark can then split one large file over many tasks.
+    read instead of turning into nulls.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, mode="FAILFAST", enforceSchema=False)
+    whole_files = not _has_large_file(spark, path) or _has_quoted_line_break(spark, path)
+    reader = spark.read.options(**_DIALECT, multiLine=whole_files, mode="FAILFAST", enforceSchema=False)
     rows = reader.csv(path, schema=schema, inferSchema=schema is None)
     return conform_schema(rows, rows.schema)
 
@@ -53,25 +56,22 @@ def csv_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.csv"
 
 
-def read_raw_csv(
-    spark: SparkSession,
-    folder: str,
-    tables: Iterable[Table] = CORE_TABLES,
-    single_line: Collection[Table] = (),
-) -> Tables:
-    """The `raw_<table>.csv` exports of a folder. Tables in `single_line` hold no line breaks."""
-
-    def scan(table: Table) -> DataFrame:
-        path = csv_path(folder, table.raw_name)
-        return csv_scan(spark, path, table.raw_schema, line_breaks=table not in single_line)
-
-    return LazyTables(tables, scan)
+def read_raw_csv(spark: SparkSession, folder: str, tables: Iterable[Table] = CORE_TABLES) -> Tables:
+    """The `raw_<table>.csv` exports of a folder."""
+    return LazyTables(tables, lambda table: csv_scan(spark, csv_path(folder, table.raw_name), table.raw_schema))
 
 
 def read_clean_csv(spark: SparkSession, folder: str, tables: Iterable[Table] = CORE_TABLES) -> Tables:
     """The `<table>_clean.csv` exports of a folder."""
+    return LazyTables(tables, lambda table: csv_scan(spark, csv_path(folder, table.clean_name), table.clean_schema))
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    files = spark.read.format("binaryFile").load(path)
+    return Folder(spark, path).size() > LARGE_FILE_BYTES and not files.where(files.length > LARGE_FILE_BYTES).isEmpty()
 
-    def scan(table: Table) -> DataFrame:
-        return csv_scan(spark, csv_path(folder, table.clean_name), table.clean_schema)
 
-    return LazyTables(tables, scan)
+def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
+    """A line break inside a value leaves a line with an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()

@@ -19,6 +19,10 @@ class Folder:
         """The folder with its scheme, which means the same to every reader."""
         return self._files.makeQualified(self._root).toString()
 
+    def size(self) -> int:
+        """The bytes of all files at or under the path."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._files.exists(self._child(name))

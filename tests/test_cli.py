@@ -12,7 +12,7 @@ from ordermart.sources.table_sets import by_raw_name
 def mart(spark, small_dir, tmp_path_factory):
     exports, folder = (str(tmp_path_factory.mktemp(name)) for name in ("exports", "mart"))
     csv_export(spark, by_raw_name(read_raw_tables(spark, small_dir)), exports)
-    assert main(["refresh", exports, folder, "--namespace", "cli_test", "--single-line", "orders"]) == 0
+    assert main(["refresh", exports, folder, "--namespace", "cli_test"]) == 0
     return folder
 
 

@@ -1,5 +1,6 @@
 """CSV files, scratch space, versioned folders and upsert tables."""
 
+import csv
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,7 +9,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.sources import upsert_table
+from ordermart.sources import csv_files, upsert_table
 from ordermart.sources.csv_files import csv_export, csv_path, csv_scan
 from ordermart.sources.scratch import materialize, scratch_folder
 from ordermart.sources.tables import SELLERS
@@ -44,12 +45,18 @@ def test_csv_from_other_tools(spark, tmp_path):
     assert csv_scan(spark, path).dtypes[1] == ("seller_zip_code_prefix", "int")
 
 
-def test_a_csv_file_without_line_breaks_is_split_over_tasks(spark, tmp_path, configure):
+@pytest.mark.parametrize("last_city, is_split", [('a, "b"', True), ("a\nb", False), ('"a"\r"b"', False)])
+def test_a_large_csv_file_is_split_unless_a_value_has_a_line_break(
+    spark, tmp_path, configure, monkeypatch, last_city, is_split
+):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
-    path = csv_file(tmp_path, "\n".join([SELLERS_HEADER, *(f"s{n},{n},city,NO" for n in range(500))]))
-    sellers = csv_scan(spark, path, SELLERS.raw_schema, line_breaks=False)
-    assert sellers.count() == 500
-    assert sellers.select(F.spark_partition_id()).distinct().count() > 1
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 2_000)
+    rows = [*((f"s{n}", n, " city\\", "NO") for n in range(500)), ("last", None, last_city, None)]
+    with open(tmp_path / "sellers.csv", "w", newline="") as file:
+        csv.writer(file).writerows([SELLERS.raw_schema.names, *rows])
+    sellers = csv_scan(spark, file.name, SELLERS.raw_schema)
+    assert_same_rows(sellers.collect(), rows)
+    assert (sellers.select(F.spark_partition_id()).distinct().count() > 1) == is_split
 
 
 @pytest.mark.parametrize(
