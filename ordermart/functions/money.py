@@ -2,7 +2,8 @@
 
 Amounts are stored as doubles, whose sum depends on the order of the rows. They are added up as
 decimals instead, so a total is the same whatever the partitioning, batching or task retries, and
-amounts that cancel out give exactly zero.
+amounts that cancel out give exactly zero. An infinite amount counts as missing, and one of twenty-one
+digits or more fails the query.
 """
 
 from pyspark.sql import Column

@@ -123,8 +123,8 @@ def fact_rows(star: StarSchema, fact: str, columns: Iterable[str], filters: Filt
     if fact == FACT_ORDER_ITEMS and ORDER_LINES in star.tables:
         rows = _lines_from_halves(star, wanted)
     else:
-        rows = _attach_related(star, _with_model_columns(star[fact], fact), wanted)
-    return apply_filters(rows, filters)
+        rows = _with_model_columns(star[fact], fact)
+    return apply_filters(_attach_related(star, rows, wanted), filters)
 
 
 def widened_fact(star: StarSchema, fact: str, attributes: Iterable[str] = ()) -> DataFrame:
@@ -139,16 +139,21 @@ def widened_fact(star: StarSchema, fact: str, attributes: Iterable[str] = ()) ->
 
 
 def _lines_from_halves(star: StarSchema, wanted: set[str]) -> DataFrame:
-    """Customers are joined once per order and not once per line, and lines are added up early if possible."""
-    by_order = {table_of(column) for column in wanted} <= {DIM_CUSTOMERS, DIM_DATE}
-    lines, orders = (
-        _attach_related(star, _with_model_columns(half, FACT_ORDER_ITEMS), wanted)
-        for half in (line_totals(star[ORDER_LINES]) if by_order else star[ORDER_LINES], star[ORDER_KEYS])
-    )
-    return lines.join(orders, "line_order_id") if by_order else lookup(lines, orders, "line_order_id", "inner")
+    """The line fact, with both halves made as small as possible before they are joined.
+
+    Customers are joined once per order and not once per line. Lines are added up by order if nothing
+    finer is wanted, and otherwise swap their long product ids for the wanted product columns.
+    """
+    orders = _attach_related(star, _with_model_columns(star[ORDER_KEYS], FACT_ORDER_ITEMS), wanted)
+    if all(table_of(column) in (DIM_CUSTOMERS, DIM_DATE) for column in wanted):
+        return _with_model_columns(line_totals(star[ORDER_LINES]), FACT_ORDER_ITEMS).join(orders, "line_order_id")
+    product_columns = {column for column in wanted if table_of(column) == DIM_PRODUCTS}
+    lines = _attach_related(star, _with_model_columns(star[ORDER_LINES], FACT_ORDER_ITEMS), product_columns)
+    return lookup(lines, orders, "line_order_id", "inner")
 
 
 def _attach_related(star: StarSchema, rows: DataFrame, wanted: set[str]) -> DataFrame:
+    """Follow each relationship whose key is on the rows and that leads to a wanted column they lack."""
     for link in RELATIONSHIPS:
         missing_tables = {table_of(column) for column in wanted.difference(rows.columns)}
         if link.alias in rows.columns and missing_tables & _tables_reaching(link.to_table):

@@ -1,21 +1,32 @@
 """The report measures, cut by model columns and followed over time."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.model import slicing
 from ordermart.model.measures import MEASURES
+from ordermart.model.slicers import Filters
 from ordermart.plans.inputs import open_star
 from ordermart.reports import summaries, trends
 
+# A selection with one slicer of each reach: every fact, orders and payments only, and lines only.
+EXAMPLE_SLICERS = {"year": [2017, 2018], "order_status": ["delivered"], "missing_category_flag": [False]}
+
 # The part of the last year that is complete, and so can be compared with the year before.
 _COMPARED_RANGE = (date(2018, 1, 1), date(2018, 8, 31))
 
 
-def slice_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every measure of the report, by year and customer state."""
-    return slicing.slice_measures(open_star(spark, data_dir), list(MEASURES), by=["year", "customer_state"])
+def slice_measures(
+    spark: SparkSession,
+    data_dir: str,
+    measures: Sequence[str] = tuple(MEASURES),
+    by: Sequence[str] = ("year", "customer_state"),
+    filters: Filters = EXAMPLE_SLICERS,
+) -> DataFrame:
+    """Any measures by any columns under any slicers; by default all measures by year and state."""
+    return slicing.slice_measures(open_star(spark, data_dir), measures, by, filters)
 
 
 def core_measures(spark: SparkSession, data_dir: str) -> DataFrame:

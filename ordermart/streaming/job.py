@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from ordermart.session import local_settings, unset_among
 from ordermart.sources.upsert_table import UpsertTable
@@ -34,6 +35,7 @@ class StreamJob:
         self.table = UpsertTable(spark, f"{folder}/table", keys)
         self.queries: list[StreamingQuery] = []
         self._spark, self._folder, self._interval = spark, folder, interval
+        self._schema = StructType()
 
     def store(self, rows: DataFrame, name: str) -> DataFrame:
         """Append each row exactly once to `<folder>/<name>`, and return the stored rows as a stream."""
@@ -50,6 +52,7 @@ class StreamJob:
 
         The changes are whole current values, not increments, so a replayed batch does no harm.
         """
+        self._schema = changes.schema
         writer = changes.writeStream.outputMode("update")
         self._start(writer.foreachBatch(lambda batch, _: self.table.upsert(settle(batch))), "table")
         return self
@@ -61,7 +64,8 @@ class StreamJob:
                 pass
         finally:
             self.stop()
-        return self.table.read()
+        # Until a first file arrives there is no batch, and so nothing is stored.
+        return self.table.read() if self.table.exists() else self._spark.createDataFrame([], self._schema)
 
     def stop(self) -> None:
         """Stop all queries."""

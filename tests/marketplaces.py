@@ -30,6 +30,7 @@ from ordermart.sources.tables import (
 # Raw rows per table. Tables and columns that are left out are empty and null.
 Marketplace = dict[Table, list[dict]]
 
+# Made-up text that looks more or less like a timestamp, but must not be read as one.
 UNREADABLE_TIMESTAMPS = (
     "2018-02-30 10:00:00",
     "2018-03-01 24:00:00",
@@ -46,6 +47,7 @@ UNREADABLE_TIMESTAMPS = (
     "",
 )
 
+# Made-up review comments that CSV readers and writers tend to damage.
 AWKWARD_TEXTS = (
     'said "fine", then left',
     '"quoted"',

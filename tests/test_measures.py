@@ -79,7 +79,8 @@ def test_slices_equal_their_brute_force_values_and_miss_no_group(request, slice_
 
 
 def test_the_query_of_all_measures(spark, messy_dir, empty_dir, model):
-    assert_cells_are_right(model, queries.slice_measures(spark, messy_dir).collect(), ["year", "customer_state"], {})
+    rows = queries.slice_measures(spark, messy_dir).collect()
+    assert_cells_are_right(model, rows, ["year", "customer_state"], queries.EXAMPLE_SLICERS)
     assert queries.slice_measures(spark, empty_dir).isEmpty()
 
 

@@ -89,6 +89,12 @@ def test_copies_of_one_update_are_thinned_out_before_they_reach_the_state(spark,
     assert dedupe.customMetrics["numDroppedDuplicateRows"] < 50
 
 
+def test_before_the_first_file_the_table_is_empty(spark, tmp_path):
+    (tmp_path / f"{ORDERS.raw_name}.parquet").mkdir()
+    table = landing.clean_orders(spark, str(tmp_path), str(tmp_path / "job")).wait()
+    assert table.select("total_orders").isEmpty()
+
+
 def test_a_file_that_was_written_years_ago_still_counts(spark, tmp_path):
     deliver(tmp_path, ORDERS, [{"order_id": "recent"}])
     landing.clean_orders(spark, str(tmp_path), str(tmp_path / "job")).wait()

@@ -153,6 +153,14 @@ def test_the_published_views_hold_the_same_rows_as_the_star(spark, messy_dir, me
     assert ("dim_date", "table", 1_096, 8) in model_inventory(warehouse).collect()
 
 
+def test_building_the_star_again_replaces_its_objects(spark, small_dir):
+    first = queries.build_star_schema(spark, small_dir).collect()
+    namespaces = spark.catalog.listDatabases()
+    assert_same_rows(queries.build_star_schema(spark, small_dir).collect(), first)
+    assert spark.catalog.listDatabases() == namespaces
+    assert all(spark.sql(f"FROM {row.object_name}").count() == row.row_count for row in first)
+
+
 def test_a_snapshot_replaces_the_last_and_has_the_calculated_columns(spark, messy_star, small_clean, tmp_path):
     calendar = Calendar.of_years(2017, 2018)
     write_snapshot(messy_star, str(tmp_path))
