@@ -1,6 +1,7 @@
 """Marketplace analytics on Spark: refresh the warehouse, publish the dashboard, and ask questions."""
 
 import argparse
+import logging
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Sequence
@@ -32,6 +33,8 @@ Arguments = argparse.Namespace
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("ordermart").setLevel(logging.INFO)
     try:
         arguments.run(arguments)
     except (DataCheckError, FileNotFoundError, PySparkException, ValueError) as error:

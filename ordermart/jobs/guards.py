@@ -1,5 +1,7 @@
 """Checks that stop a job before bad data is published. Each collects one row per table."""
 
+import logging
+
 from pyspark.sql import functions as F
 
 from ordermart.operators.profiling import table_shapes
@@ -8,6 +10,8 @@ from ordermart.operators.reshape import union_labelled
 from ordermart.sources.table_sets import Tables
 from ordermart.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 
 class DataCheckError(Exception):
     """The data is not fit for the next step."""
@@ -38,6 +42,7 @@ def check_row_counts(before: Tables, after: Tables) -> None:
     ]
     if changes:
         raise RowCountError("; ".join(changes))
+    logger.info("All rows kept: %s", ", ".join(f"{count} {table.name}" for table, count in found.items()))
 
 
 def check_primary_keys(tables: Tables) -> None:

@@ -6,6 +6,7 @@ made from. A run skips the stages whose input is unchanged. So after a stop it c
 was, running it twice changes nothing, and new raw files replace everything.
 """
 
+import logging
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from ordermart.sources.tables import CORE_TABLES
 from ordermart.sources.versioned_folder import VersionedFolder
 from ordermart.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def refresh(
     spark: SparkSession, input_folder: str, output_folder: str, namespace: str, calendar: Calendar = DEFAULT_CALENDAR
@@ -58,14 +61,14 @@ def yearly_headlines(star: StarSchema) -> DataFrame:
 
 def _export(spark: SparkSession, input_folder: str, folder: str) -> str:
     output, source = VersionedFolder(spark, folder), _fingerprint(spark, input_folder)
-    if not _is_made_from(output, source):
+    if _is_stale("export", output, source):
         clean_to_csv(spark, read_raw_csv(spark, input_folder), folder, source=source)
     return output.require_current().path
 
 
 def _load(spark: SparkSession, exports: str, folder: str) -> str:
     output, source = VersionedFolder(spark, folder), basename(exports)
-    if not _is_made_from(output, source):
+    if _is_stale("load", output, source):
         clean = read_clean_csv(spark, exports)
         check_primary_keys(clean)
         with output.draft(source=source) as draft:
@@ -76,14 +79,16 @@ def _load(spark: SparkSession, exports: str, folder: str) -> str:
 
 def _analyse(spark: SparkSession, star: StarSchema, source: str, folder: str) -> None:
     output = VersionedFolder(spark, folder)
-    if not _is_made_from(output, source):
+    if _is_stale("analyse", output, source):
         with output.draft(source=source) as draft:
             write_parquet_tables(spark, {query.__name__: query(star) for query in ANALYTICAL_QUERIES}, draft)
 
 
-def _is_made_from(output: VersionedFolder, source: str) -> bool:
+def _is_stale(stage: str, output: VersionedFolder, source: str) -> bool:
     version = output.current()
-    return version is not None and version.notes.get("source") == source
+    stale = version is None or version.notes.get("source") != source
+    logger.info("%s stage %s for %s", "Running" if stale else "Skipping finished", stage, source)
+    return stale
 
 
 def _fingerprint(spark: SparkSession, input_folder: str) -> str:

@@ -7,22 +7,41 @@ from io import StringIO
 
 import pytest
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
+from ordermart.concurrency import run_for_each
+from ordermart.jobs.load import append_load
+from ordermart.jobs.publish_star import publish_star
+from ordermart.jobs.refresh import yearly_headlines
 from ordermart.jobs.snapshot import read_snapshot, write_snapshot
 from ordermart.model.slicing import slice_measures
 from ordermart.operators.cleaning import flag_shared_review_id
 from ordermart.operators.joins import lookup
 from ordermart.plans.catalog import all_queries
-from ordermart.plans.inputs import open_star
+from ordermart.plans.inputs import open_clean, open_star
+from ordermart.reports.analytics import ANALYTICAL_QUERIES
 from ordermart.sources.parquet_files import read_raw_table, read_raw_tables
 from ordermart.sources.tables import EXPORTED_TABLES, ORDER_ITEMS, ORDER_REVIEWS, ORDER_UPDATES, TEXT
+from ordermart.sources.warehouse import Warehouse
 from tests.background import started_cases
 
 QUERIES = all_queries()
 READING_TOPICS = ("analytics", "dashboard", "findings", "measures", "profiling", "quality", "star")
 READING_QUERIES = [name for name, query in QUERIES.items() if query.__module__.split(".")[-2] in READING_TOPICS]
+STORING_QUERIES = (
+    "append_new_orders",
+    "approx_unique_customers",
+    "delivery_days_model",
+    "describe_numeric",
+    "incremental_monthly_refresh",
+    "low_review_model",
+    "merge_order_updates",
+    "publish_dashboard",
+    "refresh_report_model",
+    "regional_delay_confidence",
+    "review_bundles",
+)
 
 # Thresholds scaled down so far that a few thousand rows are planned as a large table would be.
 AS_IF_LARGE = {
@@ -100,6 +119,11 @@ def lopsided_shuffles(node: JavaObject, split: bool = False) -> Iterator[str]:
         yield from lopsided_shuffles(child, splits)
 
 
+def assert_scales(plan: JavaObject) -> None:
+    assert not list(lopsided_shuffles(plan))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan.toString())
+
+
 def scanned_columns(rows: DataFrame) -> dict[str, list[str]]:
     """The columns read per raw table. A table that is scanned twice lists them twice."""
     with redirect_stdout(StringIO()) as plan:
@@ -112,9 +136,27 @@ def scanned_columns(rows: DataFrame) -> dict[str, list[str]]:
 
 @pytest.mark.parametrize("name", sorted(READING_QUERIES))
 def test_no_task_gets_a_hot_key_whole_and_no_row_leaves_the_jvm(request, executed_plans, name):
-    plan = executed_plans[request.node].result()
-    assert not list(lopsided_shuffles(plan))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan.toString())
+    assert_scales(executed_plans[request.node].result())
+
+
+def test_the_same_holds_for_every_table_that_is_stored_on_the_way(large, hot_dir, monkeypatch):
+    write, checked = DataFrameWriter.parquet, []
+
+    def check_and_write(writer, path):
+        assert_scales(executed(writer._df))
+        checked.append(path)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+    run_for_each(large, lambda name: assert_scales(executed(QUERIES[name](large, hot_dir))), STORING_QUERIES)
+    assert len(checked) > len(STORING_QUERIES)
+
+
+def test_the_same_holds_for_queries_on_the_published_views(large, hot_dir, tmp_path):
+    warehouse = Warehouse(large, "hot_keys", str(tmp_path))
+    append_load(large, open_clean(large, hot_dir), warehouse)
+    star = publish_star(warehouse)
+    run_for_each(large, lambda query: assert_scales(executed(query(star))), (*ANALYTICAL_QUERIES, yearly_headlines))
 
 
 def test_the_check_notices_a_window_over_a_hot_key_and_the_review_flag_passes_it(large, hot_dir):
