@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from ordermart.jobs.guards import DataCheckError
+from ordermart.jobs.ingest import ingest_csv
 from ordermart.jobs.order_updates import OrderStore
 from ordermart.jobs.publish_dashboard import dashboard_inventory, publish_dashboard
 from ordermart.jobs.publish_star import create_session_views
@@ -20,9 +21,11 @@ from ordermart.model.measures import MEASURES
 from ordermart.model.relationships import MODEL_COLUMNS
 from ordermart.model.slicing import slice_measures
 from ordermart.model.star import StarSchema
+from ordermart.operators.profiling import content_totals
 from ordermart.plans.catalog import all_queries
 from ordermart.session import build_session
 from ordermart.sources.parquet_files import read_raw_table
+from ordermart.sources.table_sets import by_raw_name
 from ordermart.sources.tables import ORDER_UPDATES, ORDERS
 from ordermart.sources.versioned_folder import VersionedFolder
 from ordermart.streaming.landing import STREAM_JOBS
@@ -74,6 +77,12 @@ def _sql(arguments: Arguments) -> None:
     _deliver(build_session().sql(arguments.statement), arguments)
 
 
+def _ingest(arguments: Arguments) -> None:
+    """Convert raw CSV exports to raw Parquet tables, which the named queries read."""
+    raw = ingest_csv(build_session(), arguments.exports, arguments.data_dir)
+    _deliver(content_totals(by_raw_name(raw)), arguments)
+
+
 def _query(arguments: Arguments) -> None:
     """Run a named query on a folder of raw Parquet tables."""
     queries = all_queries()
@@ -165,10 +174,12 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    mart_help, data_help = "the output folder of a refresh", "a folder of raw_<table>.parquet tables"
+    exports_help = "a folder of raw_<table>.csv files or folders"
+    data_help = "a folder of raw_<table>.parquet tables"
+    mart_help = "the output folder of a refresh"
 
     command = add("refresh", _refresh, years, result)
-    command.add_argument("exports", help="a folder of raw_<table>.csv files or folders")
+    command.add_argument("exports", help=exports_help)
     command.add_argument("mart", help="the output folder")
     command.add_argument("--namespace", default="ordermart", help="where in the catalog to publish")
 
@@ -195,6 +206,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("mart", help=mart_help)
     command.add_argument("statement")
 
+    command = add("ingest", _ingest, result)
+    command.add_argument("exports", help=exports_help)
+    command.add_argument("data_dir", help="where to write the tables")
+
     command = add("query", _query, result)
     command.add_argument("name")
     command.add_argument("data_dir", help=data_help)

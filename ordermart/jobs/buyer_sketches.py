@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.model.calendar import DEFAULT_CALENDAR, Calendar
-from ordermart.model.relationships import fact_rows
+from ordermart.model.facts import fact_rows
 from ordermart.model.star import FACT_ORDERS, StarSchema
 from ordermart.operators.sketches import distinct_sketch
 from ordermart.sources.upsert_table import UpsertTable

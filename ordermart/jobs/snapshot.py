@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart.model.calendar import Calendar
-from ordermart.model.relationships import MODEL_TABLES, RELATIONSHIPS, Relationship, widened_fact, with_report_columns
+from ordermart.model.facts import widened_fact
+from ordermart.model.relationships import MODEL_TABLES, RELATIONSHIPS, Relationship, with_report_columns
 from ordermart.model.star import FACT_ORDER_ITEMS, FACT_ORDERS, StarSchema
 from ordermart.operators.reshape import union_all
 from ordermart.sources.parquet_files import read_parquet, write_parquet_tables

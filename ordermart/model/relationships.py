@@ -5,14 +5,13 @@ customers reach every fact, products and sellers only the lines, and an order's
 orders and their payments but not the lines.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Container, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
 from ordermart.functions import report_columns
 from ordermart.model.calendar import with_date_attributes
-from ordermart.model.slicers import Filters, apply_filters
 from ordermart.model.star import (
     DIM_CUSTOMERS,
     DIM_DATE,
@@ -20,14 +19,9 @@ from ordermart.model.star import (
     DIM_SELLERS,
     FACT_ORDER_ITEMS,
     FACT_ORDERS,
-    ORDER_KEYS,
-    ORDER_LINES,
     PAYMENTS,
     STAR_COLUMNS,
-    StarSchema,
-    line_totals,
 )
-from ordermart.operators.joins import lookup
 from ordermart.sources.tables import ORDER_PAYMENTS
 
 MODEL_TABLES = (*STAR_COLUMNS, PAYMENTS)
@@ -75,13 +69,13 @@ REPORT_COLUMNS: Mapping[str, Mapping[str, Callable[[], Column]]] = {
 }
 
 # The lines' order id gets a name of its own too, although the two facts are not related.
-_ALIASES = {(link.from_table, link.from_column): link.alias for link in RELATIONSHIPS} | {
+ALIASES = {(link.from_table, link.from_column): link.alias for link in RELATIONSHIPS} | {
     (FACT_ORDER_ITEMS, "order_id"): "line_order_id"
 }
 
 # Every column that can filter or group, under its one name in the model, with its table.
 MODEL_COLUMNS = {
-    _ALIASES.get((table, column), column): table
+    ALIASES.get((table, column), column): table
     for table, columns in {**STAR_COLUMNS, PAYMENTS: ORDER_PAYMENTS.clean_schema.names}.items()
     for column in (*columns, *REPORT_COLUMNS.get(table, ()))
 }
@@ -100,83 +94,17 @@ def reaches(column: str, fact: str) -> bool:
     return table_of(column) in _tables_reaching(fact)
 
 
-def with_report_columns(rows: DataFrame, table: str) -> DataFrame:
-    """Add the calculated columns of `table` to rows that hold its other columns."""
-    return rows.withColumns({name: build() for name, build in REPORT_COLUMNS.get(table, {}).items()})
+def with_report_columns(rows: DataFrame, table: str, only: Container[str] = MODEL_COLUMNS) -> DataFrame:
+    """Add the calculated columns of `table`, or `only` some, to rows that hold its other columns."""
+    return rows.withColumns({name: build() for name, build in REPORT_COLUMNS.get(table, {}).items() if name in only})
 
 
-def with_date_columns(rows: DataFrame) -> DataFrame:
-    """Add all `DATE_COLUMNS` to rows that have a `date_key`."""
-    return with_report_columns(with_date_attributes(rows), DIM_DATE)
-
-
-def fact_rows(star: StarSchema, fact: str, columns: Iterable[str], filters: Filters | None = None) -> DataFrame:
-    """The rows of `fact` that pass the filters which reach it, with the model `columns` attached.
-
-    Only the tables that are asked for are joined. A row without a match stays, with nulls in that
-    table's columns. When nothing below an order is asked of the lines, they may come added up by order.
-    """
-    filters = {column: slicer for column, slicer in (filters or {}).items() if reaches(column, fact)}
-    wanted = {*columns, *filters}
-    if unrelated := sorted(column for column in wanted if not reaches(column, fact)):
-        raise ValueError(f"The columns {unrelated} do not reach {fact}.")
-    if fact == FACT_ORDER_ITEMS and ORDER_LINES in star.tables:
-        rows = _lines_from_halves(star, wanted)
-    else:
-        rows = _with_model_columns(star[fact], fact)
-    return apply_filters(_attach_related(star, rows, wanted), filters)
-
-
-def widened_fact(star: StarSchema, fact: str, attributes: Iterable[str] = ()) -> DataFrame:
-    """A fact with its calculated columns, and those of the dimension `attributes` that reach it.
-
-    Once such a fact is stored, `fact_rows` finds the attributes on it and skips their joins.
-    """
-    own = [*STAR_COLUMNS[fact], *REPORT_COLUMNS.get(fact, ())]
-    added = [attribute for attribute in attributes if reaches(attribute, fact)]
-    columns = [*(_ALIASES.get((fact, column), column) for column in own), *added]
-    return fact_rows(star, fact, columns).select(*columns).toDF(*own, *added)
-
-
-def _lines_from_halves(star: StarSchema, wanted: set[str]) -> DataFrame:
-    """The line fact, with both halves made as small as possible before they are joined.
-
-    Customers are joined once per order and not once per line. Lines are added up by order if nothing
-    finer is wanted, and otherwise swap their long product ids for the wanted product columns.
-    """
-    orders = _attach_related(star, _with_model_columns(star[ORDER_KEYS], FACT_ORDER_ITEMS), wanted)
-    if all(table_of(column) in (DIM_CUSTOMERS, DIM_DATE) for column in wanted):
-        return _with_model_columns(line_totals(star[ORDER_LINES]), FACT_ORDER_ITEMS).join(orders, "line_order_id")
-    product_columns = {column for column in wanted if table_of(column) == DIM_PRODUCTS}
-    lines = _attach_related(star, _with_model_columns(star[ORDER_LINES], FACT_ORDER_ITEMS), product_columns)
-    return lookup(lines, orders, "line_order_id", "inner")
-
-
-def _attach_related(star: StarSchema, rows: DataFrame, wanted: set[str]) -> DataFrame:
-    """Follow each relationship whose key is on the rows and that leads to a wanted column they lack."""
-    for link in RELATIONSHIPS:
-        missing_tables = {table_of(column) for column in wanted.difference(rows.columns)}
-        if link.alias in rows.columns and missing_tables & _tables_reaching(link.to_table):
-            rows = _follow(star, rows, link)
-    return rows
-
-
-def _follow(star: StarSchema, rows: DataFrame, link: Relationship) -> DataFrame:
-    table, on = link.to_table, {link.alias: link.to_column}
-    rows = rows.drop(*(column for column in rows.columns if MODEL_COLUMNS.get(column) == table))
-    if table == DIM_DATE:
-        return with_date_columns(rows.withColumn(link.to_column, star.calendar.date_key(link.alias)))
-    if table == DIM_CUSTOMERS:
-        # The map label comes after the join, so an unknown customer gets that of a missing state.
-        return with_report_columns(lookup(rows, star[table], on), table)
-    return lookup(rows, _with_model_columns(star[table], table), on)
-
-
-def _with_model_columns(rows: DataFrame, table: str) -> DataFrame:
-    aliases = {column: alias for (owner, column), alias in _ALIASES.items() if owner == table}
-    return with_report_columns(rows, table).withColumnsRenamed(aliases)
+def with_date_columns(rows: DataFrame, only: Container[str] = MODEL_COLUMNS) -> DataFrame:
+    """Add the date dimension's columns to rows with a `date_key`; of the calculated ones, `only` some."""
+    return with_report_columns(with_date_attributes(rows), DIM_DATE, only)
 
 
 def _tables_reaching(table: str) -> set[str]:
+    """The table itself, and those whose filters travel to it."""
     parents = (link.to_table for link in RELATIONSHIPS if link.from_table == table)
     return {table}.union(*map(_tables_reaching, parents))

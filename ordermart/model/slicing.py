@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from ordermart.model.facts import fact_rows
 from ordermart.model.measures import MEASURES, Aggregate, row_count
-from ordermart.model.relationships import DATE_COLUMNS, FACTS, fact_rows, reaches, table_of
+from ordermart.model.relationships import DATE_COLUMNS, FACTS, reaches, table_of
 from ordermart.model.slicers import Filters
 from ordermart.model.star import FACT_ORDER_ITEMS, FACT_ORDERS, PAYMENTS, StarSchema
 from ordermart.model.timeline import PERIOD_END, Dates, Timeline, running_total, with_period_labels
@@ -98,7 +99,7 @@ class _Slice:
         for scan, part in parts.items():
             if scan.by != self._by:
                 totals = lookup(totals, part, self._keys(scan.by)) if scan.by else with_totals(totals, part)
-        return with_period_labels(totals) if PERIOD_END in keys else totals
+        return with_period_labels(totals, self._by) if PERIOD_END in keys else totals
 
     def _scan_for(self, aggregate: Aggregate) -> _Scan:
         def applies(column: str) -> bool:

@@ -28,11 +28,6 @@ FACT_ORDER_ITEMS = "fact_order_items"
 FACT_ORDERS = "fact_orders"
 PAYMENTS = ORDER_PAYMENTS.clean_name
 
-# The two halves of the line fact. A star that is not stored offers them too, so that reports can
-# shrink each half before joining them.
-ORDER_LINES = "order_lines"
-ORDER_KEYS = "order_keys"
-
 UNKNOWN_CATEGORY = "unknown"
 
 # The published objects and their columns, in order.
@@ -80,18 +75,23 @@ STAR_COLUMNS = {
 
 @dataclass(frozen=True)
 class StarSchema:
-    """The dimensions, facts and payments by name, with the calendar that dates them."""
+    """The dimensions, facts and payments by name, with the calendar that dates them.
+
+    A star whose facts are not stored also has its `clean` tables, so that a report can put together
+    just the part of a fact that it needs.
+    """
 
     spark: SparkSession
     tables: NamedTables
     calendar: Calendar
+    clean: Tables | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
 
 def build_star(spark: SparkSession, clean: Tables, calendar: Calendar = DEFAULT_CALENDAR) -> StarSchema:
-    """The star as lazy DataFrames. Spark drops the joins and columns that a query does not use."""
+    """The star as lazy DataFrames over the clean tables."""
     builders = {
         DIM_CUSTOMERS: lambda: dim_customers(clean[CUSTOMERS]),
         DIM_SELLERS: lambda: dim_sellers(clean[SELLERS]),
@@ -100,10 +100,8 @@ def build_star(spark: SparkSession, clean: Tables, calendar: Calendar = DEFAULT_
         FACT_ORDER_ITEMS: lambda: fact_order_items(clean[ORDER_ITEMS], clean[ORDERS]),
         FACT_ORDERS: lambda: fact_orders(clean[ORDERS], clean[ORDER_PAYMENTS], clean[ORDER_REVIEWS]),
         PAYMENTS: lambda: clean[ORDER_PAYMENTS],
-        ORDER_LINES: lambda: _order_lines(clean[ORDER_ITEMS]),
-        ORDER_KEYS: lambda: _order_keys(clean[ORDERS]),
     }
-    return StarSchema(spark, LazyTables(builders, lambda name: builders[name]()), calendar)
+    return StarSchema(spark, LazyTables(builders, lambda name: builders[name]()), calendar, clean)
 
 
 def dim_customers(customers: DataFrame) -> DataFrame:
@@ -125,22 +123,32 @@ def dim_products(products: DataFrame, translations: DataFrame) -> DataFrame:
 
 def fact_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per line of a known order, whatever the order's status."""
-    placed = lookup(_order_lines(items), _order_keys(orders), "order_id", "inner")
+    placed = lookup(order_lines(items), order_keys(orders), "order_id", "inner")
     return placed.select(*STAR_COLUMNS[FACT_ORDER_ITEMS])
 
 
-def fact_orders(orders: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
+def fact_orders(orders: DataFrame, payments: DataFrame | None, reviews: DataFrame | None) -> DataFrame:
     """One row per order. The payment and review columns are null for an order without any.
 
     Both are rolled up before the join, so they cannot multiply each other, and all three sides have
-    one row per order and share one partitioning.
+    one row per order and share one partitioning. Pass None for either to leave its columns out.
     """
-    return (
-        orders.withColumn("order_date_key", order_date_key())
-        .join(payment_totals(payments), "order_id", "left")
-        .join(review_totals(reviews), "order_id", "left")
-        .select(*STAR_COLUMNS[FACT_ORDERS])
-    )
+    fact = orders.withColumn("order_date_key", order_date_key())
+    if payments is not None:
+        fact = fact.join(payment_totals(payments), "order_id", "left")
+    if reviews is not None:
+        fact = fact.join(review_totals(reviews), "order_id", "left")
+    return fact.select(*(column for column in STAR_COLUMNS[FACT_ORDERS] if column in fact.columns))
+
+
+def order_lines(items: DataFrame) -> DataFrame:
+    """The half of the line fact that comes from the lines."""
+    return items.where(F.isnotnull("order_id")).withColumn("item_total", item_total())
+
+
+def order_keys(orders: DataFrame) -> DataFrame:
+    """The half of the line fact that comes from the orders."""
+    return orders.select("order_id", "customer_id", order_date_key().alias("order_date_key"))
 
 
 def order_date_key() -> Column:
@@ -173,11 +181,3 @@ def review_totals(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("order_id").agg(
         F.avg("review_score").alias("avg_review_score"), F.count("*").alias("review_count")
     )
-
-
-def _order_lines(items: DataFrame) -> DataFrame:
-    return items.where(F.isnotnull("order_id")).withColumn("item_total", item_total())
-
-
-def _order_keys(orders: DataFrame) -> DataFrame:
-    return orders.select("order_id", "customer_id", order_date_key().alias("order_date_key"))

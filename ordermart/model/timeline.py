@@ -50,7 +50,7 @@ class Timeline:
         # The day after the calendar's end stands in for the blank day wherever a null will not do.
         self._blank_day = calendar.end + timedelta(days=1)
         days = replace(calendar, end=self._blank_day).days(spark)
-        days = with_date_columns(days.select(calendar.date_key("date_key").alias("date_key")))
+        days = with_date_columns(days.select(calendar.date_key("date_key").alias("date_key")), {*by, *filters})
         self._periods = (
             apply_filters(days, filters)
             .groupBy(*by)
@@ -107,9 +107,9 @@ def running_total(value: str, keys: Sequence[str]) -> Column:
     return F.sum(value).over(Window.partitionBy(*keys, F.year(PERIOD_END)).orderBy(PERIOD_END))
 
 
-def with_period_labels(rows: DataFrame) -> DataFrame:
-    """Add the date columns of each row's period, which are those of its last day."""
-    return with_date_columns(rows.withColumnRenamed(PERIOD_END, "date_key"))
+def with_period_labels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the date `columns` of each row's period, which are those of its last day."""
+    return with_date_columns(rows.withColumnRenamed(PERIOD_END, "date_key"), columns)
 
 
 def _a_year_earlier(days: Column) -> Column:

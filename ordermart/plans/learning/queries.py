@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.learning import delivery_days, low_review
 from ordermart.learning.common import load_model, save_model
+from ordermart.model.facts import fact_rows
 from ordermart.model.star import FACT_ORDERS
 from ordermart.plans.inputs import open_clean, open_star
 from ordermart.sources.scratch import scratch_folder
@@ -12,7 +13,7 @@ from ordermart.sources.tables import CUSTOMERS, ORDERS
 
 def low_review_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each later order with a score: whether it was low, and the predicted probability of that."""
-    earlier, later = low_review.split(open_star(spark, data_dir)[FACT_ORDERS])
+    earlier, later = low_review.split(fact_rows(open_star(spark, data_dir), FACT_ORDERS, ["avg_review_score"]))
     folder = scratch_folder(spark, "low-review-model")
     save_model(spark, low_review.train(earlier), folder)
     return low_review.predict(load_model(spark, folder), later).select("order_id", "low_review", "probability")

@@ -15,6 +15,7 @@ from ordermart.sources.tables import (
     ORDER_PAYMENTS,
     ORDER_REVIEWS,
     ORDERS,
+    PRODUCTS,
     SELLERS,
     TEXT,
 )
@@ -67,8 +68,9 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread and exact quartiles of each numeric column, and of delivery time."""
+    raw = read_raw_tables(spark, data_dir, (ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS, CUSTOMERS, SELLERS, PRODUCTS))
     delivery_times = open_clean_orders(spark, data_dir).select("delivery_time_days")
-    return profiling.describe_numeric(by_raw_name({**read_raw_tables(spark, data_dir), ORDERS: delivery_times}))
+    return profiling.describe_numeric(by_raw_name({ORDERS: delivery_times, **raw}))
 
 
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:

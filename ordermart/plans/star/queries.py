@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.model.calendar import Calendar
+from ordermart.model.facts import fact_rows
 from ordermart.model.relationships import REPORT_COLUMNS, with_date_columns, with_report_columns
 from ordermart.model.star import DIM_CUSTOMERS, DIM_PRODUCTS, DIM_SELLERS, FACT_ORDER_ITEMS, FACT_ORDERS
 from ordermart.plans.inputs import open_clean_orders, open_star
@@ -40,5 +41,5 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's promised days, whole review score and delivery-speed bucket."""
-    orders = with_report_columns(fact_orders(spark, data_dir), FACT_ORDERS)
-    return orders.select("order_id", *REPORT_COLUMNS[FACT_ORDERS])
+    columns = ["order_id", *REPORT_COLUMNS[FACT_ORDERS]]
+    return fact_rows(open_star(spark, data_dir), FACT_ORDERS, columns).select(*columns)

@@ -8,17 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions import money
-from ordermart.functions.report_columns import delivery_bucket
-from ordermart.model.relationships import fact_rows
-from ordermart.model.star import DIM_CUSTOMERS, DIM_SELLERS, FACT_ORDER_ITEMS, FACT_ORDERS, PAYMENTS, StarSchema
-from ordermart.operators.cleaning import is_delivered
-from ordermart.operators.joins import lookup
+from ordermart.model.facts import fact_rows
+from ordermart.model.star import DIM_SELLERS, FACT_ORDER_ITEMS, FACT_ORDERS, PAYMENTS, StarSchema
+from ordermart.operators.cleaning import DELIVERED
+
+_KNOWN_PRODUCT = {"product_id": F.isnotnull}
+_KNOWN_CUSTOMER = {"customer_id": F.isnotnull}
 
 
 def revenue_by_category(star: StarSchema) -> DataFrame:
     """Orders and revenue per English product category, highest revenue first."""
     return (
-        fact_rows(star, FACT_ORDER_ITEMS, ["product_category_english"], {"product_id": F.isnotnull})
+        fact_rows(star, FACT_ORDER_ITEMS, ["product_category_english"], _KNOWN_PRODUCT)
         .groupBy("product_category_english")
         .agg(_order_count(), _total_revenue())
         .orderBy(F.desc_nulls_last("total_revenue"), "product_category_english")
@@ -41,7 +42,7 @@ def top_sellers(star: StarSchema, count: int = 10, offset: int = 0) -> DataFrame
 def delivery_by_state(star: StarSchema) -> DataFrame:
     """Delivery time and extreme delays of the delivered orders per customer state, slowest first."""
     return (
-        _with_customers(star, star[FACT_ORDERS].where(is_delivered()))
+        fact_rows(star, FACT_ORDERS, ["customer_state"], {"order_status": DELIVERED, **_KNOWN_CUSTOMER})
         .groupBy("customer_state")
         .agg(
             F.count("*").alias("total_orders"),
@@ -83,8 +84,8 @@ def payment_type_breakdown(star: StarSchema) -> DataFrame:
 def review_by_delivery_bucket(star: StarSchema) -> DataFrame:
     """Orders and their mean review score by delivery speed: unknown first, then fastest to slowest."""
     return (
-        star[FACT_ORDERS]
-        .groupBy(delivery_bucket("delivery_time_days").alias("delivery_bucket"))
+        fact_rows(star, FACT_ORDERS, ["delivery_bucket", "avg_review_score"])
+        .groupBy("delivery_bucket")
         .agg(
             F.count("*").alias("order_count"),
             F.avg("avg_review_score").alias("avg_review_score"),
@@ -100,7 +101,8 @@ def repeat_customer_summary(star: StarSchema) -> DataFrame:
 
     Orders without a person form one group, which can count as a repeat customer but not as a person.
     """
-    orders_per_person = _with_customers(star, star[FACT_ORDERS]).groupBy("customer_unique_id").count()
+    orders = fact_rows(star, FACT_ORDERS, ["customer_unique_id"], _KNOWN_CUSTOMER)
+    orders_per_person = orders.groupBy("customer_unique_id").count()
     return orders_per_person.agg(
         F.count("customer_unique_id").alias("total_unique_customers"),
         F.sum((F.col("count") > 1).cast("long")).alias("repeat_customers"),
@@ -118,10 +120,6 @@ ANALYTICAL_QUERIES = (
 )
 
 
-def _with_customers(star: StarSchema, orders: DataFrame) -> DataFrame:
-    return lookup(orders, star[DIM_CUSTOMERS], "customer_id", "inner")
-
-
 def _order_count() -> Column:
     return F.count_distinct("line_order_id").alias("order_count")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import money
 from ordermart.functions.blanks import ratio
-from ordermart.model.relationships import fact_rows
+from ordermart.model.facts import fact_rows
 from ordermart.model.slicers import Filters, between, narrowed, of_known_orders
 from ordermart.model.slicing import slice_measures
 from ordermart.model.star import FACT_ORDER_ITEMS, StarSchema

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import money
 from ordermart.functions.statistics import Z_95_PERCENT, wilson_interval
-from ordermart.model.relationships import fact_rows
+from ordermart.model.facts import fact_rows
 from ordermart.model.star import FACT_ORDERS, StarSchema, item_total, review_totals
 from ordermart.operators.components import connected_components
 from ordermart.operators.joins import lookup, with_totals
@@ -54,7 +54,7 @@ def regional_delay_confidence(star: StarSchema, z: float = Z_95_PERCENT) -> Data
 def delivery_review_correlation(star: StarSchema) -> DataFrame:
     """The correlation of review score with delivery days and its straight line, overall and per state."""
     days, score = F.col("delivery_time_days"), F.col("avg_review_score")
-    pairs = fact_rows(star, FACT_ORDERS, ["customer_state"]).where((days + score).isNotNull())
+    pairs = fact_rows(star, FACT_ORDERS, ["customer_state", "avg_review_score"]).where((days + score).isNotNull())
     overall = {"level": F.lit("all"), "customer_state": F.lit(None).cast("string")}
     per_state = {"level": F.lit("state"), "customer_state": F.col("customer_state")}
     # One empty pair keeps the overall row in the result when there are no orders.

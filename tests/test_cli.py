@@ -9,9 +9,15 @@ from ordermart.sources.table_sets import by_raw_name
 
 
 @pytest.fixture(scope="module")
-def mart(spark, small_dir, tmp_path_factory):
-    exports, folder = (str(tmp_path_factory.mktemp(name)) for name in ("exports", "mart"))
-    csv_export(spark, by_raw_name(read_raw_tables(spark, small_dir)), exports)
+def exports(spark, small_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("exports"))
+    csv_export(spark, by_raw_name(read_raw_tables(spark, small_dir)), folder)
+    return folder
+
+
+@pytest.fixture(scope="module")
+def mart(exports, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("mart"))
     assert main(["refresh", exports, folder, "--namespace", "cli_test"]) == 0
     return folder
 
@@ -46,6 +52,11 @@ def test_dashboard_and_paths(spark, mart, shown, capsys):
     assert spark.read.parquet(f"{capsys.readouterr().out.strip()}/kpi_scorecard").count() == 15
 
 
+def test_queries_run_on_ingested_exports(exports, shown, tmp_path):
+    assert ["raw_sellers", "2", "4", "4", "8"] in shown("ingest", f"{exports}/", str(tmp_path))
+    assert shown("query", "date_order_violations", str(tmp_path)) == [["1", "2"]]
+
+
 def test_a_saved_query(spark, small_dir, tmp_path):
     assert main(["query", "top_sellers", small_dir, "--save", str(tmp_path / "result")]) == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2
@@ -70,6 +81,7 @@ def test_mistakes_end_with_a_message_and_a_failing_status(spark, mart, tmp_path,
     mistakes = {
         "Unknown query": ["query", "profit", mart],
         "Unknown measures": ["slice", mart, "profit"],
+        "There is no raw_": ["ingest", str(tmp_path / "missing"), str(tmp_path)],
         "Nothing has been published": ["dashboard", str(tmp_path)],
         "Path does not exist": ["refresh", str(tmp_path), str(tmp_path / "mart")],
     }

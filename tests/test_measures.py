@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from ordermart.concurrency import run_for_each
 from ordermart.functions.blanks import BAD_COLOR, GOOD_COLOR
 from ordermart.model.calendar import Calendar
+from ordermart.model.facts import fact_rows
 from ordermart.model.measures import MEASURES
-from ordermart.model.relationships import FACTS, MODEL_COLUMNS, fact_rows, reaches
+from ordermart.model.relationships import FACTS, MODEL_COLUMNS, reaches
 from ordermart.model.slicers import between
 from ordermart.model.slicing import slice_measures
 from ordermart.model.star import FACT_ORDER_ITEMS, FACT_ORDERS, PAYMENTS, build_star

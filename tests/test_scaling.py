@@ -1,6 +1,7 @@
 """The plans that Spark runs when no table is small enough to broadcast and one key holds a third of the rows."""
 
 import re
+import shutil
 from collections.abc import Iterator
 from contextlib import redirect_stdout
 from io import StringIO
@@ -205,3 +206,9 @@ def test_date_slicers_skip_the_other_days_of_a_snapshot(spark, small_star, tmp_p
     (scan,) = (node for node in descendants(executed(january)) if node.nodeName().startswith("Scan parquet"))
     assert scan.metrics().apply("numPartitions").value() == days_read
     assert january.collect() == [(value,)]
+
+
+def test_tables_that_a_query_does_not_need_are_not_even_listed(spark, small_dir, tmp_path):
+    for name in ("raw_orders.parquet", "raw_customers.parquet"):
+        shutil.copy(f"{small_dir}/{name}", tmp_path)
+    assert QUERIES["regional_delivery"](spark, str(tmp_path)).count() == 2

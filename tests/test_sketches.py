@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart.jobs.buyer_sketches import monthly_buyers, store_daily_buyers
-from ordermart.model.relationships import fact_rows
+from ordermart.model.facts import fact_rows
 from ordermart.model.star import FACT_ORDERS, build_star
 from ordermart.operators import sketches
 from ordermart.plans.inputs import open_clean, open_star
