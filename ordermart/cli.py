@@ -23,6 +23,7 @@ from ordermart.model.slicing import slice_measures
 from ordermart.model.star import StarSchema
 from ordermart.operators.profiling import content_totals
 from ordermart.plans.catalog import all_queries
+from ordermart.reports.dashboard import COVERAGE
 from ordermart.session import build_session
 from ordermart.sources.parquet_files import read_raw_table
 from ordermart.sources.table_sets import by_raw_name
@@ -48,13 +49,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _refresh(arguments: Arguments) -> None:
     """Clean and load raw CSV exports, publish the star, and write the standing queries' results."""
-    star = refresh(build_session(), arguments.exports, arguments.mart, arguments.namespace, _calendar(arguments))
+    star = refresh(build_session(), arguments.exports, arguments.mart, arguments.namespace, arguments.calendar)
     _deliver(yearly_headlines(star).orderBy("year"), arguments)
 
 
 def _dashboard(arguments: Arguments) -> None:
     """Snapshot a refreshed mart, and write the dashboard's datasets to its dashboard folder."""
-    datasets = publish_dashboard(_refreshed_star(arguments), f"{arguments.mart}/dashboard", arguments.by_day)
+    folder = f"{arguments.mart}/dashboard"
+    datasets = publish_dashboard(_refreshed_star(arguments), folder, arguments.coverage, arguments.by_day)
     _deliver(dashboard_inventory(datasets), arguments)
 
 
@@ -129,12 +131,8 @@ def _list(arguments: Arguments) -> None:
         print(f"{name:32}{remark}".rstrip())
 
 
-def _calendar(arguments: Arguments) -> Calendar:
-    return Calendar.of_years(*arguments.years)
-
-
 def _refreshed_star(arguments: Arguments) -> StarSchema:
-    return read_refreshed_star(build_session(), arguments.mart, _calendar(arguments))
+    return read_refreshed_star(build_session(), arguments.mart)
 
 
 def _deliver(result: DataFrame, arguments: Arguments) -> None:
@@ -156,16 +154,6 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
     result.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet folder instead")
 
-    years = argparse.ArgumentParser(add_help=False)
-    years.add_argument(
-        "--years",
-        nargs=2,
-        type=int,
-        metavar=("FIRST", "LAST"),
-        default=(DEFAULT_CALENDAR.start.year, DEFAULT_CALENDAR.end.year),
-        help="the reporting calendar (default: %(default)s)",
-    )
-
     parser = argparse.ArgumentParser(prog="ordermart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -177,17 +165,20 @@ def _parser() -> argparse.ArgumentParser:
     exports_help = "a folder of raw_<table>.csv files or folders"
     data_help = "a folder of raw_<table>.parquet tables"
     mart_help = "the output folder of a refresh"
+    days = {"type": Calendar.parse, "metavar": "START/END"}
 
-    command = add("refresh", _refresh, years, result)
+    command = add("refresh", _refresh, result)
     command.add_argument("exports", help=exports_help)
     command.add_argument("mart", help="the output folder")
     command.add_argument("--namespace", default="ordermart", help="where in the catalog to publish")
+    command.add_argument("--calendar", **days, default=DEFAULT_CALENDAR, help="the reported days (%(default)s)")
 
-    command = add("dashboard", _dashboard, years, result)
+    command = add("dashboard", _dashboard, result)
     command.add_argument("mart", help=mart_help)
+    command.add_argument("--coverage", **days, default=COVERAGE, help="the days of the revenue trend (%(default)s)")
     command.add_argument("--by-day", action="store_true", help="partition the snapshot's facts by purchase date")
 
-    command = add("slice", _slice, years, result)
+    command = add("slice", _slice, result)
     command.add_argument("mart", help=mart_help)
     command.add_argument("measures", nargs="+")
     command.add_argument("--snapshot", action="store_true", help="read the dashboard's snapshot, which is faster")
@@ -202,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
         help="repeat a column to select several values; no value selects the blanks",
     )
 
-    command = add("sql", _sql, years, result)
+    command = add("sql", _sql, result)
     command.add_argument("mart", help=mart_help)
     command.add_argument("statement")
 

@@ -1,12 +1,15 @@
 """Write the datasets of all dashboard pages from one snapshot of the model."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.jobs.snapshot import write_snapshot
+from ordermart.model.calendar import Calendar
 from ordermart.model.star import StarSchema
 from ordermart.operators.reshape import union_labelled
-from ordermart.reports.dashboard import ATTRIBUTES_IN_USE, PAGES
+from ordermart.reports.dashboard import ATTRIBUTES_IN_USE, COVERAGE, PAGES, coverage_window_trend
 from ordermart.sources.parquet_files import write_parquet_tables
 from ordermart.sources.table_sets import LazyTables, NamedTables
 from ordermart.sources.versioned_folder import VersionedFolder
@@ -14,13 +17,17 @@ from ordermart.sources.versioned_folder import VersionedFolder
 _DATASETS = {dataset.__name__: dataset for datasets in PAGES.values() for dataset in datasets}
 
 
-def publish_dashboard(star: StarSchema, folder: str, partition_by_day: bool = False) -> NamedTables:
+def publish_dashboard(
+    star: StarSchema, folder: str, coverage: Calendar = COVERAGE, partition_by_day: bool = False
+) -> NamedTables:
     """Replace the snapshot in `<folder>/model` and the datasets in `<folder>/datasets`.
 
-    All datasets become current together, so two pages never show different refreshes.
+    All datasets become current together, so two pages never show different refreshes. `coverage` is
+    the window of the revenue trend; see `write_snapshot` for `partition_by_day`.
     """
     snapshot = write_snapshot(star, f"{folder}/model", ATTRIBUTES_IN_USE, partition_by_day)
-    datasets = LazyTables(_DATASETS, lambda name: _DATASETS[name](snapshot))
+    builders = _DATASETS | {coverage_window_trend.__name__: partial(coverage_window_trend, window=coverage)}
+    datasets = LazyTables(builders, lambda name: builders[name](snapshot))
     with VersionedFolder(star.spark, f"{folder}/datasets").draft() as draft:
         stored = write_parquet_tables(star.spark, datasets, draft)
     return stored

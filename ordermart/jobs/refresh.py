@@ -12,6 +12,7 @@ from posixpath import basename
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart import __version__
 from ordermart.jobs.export import clean_to_csv
 from ordermart.jobs.guards import check_primary_keys, check_row_counts
 from ordermart.jobs.publish_star import publish_star
@@ -43,14 +44,15 @@ def refresh(
     warehouse = Warehouse(spark, namespace, tables)
     warehouse.declare()
     star = publish_star(warehouse, calendar)
-    _analyse(spark, star, f"{basename(tables)} {calendar.start} {calendar.end}", f"{output_folder}/analytics")
+    _analyse(star, tables, f"{output_folder}/analytics")
     return star
 
 
-def read_refreshed_star(spark: SparkSession, output_folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> StarSchema:
-    """The star over the tables that the last refresh loaded. It needs no catalog."""
+def read_refreshed_star(spark: SparkSession, output_folder: str) -> StarSchema:
+    """The star over the loaded tables, with the calendar of the last refresh. It needs no catalog."""
     tables = VersionedFolder(spark, f"{output_folder}/warehouse").require_current().path
-    return build_star(spark, read_clean_tables(spark, tables), calendar)
+    calendar = VersionedFolder(spark, f"{output_folder}/analytics").require_current().notes["calendar"]
+    return build_star(spark, read_clean_tables(spark, tables), Calendar.parse(calendar))
 
 
 def yearly_headlines(star: StarSchema) -> DataFrame:
@@ -77,11 +79,11 @@ def _load(spark: SparkSession, exports: str, folder: str) -> str:
     return output.require_current().path
 
 
-def _analyse(spark: SparkSession, star: StarSchema, source: str, folder: str) -> None:
-    output = VersionedFolder(spark, folder)
+def _analyse(star: StarSchema, tables: str, folder: str) -> None:
+    output, source = VersionedFolder(star.spark, folder), f"{basename(tables)} in {star.calendar}"
     if _is_stale("analyse", output, source):
-        with output.draft(source=source) as draft:
-            write_parquet_tables(spark, {query.__name__: query(star) for query in ANALYTICAL_QUERIES}, draft)
+        with output.draft(source=source, calendar=str(star.calendar)) as draft:
+            write_parquet_tables(star.spark, {query.__name__: query(star) for query in ANALYTICAL_QUERIES}, draft)
 
 
 def _is_stale(stage: str, output: VersionedFolder, source: str) -> bool:
@@ -92,7 +94,7 @@ def _is_stale(stage: str, output: VersionedFolder, source: str) -> bool:
 
 
 def _fingerprint(spark: SparkSession, input_folder: str) -> str:
-    """A digest of the raw files' names, sizes and times. Their content is not read."""
+    """Changes with the raw files' names, sizes and times, or with a new release of the cleaning rules."""
     files = spark.read.format("binaryFile").load([csv_path(input_folder, t.raw_name) for t in CORE_TABLES])
     count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{count} files, digest {digest}"
+    return f"{count} files, digest {digest}, release {__version__}"

@@ -5,7 +5,6 @@ same rows even while the clean tables move on.
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +34,8 @@ def write_snapshot(
         else with_report_columns(star[name], name)
         for name in MODEL_TABLES
     }
-    notes = {"calendar_start": star.calendar.start.isoformat(), "calendar_end": star.calendar.end.isoformat()}
     schemas = {name: rows.schema.toDDL() for name, rows in tables.items()}
-    with VersionedFolder(star.spark, folder).draft(**notes, **schemas) as draft:
+    with VersionedFolder(star.spark, folder).draft(calendar=str(star.calendar), **schemas) as draft:
         stored = write_parquet_tables(star.spark, tables, draft, "order_date_key" if partition_by_day else None)
     return StarSchema(star.spark, stored, star.calendar)
 
@@ -49,8 +47,7 @@ def read_snapshot(spark: SparkSession, folder: str) -> StarSchema:
     def read(name: str) -> DataFrame:
         return read_parquet(spark, f"{version.path}/{name}", StructType.fromDDL(version.notes[name]))
 
-    calendar = Calendar(*(date.fromisoformat(version.notes[end]) for end in ("calendar_start", "calendar_end")))
-    return StarSchema(spark, LazyTables(MODEL_TABLES, read), calendar)
+    return StarSchema(spark, LazyTables(MODEL_TABLES, read), Calendar.parse(version.notes["calendar"]))
 
 
 def check_relationships(star: StarSchema) -> DataFrame:

@@ -25,6 +25,15 @@ class Calendar:
         if self.end < self.start:
             raise ValueError(f"The calendar ends on {self.end}, before it starts on {self.start}.")
 
+    def __str__(self) -> str:
+        return f"{self.start}/{self.end}"
+
+    @classmethod
+    def parse(cls, text: str) -> "Calendar":
+        """The inverse of `str`: two dates such as '2016-01-01/2018-12-31'."""
+        start, _, end = text.partition("/")
+        return cls(date.fromisoformat(start), date.fromisoformat(end))
+
     @classmethod
     def of_years(cls, first: int, last: int) -> "Calendar":
         """The whole years from `first` to `last`."""

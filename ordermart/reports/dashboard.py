@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import money
 from ordermart.functions.blanks import ratio
+from ordermart.model.calendar import Calendar
 from ordermart.model.facts import fact_rows
-from ordermart.model.slicers import Filters, between, narrowed, of_known_orders
+from ordermart.model.slicers import Filters, narrowed, of_known_orders
 from ordermart.model.slicing import slice_measures
 from ordermart.model.star import FACT_ORDER_ITEMS, StarSchema
 from ordermart.operators.reshape import as_rows
@@ -57,8 +58,7 @@ REVENUE_BREAKDOWNS = {"category": CATEGORY, "customer_state": "customer_state"}
 DRILL_DOWN_LEVELS = (CATEGORY, "seller_state", "customer_state")
 
 # The months for which the exports are complete enough to chart.
-COVERAGE_START = date(2016, 9, 1)
-COVERAGE_END = date(2018, 8, 31)
+COVERAGE = Calendar(date(2016, 9, 1), date(2018, 8, 31))
 
 
 def kpi_scorecard(star: StarSchema, filters: Filters | None = None) -> DataFrame:
@@ -95,12 +95,10 @@ def delivery_speed_distribution(star: StarSchema, filters: Filters | None = None
     return slice_measures(star, ["total_orders", "avg_review_score"], by, filters)
 
 
-def coverage_window_trend(
-    star: StarSchema, filters: Filters | None = None, start: date = COVERAGE_START, end: date = COVERAGE_END
-) -> DataFrame:
-    """Monthly revenue from `start` to `end`. Earlier months still feed year-to-date and prior-year."""
+def coverage_window_trend(star: StarSchema, filters: Filters | None = None, window: Calendar = COVERAGE) -> DataFrame:
+    """Revenue of the months in `window`. Earlier months still feed year-to-date and prior-year."""
     measures = ("total_revenue", "revenue_ytd", "revenue_py", "revenue_yoy_pct")
-    return trend(star, measures, filters=narrowed(filters, "date_key", between(start, end)))
+    return trend(star, measures, filters=narrowed(filters, "date_key", window.contains))
 
 
 def metric_selector(

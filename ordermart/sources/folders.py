@@ -20,8 +20,9 @@ class Folder:
         return self._files.makeQualified(self._root).toString()
 
     def size(self) -> int:
-        """The bytes of all files at or under the path."""
-        return self._files.getContentSummary(self._root).getLength()
+        """The bytes of all files at or under the path, which may be a glob."""
+        matches = self._files.globStatus(self._root) or []
+        return sum(self._files.getContentSummary(match.getPath()).getLength() for match in matches)
 
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""

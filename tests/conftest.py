@@ -22,6 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            # The same plans run on several data sets, so their compiled code is worth keeping.
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",

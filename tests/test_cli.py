@@ -17,8 +17,9 @@ def exports(spark, small_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def mart(exports, tmp_path_factory):
+    """Its calendar starts the day after the first order, and later commands must remember that."""
     folder = str(tmp_path_factory.mktemp("mart"))
-    assert main(["refresh", exports, folder, "--namespace", "cli_test"]) == 0
+    assert main(["refresh", exports, folder, "--namespace", "cli_test", "--calendar", "2017-01-11/2018-12-31"]) == 0
     return folder
 
 
@@ -37,19 +38,20 @@ def shown(spark, capsys):
 
 def test_slice(mart, shown):
     where = ("--where", "year=2018", "customer_state=NO", "customer_state=SO", "customer_state=")
-    assert shown("slice", mart, "total_revenue", "revenue_py", "--by", "year", *where) == [["2018", "330.0", "200.0"]]
+    assert shown("slice", mart, "total_revenue", "revenue_py", "--by", "year", *where) == [["2018", "330.0", "50.0"]]
 
 
 def test_sql(mart, shown):
     statement = "SELECT count(*) FROM fact_orders JOIN dim_date ON date_key = order_date_key"
-    assert shown("sql", mart, statement, "--years", "2017", "2017") == [["2"]]
+    assert shown("sql", mart, statement) == [["5"]]
 
 
 def test_dashboard_and_paths(spark, mart, shown, capsys):
-    assert ["kpi_scorecard", "executive_summary", "15"] in shown("dashboard", mart, "--by-day")
+    datasets = shown("dashboard", mart, "--by-day", "--coverage", "2018-01-01/2018-03-31")
+    assert ["coverage_window_trend", "executive_summary", "3"] in datasets
     assert shown("slice", mart, "total_revenue", "--snapshot", "--where", "customer_city=southport") == [["50.0"]]
     assert main(["paths", f"{mart}/dashboard/datasets"]) == 0
-    assert spark.read.parquet(f"{capsys.readouterr().out.strip()}/kpi_scorecard").count() == 15
+    assert spark.read.parquet(f"{capsys.readouterr().out.strip()}/kpi_scorecard").count() == 10
 
 
 def test_queries_run_on_ingested_exports(exports, shown, tmp_path):

@@ -161,7 +161,7 @@ def test_leap_days_belong_to_whole_months_but_not_to_single_days(spark, store):
 
 def test_a_viewers_slicer_adds_to_a_datasets_own(small_star):
     viewer = {"date_key": lambda day: F.month(day) == 1, "customer_state": "NO"}
-    months = dashboard.coverage_window_trend(small_star, viewer, start=date(2017, 6, 1))
+    months = dashboard.coverage_window_trend(small_star, viewer, Calendar.parse("2017-06-01/2018-08-31"))
     assert_same_rows(months.collect(), [(2018, 1, 200, 200, 150, 1 / 3)])
 
 

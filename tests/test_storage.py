@@ -42,7 +42,7 @@ def test_csv_from_other_tools(spark, tmp_path):
         ("s1", 1234, 'a, "b"\nc', "NA"),
         ("s2", None, None, None),
     ]
-    assert csv_scan(spark, path).dtypes[1] == ("seller_zip_code_prefix", "int")
+    assert csv_scan(spark, f"{tmp_path}/*.csv").dtypes[1] == ("seller_zip_code_prefix", "int")
 
 
 @pytest.mark.parametrize("last_city, is_split", [('a, "b"', True), ("a\nb", False), ('"a"\r"b"', False)])
