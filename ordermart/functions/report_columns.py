@@ -1,6 +1,7 @@
 """The calculated columns that charts group, label and sort by."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,9 +11,8 @@ from ordermart.functions.columns import ColumnOrName, as_column
 # The country that map labels name.
 COUNTRY = "Brazil"
 
-# Delivery-speed buckets from fastest to slowest, and the last day of each but the slowest.
-DELIVERY_BUCKETS = ("0-7 days", "8-14 days", "15-30 days", "30+ days")
-DELIVERY_BUCKET_ENDS = (7, 14, 30)
+# Delivery-speed buckets from fastest to slowest, each with its last day.
+DELIVERY_BUCKETS = {"0-7 days": 7, "8-14 days": 14, "15-30 days": 30, "30+ days": math.inf}
 UNKNOWN_DELIVERY_BUCKET = "Unknown / Not Delivered"
 
 
@@ -31,15 +31,14 @@ def review_score_whole(score: ColumnOrName) -> Column:
     return F.round(score).cast("int")
 
 
-def delivery_bucket(days: ColumnOrName) -> Column:
+def delivery_bucket(days: ColumnOrName, buckets: Mapping[str, float] = DELIVERY_BUCKETS) -> Column:
     """The label of the speed bucket that a delivery time falls in."""
-    return _per_bucket(days, DELIVERY_BUCKETS, UNKNOWN_DELIVERY_BUCKET)
+    return _first_not_exceeded(days, buckets).otherwise(UNKNOWN_DELIVERY_BUCKET)
 
 
-def delivery_bucket_sort(days: ColumnOrName) -> Column:
+def delivery_bucket_sort(days: ColumnOrName, buckets: Mapping[str, float] = DELIVERY_BUCKETS) -> Column:
     """The bucket's place on a chart: from 1 for the fastest, with the unknown bucket last."""
-    *known, unknown = range(1, len(DELIVERY_BUCKETS) + 2)
-    return _per_bucket(days, known, unknown)
+    return _first_not_exceeded(days, dict(enumerate(buckets.values(), start=1))).otherwise(len(buckets) + 1)
 
 
 def weekday_number(date: ColumnOrName) -> Column:
@@ -57,9 +56,11 @@ def quarter_label(quarter: ColumnOrName) -> Column:
     return F.concat(F.lit("Q"), as_column(quarter).cast("string"))
 
 
-def _per_bucket(days: ColumnOrName, values: Sequence[str | int], unknown: str | int) -> Column:
+def _first_not_exceeded(days: ColumnOrName, limits: Mapping[str | int, float]) -> Column:
+    """An open `when` chain that gives the key of the first limit which `days` does not exceed."""
     days = as_column(days)
-    choice = F.when(days.isNull(), unknown)
-    for last_day, value in zip(DELIVERY_BUCKET_ENDS, values[:-1], strict=True):
-        choice = choice.when(days <= last_day, value)
-    return choice.otherwise(values[-1])
+    (first_key, first_limit), *others = limits.items()
+    choice = F.when(days <= first_limit, first_key)
+    for key, limit in others:
+        choice = choice.when(days <= limit, key)
+    return choice

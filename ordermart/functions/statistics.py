@@ -1,4 +1,4 @@
-"""Closed-form statistics."""
+"""Small statistical formulas."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,11 @@ FENCE_WIDTH = 1.5
 Z_95_PERCENT = 1.96
 
 
+def as_number(value: ColumnOrName) -> Column:
+    """The value as a double. NaN becomes null, since Spark would sort it above every number."""
+    return F.nanvl(as_column(value).cast("double"), F.lit(None))
+
+
 def upper_fence(q1: ColumnOrName, q3: ColumnOrName, width: float = FENCE_WIDTH) -> Column:
     """Tukey's outlier fence: `width` interquartile ranges above the third quartile."""
     return as_column(q3) + width * (as_column(q3) - as_column(q1))

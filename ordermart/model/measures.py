@@ -36,6 +36,7 @@ class Aggregate:
 
     @property
     def aggregates(self) -> list["Aggregate"]:
+        """The aggregates that must be computed for this measure."""
         return [self]
 
     def column(self, results: Mapping["Aggregate", Column]) -> Column:
@@ -62,6 +63,7 @@ class Formula:
 
     @property
     def aggregates(self) -> list[Aggregate]:
+        """The aggregates that must be computed for this measure."""
         return [aggregate for measure in self.inputs for aggregate in measure.aggregates]
 
     def column(self, results: Mapping[Aggregate, Column]) -> Column:

@@ -19,7 +19,7 @@ from ordermart.model.slicers import Filters
 from ordermart.model.star import FACT_ORDER_ITEMS, FACT_ORDERS, PAYMENTS, StarSchema
 from ordermart.model.timeline import PERIOD_END, Dates, Timeline, running_total, with_period_labels
 from ordermart.operators.joins import lookup, merge_aggregates, with_totals
-from ordermart.operators.profiling import columns_of_type
+from ordermart.operators.reshape import columns_of_type
 
 PERSON = "customer_unique_id"
 

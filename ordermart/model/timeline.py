@@ -34,6 +34,7 @@ class Dates(Enum):
 
     @property
     def accumulates(self) -> bool:
+        """Whether a period also includes the earlier periods of its year."""
         return self in (Dates.YEAR_TO_DATE, Dates.PRIOR_YEAR_TO_DATE)
 
 

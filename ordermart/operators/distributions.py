@@ -10,6 +10,7 @@ All functions work on many series at once, given as `(series, value)` rows.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.functions.statistics import as_number
 from ordermart.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -29,7 +30,7 @@ def sliced_frequencies(values: DataFrame) -> DataFrame:
 
 def column_frequencies(rows: DataFrame, column: str) -> DataFrame:
     """The `sliced_frequencies` of one numeric column."""
-    return sliced_frequencies(rows.select(F.lit(0).alias("series"), F.col(column).cast("double").alias("value")))
+    return sliced_frequencies(rows.select(F.lit(0).alias("series"), as_number(column).alias("value")))
 
 
 def summarize(frequencies: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ ORDER_SEQUENCES = {
     "shipped_before_approval": ("order_approved_at", "order_delivered_carrier_date"),
 }
 
+THIN_MONTH_SHARE = 0.1
+
 
 def missing_delivery_by_status(orders: DataFrame) -> DataFrame:
     """Orders without a delivery time per status, to see whether the status explains the gap."""
@@ -88,6 +90,22 @@ def suspicious_approval_batches(orders: DataFrame) -> DataFrame:
     )
 
 
+def monthly_coverage(orders: DataFrame, thin_share: float = THIN_MONTH_SHARE) -> DataFrame:
+    """Each purchase month's orders and days with orders, to tell which months are fit to chart.
+
+    A month `is_thin` if it has under `thin_share` of the orders of the median month. Exports thin out
+    at both ends, and growth against such a month is meaningless.
+    """
+    day = F.col("order_purchase_timestamp").cast("date")
+    per_month = orders.groupBy(F.trunc(day, "month").alias("purchase_month")).agg(
+        F.count(day).alias("total_orders"), F.count_distinct(day).alias("days_with_orders")
+    )
+    months = materialize(per_month.where(F.col("total_orders") > 0), "months")
+    # The median is over one count per month, so it is safe to take in one task.
+    median = months.agg(F.median("total_orders")).scalar()
+    return months.withColumn("is_thin", F.col("total_orders") < thin_share * median).orderBy("purchase_month")
+
+
 def validation_report(raw_orders: DataFrame, clean_orders: DataFrame) -> DataFrame:
     """One row that compares cleaned with raw orders; `passed` tells whether they are fit to export."""
     new_columns = sum(field.name in clean_orders.columns for field in ORDERS.added_fields)

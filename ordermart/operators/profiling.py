@@ -4,25 +4,21 @@ Functions that take several tables answer for all of them in one DataFrame, led
 To profile fewer columns, select them first.
 """
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, TimestampNTZType
+from pyspark.sql.types import NumericType, StringType, TimestampNTZType
 
 from ordermart.functions.columns import ColumnOrName
+from ordermart.functions.statistics import as_number
 from ordermart.functions.timestamps import from_epoch_seconds, parse_timestamp, to_epoch_seconds
 from ordermart.operators.distributions import QUARTILES, sliced_frequencies, summarize
-from ordermart.operators.reshape import StackedColumns, aggregate_to_rows, first_rows, union_labelled
+from ordermart.operators.reshape import StackedColumns, aggregate_to_rows, columns_of_type, first_rows, union_labelled
 from ordermart.sources.table_sets import NamedTables
 from ordermart.sources.tables import TEXT, Table
 
 
-def columns_of_type(rows: DataFrame, kind: type[DataType]) -> list[str]:
-    """The names of the columns whose type is a `kind`."""
-    return [field.name for field in rows.schema if isinstance(field.dataType, kind)]
-
-
 def null_cells(columns: Iterable[str]) -> Column:
     """An aggregate that counts the nulls of all given columns together."""
     return sum((F.count_if(F.isnull(column)) for column in columns), F.lit(0).cast("long"))
@@ -85,15 +81,15 @@ def null_counts(rows: DataFrame) -> DataFrame:
 
 def describe_numeric(tables: NamedTables) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of each numeric column."""
-    stacked = _stack(tables, NumericType, lambda number: number.cast("double"))
-    summary = summarize(sliced_frequencies(stacked.values.where(~F.isnan("value"))))
+    stacked = StackedColumns.of(tables, NumericType, as_number)
+    summary = summarize(sliced_frequencies(stacked.values))
     return stacked.label(summary.drop("value_sum"), counts=["value_count"])
 
 
 def describe_timestamps(tables: NamedTables) -> DataFrame:
     """Count, mean, extremes and exact quartiles of each timestamp column, floored to seconds."""
     # As decimals, the seconds of any number of rows add up without overflow or loss.
-    stacked = _stack(tables, TimestampNTZType, lambda time: to_epoch_seconds(time).cast("decimal(14,0)"))
+    stacked = StackedColumns.of(tables, TimestampNTZType, lambda time: to_epoch_seconds(time).cast("decimal(14,0)"))
     floored_mean = (F.col("value_sum") - F.pmod("value_sum", "value_count")) / F.col("value_count")
     summary = summarize(sliced_frequencies(stacked.values)).select(
         "series",
@@ -106,7 +102,7 @@ def describe_timestamps(tables: NamedTables) -> DataFrame:
 
 def describe_categorical(tables: NamedTables) -> DataFrame:
     """Count, distinct count and most frequent value of each text column; ties go to the smallest."""
-    stacked = _stack(tables, StringType, lambda text: text)
+    stacked = StackedColumns.of(tables, StringType)
     summary = (
         stacked.values.groupBy("series", "value")
         .count()
@@ -148,10 +144,3 @@ def schema_audit(rows: DataFrame, table: Table) -> DataFrame:
                 }
             )
     return aggregate_to_rows(rows, audits)
-
-
-def _stack(tables: NamedTables, kind: type[DataType], convert: Callable[[Column], Column]) -> StackedColumns:
-    def converted(rows: DataFrame) -> DataFrame:
-        return rows.select(*(convert(F.col(name)).alias(name) for name in columns_of_type(rows, kind)))
-
-    return StackedColumns.of({name: converted(rows) for name, rows in tables.items()})

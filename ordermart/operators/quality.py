@@ -1,4 +1,4 @@
-"""Data-quality checks that apply to any table. They report what they find and change nothing."""
+"""Data-quality checks on keys, text and values. They report what they find and change nothing."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -86,6 +86,12 @@ def zero_value_counts(rows: DataFrame, checks: Mapping[str, Sequence[str]]) -> D
     return count_matches(rows, any_zero)
 
 
+def zero_dimension_count(products: DataFrame) -> DataFrame:
+    """The products whose length, height or width is zero, as the one check 'zero_dimension'."""
+    sizes = ["product_length_cm", "product_height_cm", "product_width_cm"]
+    return zero_value_counts(products, {"zero_dimension": sizes})
+
+
 def iqr_outliers(rows: DataFrame, column: str, width: float = FENCE_WIDTH) -> DataFrame:
     """One row: exact quartiles, the upper fence, and the values strictly above it.
 

@@ -1,16 +1,22 @@
 """Bring results of many tables, columns or checks into one long table."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from ordermart.functions.columns import ColumnOrName, named
 from ordermart.sources.table_sets import NamedTables
 
 
+def columns_of_type(rows: DataFrame, kind: type[DataType]) -> list[str]:
+    """The names of the columns whose type is a `kind`."""
+    return [field.name for field in rows.schema if isinstance(field.dataType, kind)]
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. Columns that a part lacks are null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
@@ -49,17 +55,15 @@ class StackedColumns:
     names: list[tuple[str, str]]
 
     @classmethod
-    def of(cls, tables: NamedTables) -> "StackedColumns":
-        """Stack every column of every table. The columns must share one type."""
+    def of(cls, tables: NamedTables, kind: type[DataType], read: Callable[[str], Column] = F.col) -> "StackedColumns":
+        """Stack the columns of one `kind` from every table. `read` brings them to a common type."""
         names, parts = [], []
         for table_name, rows in tables.items():
-            cells = [
-                {"series": F.lit(series), "value": F.col(column)}
-                for series, column in enumerate(rows.columns, start=len(names))
-            ]
-            if cells:
-                names += [(table_name, column) for column in rows.columns]
-                parts.append(rows.select(as_rows(cells)))
+            if columns := columns_of_type(rows, kind):
+                numbered = enumerate(columns, start=len(names))
+                cells = as_rows({"series": F.lit(series), "value": F.col(name)} for series, name in numbered)
+                parts.append(rows.select(*(read(name).alias(name) for name in columns)).select(cells))
+                names += [(table_name, name) for name in columns]
         if not parts:
             raise ValueError(f"None of the tables {list(tables)} has a column of the wanted type.")
         return cls(union_all(parts).where(F.col("value").isNotNull()), names)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from ordermart.functions.columns import ColumnOrName
-from ordermart.functions.statistics import upper_fence
+from ordermart.functions.statistics import as_number, upper_fence
 from ordermart.operators.distributions import QUARTILES
 from ordermart.operators.reshape import StackedColumns
 from ordermart.sources.table_sets import NamedTables
@@ -26,8 +27,8 @@ def distinct_sketch(value: ColumnOrName) -> Column:
 
 
 def approx_quartiles(tables: NamedTables) -> DataFrame:
-    """Approximate quartiles of double columns, their upper fence, and the exact count above it."""
-    stacked = StackedColumns.of(tables)
+    """Approximate quartiles of numeric columns, their upper fence, and the exact count above it."""
+    stacked = StackedColumns.of(tables, NumericType, as_number)
     estimates = F.percentile_approx("value", list(QUARTILES.values()), QUANTILE_ACCURACY)
     fences = (
         stacked.values.groupBy("series")
@@ -51,7 +52,7 @@ def approx_quartiles(tables: NamedTables) -> DataFrame:
 
 def approx_text_profile(tables: NamedTables) -> DataFrame:
     """Per text column, about how many distinct values it has, and one of its most frequent values."""
-    stacked = StackedColumns.of(tables)
+    stacked = StackedColumns.of(tables, StringType)
     most_frequent = F.call_function("approx_top_k", F.col("value"), F.lit(1), F.lit(FREQUENT_VALUES_TRACKED))
     summary = stacked.values.groupBy("series").agg(
         F.count("*").alias("value_count"),

@@ -17,7 +17,6 @@ from ordermart.sources.tables import (
     ORDERS,
     PRODUCTS,
     SELLERS,
-    TEXT,
 )
 
 # The columns that should hold one of a few known values.
@@ -119,8 +118,5 @@ def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sketched distinct count and the hottest key of each id column of the large tables."""
     raw = read_raw_tables(spark, data_dir, (ORDERS, ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS, CUSTOMERS))
-    ids = {
-        table.raw_name: rows.select(*(f.name for f in table.fields if f.type == TEXT and f.name.endswith("_id")))
-        for table, rows in raw.items()
-    }
+    ids = {table.raw_name: rows.select(rows.colRegex("`.*_id`")) for table, rows in raw.items()}
     return sketches.approx_text_profile(ids)

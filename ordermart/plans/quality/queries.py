@@ -115,6 +115,11 @@ def suspicious_approval_batches(spark: SparkSession, data_dir: str) -> DataFrame
     return order_checks.suspicious_approval_batches(open_clean_orders(spark, data_dir))
 
 
+def monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which purchase months the export covers, and which are too thin to chart or compare with."""
+    return order_checks.monthly_coverage(open_clean_orders(spark, data_dir))
+
+
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upper outlier fence of delivery time, and the number of orders above it."""
     return quality.iqr_outliers(open_clean_orders(spark, data_dir), "delivery_time_days")
@@ -128,18 +133,13 @@ def slowest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def impossible_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of negative amounts, zero payments and products without weight or size."""
     raw = read_raw_tables(spark, data_dir)
-    sizes = ["product_length_cm", "product_height_cm", "product_width_cm"]
+    amounts = {"negative_price": "price", "negative_freight": "freight_value"}
+    payments = {"zero_installments": ["payment_installments"], "zero_payment_value": ["payment_value"]}
+    weightless = quality.zero_value_counts(raw[PRODUCTS], {"zero_weight": ["product_weight_g"]})
     counts = {
-        ORDER_ITEMS.raw_name: quality.negative_value_counts(
-            raw[ORDER_ITEMS], {"negative_price": "price", "negative_freight": "freight_value"}
-        ),
-        ORDER_PAYMENTS.raw_name: quality.zero_value_counts(
-            raw[ORDER_PAYMENTS],
-            {"zero_installments": ["payment_installments"], "zero_payment_value": ["payment_value"]},
-        ),
-        PRODUCTS.raw_name: quality.zero_value_counts(
-            raw[PRODUCTS], {"zero_weight": ["product_weight_g"], "zero_dimension": sizes}
-        ),
+        ORDER_ITEMS.raw_name: quality.negative_value_counts(raw[ORDER_ITEMS], amounts),
+        ORDER_PAYMENTS.raw_name: quality.zero_value_counts(raw[ORDER_PAYMENTS], payments),
+        PRODUCTS.raw_name: union_all([weightless, quality.zero_dimension_count(raw[PRODUCTS])]),
     }
     return union_labelled("table_name", counts).select("check_name", "table_name", "row_count")
 

@@ -1,6 +1,6 @@
 """The datasets behind the four dashboard pages. All take the slicers of `slice_measures`."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -77,10 +77,12 @@ def kpi_scorecard(star: StarSchema, filters: Filters | None = None) -> DataFrame
     return years.select("year", as_rows(cards))
 
 
-def revenue_breakdown(star: StarSchema, filters: Filters | None = None) -> DataFrame:
-    """Each year's revenue and orders, once by category and once by customer state, in one pass."""
-    lines = fact_rows(star, FACT_ORDER_ITEMS, ["year", *REVENUE_BREAKDOWNS.values()], filters)
-    members = ({"breakdown": F.lit(name), "member": F.col(column)} for name, column in REVENUE_BREAKDOWNS.items())
+def revenue_breakdown(
+    star: StarSchema, filters: Filters | None = None, by: Mapping[str, str] = REVENUE_BREAKDOWNS
+) -> DataFrame:
+    """Each year's revenue and orders by each of the named text columns `by`, all in one pass."""
+    lines = fact_rows(star, FACT_ORDER_ITEMS, ["year", *by.values()], filters)
+    members = ({"breakdown": F.lit(name), "member": F.col(column)} for name, column in by.items())
     return (
         lines.withColumn("revenue", money.exact("item_total"))
         .select("year", "line_order_id", "revenue", as_rows(members))

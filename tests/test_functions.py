@@ -1,5 +1,6 @@
 """The column expressions, on the edges of their rules."""
 
+import math
 from datetime import date, datetime
 
 import pytest
@@ -113,6 +114,12 @@ def test_delivery_buckets_include_their_last_day(check):
     )
 
 
+def test_other_delivery_buckets_can_be_given(check):
+    buckets = {"next day": 1, "later": math.inf}
+    check(lambda days: report_columns.delivery_bucket(days, buckets), "days int", (1, "next day"), (2, "later"))
+    check(lambda days: report_columns.delivery_bucket_sort(days, buckets), "days int", (2, 2), (None, 3))
+
+
 def test_half_scores_go_away_from_zero(check):
     check(report_columns.review_score_whole, "score double", (2.5, 3), (4.49, 4), (-0.5, -1), (None, None))
 

@@ -1,5 +1,8 @@
 """Each check finds a defect that was planted for it."""
 
+import math
+from datetime import date, datetime
+
 from pyspark.sql import functions as F
 
 from ordermart.operators import order_checks, quality
@@ -34,7 +37,7 @@ def test_null_and_repeated_primary_keys_are_told_apart(spark):
 
 
 def test_only_values_strictly_above_the_upper_fence_are_outliers(spark):
-    rows = frame(spark, "x int", [(x,) for x in (-500, 10, 10, 12, 12, 12, 14, 20, 21, None)])
+    rows = frame(spark, "x double", [(x,) for x in (-500, 10, 10, 12, 12, 12, 14, 20, 21, None, math.nan)])
     assert quality.iqr_outliers(rows, "x").first() == (10, 14, 20, 1)
     assert quality.iqr_outliers(rows, "x", width=1).first() == (10, 14, 18, 2)
 
@@ -71,6 +74,16 @@ def test_the_slowest_deliveries_leave_out_orders_without_a_time(small_clean):
     assert [row.order_id for row in slowest] == ["o5", "o3", "o2", "o1", "o6"]
 
 
+def test_a_month_with_a_stray_order_is_thin(spark):
+    times = [datetime(2015, 12, 31), None, *(datetime(2017, month, 1 + n % 2) for month in (1, 2) for n in range(11))]
+    orders = frame(spark, "order_purchase_timestamp timestamp_ntz", [(time,) for time in times])
+    assert order_checks.monthly_coverage(orders).collect() == [
+        (date(2015, 12, 1), 1, 1, True),
+        (date(2017, 1, 1), 11, 2, False),
+        (date(2017, 2, 1), 11, 2, False),
+    ]
+
+
 def test_validation_fails_on_lost_rows_doubled_rows_and_missing_columns(spark, small_dir, small_clean):
     raw, clean = read_raw_table(spark, small_dir, ORDERS), small_clean[ORDERS]
     fewer = clean.where(F.col("order_id") != "o1")
