@@ -4,17 +4,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+_AT_START = {
     "spark.ui.enabled": "false",
-    # Many-to-one joins count on adaptive execution to split their hot keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A join skips sorting when every partition of its smaller side turns out to be below this size.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These give way to the cluster's own settings and to those passed to `spark-submit`.
+_UNLESS_SET = {
+    # Rows of one key compress so well that Spark's default of 256 MB would split them too late.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    # A join skips sorting when every partition of its smaller side turns out to be below this size.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without a `master`, the one given to `spark-submit` applies.
@@ -22,9 +26,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     The library also works in a session made elsewhere: results do not depend on these settings, on
     the session's time zone or on its number of partitions.
     """
-    builder = SparkSession.builder.appName("ordermart").config(map={**_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("ordermart").config(map={**_AT_START, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in unset_among(spark, local_settings(spark)).items():
+    for key, value in unset_among(spark, _UNLESS_SET | local_settings(spark)).items():
         spark.conf.set(key, value)
     return spark
 
