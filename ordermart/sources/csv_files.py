@@ -1,7 +1,7 @@
 """Tables exchanged as CSV: UTF-8, a header, quotes doubled, and only an empty field meaning null.
 
-Spark's defaults would damage free text: they take a backslash for an escape, end a record at any
-line break and trim white space on writing. The options here turn all three off.
+Spark's defaults would damage free text: they take backslashes and NUL characters for escapes, end a
+record at any line break and trim white space on writing. The options here turn all of that off.
 """
 
 from collections.abc import Iterable
@@ -22,7 +22,13 @@ MAX_ROWS_PER_FILE = 1_000_000
 # A file above this size is worth an extra pass to find out whether it can be split over tasks.
 LARGE_FILE_BYTES = 512 * 1024**2
 
-_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "timestampNTZFormat": TIMESTAMP_FORMAT}
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "timestampNTZFormat": TIMESTAMP_FORMAT,
+}
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

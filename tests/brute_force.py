@@ -32,6 +32,8 @@ class Model:
 
         def placed(facts: list[dict]) -> list[dict]:
             facts = attach(facts, "customer_id", rows("dim_customers"), "customer_id")
+            # On the map, an unknown customer has the same label as one without a state.
+            facts = [fact | {"state_location": fact["state_location"] or ", Brazil"} for fact in facts]
             return attach(facts, "order_date_key", days, "date_key")
 
         days = rows("dim_date")

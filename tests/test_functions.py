@@ -1,6 +1,8 @@
 """The column expressions, on the edges of their rules."""
 
 import math
+import random
+from contextlib import suppress
 from datetime import date, datetime
 
 import pytest
@@ -37,6 +39,22 @@ def test_only_exact_valid_timestamps_parse(check):
     )
 
 
+def test_randomly_damaged_timestamps_parse_only_if_they_format_back_to_the_same_text(check):
+    def strictly_parsed(text):
+        with suppress(ValueError):
+            parsed = datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+            return parsed if parsed.isoformat(" ") == text else None
+
+    chance, texts = random.Random(7), []
+    # Made-up values: a valid timestamp with up to three characters changed or dropped.
+    for _ in range(20_000):
+        characters = list(chance.choice(["2016-02-29 23:59:59", "1582-10-10 00:00:00", "0100-01-31 20:00:50"]))
+        for place in chance.sample(range(len(characters)), chance.randint(0, 3)):
+            characters[place] = chance.choice([*"0123456789 -+:.TZ", ""])
+        texts.append("".join(characters))
+    check(timestamps.parse_timestamp, "text string", *((text, strictly_parsed(text)) for text in texts))
+
+
 def test_a_time_that_daylight_saving_skips_still_parses(check):
     check(timestamps.parse_timestamp, "text string", ("2017-10-15 00:30:00", datetime(2017, 10, 15, 0, 30)))
 

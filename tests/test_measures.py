@@ -39,6 +39,7 @@ SLICES = {
     "a date range": (["seller_state"], {"date_key": AROUND_LEAP_DAY}),
     "no day at all": ([], {"year": [1999]}),
     "undated orders": (["year"], {"year": [2017, None]}),
+    "the map label": (["state_location"], {"review_score_whole": [1, 2, None]}),
     "a line column": ([CATEGORY, "year"], {"order_status": ["canceled"]}),
     "overridden columns": (["order_status"], {"extreme_delivery_delay_flag": [False], CATEGORY: ["books"]}),
     "a payment column": (["payment_type"], {"customer_state": ["SO", None]}),

@@ -1,6 +1,7 @@
 """CSV files, scratch space, versioned folders and upsert tables."""
 
 import csv
+import random
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -36,6 +37,20 @@ def test_csv_keeps_text_numbers_and_times_exactly(spark, tmp_path):
     assert_same_rows(csv_scan(spark, csv_path(str(tmp_path), "t"), table.schema).collect(), rows)
 
 
+@pytest.mark.parametrize("line_breaks", ["\r\n", ""], ids=["read whole", "read split"])
+def test_csv_keeps_any_mix_of_special_characters(spark, tmp_path, monkeypatch, line_breaks):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
+    chance, characters = random.Random(8), "a,\"'\\\t #\0\x1a\x85\ufeff\uffff\U0001f44d" + line_breaks
+
+    def made_up_text():
+        return "".join(chance.choices(characters, k=chance.randrange(7))) or None
+
+    rows = [(made_up_text(), made_up_text(), made_up_text()) for _ in range(20_000)]
+    table = frame(spark, "a string, b string, c string", rows)
+    csv_export(spark, {"t": table}, str(tmp_path))
+    assert_same_rows(csv_scan(spark, csv_path(str(tmp_path), "t"), table.schema).collect(), rows)
+
+
 def test_csv_from_other_tools(spark, tmp_path):
     path = csv_file(tmp_path, f'\ufeff{SELLERS_HEADER}\r\ns1,01234,"a, ""b""\nc",NA\r\ns2,,"",\r\n')
     assert csv_scan(spark, path, SELLERS.raw_schema).collect() == [
