@@ -32,8 +32,6 @@ class Model:
 
         def placed(facts: list[dict]) -> list[dict]:
             facts = attach(facts, "customer_id", rows("dim_customers"), "customer_id")
-            # On the map, an unknown customer has the same label as one without a state.
-            facts = [fact | {"state_location": fact["state_location"] or ", Brazil"} for fact in facts]
             return attach(facts, "order_date_key", days, "date_key")
 
         days = rows("dim_date")
@@ -42,7 +40,11 @@ class Model:
             line.update(line_order_id=line.pop("order_id"), line_seller_id=line["seller_id"])
         lines = attach(lines, "product_id", rows("dim_products"), "product_id")
         lines = attach(lines, "seller_id", rows("dim_sellers"), "seller_id")
-        return cls(days, lines, orders, attach(rows("order_payments_clean"), "order_id", orders, "order_id"))
+        payments = attach(rows("order_payments_clean"), "order_id", orders, "order_id")
+        # On the map, an unknown customer has the same label as one without a state.
+        for row in (*lines, *orders, *payments):
+            row["state_location"] = row["state_location"] or ", Brazil"
+        return cls(days, lines, orders, payments)
 
     def cell(self, conditions: list[tuple[str, list]]) -> "Cell":
         """The cell where each named column has one of the listed values."""
