@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.reshape import union_all
 
+MAX_BROADCAST_KEYS = 500_000
+
 
 def lookup(
     rows: DataFrame, entries: DataFrame, on: str | Sequence[str] | Mapping[str, str], how: str = "left"
@@ -27,6 +29,15 @@ def lookup(
     return lookup(rows, entries.withColumnsRenamed(aliases), aliases, how).drop(*aliases.values())
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count a table of short keys, and mark it for broadcast if it has at most `MAX_BROADCAST_KEYS` rows.
+
+    This spares the other side of a join its shuffle, which adaptive execution would have begun before
+    learning the size. More keys than that are joined by a shuffle.
+    """
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Repeat the columns of a one-row aggregate on every row, as a scalar subquery."""
     packed = totals.select(F.struct(*totals.columns)).scalar()

@@ -32,6 +32,14 @@ def as_rows(rows: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(_struct_array(rows))
 
 
+def computed_once(columns: Mapping[str, Column]) -> Column:
+    """Named expressions for a `select`, which later filters and lambdas read instead of computing again.
+
+    The optimizer copies a projected expression into whatever uses it, but leaves a generator in place.
+    """
+    return as_rows([columns])
+
+
 def aggregate_to_rows(table: DataFrame, rows: Iterable[Mapping[str, Column]]) -> DataFrame:
     """One output row per mapping of named aggregates, all computed in one pass over `table`."""
     return table.agg(_struct_array(rows).alias("rows")).select(F.inline("rows"))

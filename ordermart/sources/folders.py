@@ -36,6 +36,10 @@ class Folder:
         """Create a subfolder unless it exists."""
         self._files.mkdirs(self._child(name))
 
+    def remove(self) -> None:
+        """Delete the folder and its content. This is only for scratch folders of the running job."""
+        self._files.delete(self._root, True)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._child(name))

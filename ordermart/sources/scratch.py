@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.session import is_local
+from ordermart.sources.folders import Folder
 from ordermart.sources.parquet_files import write_parquet
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a folder that no other run uses."""
@@ -19,12 +25,32 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_parquet(rows, scratch_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder that is removed, with all that was written to it, when the block ends."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        Folder(spark, folder).remove()
+
+
+@contextmanager
+def working_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A `materialize` for intermediate results, whose tables last until the block ends."""
+    with working_folder(spark, label) as folder:
+        yield lambda rows: write_parquet(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermart-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='ordermart-')}"
