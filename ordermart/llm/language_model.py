@@ -216,7 +216,7 @@ def _train(encoded: DataFrame, vocabulary: Vocabulary, settings: ModelSettings)
     random = np.random.default_rng(settings.seed)
     embeddings = random.normal(0, 0.3, (settings.dimensions, len(vocabulary.class_of_symbol))).astype(np.float32)
     inputs = 2 * settings.window * settings.dimensions
-    layers = Perceptron.untrained(inputs, settings.hidden_units, vocabulary.class_counts, random)
+    layers = Perceptron.untrained(inputs, settings.hidden_units, np.maximum(vocabulary.class_counts, 1), random)
     network = WindowNetwork(embeddings, layers, settings.window)
 
     texts = encoded.select("symbols").where(F.length("symbols") > 0)

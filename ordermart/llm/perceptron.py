@@ -15,13 +15,13 @@ class Perceptron(NamedTuple):
     output_bias: np.ndarray
 
     @classmethod
-    def untrained(cls, inputs: int, units: int, class_counts: np.ndarray, random: np.random.Generator) -> "Perceptron":
-        """A network that predicts the smoothed frequencies of the classes, whatever its input."""
+    def untrained(cls, inputs: int, units: int, class_weights: np.ndarray, random: np.random.Generator) -> "Perceptron":
+        """A network that predicts the classes in proportion to their positive weights, whatever its input."""
         arrays = (
             random.normal(0, np.sqrt(2 / inputs), (units, inputs)),
             np.zeros((units, 1)),
-            np.zeros((len(class_counts), units)),
-            np.log((class_counts + 1) / (class_counts + 1).sum())[:, None],
+            np.zeros((len(class_weights), units)),
+            np.log(class_weights / class_weights.sum())[:, None],
         )
         return cls(*(array.astype(np.float32) for array in arrays))
 

@@ -59,7 +59,8 @@ class QualityModel(NamedTuple):
     def fit(cls, features: np.ndarray, labels: np.ndarray, settings: ClassifierSettings) -> "QualityModel":
         """Train on four rows in five and calibrate on the fifth. One class alone gives its smoothed frequency."""
         random = np.random.default_rng(settings.seed)
-        network = Perceptron.untrained(features.shape[1], settings.hidden_units, np.bincount(labels, minlength=2), random)
+        smoothed_counts = np.bincount(labels, minlength=2) + 1
+        network = Perceptron.untrained(features.shape[1], settings.hidden_units, smoothed_counts, random)
         calibrating = np.arange(len(labels)) % _CALIBRATE_ONE_IN == _CALIBRATE_ONE_IN - 1
         examples, targets = features[~calibrating], labels[~calibrating]
         if len(np.unique(targets)) < 2:
