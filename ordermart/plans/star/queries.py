@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.model.calendar import Calendar
 from ordermart.model.facts import fact_rows
-from ordermart.model.relationships import REPORT_COLUMNS, with_date_columns, with_report_columns
+from ordermart.model.relationships import REPORT_COLUMNS, with_report_columns
 from ordermart.model.star import DIM_CUSTOMERS, DIM_PRODUCTS, DIM_SELLERS, FACT_ORDER_ITEMS, FACT_ORDERS
-from ordermart.plans.inputs import open_clean_orders, open_star
+from ordermart.plans.inputs import open_star
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,11 +23,6 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_star(spark, data_dir)[DIM_PRODUCTS]
 
 
-def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A date dimension, with its chart labels, for the whole years that cover every purchase."""
-    return with_date_columns(Calendar.covering(open_clean_orders(spark, data_dir)).days(spark))
-
-
 def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of a known order, with its customer, purchase date and total."""
     return open_star(spark, data_dir)[FACT_ORDER_ITEMS]
