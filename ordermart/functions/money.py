@@ -2,34 +2,36 @@
 
 Amounts are stored as doubles, whose sum depends on the order of the rows. They are added up as
 decimals instead, so a total is the same whatever the partitioning, batching or task retries, and
-amounts that cancel out give exactly zero. An infinite amount counts as missing, and one of twenty-one
-digits or more fails the query.
+amounts that cancel out give exactly zero. Amounts too large for that, infinite ones included, are added
+up as doubles beside the others, so that a wrong one shows in the total.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from ordermart.functions.columns import ColumnOrName, as_column
 
-# Leaves places to spare for fractions of a cent.
-EXACT_TYPE = "decimal(28,8)"
+# Leaves places to spare for fractions of a cent, and for a sum of any number of amounts below the limit.
+_EXACT_TYPE = "decimal(28,8)"
+_EXACT_BELOW = 1e15
 
 
-def exact(amount: ColumnOrName) -> Column:
-    """The amount as a decimal."""
-    return as_column(amount).cast(EXACT_TYPE)
+def total(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """The sum of amounts or of other totals, in a group or `over` a window; null over nothing."""
+    amount = as_column(amount)
+    ordinary = F.abs(amount) < _EXACT_BELOW
+    sums = F.sum(F.when(ordinary, amount.cast(_EXACT_TYPE))), F.sum(F.when(~ordinary, amount))
+    exact, outsized = ((part if over is None else part.over(over)).cast("double") for part in sums)
+    return F.coalesce(exact + outsized, exact, outsized)
 
 
-def subtotal(amount: ColumnOrName) -> Column:
-    """A sum that stays exact, for adding up further."""
-    return F.sum(exact(amount))
-
-
-def total(amount: ColumnOrName) -> Column:
-    """The final sum of amounts or subtotals, as a double; null over nothing."""
-    return subtotal(amount).cast("double")
+def total_sql(amount: str) -> str:
+    """`total` of a column as SQL text, for views."""
+    exact = f"double(sum(if(abs({amount}) < {_EXACT_BELOW:e}, {amount}::{_EXACT_TYPE}, NULL)))"
+    outsized = f"sum(if(abs({amount}) < {_EXACT_BELOW:e}, NULL, {amount}))"
+    return f"coalesce({exact} + {outsized}, {exact}, {outsized})"
 
 
 def in_cents(amount: ColumnOrName) -> Column:
-    """The amount as a decimal of two places, halves going away from zero."""
-    return as_column(amount).cast("decimal(22,2)")
+    """The amount rounded to two places, halves going away from zero."""
+    return F.round(as_column(amount).cast("double"), 2)

@@ -1,9 +1,11 @@
 """A fact's rows with the model columns that a report asks for, and no join that it does not need."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from ordermart.functions import money
 from ordermart.model.relationships import (
     ALIASES,
     MODEL_COLUMNS,
@@ -22,6 +24,7 @@ from ordermart.model.star import (
     DIM_PRODUCTS,
     FACT_ORDER_ITEMS,
     FACT_ORDERS,
+    PAYMENTS,
     STAR_COLUMNS,
     StarSchema,
     fact_orders,
@@ -30,8 +33,12 @@ from ordermart.model.star import (
     order_lines,
 )
 from ordermart.operators.joins import lookup
+from ordermart.operators.reshape import computed_once
 from ordermart.sources.tables import ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS, ORDERS
 
+# How many payments a row stands for: one, or all those of an order.
+PAYMENTS_IN_ROW = "payments_in_row"
+
 # The columns of an order that come from its payments, and from its reviews.
 _FROM_PAYMENTS = {"total_payment_value", "payment_count"}
 _FROM_REVIEWS = {"avg_review_score", "review_count", "review_score_whole"}
@@ -51,6 +58,33 @@ def fact_rows(star: StarSchema, fact: str, columns: Iterable[str], filters: Filt
     return apply_filters(_attach_related(star, _open(star, fact, wanted), wanted), filters)
 
 
+def adds_up_by_order(star: StarSchema, columns: Iterable[str]) -> bool:
+    """Whether `orders_with_totals` can stand in for lines or payments of which these columns are asked."""
+    return star.clean is not None and all(reaches(column, FACT_ORDERS) for column in columns)
+
+
+def orders_with_totals(star: StarSchema, facts: Collection[str], columns: Iterable[str], filters: Filters) -> DataFrame:
+    """`fact_rows` of the orders, each with its lines and its payments added up if those are among `facts`.
+
+    The payments of an unknown order get a row of their own. `holds` tells which facts a row has.
+    """
+    wanted = {*columns, *filters}
+    rows = _open(star, FACT_ORDERS, wanted)
+    if FACT_ORDER_ITEMS in facts:
+        lines = _with_aliases(line_totals(star.clean[ORDER_ITEMS]), FACT_ORDER_ITEMS)
+        rows = rows.join(lines, F.col("order_id") == F.col("line_order_id"), "left")
+    if PAYMENTS in facts:
+        payments = star.clean[ORDER_PAYMENTS].groupBy(F.col("order_id").alias("_paid"))
+        payments = payments.agg(money.total("payment_value").alias("payment_value"), F.count("*").alias(PAYMENTS_IN_ROW))
+        rows = rows.join(payments, F.col("order_id") == F.col("_paid"), "full")
+    return apply_filters(_attach_related(star, rows, wanted), filters)
+
+
+def holds(fact: str) -> Column:
+    """Whether a row of `orders_with_totals` stands for any row of `fact`."""
+    return F.isnotnull({FACT_ORDERS: "order_id", FACT_ORDER_ITEMS: "line_order_id", PAYMENTS: PAYMENTS_IN_ROW}[fact])
+
+
 def widened_fact(star: StarSchema, fact: str, attributes: Iterable[str] = ()) -> DataFrame:
     """A whole fact with its calculated columns, and those of the dimension `attributes` that reach it.
 
@@ -66,13 +100,23 @@ def _open(star: StarSchema, fact: str, wanted: set[str]) -> DataFrame:
     if star.clean is not None and fact == FACT_ORDER_ITEMS:
         return _assemble_lines(star, wanted)
     rows = _assemble_orders(star, wanted) if star.clean is not None and fact == FACT_ORDERS else star[fact]
+    if fact == PAYMENTS:
+        rows = rows.withColumn(PAYMENTS_IN_ROW, F.lit(1))
     return _with_aliases(with_report_columns(rows, fact, wanted), fact)
 
 
 def _assemble_orders(star: StarSchema, wanted: set[str]) -> DataFrame:
     payments = star.clean[ORDER_PAYMENTS] if wanted & _FROM_PAYMENTS else None
     reviews = star.clean[ORDER_REVIEWS] if wanted & _FROM_REVIEWS else None
-    return fact_orders(star.clean[ORDERS], payments, reviews)
+    return _dated_once(fact_orders(star.clean[ORDERS], payments, reviews), wanted)
+
+
+def _dated_once(orders: DataFrame, wanted: set[str]) -> DataFrame:
+    """Keep the optimizer from copying the parsing of the purchase time into every condition on a date."""
+    if all(table_of(column) != DIM_DATE for column in wanted):
+        return orders
+    key = "order_date_key"
+    return orders.select(*orders.drop(key).columns, computed_once({key: F.col(key)}))
 
 
 def _assemble_lines(star: StarSchema, wanted: set[str]) -> DataFrame:
@@ -82,7 +126,8 @@ def _assemble_lines(star: StarSchema, wanted: set[str]) -> DataFrame:
     finer is wanted, and otherwise swap their long product ids for the wanted product columns.
     """
     lines = order_lines(star.clean[ORDER_ITEMS])
-    orders = _attach_related(star, _with_aliases(order_keys(star.clean[ORDERS]), FACT_ORDER_ITEMS), wanted)
+    orders = _with_aliases(_dated_once(order_keys(star.clean[ORDERS]), wanted), FACT_ORDER_ITEMS)
+    orders = _attach_related(star, orders, wanted)
     if all(table_of(column) in (DIM_CUSTOMERS, DIM_DATE) for column in wanted):
         return _with_aliases(line_totals(lines), FACT_ORDER_ITEMS).join(orders, "line_order_id")
     product_columns = {column for column in wanted if table_of(column) == DIM_PRODUCTS}

@@ -6,11 +6,12 @@ To add a measure, define it below; `MEASURES` finds it under its variable's name
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from ordermart.functions import money
 from ordermart.functions.blanks import blank_if_zero, difference, growth, ratio, rise_is_bad, rise_is_good
+from ordermart.model.facts import PAYMENTS_IN_ROW
 from ordermart.model.relationships import DATE_COLUMNS
 from ordermart.model.star import FACT_ORDER_ITEMS, FACT_ORDERS, PAYMENTS
 from ordermart.model.timeline import Dates
@@ -23,7 +24,8 @@ class Aggregate:
 
     `needs` lists model columns that `value` reads and that the fact's rows may come without.
     Slicers and groupings on the columns in `ignores` do not apply. With `per_person`, the values are
-    first counted for each person, and `function` runs over those counts.
+    first counted for each person, and `function` runs over those counts. An aggregate of orders must be
+    a sum or a count, so that parts of it can be added up; a mean is a `Formula` of the two.
     """
 
     fact: str
@@ -43,9 +45,15 @@ class Aggregate:
         """The measure's value, given the result of each aggregate."""
         return results[self]
 
+    def added_up(self, parts: str, over: WindowSpec | None = None) -> Column:
+        """The sum of this aggregate's results for separate sets of rows, in a group or `over` a window."""
+        if self.function is money.total:
+            return money.total(parts, over)
+        return F.sum(parts) if over is None else F.sum(parts).over(over)
+
     def over(self, dates: Dates) -> "Aggregate":
         """The same measure over other days. Only sums and row counts can run from year start."""
-        if dates.accumulates and self.function not in (F.sum, _count):
+        if dates.accumulates and self.function not in (money.total, F.sum, _count):
             raise ValueError("Only additive measures can be accumulated over the year.")
         return replace(self, dates=dates)
 
@@ -105,11 +113,12 @@ def _every_row() -> Column:
 
 
 def _amount(fact: str, column: str) -> Aggregate:
-    return Aggregate(fact, F.sum, lambda: money.exact(column))
+    return Aggregate(fact, money.total, lambda: F.col(column))
 
 
-def _order_mean(column: str) -> Aggregate:
-    return Aggregate(FACT_ORDERS, F.avg, lambda: F.col(column), needs=(column,))
+def _order_mean(column: str) -> Formula:
+    parts = (Aggregate(FACT_ORDERS, part, lambda: F.col(column), needs=(column,)) for part in (F.sum, _count))
+    return Formula(ratio, tuple(parts))
 
 
 def _orders_where(column: str, condition: Callable[[], Column]) -> Aggregate:
@@ -138,7 +147,7 @@ total_orders_by_category = Aggregate(FACT_ORDER_ITEMS, _count_distinct, lambda:
 
 # Payments.
 total_payment_value = _amount(PAYMENTS, "payment_value")
-payment_rows = row_count(PAYMENTS)
+payment_rows = Aggregate(PAYMENTS, F.sum, lambda: F.col(PAYMENTS_IN_ROW))
 
 # Delivery. Extreme delays of any status are set against delivered orders, so the rate can exceed 1.
 delivered_orders = _orders_where("order_status", is_delivered)

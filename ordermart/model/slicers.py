@@ -5,6 +5,8 @@ a condition, such as `between(...)` or `F.isnotnull`.
 """
 
 from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -33,9 +35,12 @@ def of_known_orders(filters: Filters | None) -> Filters:
 
 def apply_filters(rows: DataFrame, filters: Filters) -> DataFrame:
     """The rows that every slicer selects."""
-    for column, slicer in filters.items():
-        rows = rows.where(_selects(slicer, F.col(column)))
-    return rows
+    return rows.where(selected_by(filters)) if filters else rows
+
+
+def selected_by(filters: Filters) -> Column:
+    """The condition that every slicer selects a row."""
+    return reduce(and_, (_selects(slicer, F.col(column)) for column, slicer in filters.items()), F.lit(True))
 
 
 def _selects(slicer: Any, column: Column) -> Column:

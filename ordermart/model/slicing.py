@@ -1,28 +1,38 @@
 """Evaluate measures by model columns under slicers.
 
-Facts are never joined row to row. Each is aggregated on its own, by those of the grouping columns
-that reach it, and only the aggregates are brought together.
+Facts are never joined row to row, and each is read as few times as possible. Lines and payments come
+added up on the orders unless something below an order is asked of them. A measure that overrides a
+slicer is a conditional aggregate in the same pass as the others. One that overrides a grouping column is
+aggregated from a second copy of each row, and its result is then spread over that column's values.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from ordermart.model.facts import fact_rows
+from ordermart.functions.columns import named
+from ordermart.model.facts import adds_up_by_order, fact_rows, holds, orders_with_totals
 from ordermart.model.measures import MEASURES, Aggregate, row_count
 from ordermart.model.relationships import DATE_COLUMNS, FACTS, reaches, table_of
-from ordermart.model.slicers import Filters
+from ordermart.model.slicers import Filters, selected_by
 from ordermart.model.star import FACT_ORDER_ITEMS, FACT_ORDERS, PAYMENTS, StarSchema
-from ordermart.model.timeline import PERIOD_END, Dates, Timeline, running_total, with_period_labels
+from ordermart.model.timeline import PERIOD_END, Dates, Timeline, with_period_labels, year_so_far
 from ordermart.operators.joins import lookup, merge_aggregates, with_totals
-from ordermart.operators.reshape import columns_of_type
+from ordermart.operators.reshape import as_rows
 
 PERSON = "customer_unique_id"
 
+# These columns have few values however large the facts are, so one window can span all of them.
+_FEW_VALUED = {*DATE_COLUMNS, "order_status", "extreme_delivery_delay_flag"}
+
+# Tells by which columns a row is grouped, when there are several groupings. The finest is number 0.
+_GROUPING = "_grouping"
+
 
 def slice_measures(
     star: StarSchema, measures: Sequence[str], by: Sequence[str] = (), filters: Filters | None = None
@@ -37,13 +47,9 @@ def slice_measures(
     filters = filters or {}
     _check_names(measures, by, filters)
     needed = dict.fromkeys(aggregate for name in measures for aggregate in MEASURES[name].aggregates)
-    aggregates = {f"_aggregate_{number}": aggregate for number, aggregate in enumerate(needed)}
-    totals = _Slice(star, tuple(by), filters, aggregates).totals()
-    amounts = columns_of_type(totals, DecimalType)
-    results = {
-        aggregate: F.col(alias).cast("double") if alias in amounts else F.col(alias)
-        for alias, aggregate in aggregates.items()
-    }
+    aliases = {aggregate: f"_aggregate_{number}" for number, aggregate in enumerate(needed)}
+    totals = _Slice(star, tuple(by), filters, aliases).totals()
+    results = {aggregate: F.col(alias) for aggregate, alias in aliases.items()}
     return totals.select(*by, *(MEASURES[name].column(results).alias(name) for name in measures))
 
 
@@ -60,25 +66,33 @@ def _check_names(measures: Sequence[str], by: Sequence[str], filters: Filters) -
 
 
 @dataclass(frozen=True)
-class _Scan:
-    """What aggregates must have in common to share one pass over a fact."""
+class _Term:
+    """An aggregate of a request, with those of the request's grouping and slicer columns that apply to it."""
 
-    fact: str
+    alias: str
+    aggregate: Aggregate
     by: tuple[str, ...]
     filtered: tuple[str, ...]
-    per_person: bool
     on_timeline: bool
 
+    @property
+    def carried(self) -> list[str]:
+        """The model columns that rows must keep until they are aggregated."""
+        return _unique([*self.by, *["date_key"] * self.on_timeline, *[PERSON] * self.aggregate.per_person])
+
+    @property
+    def columns(self) -> list[str]:
+        """All the model columns that it reads."""
+        return [*self.carried, *self.filtered, *self.aggregate.needs]
+
 
 class _Slice:
-    """One request: `aggregates`, keyed by the names of their result columns, by columns under slicers."""
+    """One request: aggregates, each with the name of its result column, by columns under slicers."""
 
-    def __init__(
-        self, star: StarSchema, by: tuple[str, ...], filters: Filters, aggregates: Mapping[str, Aggregate]
-    ) -> None:
-        self._star, self._by, self._filters, self._aggregates = star, by, filters, aggregates
+    def __init__(self, star: StarSchema, by: tuple[str, ...], filters: Filters, aliases: dict[Aggregate, str]) -> None:
+        self._star, self._by, self._filters, self._aliases = star, by, filters, aliases
         self._timeline = None
-        if any(aggregate.dates != Dates.SELECTED for aggregate in aggregates.values()):
+        if any(aggregate.dates != Dates.SELECTED for aggregate in aliases):
             self._timeline = Timeline(
                 star.spark,
                 star.calendar,
@@ -88,88 +102,131 @@ class _Slice:
 
     def totals(self) -> DataFrame:
         """The grouping columns, and one column per aggregate."""
-        scans = defaultdict(dict)
-        for alias, aggregate in self._aggregates.items():
-            scans[self._scan_for(aggregate)][alias] = aggregate
-        parts = {scan: self._aggregate(self._rows(scan, group), scan, group) for scan, group in scans.items()}
-
-        keys = self._keys(self._by)
-        fully_grouped = [part for scan, part in parts.items() if scan.by == self._by]
-        totals = merge_aggregates(fully_grouped or [self._groups()], keys)
-        for scan, part in parts.items():
-            if scan.by != self._by:
-                totals = lookup(totals, part, self._keys(scan.by)) if scan.by else with_totals(totals, part)
-        return with_period_labels(totals, self._by) if PERIOD_END in keys else totals
-
-    def _scan_for(self, aggregate: Aggregate) -> _Scan:
+        terms = [self._term(aggregate, alias) for aggregate, alias in self._aliases.items()]
+        # The groups come from a measure that has all grouping columns, or else from a fact that has.
+        candidates = [*terms, *(self._term(row_count(fact)) for fact in FACTS)]
+        if finest := next((term for term in candidates if term.by == self._by), None):
+            near = _unique([finest, *(term for term in terms if set(self._by) - set(term.by) <= _FEW_VALUED)])
+            totals = self._evaluate(near)
+        else:
+            near, totals = [], self._groups_across_facts()
+        for by, coarser in _grouped((term for term in terms if term not in near), lambda term: term.by).items():
+            part = self._evaluate(coarser)
+            totals = lookup(totals, part, self._keys(by)) if by else with_totals(totals, part)
+        return with_period_labels(totals, self._by) if PERIOD_END in self._keys(self._by) else totals
+
+    def _term(self, aggregate: Aggregate, alias: str = "_rows") -> _Term:
         def applies(column: str) -> bool:
             return reaches(column, aggregate.fact) and column not in aggregate.ignores
 
         on_timeline = self._timeline is not None and applies("date_key")
         # On the timeline, date slicers pick periods and not fact rows.
         filtered = [column for column in self._filters if not (on_timeline and column in DATE_COLUMNS)]
-        by, filtered = tuple(filter(applies, self._by)), tuple(filter(applies, filtered))
-        return _Scan(aggregate.fact, by, filtered, aggregate.per_person, on_timeline)
+        return _Term(alias, aggregate, tuple(filter(applies, self._by)), tuple(filter(applies, filtered)), on_timeline)
 
     def _keys(self, by: Sequence[str]) -> list[str]:
         """The columns that identify a group. On the timeline, the period stands for all date columns."""
-        if self._timeline is None:
-            return list(by)
-        return list(dict.fromkeys(PERIOD_END if column in DATE_COLUMNS else column for column in by))
-
-    def _rows(self, scan: _Scan, aggregates: Mapping[str, Aggregate]) -> DataFrame:
-        columns = [*_carried(scan), *(need for aggregate in aggregates.values() for need in aggregate.needs)]
-        filters = {column: self._filters[column] for column in scan.filtered}
-        return fact_rows(self._star, scan.fact, columns, filters)
-
-    def _aggregate(self, rows: DataFrame, scan: _Scan, aggregates: Mapping[str, Aggregate]) -> DataFrame:
-        keys, each = self._keys(scan.by), aggregates.items()
-        rows = rows.select(*_carried(scan), *(aggregate.value().alias(alias) for alias, aggregate in each))
-        if scan.on_timeline:
-            rows = self._timeline.assign(rows, {aggregate.dates for _, aggregate in each}).withColumns(
-                {alias: F.when(F.col(aggregate.dates.value), F.col(alias)) for alias, aggregate in each}
+        return _unique(PERIOD_END if self._timeline and column in DATE_COLUMNS else column for column in by)
+
+    def _evaluate(self, terms: Sequence[_Term]) -> DataFrame:
+        """One row per group of the first term. The others have its grouping columns, or lack few-valued ones."""
+        by_grouping = _grouped(terms, lambda term: term.by)
+        groupings = list(by_grouping)
+        keys = [*[_GROUPING] * (len(groupings) > 1), *self._keys(groupings[0])]
+        parts = [self._aggregate(self._values(own, groupings), own, keys) for own in self._passes(terms)]
+        totals = self._over_time(merge_aggregates(parts, keys), terms, keys)
+        for by in groupings[1:]:
+            alike = Window.partitionBy(*self._keys(by))
+            totals = totals.withColumns({term.alias: F.max(term.alias).over(alike) for term in by_grouping[by]})
+        return totals.where(F.col(_GROUPING) == 0).drop(_GROUPING) if _GROUPING in keys else totals
+
+    def _passes(self, terms: Sequence[_Term]) -> Iterable[list[_Term]]:
+        """The terms that can be worked out from the same rows. One that reads no model column needs no order."""
+
+        def needs_own_rows(term: _Term) -> bool:
+            return not term.columns or not adds_up_by_order(self._star, term.columns)
+
+        apart = {term.aggregate.fact for term in terms if needs_own_rows(term)}
+        sources = {fact: fact if fact in apart else FACT_ORDERS for fact in FACTS}
+        return _grouped(terms, lambda term: sources[term.aggregate.fact]).values()
+
+    def _rows(self, terms: Sequence[_Term]) -> tuple[DataFrame, dict[_Term, Column]]:
+        """The rows of a pass under the slicers that all its terms share, and which rows count for each term."""
+        facts = {term.aggregate.fact for term in terms}
+        columns = {column for term in terms for column in term.columns}
+        shared = {name: slicer for name, slicer in self._filters.items() if all(name in term.filtered for term in terms)}
+        counts = {
+            term: selected_by({name: self._filters[name] for name in term.filtered if name not in shared})
+            for term in terms
+        }
+        if len(facts) == 1:
+            return fact_rows(self._star, *facts, columns, shared), counts
+        counts = {term: holds(term.aggregate.fact) & selected for term, selected in counts.items()}
+        return orders_with_totals(self._star, facts, columns, shared), counts
+
+    def _values(self, terms: Sequence[_Term], groupings: Sequence[tuple[str, ...]]) -> DataFrame:
+        """The values to aggregate: a copy of each row for every way in which the terms group it."""
+        rows, counts = self._rows(terms)
+        carried = _unique(column for term in terms for column in term.carried)
+
+        def copy_for(own: Sequence[_Term]) -> dict[str, Column]:
+            by, on_timeline = own[0].by, own[0].on_timeline
+            kept = [*by, *["date_key"] * on_timeline]
+            return {
+                _GROUPING: F.lit(groupings.index(by)),
+                "_off_timeline": F.lit(not on_timeline),
+                "_counts": reduce(or_, (counts[term] for term in own)),
+                **({"_person": F.col(PERSON)} if PERSON in carried else {}),
+                **{column: F.when(F.lit(column in kept), F.col(column)) for column in carried},
+                **{term.alias: F.when(counts[term] & (term in own), term.aggregate.value()) for term in terms},
+            }
+
+        copies = list(map(copy_for, _grouped(terms, lambda term: (term.by, term.on_timeline)).values()))
+        return rows.select([as_rows(copies)] if len(copies) > 1 else named(*copies)).where("_counts")
+
+    def _aggregate(self, values: DataFrame, terms: Sequence[_Term], keys: Sequence[str]) -> DataFrame:
+        if dated := [term for term in terms if term.on_timeline]:
+            exempt = F.col("_off_timeline") if len(dated) < len(terms) else None
+            values = self._timeline.assign(values, {term.aggregate.dates for term in dated}, exempt).withColumns(
+                {term.alias: F.when(F.col(term.aggregate.dates.value), F.col(term.alias)) for term in dated}
             )
-        if scan.per_person:
-            people = rows.groupBy(*dict.fromkeys([*keys, PERSON]))
-            rows = people.agg(*(F.count(alias).alias(alias) for alias in aggregates))
-        results = (aggregate.function(F.col(alias)).alias(alias) for alias, aggregate in each)
-        totals = rows.groupBy(*keys).agg(*results)
+        keys = [key for key in keys if key in values.columns]
+        results = {term.alias: term.aggregate.function(F.col(term.alias)) for term in terms}
+        if personal := {term.alias: F.count(term.alias) for term in terms if term.aggregate.per_person}:
+            values = values.groupBy(*keys, "_person").agg(*named(results | personal))
+            results |= {term.alias: term.aggregate.added_up(term.alias) for term in terms if term.alias not in personal}
+        return values.groupBy(*keys).agg(*named(results))
+
+    def _over_time(self, totals: DataFrame, terms: Sequence[_Term], keys: Sequence[str]) -> DataFrame:
         if PERIOD_END not in keys:
             return totals
         group = [key for key in keys if key != PERIOD_END]
-        return self._timeline.fill(totals, group).withColumns(
-            {alias: running_total(alias, group) for alias, aggregate in each if aggregate.dates.accumulates}
-        )
-
-    def _groups(self) -> DataFrame:
-        """The combinations of the grouping columns, for when no measure is grouped by all of them."""
-        for fact in FACTS:
-            counter = {"_rows": row_count(fact)}
-            scan = self._scan_for(row_count(fact))
-            if scan.by == self._by:
-                return self._aggregate(self._rows(scan, counter), scan, counter)
-        return self._groups_across_facts()
+        running = (term for term in terms if term.aggregate.dates.accumulates)
+        so_far = {term.alias: term.aggregate.added_up(term.alias, year_so_far(group)) for term in running}
+        return self._timeline.fill(totals, group).withColumns(so_far)
 
     def _groups_across_facts(self) -> DataFrame:
         """The combinations of line columns with order or payment columns that occur on the same order.
 
         Both sides are made distinct first, so one order yields no more rows than the result has.
         """
-        lines, orders, payments = map(self._scan_for, map(row_count, (FACT_ORDER_ITEMS, FACT_ORDERS, PAYMENTS)))
+        lines, orders, payments = (self._term(row_count(fact)) for fact in (FACT_ORDER_ITEMS, FACT_ORDERS, PAYMENTS))
         other, order_key = (orders, "order_id") if orders.by == payments.by else (payments, "payment_order_id")
         other_columns = [column for column in other.by if column not in lines.by]
-        line_side = self._rows(lines, {}).select(F.col("line_order_id").alias("_order"), *_carried(lines))
-        other_side = self._rows(other, {}).select(F.col(order_key).alias("_order"), *other_columns)
+        line_side = self._rows([lines])[0].select(F.col("line_order_id").alias("_order"), *lines.carried)
+        other_side = self._rows([other])[0].select(F.col(order_key).alias("_order"), *other_columns)
         together = lookup(line_side.distinct(), other_side.distinct(), "_order", "inner")
-        scan = _Scan(FACT_ORDER_ITEMS, self._by, (), False, lines.on_timeline)
-        return self._aggregate(together, scan, {"_rows": row_count(FACT_ORDER_ITEMS)})
-
-
-def _carried(scan: _Scan) -> list[str]:
-    """The model columns that a scan's rows must keep until they are aggregated."""
-    columns = list(scan.by)
-    if scan.on_timeline:
-        columns.append("date_key")
-    if scan.per_person:
-        columns.append(PERSON)
-    return list(dict.fromkeys(columns))
+        keys = self._keys(self._by)
+        groups = self._aggregate(together.withColumn(lines.alias, F.lit(True)), [lines], keys)
+        return self._over_time(groups, [lines], keys)
+
+
+def _grouped(terms: Iterable[_Term], key: Callable[[_Term], Hashable]) -> dict[Hashable, list[_Term]]:
+    groups = defaultdict(list)
+    for term in terms:
+        groups[key(term)].append(term)
+    return groups
+
+
+def _unique(items: Iterable) -> list:
+    return list(dict.fromkeys(items))

@@ -162,10 +162,10 @@ def item_total() -> Column:
 
 
 def line_totals(items: DataFrame) -> DataFrame:
-    """The exact sums of `item_total` and `freight_value` per order id."""
+    """The sums of `item_total` and `freight_value` per order id."""
     return items.groupBy("order_id").agg(
-        money.subtotal(item_total()).alias("item_total"),
-        money.subtotal("freight_value").alias("freight_value"),
+        money.total(item_total()).alias("item_total"),
+        money.total("freight_value").alias("freight_value"),
     )
 
 

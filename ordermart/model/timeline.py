@@ -13,7 +13,7 @@ from datetime import timedelta
 from enum import Enum
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ordermart.model.calendar import Calendar
@@ -62,15 +62,18 @@ class Timeline:
             )
         )
 
-    def assign(self, rows: DataFrame, roles: Collection[Dates]) -> DataFrame:
+    def assign(self, rows: DataFrame, roles: Collection[Dates], exempt: Column | None = None) -> DataFrame:
         """Repeat each row for every period that it feeds, with `PERIOD_END` and one flag per role.
 
-        A day adds to the year to date of one period only, and `running_total` carries it forward, so
+        A day adds to the year to date of one period only, and `year_so_far` carries it forward, so
         no row is repeated more than once per role. The join is on plain equality, which lets Spark
-        skip the unneeded days of facts that are partitioned by day.
+        skip the unneeded days of facts that are partitioned by day. `exempt` rows pass once, in no period.
         """
-        dated = rows.withColumn("date_key", F.coalesce("date_key", F.lit(self._blank_day)))
-        return dated.join(F.broadcast(self._bridge(frozenset(roles))), "date_key")
+        day, bridge = F.coalesce("date_key", F.lit(self._blank_day)), F.broadcast(self._bridge(frozenset(roles)))
+        if exempt is None:
+            return rows.withColumn("date_key", day).join(bridge, "date_key")
+        joined = rows.withColumn("date_key", F.when(~exempt, day)).join(bridge, "date_key", "left")
+        return joined.where(exempt | F.coalesce(*(role.value for role in roles)).isNotNull())
 
     def fill(self, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Give every group of `keys` a row for every period; the added rows hold nulls."""
@@ -103,9 +106,9 @@ class Timeline:
         )
 
 
-def running_total(value: str, keys: Sequence[str]) -> Column:
-    """The sum of `value` over a group's periods, from the start of the year to the row's own."""
-    return F.sum(value).over(Window.partitionBy(*keys, F.year(PERIOD_END)).orderBy(PERIOD_END))
+def year_so_far(keys: Sequence[str]) -> WindowSpec:
+    """A group's periods from the start of the year to the row's own."""
+    return Window.partitionBy(*keys, F.year(PERIOD_END)).orderBy(PERIOD_END)
 
 
 def with_period_labels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -84,8 +84,7 @@ def revenue_breakdown(
     lines = fact_rows(star, FACT_ORDER_ITEMS, ["year", *by.values()], filters)
     members = ({"breakdown": F.lit(name), "member": F.col(column)} for name, column in by.items())
     return (
-        lines.withColumn("revenue", money.exact("item_total"))
-        .select("year", "line_order_id", "revenue", as_rows(members))
+        lines.select("year", "line_order_id", F.col("item_total").alias("revenue"), as_rows(members))
         .groupBy("year", "breakdown", "member")
         .agg(money.total("revenue").alias("total_revenue"), F.count_distinct("line_order_id").alias("order_count"))
     )
@@ -167,7 +166,7 @@ def payment_mix(star: StarSchema, filters: Filters | None = None) -> DataFrame:
     methods = slice_measures(
         star, ["payment_rows", "total_payment_value"], [*slicers, "payment_type"], of_known_orders(filters)
     ).withColumnRenamed("total_payment_value", "total_value")
-    all_methods = money.subtotal("total_value").over(Window.partitionBy(*slicers)).cast("double")
+    all_methods = money.total("total_value", over=Window.partitionBy(*slicers))
     return methods.withColumn("value_share", ratio("total_value", all_methods))
 
 

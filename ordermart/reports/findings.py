@@ -8,7 +8,7 @@ from ordermart.functions.statistics import Z_95_PERCENT, wilson_interval
 from ordermart.model.facts import fact_rows
 from ordermart.model.star import FACT_ORDERS, StarSchema, item_total, review_totals
 from ordermart.operators.components import connected_components
-from ordermart.operators.joins import lookup, with_totals
+from ordermart.operators.joins import lookup
 from ordermart.operators.reshape import as_rows, union_all
 from ordermart.reports.analytics import delivery_by_state
 from ordermart.sources.scratch import materialize
@@ -21,7 +21,7 @@ def seller_scorecard(clean: Tables) -> DataFrame:
 
     An order counts once for each of its sellers, however many lines it has.
     """
-    revenue = money.subtotal(item_total()).alias("revenue")
+    revenue = money.total(item_total()).alias("revenue")
     served = clean[ORDER_ITEMS].groupBy("seller_id", "order_id").agg(revenue)
     orders = clean[ORDERS].join(review_totals(clean[ORDER_REVIEWS]), "order_id", "left")
     scores = (
@@ -44,11 +44,12 @@ def regional_delay_confidence(star: StarSchema, z: float = Z_95_PERCENT) -> Data
     Small states top the ranking by chance. `above_overall` is true only if the whole interval lies
     above the rate of all states together.
     """
-    states = materialize(delivery_by_state(star).drop("avg_delivery_days"), "state-delays")
-    overall = states.agg(F.try_divide(F.sum("extreme_delay_orders"), F.sum("total_orders")).alias("overall"))
+    # The window holds one row per state.
+    all_states = Window.partitionBy()
+    overall = F.sum("extreme_delay_orders").over(all_states) / F.sum("total_orders").over(all_states)
     low, high = wilson_interval("extreme_delay_orders", "total_orders", z)
-    bounds = {"rate_low": low, "rate_high": high, "above_overall": low > F.col("overall")}
-    return with_totals(states, overall).withColumns(bounds).drop("overall")
+    bounds = {"rate_low": low, "rate_high": high, "above_overall": low > overall}
+    return delivery_by_state(star).drop("avg_delivery_days").withColumns(bounds)
 
 
 def delivery_review_correlation(star: StarSchema) -> DataFrame:

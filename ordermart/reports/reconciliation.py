@@ -23,7 +23,7 @@ def revenue_reconciliation(clean: Tables, calendar: Calendar = DEFAULT_CALENDAR)
     sales = (
         mark_found(clean[ORDER_ITEMS], orders, "order_id", "fact")
         .groupBy("product_id", "seller_id", "fact", "with_customer", "in_calendar")
-        .agg(F.count("*").alias("lines"), money.subtotal(item_total()).alias("revenue"))
+        .agg(F.count("*").alias("lines"), money.total(item_total()).alias("revenue"))
     )
     sales = mark_found(sales, clean[PRODUCTS].select("product_id"), "product_id", "with_product")
     sales = mark_found(sales, clean[SELLERS].select("seller_id"), "seller_id", "with_seller")
@@ -47,8 +47,8 @@ def revenue_reconciliation(clean: Tables, calendar: Calendar = DEFAULT_CALENDAR)
 def payment_reconciliation(clean: Tables) -> DataFrame:
     """The orders whose payments do not equal their lines to the cent, with the kind of `issue`."""
     line_amount = money.in_cents("price") + money.in_cents("freight_value")
-    lines = clean[ORDER_ITEMS].groupBy("order_id").agg(F.sum(line_amount).alias("line_total"))
-    paid = F.sum(money.in_cents("payment_value")).alias("payment_total")
+    lines = clean[ORDER_ITEMS].groupBy("order_id").agg(money.in_cents(money.total(line_amount)).alias("line_total"))
+    paid = money.total(money.in_cents("payment_value")).alias("payment_total")
     payments = clean[ORDER_PAYMENTS].groupBy("order_id").agg(paid)
     issue = (
         F.when(F.isnull("line_total"), "no_line_total")
@@ -56,13 +56,12 @@ def payment_reconciliation(clean: Tables) -> DataFrame:
         .when(F.col("difference") > 0, "overpaid")
         .when(F.col("difference") < 0, "underpaid")
     )
-    amounts = (F.col(amount).cast("double") for amount in ("line_total", "payment_total", "difference"))
     return (
         clean[ORDERS]
         .join(lines, "order_id", "left")
         .join(payments, "order_id", "left")
-        .withColumn("difference", F.col("payment_total") - F.col("line_total"))
-        .select("order_id", "order_status", issue.alias("issue"), *amounts)
+        .withColumn("difference", money.in_cents(F.col("payment_total") - F.col("line_total")))
+        .select("order_id", "order_status", issue.alias("issue"), "line_total", "payment_total", "difference")
         .dropna(subset="issue")
     )
 

@@ -76,7 +76,7 @@ def slicer_cube(star: StarSchema, filters: Filters | None = None) -> DataFrame:
     lines = (
         fact_rows(star, FACT_ORDER_ITEMS, [*slicers, "line_seller_id"], filters)
         .groupBy(*slicers, "line_seller_id")
-        .agg(money.subtotal("item_total").alias("revenue"))
+        .agg(money.total("item_total").alias("revenue"))
         .cube(*slicers)
         .agg(
             F.grouping_id().alias("level"),

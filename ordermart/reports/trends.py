@@ -85,7 +85,7 @@ def seller_revenue_yoy(star: StarSchema, filters: Filters | None = None) -> Data
     Sellers missing from the dimension form one group with a null id.
     """
     amounts = ("total_revenue", "revenue_ytd", "revenue_py")
-    current, prior = (money.in_cents(amount).cast("double") for amount in ("total_revenue", "revenue_py"))
+    current, prior = money.in_cents("total_revenue"), money.in_cents("revenue_py")
     months = trend(star, amounts, "month", ["seller_id"], filters).dropna("all", subset=amounts)
     return months.withColumn("revenue_yoy_pct", growth(current, prior))
 

@@ -159,3 +159,14 @@ def test_wilson_interval(check):
         (10, 10, [pytest.approx(0.7225, abs=1e-4), 1]),
         (10**11, 10**12, pytest.approx([0.1, 0.1], abs=1e-5)),
     )
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_huge_and_infinite_amounts_reach_the_total(spark, configure, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
+    infinite = float("inf")
+    groups = {"huge": [1e20, 1e14], "infinite": [-infinite, 1.0], "cancelling": [1e300, 0.1, -1e300], "none": [None]}
+    amounts = frame(spark, "name string, amount double", [(name, x) for name, xs in groups.items() for x in xs])
+    totals = amounts.groupBy("name").agg(money.in_cents(money.total("amount")), F.expr(money.total_sql("amount")))
+    expected = {"huge": 1.000001e20, "infinite": -infinite, "cancelling": 0.1, "none": None}
+    assert sorted(totals.collect()) == sorted((name, total, total) for name, total in expected.items())
