@@ -68,8 +68,8 @@ def _with_ranks(frequencies: DataFrame) -> DataFrame:
     # There is at most one row of `slices` for each series plus one for each partition.
     located = frequencies.join(F.broadcast(slices), ["series", "slice"])
     # Hashing so few slices would pile several into one task, so each is sent to a partition of its own.
-    (last_slice,) = frequencies.agg(F.zeroifnull(F.max("slice"))).first()
-    spread = located.repartitionById(last_slice + 1, "slice")
+    # A slice was stored as one file.
+    spread = located.repartitionById(max(len(frequencies.inputFiles()), 1), "slice")
     return spread.withColumn("first_rank", F.col("slice_start") + up_to_value - F.col("frequency"))
 
 

@@ -1,6 +1,6 @@
 """Checks on the course of an order, from purchase to delivery. They take cleaned orders."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.timestamps import SECONDS_PER_DAY
@@ -8,7 +8,6 @@ from ordermart.operators.cleaning import SUSPICIOUS_APPROVAL_DAYS, approval_gap_
 from ordermart.operators.distributions import QUARTILES, column_frequencies, summarize
 from ordermart.operators.joins import with_totals
 from ordermart.operators.profiling import null_cells, value_counts
-from ordermart.sources.scratch import materialize
 from ordermart.sources.tables import ORDERS
 
 # Impossible sequences, each with the two columns that should come in the order given.
@@ -79,12 +78,13 @@ def suspicious_approval_batches(orders: DataFrame) -> DataFrame:
         F.min(suspicious_time).alias("first_approved_at"),
         F.max(suspicious_time).alias("last_approved_at"),
     )
-    days = materialize(per_day.where(F.col("suspicious_orders") > 0), "suspicious-days")
-    return with_totals(days, days.agg(F.sum("suspicious_orders").alias("all_suspicious"))).select(
+    # The window holds one row per day.
+    all_suspicious = F.sum("suspicious_orders").over(Window.partitionBy())
+    return per_day.where(F.col("suspicious_orders") > 0).select(
         "approval_date",
         "suspicious_orders",
         "approved_orders",
-        (F.col("suspicious_orders") / F.col("all_suspicious")).alias("share_of_suspicious"),
+        (F.col("suspicious_orders") / all_suspicious).alias("share_of_suspicious"),
         "first_approved_at",
         "last_approved_at",
     )
@@ -100,9 +100,9 @@ def monthly_coverage(orders: DataFrame, thin_share: float = THIN_MONTH_SHARE) ->
     per_month = orders.groupBy(F.trunc(day, "month").alias("purchase_month")).agg(
         F.count(day).alias("total_orders"), F.count_distinct(day).alias("days_with_orders")
     )
-    months = materialize(per_month.where(F.col("total_orders") > 0), "months")
+    months = per_month.where(F.col("total_orders") > 0)
     # The median is over one count per month, so it is safe to take in one task.
-    median = months.agg(F.median("total_orders")).scalar()
+    median = F.median("total_orders").over(Window.partitionBy())
     return months.withColumn("is_thin", F.col("total_orders") < thin_share * median).orderBy("purchase_month")
 
 

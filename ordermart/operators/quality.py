@@ -13,6 +13,7 @@ from ordermart.operators.distributions import column_frequencies, summarize
 from ordermart.operators.joins import lookup, with_totals
 from ordermart.operators.reshape import aggregate_to_rows, first_rows, union_all
 from ordermart.sources.table_sets import Tables
+from ordermart.sources.tables import ORDER_REVIEWS, Table
 
 
 def full_row_duplicates(rows: DataFrame) -> DataFrame:
@@ -112,8 +113,17 @@ def flag_summary(clean: Tables) -> DataFrame:
     def counts(flag: str) -> dict[str, Column]:
         return {"flag_name": F.lit(flag), "true_count": F.count_if(flag), "false_count": F.count_if(~F.col(flag))}
 
-    flagged = (table for table in clean if table.flag_columns)
-    return union_all(aggregate_to_rows(clean[table], map(counts, table.flag_columns)) for table in flagged)
+    def summary(table: Table) -> DataFrame:
+        if table != ORDER_REVIEWS:
+            return aggregate_to_rows(clean[table], map(counts, table.flag_columns))
+        # Counting the ids gives both figures, without the join that puts the flag on the rows.
+        return _copies(clean[table], ["review_id"]).agg(
+            F.lit(*table.flag_columns).alias("flag_name"),
+            F.zeroifnull(F.sum(F.nullif("_copies", F.lit(1)))).alias("true_count"),
+            F.count_if(F.col("_copies") == 1).alias("false_count"),
+        )
+
+    return union_all(summary(table) for table in clean if table.flag_columns)
 
 
 def _copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
