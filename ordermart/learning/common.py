@@ -1,8 +1,9 @@
-"""What the models share: the split in time, feature limits and storage."""
+"""What the models share: the split in time, feature scaling and storage."""
 
 from datetime import date
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +18,19 @@ def is_before(timestamp: str, day: date) -> Column:
     return F.col(timestamp).cast("date") < day
 
 
-def clipped(value: Column, low: float, high: float) -> Column:
-    """`value` within limits, so that a misdated order cannot sway a fit. Null becomes `low`."""
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high)).cast("double")
+def damped(value: Column) -> Column:
+    """A signed logarithm, which keeps the order of all values but lets no misdated order sway a fit. Null is 0."""
+    return F.zeroifnull(F.signum(value) * F.log1p(F.abs(value)))
+
+
+def undamped(value: Column) -> Column:
+    """The inverse of `damped`."""
+    return F.signum(value) * F.expm1(F.abs(value))
+
+
+def constant_model(prediction: float) -> PipelineModel:
+    """A model with one `prediction` for all rows, for when the examples do not define a fit."""
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, double('{prediction}') AS prediction FROM __THIS__")])
 
 
 def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:

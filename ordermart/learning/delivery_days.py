@@ -4,6 +4,7 @@ Delivery times have a long tail. The regression is fitted to their logarithm, so
 typical time, which keeps the absolute error low, and not at the mean, which the tail pulls up.
 """
 
+import math
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -14,14 +15,12 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.columns import named
 from ordermart.functions.report_columns import estimated_delivery_days
-from ordermart.learning.common import HOLD_OUT_FROM, clipped, is_before
+from ordermart.learning.common import HOLD_OUT_FROM, constant_model, damped, is_before, undamped
 from ordermart.operators.joins import lookup
-from ordermart.operators.reshape import union_all
 from ordermart.sources.scratch import materialize
 
-_LONGEST_DAYS = 365
-_LONGEST_PROMISE_DAYS = 90
-_PRIOR_DAYS = 10.0
+# The estimate while there is no order to learn from.
+_DEFAULT_DAYS = 10
 
 # States are hashed into this many slots, which bounds the model's size however dirty the column is.
 _STATE_SLOTS = 65_536
@@ -48,10 +47,10 @@ def split(
 
 def train(orders: DataFrame) -> PipelineModel:
     """Fit the model on orders that have `delivery_time_days` and a `customer_state` column."""
-    # One example without any details keeps the fit defined when there are no orders yet.
-    prior = orders.sparkSession.range(1, numPartitions=1).select(F.lit(_PRIOR_DAYS).alias("delivery_time_days"))
-    label = F.log1p(clipped(F.col("delivery_time_days"), 0, _LONGEST_DAYS)).alias("label")
-    examples = union_all([orders, prior]).select(label, *named(_features()))
+    label = damped(F.col("delivery_time_days")).alias("label")
+    examples = materialize(orders.select(label, *named(_features())), "delivery-examples")
+    if examples.isEmpty():
+        return constant_model(math.log1p(_DEFAULT_DAYS))
     means = [f"{category}_mean" for category in _CATEGORIES]
     stages = [
         TargetEncoder(
@@ -64,12 +63,12 @@ def train(orders: DataFrame) -> PipelineModel:
         VectorAssembler(inputCols=[*means, *_NUMBERS], outputCol="features"),
         LinearRegression(regParam=0.001),
     ]
-    return Pipeline(stages=stages).fit(materialize(examples, "delivery-examples"))
+    return Pipeline(stages=stages).fit(examples)
 
 
 def predict(model: PipelineModel, orders: DataFrame) -> DataFrame:
     """Add `predicted_days`, in whole days, to cleaned orders that have a `customer_state` column."""
-    days = F.rint(clipped(F.expm1("prediction"), 0, _LONGEST_DAYS))
+    days = F.rint(undamped(F.col("prediction")))
     return model.transform(orders.withColumns(_features())).select(*orders.columns, days.alias("predicted_days"))
 
 
@@ -78,6 +77,6 @@ def _features() -> dict[str, Column]:
     return {
         "state_slot": F.pmod(F.xxhash64("customer_state"), F.lit(_STATE_SLOTS)).cast("double"),
         "purchase_weekday": F.weekday("order_purchase_timestamp").cast("double"),
-        "log_promised_days": F.log1p(clipped(promised, 0, _LONGEST_PROMISE_DAYS)),
+        "log_promised_days": damped(F.when(promised > 0, promised)),
         "no_promise": (~(promised > 0).eqNullSafe(True)).cast("double"),
     }

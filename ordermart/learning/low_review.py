@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.columns import named
 from ordermart.functions.timestamps import SECONDS_PER_DAY, seconds_between
-from ordermart.learning.common import HOLD_OUT_FROM, clipped, is_before
-from ordermart.operators.cleaning import EXTREME_DELAY_DAYS
-from ordermart.operators.reshape import union_all
+from ordermart.learning.common import HOLD_OUT_FROM, constant_model, damped, is_before
 from ordermart.sources.scratch import materialize
 
 HIGHEST_LOW_SCORE = 2
 
-_LONGEST_LATENESS_DAYS = 30
+# Damped times are rounded to steps of one percent.
+_FEATURE_DECIMALS = 2
 
 
 def split(fact_orders: DataFrame, hold_out_from: date = HOLD_OUT_FROM) -> tuple[DataFrame, DataFrame]:
@@ -32,26 +31,29 @@ def split(fact_orders: DataFrame, hold_out_from: date = HOLD_OUT_FROM) -> tuple[
 def train(labelled_orders: DataFrame) -> PipelineModel:
     """Fit the model on orders that have a `low_review` label.
 
-    Orders with the same label and the same features, to the day, become one weighted example. So the
-    orders are read once, and the solver iterates over a few thousand rows however many there are.
+    Orders with the same label and the same features become one weighted example. So the orders are read
+    once, and the solver iterates over some thousands of rows however many there are. Without orders of
+    both labels, the model gives their smoothed share.
     """
-    features = {name: F.rint(feature) for name, feature in _features().items()}
+    features = _features()
     orders = labelled_orders.select(F.col("low_review").cast("double").alias("label"), *named(features))
-    # One neutral order of each label keeps the fit defined when the real ones have only one, or none.
-    prior = orders.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
-    examples = union_all([orders, prior]).fillna(0.0).groupBy("label", *features).count()
+    # In a fixed order, the same examples give the same model to the last digit.
+    examples = materialize(orders.groupBy("label", *features).count().orderBy("label", *features), "review-examples")
+    by_label = dict(examples.groupBy("label").sum("count").collect())
+    if len(by_label) < 2:
+        return constant_model((by_label.get(1.0, 0) + 1) / (sum(by_label.values()) + 2))
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="features"),
         LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4),
     ]
-    # In a fixed order, the same examples give the same model to the last digit.
-    return Pipeline(stages=stages).fit(materialize(examples.orderBy("label", *features), "review-examples"))
+    return Pipeline(stages=stages).fit(examples)
 
 
 def predict(model: PipelineModel, orders: DataFrame) -> DataFrame:
     """Add the `probability` of a low review to cleaned orders. Their reviews are not read."""
     scored = model.transform(orders.withColumns(_features()))
-    return scored.select(*orders.columns, vector_to_array("probability")[1].alias("probability"))
+    probability = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
+    return scored.select(*orders.columns, probability.alias("probability"))
 
 
 def _features() -> dict[str, Column]:
@@ -59,8 +61,8 @@ def _features() -> dict[str, Column]:
     waited = seconds_between("order_purchase_timestamp", delivered) / SECONDS_PER_DAY
     late = seconds_between("order_estimated_delivery_date", delivered) / SECONDS_PER_DAY
     return {
-        "days_waited": clipped(waited, 0, EXTREME_DELAY_DAYS),
-        "days_late": clipped(late, 0, _LONGEST_LATENESS_DAYS),
+        "days_waited": F.round(damped(waited), _FEATURE_DECIMALS),
+        "days_late": F.round(damped(F.when(late > 0, late)), _FEATURE_DECIMALS),
         "came_late": (late > 0).eqNullSafe(True).cast("double"),
         "no_delivery_time": F.isnull(delivered).cast("double"),
         "delivered_without_time": F.col("delivery_date_missing_flag").cast("double"),

@@ -1,14 +1,18 @@
 """The models beat their baselines on held-out orders, and see nothing of those orders' outcomes."""
 
 import math
+import shutil
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from ordermart.functions.timestamps import parse_timestamp
 from ordermart.learning import delivery_days
 from ordermart.plans.inputs import open_clean, open_clean_orders
 from ordermart.plans.learning.queries import delivery_days_model, low_review_model
+from ordermart.sources.parquet_files import read_raw_table
 from ordermart.sources.tables import CUSTOMERS, ORDER_REVIEWS, ORDERS
 from tests.comparison import assert_same_rows
 from tests.marketplaces import messy_marketplace, records
@@ -19,8 +23,22 @@ def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * (~labels).sum())
 
 
-def test_low_reviews_are_ranked_about_as_well_as_by_waiting_time(spark, sample_dir):
-    orders = low_review_model(spark, sample_dir).join(open_clean_orders(spark, sample_dir), "order_id").toPandas()
+@pytest.fixture(params=[0, 60, 400], ids=lambda days: f"{days} days slower")
+def slowed_dir(request, spark, sample_dir, tmp_path):
+    """The sample, with every delivery and every promise some days later."""
+
+    def later(column):
+        return (parse_timestamp(column) + F.expr(f"INTERVAL {request.param} DAYS")).cast("string")
+
+    moved = {column: later(column) for column in ("order_delivered_customer_date", "order_estimated_delivery_date")}
+    read_raw_table(spark, sample_dir, ORDERS).withColumns(moved).write.parquet(f"{tmp_path}/{ORDERS.raw_name}.parquet")
+    for table in (CUSTOMERS, ORDER_REVIEWS):
+        shutil.copy(f"{sample_dir}/{table.raw_name}.parquet", tmp_path)
+    return str(tmp_path)
+
+
+def test_low_reviews_are_ranked_about_as_well_as_by_waiting_time(spark, slowed_dir):
+    orders = low_review_model(spark, slowed_dir).join(open_clean_orders(spark, slowed_dir), "order_id").toPandas()
     waited = (orders.order_delivered_customer_date - orders.order_purchase_timestamp).dt.total_seconds()
     baseline = area_under_roc(orders.low_review, waited.fillna(math.inf))
     assert len(orders) >= 500
@@ -28,10 +46,10 @@ def test_low_reviews_are_ranked_about_as_well_as_by_waiting_time(spark, sample_d
     assert orders.probability.mean() == pytest.approx(orders.low_review.mean(), abs=0.03)
 
 
-def test_delivery_estimates_beat_the_median_and_the_promise(spark, sample_dir):
-    clean = open_clean(spark, sample_dir)
+def test_delivery_estimates_beat_the_median_and_the_promise(spark, slowed_dir):
+    clean = open_clean(spark, slowed_dir)
     earlier, _ = delivery_days.split(clean[ORDERS], clean[CUSTOMERS])
-    orders = delivery_days_model(spark, sample_dir).join(clean[ORDERS], ["order_id", "delivery_time_days"]).toPandas()
+    orders = delivery_days_model(spark, slowed_dir).join(clean[ORDERS], ["order_id", "delivery_time_days"]).toPandas()
     promised = (orders.order_estimated_delivery_date - orders.order_purchase_timestamp).dt.days
 
     def error(estimate):
