@@ -14,7 +14,7 @@ from ordermart.jobs.order_updates import first_versions, newer_versions
 from ordermart.model.calendar import DEFAULT_CALENDAR, Calendar
 from ordermart.model.star import line_totals, order_date_key
 from ordermart.operators.cleaning import is_delivered
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import broadcast_if_few, rows_matching
 from ordermart.sources.scratch import materialize
 from ordermart.sources.upsert_table import UpsertTable
 
@@ -41,14 +41,15 @@ class MonthlySummary:
         ledger = self.ledger.read()
         old_month = F.col("stored.purchase_month").alias("old_month")
         moves = materialize(newer_versions(updates, ledger).select(*self._entry(), old_month), "moves")
-        changed_items = lookup(items, moves.select("order_id"), "order_id", "left_semi")
+        changed_items = rows_matching(items, moves, "order_id")
         changes = materialize(_with_revenue(moves.drop("old_month"), changed_items), "ledger-changes")
 
         touched = moves.select(F.explode(F.array("old_month", "purchase_month")).alias("purchase_month"))
         touched = touched.dropna().distinct()
         months = sorted(row.purchase_month for row in touched.collect())
         if months:
-            merged = ledger.join(changes, "order_id", "left_anti").unionByName(changes)
+            unchanged = ledger.join(broadcast_if_few(changes.select("order_id")), "order_id", "left_anti")
+            merged = unchanged.unionByName(changes)
             redone = materialize(_summarize(merged.where(F.col("purchase_month").isin(months))), "months")
             emptied = touched.select(*_month_key()).join(redone, ["year", "month"], "left_anti")
             self.table.upsert(redone, removed_keys=emptied)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.cleaning import clean_table
-from ordermart.operators.joins import lookup, mark_found
+from ordermart.operators.joins import lookup, mark_found, rows_matching
 from ordermart.sources.scratch import materialize
 from ordermart.sources.tables import BIGINT, ORDER_UPDATES, ORDERS, TIMESTAMP
 from ordermart.sources.upsert_table import UpsertTable
@@ -51,7 +51,8 @@ class OrderStore:
         self.orders.upsert(_as_stored(newer_versions(updates, self.orders.read()).withColumn("change", change)))
 
     def _judge(self, updates: DataFrame) -> DataFrame:
-        stored = self.orders.read().select("order_id", F.col("update_id").alias("stored_update"))
+        stored = rows_matching(self.orders.read(), updates, "order_id")
+        stored = stored.select("order_id", F.col("update_id").alias("stored_update"))
         first_exports = updates.groupBy("order_id").agg(F.min_by("update_id", _recency()).alias("first_update"))
         per_order = mark_found(first_exports, stored, "order_id", "is_stored")
         outcome = (
@@ -69,7 +70,7 @@ class OrderStore:
         """An update that is offered again keeps the outcome it got first."""
         refused = refused.select(*ORDER_UPDATES.raw_schema.names, "outcome")
         if self.quarantine.exists():
-            refused = refused.join(self.quarantine.read(), "update_id", "left_anti")
+            refused = refused.join(rows_matching(self.quarantine.read(), refused, "update_id"), "update_id", "left_anti")
         self.quarantine.upsert(refused)
 
 
@@ -86,7 +87,7 @@ def newer_versions(updates: DataFrame, stored: DataFrame) -> DataFrame:
     """
     row = F.struct(*ORDER_UPDATES.raw_schema.names)
     latest = updates.where(F.isnotnull("order_id")).groupBy("order_id").agg(F.max_by(row, _recency()).alias("row"))
-    current = stored.select("order_id", F.struct(*stored.columns).alias("stored"))
+    current = rows_matching(stored, updates, "order_id").select("order_id", F.struct(*stored.columns).alias("stored"))
     is_newer = F.isnull("stored.update_id") | (_recency() > F.struct("stored.exported_at", "stored.update_id"))
     return clean_table(latest.select("row.*"), ORDER_UPDATES).join(current, "order_id", "left").where(is_newer)
 

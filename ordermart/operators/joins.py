@@ -38,6 +38,14 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
+def rows_matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The `stored` rows whose `key` occurs in `batch`. For a small batch they are found without a shuffle.
+
+    A left join from the batch cannot do that by itself, as Spark never broadcasts the side it preserves.
+    """
+    return lookup(stored, broadcast_if_few(batch.select(key).distinct()), key, "left_semi")
+
+
 def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Repeat the columns of a one-row aggregate on every row, as a scalar subquery."""
     packed = totals.select(F.struct(*totals.columns)).scalar()

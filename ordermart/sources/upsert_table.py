@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import broadcast_if_few, lookup
 from ordermart.operators.reshape import union_all
 from ordermart.sources.parquet_files import read_parquet, write_parquet
 from ordermart.sources.versioned_folder import VersionedFolder
@@ -45,7 +45,7 @@ class UpsertTable:
         if not change_sets:
             return rows
         changes = self._latest_changes(change_sets, schema)
-        unchanged = lookup(rows, changes.select(*self._keys), self._keys, "left_anti")
+        unchanged = lookup(rows, broadcast_if_few(changes.select(*self._keys)), self._keys, "left_anti")
         return unchanged.unionByName(changes.where(~F.col(_REMOVED)).drop(_REMOVED))
 
     def replace(self, rows: DataFrame) -> None:
