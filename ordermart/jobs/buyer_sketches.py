@@ -15,14 +15,20 @@ from ordermart.sources.upsert_table import UpsertTable
 
 
 def store_daily_buyers(star: StarSchema, folder: str) -> DataFrame:
-    """Store or replace the sketch of each day that `star` has orders for, and return all stored days."""
+    """Add the orders of `star`, which are new ones, to their days' sketches, and return all stored days.
+
+    A day keeps one part per batch, known by a digest of its order ids. So orders that come late add to
+    their day, and a batch that is stored again changes nothing.
+    """
     orders = fact_rows(star, FACT_ORDERS, ["date_key", "customer_unique_id"], {"date_key": F.isnotnull})
-    days = orders.groupBy("date_key").agg(
-        F.count("*").alias("total_orders"), distinct_sketch("customer_unique_id").alias("buyers")
+    parts = orders.groupBy("date_key").agg(
+        F.bit_xor(F.xxhash64("order_id")).alias("part"),
+        F.count("*").alias("total_orders"),
+        distinct_sketch("customer_unique_id").alias("buyers"),
     )
-    table = UpsertTable(star.spark, folder, ["date_key"])
-    table.upsert(days)
-    return table.read()
+    table = UpsertTable(star.spark, folder, ["date_key", "part"])
+    table.upsert(parts)
+    return table.read().groupBy("date_key").agg(*_united())
 
 
 def monthly_buyers(daily_buyers: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -30,7 +36,7 @@ def monthly_buyers(daily_buyers: DataFrame, calendar: Calendar = DEFAULT_CALENDA
     months = (
         daily_buyers.where(calendar.contains("date_key"))
         .groupBy(F.trunc("date_key", "month").alias("bought_in"))
-        .agg(F.sum("total_orders").alias("total_orders"), F.hll_union_agg("buyers").alias("buyers"))
+        .agg(*_united())
     )
     from_then_on = F.sequence("bought_in", F.lit(calendar.end), F.expr("INTERVAL 1 MONTH"))
     same_month = F.col("bought_in") == F.col("shown_in")
@@ -50,3 +56,7 @@ def monthly_buyers(daily_buyers: DataFrame, calendar: Calendar = DEFAULT_CALENDA
         )
         .dropna(subset="total_orders")
     )
+
+
+def _united() -> list[Column]:
+    return [F.sum("total_orders").alias("total_orders"), F.hll_union_agg("buyers").alias("buyers")]

@@ -114,3 +114,17 @@ def test_days_can_be_added_later_or_stored_again(spark, small_clean, tmp_path):
         days = store_daily_buyers(build_star(spark, {**small_clean, ORDERS: orders}), str(tmp_path))
     expected = [(2017, 1, 1, 1, 1, 1), (2017, 3, 1, 1, 2, 2), (2018, 1, 2, 2, 2, 3), (2018, 2, 2, 2, 4, 5)]
     assert_same_rows(monthly_buyers(days).collect(), expected)
+
+
+def test_late_orders_add_to_their_days_and_a_replayed_batch_changes_nothing(spark, sample_dir, tmp_path):
+    clean = open_clean(spark, sample_dir)
+
+    def stored(folder, *batches):
+        for batch in batches:
+            days = store_daily_buyers(build_star(spark, {**clean, ORDERS: clean[ORDERS].where(batch)}), str(folder))
+        return monthly_buyers(days).collect()
+
+    late = F.crc32("order_id") % 10 == 0
+    in_batches, at_once = sorted(stored(tmp_path / "a", ~late, late, late)), sorted(stored(tmp_path / "b", F.lit(True)))
+    assert [row[:3] for row in in_batches] == [row[:3] for row in at_once]
+    assert [row[3:] for row in in_batches] == [pytest.approx(row[3:], rel=0.01) for row in at_once]
