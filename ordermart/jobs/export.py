@@ -7,23 +7,25 @@ is only read.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.jobs.guards import check_row_counts
+from ordermart.jobs.guards import check_row_counts, row_counts
 from ordermart.operators.cleaning import clean_all
 from ordermart.operators.profiling import null_cells, shape
 from ordermart.operators.reshape import union_labelled
 from ordermart.sources.csv_files import csv_export, read_clean_csv
 from ordermart.sources.parquet_files import read_clean_tables, write_parquet_tables
-from ordermart.sources.table_sets import Tables, by_clean_name
+from ordermart.sources.table_sets import Tables, by_clean_name, opened
 from ordermart.sources.tables import Table
 from ordermart.sources.versioned_folder import VersionedFolder
 
 
 def clean_to_csv(spark: SparkSession, raw: Tables, folder: str, **notes: str) -> Tables:
-    """Publish one CSV export per table in `folder`, and return the tables as read back."""
-    with VersionedFolder(spark, folder).draft(**notes) as draft:
-        csv_export(spark, by_clean_name(clean_all(raw)), draft)
-        exports = read_clean_csv(spark, draft, raw)
-        check_row_counts(raw, exports)
+    """Publish one CSV export per table in `folder`, with a note of the row counts, and return them as read back."""
+    output, raw = VersionedFolder(spark, folder), opened(spark, raw)
+    draft, counts = output.new_path(), row_counts(raw)
+    csv_export(spark, by_clean_name(clean_all(raw)), draft)
+    exports = opened(spark, read_clean_csv(spark, draft, raw))
+    check_row_counts(counts, exports)
+    output.commit([draft], **notes, **{table.clean_name: str(count) for table, count in counts.items()})
     return exports
 
 
@@ -32,7 +34,7 @@ def clean_to_parquet(spark: SparkSession, raw: Tables, folder: str) -> Tables:
     with VersionedFolder(spark, folder).draft() as draft:
         write_parquet_tables(spark, by_clean_name(clean_all(raw)), draft)
         stored = read_clean_tables(spark, draft, raw)
-        check_row_counts(raw, stored)
+        check_row_counts(row_counts(raw), stored)
     return stored
 
 

@@ -1,6 +1,7 @@
 """Checks that stop a job before bad data is published. Each collects one row per table."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import functions as F
 
@@ -32,9 +33,9 @@ def row_counts(tables: Tables) -> dict[Table, int]:
     return {table: counts[table.name] for table in tables}
 
 
-def check_row_counts(before: Tables, after: Tables) -> None:
-    """Raise `RowCountError` unless every table has as many rows `after` as `before`."""
-    expected, found = row_counts(before), row_counts(after)
+def check_row_counts(expected: Mapping[Table, int], tables: Tables) -> None:
+    """Raise `RowCountError` unless every table has the `expected` number of rows."""
+    found = row_counts(tables)
     changes = [
         f"{table.name} went from {count} to {found[table]} rows"
         for table, count in expected.items()

@@ -2,19 +2,19 @@
 
 from pyspark.sql import SparkSession
 
-from ordermart.sources.csv_files import csv_path, read_raw_csv
+from ordermart.sources.csv_files import FileNames, csv_path, read_raw_csv
 from ordermart.sources.folders import Folder
 from ordermart.sources.parquet_files import read_raw_tables, write_parquet_tables
-from ordermart.sources.table_sets import Tables
-from ordermart.sources.tables import EXPORTED_TABLES, ORDER_UPDATES
+from ordermart.sources.table_sets import Tables, opened
+from ordermart.sources.tables import RAW_TABLES
 
 
-def ingest_csv(spark: SparkSession, exports: str, folder: str) -> Tables:
-    """Store each `raw_<table>.csv` found in `exports`, unchanged, as a new `<folder>/raw_<table>.parquet`."""
+def ingest_csv(spark: SparkSession, exports: str, folder: str, files: FileNames | None = None) -> Tables:
+    """Store the `files`, and each other `raw_<table>.csv` in `exports`, as a new `<folder>/raw_<table>.parquet`."""
     found = {f"{exports}/{name}" for name in Folder(spark, exports).names("raw_*")}
-    tables = [table for table in (*EXPORTED_TABLES, ORDER_UPDATES) if csv_path(exports, table.raw_name) in found]
+    tables = [table for table in RAW_TABLES if table in (files or {}) or csv_path(exports, table.raw_name) in found]
     if not tables:
         raise FileNotFoundError(f"There is no raw_<table>.csv in {exports}.")
-    raw = read_raw_csv(spark, exports, tables)
+    raw = opened(spark, read_raw_csv(spark, exports, tables, files))
     write_parquet_tables(spark, {f"{table.raw_name}.parquet": rows for table, rows in raw.items()}, folder)
     return read_raw_tables(spark, folder, tables)

@@ -19,35 +19,47 @@ from ordermart.jobs.publish_star import publish_star
 from ordermart.model.calendar import DEFAULT_CALENDAR, Calendar
 from ordermart.model.slicers import of_known_orders
 from ordermart.model.slicing import slice_measures
-from ordermart.model.star import StarSchema, build_star
+from ordermart.model.star import StarSchema, build_star, order_date_key
 from ordermart.reports.analytics import ANALYTICAL_QUERIES
-from ordermart.sources.csv_files import csv_path, read_clean_csv, read_raw_csv
+from ordermart.sources.csv_files import FileNames, raw_csv_path, read_clean_csv, read_raw_csv
 from ordermart.sources.parquet_files import read_clean_tables, write_parquet_tables
-from ordermart.sources.table_sets import by_clean_name
-from ordermart.sources.tables import CORE_TABLES
-from ordermart.sources.versioned_folder import VersionedFolder
+from ordermart.sources.table_sets import by_clean_name, opened
+from ordermart.sources.tables import CORE_TABLES, ORDERS
+from ordermart.sources.versioned_folder import Version, VersionedFolder
 from ordermart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
 def refresh(
-    spark: SparkSession, input_folder: str, output_folder: str, namespace: str, calendar: Calendar = DEFAULT_CALENDAR
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    namespace: str,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    files: FileNames | None = None,
 ) -> StarSchema:
-    """Bring `output_folder` up to date with the `raw_<table>.csv` exports in `input_folder`.
+    """Bring `output_folder` up to date with the exports in `input_folder`: `files`, or else `raw_<table>.csv`.
 
-    Returns the star as published in the catalog `namespace`.
+    Returns the star as published in the catalog `namespace`. Logs a warning if orders lie outside the calendar.
     """
-    exports = _export(spark, input_folder, f"{output_folder}/exports")
+    exports = _export(spark, input_folder, files, f"{output_folder}/exports")
     tables = _load(spark, exports, f"{output_folder}/warehouse")
     # Publishing moves no fact rows, and a new session's catalog may be empty, so it is never skipped.
     warehouse = Warehouse(spark, namespace, tables)
     warehouse.declare()
     star = publish_star(warehouse, calendar)
     _analyse(star, tables, f"{output_folder}/analytics")
+    if outside := orders_outside_calendar(warehouse.read(ORDERS), calendar):
+        logger.warning("%d orders lie outside the calendar %s, and reports count them as undated.", outside, calendar)
     return star
 
 
+def orders_outside_calendar(clean_orders: DataFrame, calendar: Calendar) -> int:
+    """The number of orders that have a purchase date, but not one in the calendar."""
+    return clean_orders.where(~calendar.contains(order_date_key())).count()
+
+
 def read_refreshed_star(spark: SparkSession, output_folder: str) -> StarSchema:
     """The star over the loaded tables, with the calendar of the last refresh. It needs no catalog."""
     tables = VersionedFolder(spark, f"{output_folder}/warehouse").require_current().path
@@ -61,21 +73,23 @@ def yearly_headlines(star: StarSchema) -> DataFrame:
     return slice_measures(star, measures, ["year"], of_known_orders(None))
 
 
-def _export(spark: SparkSession, input_folder: str, folder: str) -> str:
-    output, source = VersionedFolder(spark, folder), _fingerprint(spark, input_folder)
+def _export(spark: SparkSession, input_folder: str, files: FileNames | None, folder: str) -> Version:
+    output = VersionedFolder(spark, folder)
+    source = _fingerprint(spark, [raw_csv_path(input_folder, table, files) for table in CORE_TABLES])
     if _is_stale("export", output, source):
-        clean_to_csv(spark, read_raw_csv(spark, input_folder), folder, source=source)
-    return output.require_current().path
+        clean_to_csv(spark, read_raw_csv(spark, input_folder, files=files), folder, source=source)
+    return output.require_current()
 
 
-def _load(spark: SparkSession, exports: str, folder: str) -> str:
-    output, source = VersionedFolder(spark, folder), basename(exports)
+def _load(spark: SparkSession, exports: Version, folder: str) -> str:
+    """The exports are parsed once. The checks read the Parquet draft, which is cheaper."""
+    output, source = VersionedFolder(spark, folder), basename(exports.path)
     if _is_stale("load", output, source):
-        clean = read_clean_csv(spark, exports)
-        check_primary_keys(clean)
         with output.draft(source=source) as draft:
-            write_parquet_tables(spark, by_clean_name(clean), draft)
-            check_row_counts(clean, read_clean_tables(spark, draft))
+            write_parquet_tables(spark, by_clean_name(opened(spark, read_clean_csv(spark, exports.path))), draft)
+            loaded = read_clean_tables(spark, draft)
+            check_primary_keys(loaded)
+            check_row_counts({table: int(exports.notes[table.clean_name]) for table in loaded}, loaded)
     return output.require_current().path
 
 
@@ -93,8 +107,8 @@ def _is_stale(stage: str, output: VersionedFolder, source: str) -> bool:
     return stale
 
 
-def _fingerprint(spark: SparkSession, input_folder: str) -> str:
+def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Changes with the raw files' names, sizes and times, or with a new release of the cleaning rules."""
-    files = spark.read.format("binaryFile").load([csv_path(input_folder, t.raw_name) for t in CORE_TABLES])
+    files = spark.read.format("binaryFile").load(paths)
     count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"{count} files, digest {digest}, release {__version__}"

@@ -4,23 +4,25 @@ Spark's defaults would damage free text: they take backslashes and NUL character
 record at any line break and trim white space on writing. The options here turn all of that off.
 """
 
-from collections.abc import Iterable
+import posixpath
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from ordermart.concurrency import run_for_each
 from ordermart.functions.timestamps import TIMESTAMP_FORMAT
-from ordermart.sources.folders import Folder
+from ordermart.operators.reshape import computed_once
+from ordermart.sources.csv_records import read_records
 from ordermart.sources.table_sets import LazyTables, NamedTables, Tables
-from ordermart.sources.tables import CORE_TABLES, Table, conform_schema
+from ordermart.sources.tables import CORE_TABLES, TEXT, Table, conform_schema
 
-# A file with quoted line breaks is read by one task, so exports are cut into small files.
-MAX_ROWS_PER_FILE = 1_000_000
+# The files of tables that are not exported as `raw_<table>.csv`, relative to the folder of exports.
+FileNames = Mapping[Table, str]
 
-# A file above this size is worth an extra pass to find out whether it can be split over tasks.
-LARGE_FILE_BYTES = 512 * 1024**2
+# Keeps exports small enough for tools that read a file whole.
+MAX_ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {
     "header": True,
@@ -30,17 +32,18 @@ _DIALECT = {
     "timestampNTZFormat": TIMESTAMP_FORMAT,
 }
 
+# `from_csv` ends a record at U+FFFF, so that character passes through it escaped by U+FFFE.
+_ESCAPES = {"￾": "￾0", "￿": "￾1"}
+
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a CSV file, or a folder of them. Without a schema, types are inferred in an extra pass.
 
-    A header that differs from the schema, or a value that is not of its column's type, fails the
-    read instead of turning into nulls.
+    Records may end in LF or CRLF, and quoted line breaks come back as they are. A header that differs
+    from the schema, or a value that is not of its column's type, fails the read instead of giving nulls.
     """
-    whole_files = not _has_large_file(spark, path) or _has_quoted_line_break(spark, path)
-    reader = spark.read.options(**_DIALECT, multiLine=whole_files, mode="FAILFAST", enforceSchema=False)
-    rows = reader.csv(path, schema=schema, inferSchema=schema is None)
-    return conform_schema(rows, rows.schema)
+    schema = schema or spark.read.options(**_DIALECT, multiLine=True, inferSchema=True).csv(path).schema
+    return conform_schema(_parsed(read_records(spark, path, schema.names), schema), schema)
 
 
 def csv_export(spark: SparkSession, tables: NamedTables, folder: str) -> None:
@@ -62,9 +65,16 @@ def csv_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.csv"
 
 
-def read_raw_csv(spark: SparkSession, folder: str, tables: Iterable[Table] = CORE_TABLES) -> Tables:
-    """The `raw_<table>.csv` exports of a folder."""
-    return LazyTables(tables, lambda table: csv_scan(spark, csv_path(folder, table.raw_name), table.raw_schema))
+def raw_csv_path(folder: str, table: Table, files: FileNames | None = None) -> str:
+    """Where the raw export of a table lies."""
+    return posixpath.join(folder, files[table]) if files and table in files else csv_path(folder, table.raw_name)
+
+
+def read_raw_csv(
+    spark: SparkSession, folder: str, tables: Iterable[Table] = CORE_TABLES, files: FileNames | None = None
+) -> Tables:
+    """The raw exports of a folder."""
+    return LazyTables(tables, lambda table: csv_scan(spark, raw_csv_path(folder, table, files), table.raw_schema))
 
 
 def read_clean_csv(spark: SparkSession, folder: str, tables: Iterable[Table] = CORE_TABLES) -> Tables:
@@ -72,12 +82,15 @@ def read_clean_csv(spark: SparkSession, folder: str, tables: Iterable[Table] = C
     return LazyTables(tables, lambda table: csv_scan(spark, csv_path(folder, table.clean_name), table.clean_schema))
 
 
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    files = spark.read.format("binaryFile").load(path)
-    return Folder(spark, path).size() > LARGE_FILE_BYTES and not files.where(files.length > LARGE_FILE_BYTES).isEmpty()
-
+def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
+    def restored(field: StructField) -> Column:
+        value = F.col("fields")[field.name]
+        for character, escaped in reversed(_ESCAPES.items()) if field.dataType == TEXT else ():
+            value = F.replace(value, F.lit(escaped), F.lit(character))
+        return value.alias(field.name)
 
-def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    """A line break inside a value leaves a line with an odd number of quotes."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    record = F.col("record")
+    for character, escaped in _ESCAPES.items():
+        record = F.replace(record, F.lit(character), F.lit(escaped))
+    fields = F.from_csv(record, schema.toNullable().toDDL(), {**_DIALECT, "mode": "FAILFAST"})
+    return records.select(computed_once({"fields": fields})).select(*map(restored, schema))

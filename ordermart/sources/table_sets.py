@@ -4,8 +4,9 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cache
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.concurrency import run_for_each
 from ordermart.sources.tables import Table
 
 Key = TypeVar("Key")
@@ -36,6 +37,11 @@ class LazyTables(Mapping[Key, DataFrame]):
         return len(self._keys)
 
 
+def opened(spark: SparkSession, tables: Tables) -> Tables:
+    """All the tables, opened side by side. That is worth it for CSV, whose files are checked on opening."""
+    return dict(zip(tables, run_for_each(spark, lambda table: tables[table], tables), strict=True))
+
+
 def by_raw_name(tables: Tables) -> NamedTables:
     """The tables under names such as 'raw_orders'."""
     return {table.raw_name: rows for table, rows in tables.items()}

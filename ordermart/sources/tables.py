@@ -205,6 +205,7 @@ CORE_TABLES = (
     CATEGORY_TRANSLATION,
 )
 EXPORTED_TABLES = (*CORE_TABLES, GEOLOCATION)
+RAW_TABLES = (*EXPORTED_TABLES, ORDER_UPDATES)
 
 
 def conform_schema(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -1,6 +1,7 @@
 """CSV files, scratch space, versioned folders and upsert tables."""
 
 import csv
+import io
 import random
 from datetime import datetime
 from pathlib import Path
@@ -10,9 +11,9 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.sources import csv_files, upsert_table
+from ordermart.sources import upsert_table
 from ordermart.sources.csv_files import csv_export, csv_path, csv_scan
-from ordermart.sources.scratch import materialize, scratch_folder
+from ordermart.sources.scratch import materialize, scratch_folder, working_tables
 from ordermart.sources.tables import SELLERS
 from ordermart.sources.upsert_table import UpsertTable
 from ordermart.sources.versioned_folder import VersionedFolder
@@ -37,9 +38,8 @@ def test_csv_keeps_text_numbers_and_times_exactly(spark, tmp_path):
     assert_same_rows(csv_scan(spark, csv_path(str(tmp_path), "t"), table.schema).collect(), rows)
 
 
-@pytest.mark.parametrize("line_breaks", ["\r\n", ""], ids=["read whole", "read split"])
-def test_csv_keeps_any_mix_of_special_characters(spark, tmp_path, monkeypatch, line_breaks):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
+@pytest.mark.parametrize("line_breaks", ["\r\n", ""], ids=["with line breaks", "without"])
+def test_csv_keeps_any_mix_of_special_characters(spark, tmp_path, line_breaks):
     chance, characters = random.Random(8), "a,\"'\\\t #\0\x1a\x85\ufeff\uffff\U0001f44d" + line_breaks
 
     def made_up_text():
@@ -53,44 +53,54 @@ def test_csv_keeps_any_mix_of_special_characters(spark, tmp_path, monkeypatch, l
 
 def test_csv_from_other_tools(spark, tmp_path):
     path = csv_file(tmp_path, f'\ufeff{SELLERS_HEADER}\r\ns1,01234,"a, ""b""\nc",NA\r\ns2,,"",\r\n')
-    assert csv_scan(spark, path, SELLERS.raw_schema).collect() == [
+    assert sorted(csv_scan(spark, path, SELLERS.raw_schema).collect()) == [
         ("s1", 1234, 'a, "b"\nc', "NA"),
         ("s2", None, None, None),
     ]
     assert csv_scan(spark, f"{tmp_path}/*.csv").dtypes[1] == ("seller_zip_code_prefix", "int")
 
 
-@pytest.mark.parametrize("last_city, is_split", [('a, "b"', True), ("a\nb", False), ('"a"\r"b"', False)])
-def test_a_large_csv_file_is_split_unless_a_value_has_a_line_break(
-    spark, tmp_path, configure, monkeypatch, last_city, is_split
-):
-    configure({"spark.sql.files.maxPartitionBytes": "2000"})
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 2_000)
-    rows = [*((f"s{n}", n, " city\\", "NO") for n in range(500)), ("last", None, last_city, None)]
-    with open(tmp_path / "sellers.csv", "w", newline="") as file:
-        csv.writer(file).writerows([SELLERS.raw_schema.names, *rows])
-    sellers = csv_scan(spark, file.name, SELLERS.raw_schema)
-    assert_same_rows(sellers.collect(), rows)
-    assert (sellers.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+@pytest.mark.parametrize("split_bytes", [700, 1_000_000])
+@pytest.mark.parametrize("cities", [AWKWARD_TEXTS + ("\n\n", "a\r\n" * 900), ('a, "b"', "a\rb")], ids=["breaks", "plain"])
+@pytest.mark.parametrize("ends", [["\n"], ["\r\n"], ["\n", "\r\n", "\r\n"]], ids=["LF", "CRLF", "mixed"])
+def test_one_csv_file_gives_the_same_rows_at_any_split_size(spark, tmp_path, configure, split_bytes, cities, ends):
+    configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(f"s{n}", n, city, "NO") for n, city in enumerate([" city\\"] * 200 + [*cities])]
+    text = io.StringIO()
+    for number, row in enumerate([SELLERS.raw_schema.names, *rows]):
+        csv.writer(text, lineterminator=ends[number % len(ends)], quoting=csv.QUOTE_MINIMAL).writerow(row)
+    sellers = csv_scan(spark, csv_file(tmp_path, text.getvalue()), SELLERS.raw_schema)
+    read = sellers.select("*", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in read], rows)
+    assert len({row[-1] for row in read}) > 2 or split_bytes > len(text.getvalue())
+
+
+def test_a_row_that_reads_like_the_header_is_kept(spark, tmp_path):
+    path = csv_file(tmp_path, '"a",b\na,b\n\nc,d')
+    assert_same_rows(csv_scan(spark, path).collect(), [("a", "b"), ("c", "d")])
 
 
 @pytest.mark.parametrize(
-    "text",
-    # Both files are made up for the test, and damaged on purpose.
+    "text, message",
+    # These files are made up for the test, and damaged on purpose.
     [
-        f"{SELLERS_HEADER}\ns1,not a number,city,NO\n",
-        "seller_id,seller_zip_code_prefix,seller_state,seller_city\ns1,1,NO,city\n",
+        (f"{SELLERS_HEADER}\ns1,not a number,city,NO\n", "MALFORMED"),
+        (f"{SELLERS_HEADER}\ns1,1,city\n", "MALFORMED"),
+        (f"{SELLERS_HEADER}\n   \n", "MALFORMED"),
+        ("seller_id,seller_zip_code_prefix,seller_state,seller_city\ns1,1,NO,city\n", "expected header"),
+        (f'{SELLERS_HEADER}\ns1,1,"city,NO\ns2,2,city,NO\n', "unclosed quote"),
+        (f'{SELLERS_HEADER}\ns1,1,5" city,NO\ns2,2,7" city,NO\n', "inside an unquoted value"),
     ],
-    ids=["wrong type", "swapped columns"],
+    ids=["wrong type", "short row", "line of spaces", "swapped columns", "unclosed quote", "stray quotes"],
 )
-def test_a_damaged_csv_file_fails_the_read(spark, tmp_path, text):
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+def test_a_damaged_csv_file_fails_the_read(spark, tmp_path, text, message):
+    with pytest.raises(Exception, match=message):
         csv_scan(spark, csv_file(tmp_path, text), SELLERS.raw_schema).collect()
 
 
 def fake_session(master, configured_folder=None):
     context = Mock(master=master, **{"getCheckpointDir.return_value": None})
-    context.setCheckpointDir.side_effect = lambda folder: context.getCheckpointDir.configure_mock(return_value=folder)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": configured_folder})
 
 
@@ -102,11 +112,21 @@ def test_scratch_folders_are_new_and_lie_in_the_clusters_shared_folder():
 
 
 def test_only_a_local_session_falls_back_on_a_local_folder():
-    assert Path(scratch_folder(fake_session("local[2]"), "job")).parents[1].is_dir()
+    local = fake_session("local[2]")
+    assert Path(scratch_folder(local, "job").removeprefix("file://")).parents[1].is_dir()
+    local.sparkContext.setCheckpointDir.assert_not_called()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(fake_session("yarn"), "job")
 
 
+def test_working_tables_are_gone_after_their_block_even_if_it_fails(spark):
+    with pytest.raises(ZeroDivisionError), working_tables(spark, "test") as store:
+        files = [Path(file.removeprefix("file://")) for file in store(spark.range(3)).inputFiles()]
+        assert all(file.exists() for file in files)
+        raise ZeroDivisionError
+    assert not any(file.exists() for file in files)
+
+
 def test_materialized_rows_are_read_from_files(spark):
     rows = materialize(spark.range(3), "numbers")
     assert rows.inputFiles()
