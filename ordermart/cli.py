@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import os
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from ordermart.jobs.guards import DataCheckError
 from ordermart.jobs.ingest import ingest_csv
+from ordermart.jobs.load import append_load
 from ordermart.jobs.order_updates import OrderStore
 from ordermart.jobs.publish_dashboard import dashboard_inventory, publish_dashboard
 from ordermart.jobs.publish_star import create_session_views
@@ -21,18 +23,25 @@ from ordermart.model.measures import MEASURES
 from ordermart.model.relationships import MODEL_COLUMNS
 from ordermart.model.slicing import slice_measures
 from ordermart.model.star import StarSchema
+from ordermart.operators.cleaning import clean_all
 from ordermart.operators.profiling import content_totals
 from ordermart.plans.catalog import all_queries
 from ordermart.reports.dashboard import COVERAGE
 from ordermart.session import build_session
+from ordermart.sources.csv_files import read_raw_csv
 from ordermart.sources.parquet_files import read_raw_table
-from ordermart.sources.table_sets import by_raw_name
-from ordermart.sources.tables import ORDER_UPDATES, ORDERS
+from ordermart.sources.scratch import working_tables
+from ordermart.sources.table_sets import by_raw_name, opened
+from ordermart.sources.tables import ORDER_UPDATES, ORDERS, RAW_TABLES, Table
 from ordermart.sources.versioned_folder import VersionedFolder
+from ordermart.sources.warehouse import JdbcWarehouse, Warehouse
 from ordermart.streaming.landing import STREAM_JOBS
 
 Arguments = argparse.Namespace
 
+# A password on the command line would show in the list of processes.
+PASSWORD_VARIABLE = "ORDERMART_DB_PASSWORD"
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
@@ -49,10 +58,26 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _refresh(arguments: Arguments) -> None:
     """Clean and load raw CSV exports, publish the star, and write the standing queries' results."""
-    star = refresh(build_session(), arguments.exports, arguments.mart, arguments.namespace, arguments.calendar)
+    files = dict(arguments.file)
+    star = refresh(build_session(), arguments.exports, arguments.mart, arguments.namespace, arguments.calendar, files)
     _deliver(yearly_headlines(star).orderBy("year"), arguments)
 
 
+def _load(arguments: Arguments) -> None:
+    """Clean raw CSV exports and append them, once only, to a database or a warehouse folder."""
+    spark = build_session()
+    if arguments.target.startswith("jdbc:"):
+        password = {"password": os.environ[PASSWORD_VARIABLE]} if PASSWORD_VARIABLE in os.environ else {}
+        target = JdbcWarehouse(spark, arguments.target, dict(arguments.option) | password)
+    else:
+        target = Warehouse(spark, arguments.namespace, arguments.target)
+    clean = clean_all(opened(spark, read_raw_csv(spark, arguments.exports, files=dict(arguments.file))))
+    with working_tables(spark, "load") as store:
+        loaded = append_load(spark, {table: store(rows) for table, rows in clean.items()}, target)
+    for table, count in loaded.items():
+        print(f"{table.clean_name:32}{count}")
+
+
 def _dashboard(arguments: Arguments) -> None:
     """Snapshot a refreshed mart, and write the dashboard's datasets to its dashboard folder."""
     folder = f"{arguments.mart}/dashboard"
@@ -81,7 +106,7 @@ def _sql(arguments: Arguments) -> None:
 
 def _ingest(arguments: Arguments) -> None:
     """Convert raw CSV exports to raw Parquet tables, which the named queries read."""
-    raw = ingest_csv(build_session(), arguments.exports, arguments.data_dir)
+    raw = ingest_csv(build_session(), arguments.exports, arguments.data_dir, dict(arguments.file))
     _deliver(content_totals(by_raw_name(raw)), arguments)
 
 
@@ -142,18 +167,36 @@ def _deliver(result: DataFrame, arguments: Arguments) -> None:
         result.show(arguments.rows, truncate=False)
 
 
-def _slicer(text: str) -> tuple[str, str | None]:
-    column, equals, value = text.partition("=")
+def _pair(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
     if not equals:
-        raise argparse.ArgumentTypeError("expected COLUMN=VALUE")
+        raise argparse.ArgumentTypeError(f"{text!r} has no equals sign")
+    return name, value
+
+
+def _slicer(text: str) -> tuple[str, str | None]:
+    column, value = _pair(text)
     return column, value or None
 
 
+def _table_file(text: str) -> tuple[Table, str]:
+    name, file = _pair(text)
+    tables = {table.name: table for table in RAW_TABLES}
+    if name not in tables:
+        raise argparse.ArgumentTypeError(f"choose a table from: {', '.join(tables)}")
+    return tables[name], file
+
+
 def _parser() -> argparse.ArgumentParser:
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
     result.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet folder instead")
 
+    exports = argparse.ArgumentParser(add_help=False)
+    exports.add_argument("exports", help="a folder of raw_<table>.csv files or folders")
+    repeatable = {"action": "append", "default": []}
+    exports.add_argument("--file", **repeatable, type=_table_file, metavar="TABLE=NAME", help="a table's own file name")
+
     parser = argparse.ArgumentParser(prog="ordermart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -162,17 +205,20 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    exports_help = "a folder of raw_<table>.csv files or folders"
     data_help = "a folder of raw_<table>.parquet tables"
     mart_help = "the output folder of a refresh"
     days = {"type": Calendar.parse, "metavar": "START/END"}
 
-    command = add("refresh", _refresh, result)
-    command.add_argument("exports", help=exports_help)
+    command = add("refresh", _refresh, exports, result)
     command.add_argument("mart", help="the output folder")
     command.add_argument("--namespace", default="ordermart", help="where in the catalog to publish")
     command.add_argument("--calendar", **days, default=DEFAULT_CALENDAR, help="the reported days (%(default)s)")
 
+    command = add("load", _load, exports)
+    command.add_argument("target", help=f"a folder, or a JDBC URL with its password in ${PASSWORD_VARIABLE}")
+    command.add_argument("--namespace", default="ordermart_loads", help="where in the catalog a folder's tables appear")
+    command.add_argument("--option", **repeatable, type=_pair, metavar="KEY=VALUE", help="for Spark's JDBC source")
+
     command = add("dashboard", _dashboard, result)
     command.add_argument("mart", help=mart_help)
     command.add_argument("--coverage", **days, default=COVERAGE, help="the days of the revenue trend (%(default)s)")
@@ -197,8 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("mart", help=mart_help)
     command.add_argument("statement")
 
-    command = add("ingest", _ingest, result)
-    command.add_argument("exports", help=exports_help)
+    command = add("ingest", _ingest, exports, result)
     command.add_argument("data_dir", help="where to write the tables")
 
     command = add("query", _query, result)

@@ -1,28 +1,97 @@
-"""Append clean tables to a warehouse, guarding the primary keys that Parquet cannot enforce."""
+"""Append clean tables to a warehouse, each row once, guarding the primary keys that Parquet cannot enforce.
+
+A load is known by a digest of its rows. A journal table in the warehouse records when it begins, with the
+row counts that the tables must have at its end, and when it has ended.
+"""
+
+import hashlib
+import json
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.concurrency import run_for_each
-from ordermart.jobs.guards import check_primary_keys, row_counts
+from ordermart.jobs.guards import DataCheckError, RowCountError, check_primary_keys, row_counts
+from ordermart.operators.reshape import union_labelled
 from ordermart.sources.table_sets import LazyTables, Tables
-from ordermart.sources.tables import Table
+from ordermart.sources.tables import FLAG, TEXT, Field, Table
 from ordermart.sources.warehouse import LoadTarget
 
+JOURNAL = Table("load_journal", (Field("load_id", TEXT), Field("finished", FLAG), Field("final_counts", TEXT)))
+
+
+class RepeatedLoadError(DataCheckError):
+    """The same rows have been loaded before."""
+
+
+class UnfinishedLoadError(DataCheckError):
+    """An earlier load stopped halfway, and has to be offered again first."""
+
 
 def append_load(spark: SparkSession, clean: Tables, target: LoadTarget) -> dict[Table, int]:
-    """Append every table to `target`, and return the number of rows loaded into each.
+    """Append every table to `target`, and return the number of rows that the load has for each.
 
-    A load that would leave a null or repeated primary key anywhere raises `PrimaryKeyError` before
-    any row is written. Tables with a key are written first. So if a load stops halfway, offering it
-    again is refused, and cannot double the rows of the tables without a key.
+    Nothing is written if the load was finished before, if another is unfinished, or if it would leave a
+    null or repeated primary key anywhere. A load that stopped halfway is finished by offering it again.
     """
-    target.declare(clean)
-    check_primary_keys(LazyTables(clean, lambda table: _keys_after_load(clean, target, table)))
-    keyed = [table for table in clean if table.primary_key]
-    keyless = [table for table in clean if not table.primary_key]
-    for tables in (keyed, keyless):
-        run_for_each(spark, lambda table: target.append(table, clean[table]), tables)
-    return row_counts(clean)
+    target.declare([*clean, JOURNAL])
+    load_id, offered = _identify(clean)
+    stored = row_counts({table: target.read(table) for table in clean})
+    final_counts = _unfinished(target, load_id)
+    if final_counts is None:
+        check_primary_keys(LazyTables(clean, lambda table: _keys_after_load(clean, target, table)))
+        final_counts = {table.name: stored[table] + offered[table] for table in clean}
+        _record(spark, target, load_id, final_counts, finished=False)
+
+    def complete(table: Table) -> None:
+        lacking = final_counts[table.name] - stored[table]
+        if lacking == offered[table]:
+            target.append(table, clean[table])
+        elif lacking:
+            target.append(table, _remainder(clean[table], target, table, lacking))
+
+    run_for_each(spark, complete, clean)
+    _record(spark, target, load_id, final_counts, finished=True)
+    return offered
+
+
+def _identify(clean: Tables) -> tuple[str, dict[Table, int]]:
+    """A digest that does not depend on the order or the files of the rows, and the row counts."""
+
+    def summary(table: Table) -> DataFrame:
+        # Spark's hash skips nulls, so where they are is hashed too.
+        row_hash = F.xxhash64(*table.clean_schema.names, *map(F.isnull, table.clean_schema.names))
+        return clean[table].agg(F.count("*").alias("rows"), F.sum(row_hash.cast("decimal(28,0)")).cast("string"))
+
+    summaries = sorted(union_labelled("name", {table.name: summary(table) for table in clean}).collect())
+    counts = {row.name: row.rows for row in summaries}
+    return hashlib.sha256(json.dumps(summaries).encode()).hexdigest(), {table: counts[table.name] for table in clean}
+
+
+def _unfinished(target: LoadTarget, load_id: str) -> dict[str, int] | None:
+    """The final row counts of this load if it has begun before, and None if it may begin now."""
+    loads = target.read(JOURNAL).groupBy("load_id", "final_counts").agg(F.bool_or("finished").alias("finished"))
+    relevant = loads.where((F.col("load_id") == load_id) | ~F.col("finished")).collect()
+    if any(load.finished for load in relevant):
+        raise RepeatedLoadError(f"These rows were loaded before, as load {load_id}.")
+    if others := [load.load_id for load in relevant if load.load_id != load_id]:
+        raise UnfinishedLoadError(f"Load {others[0]} stopped halfway. Offer its tables again first.")
+    return json.loads(relevant[0].final_counts) if relevant else None
+
+
+def _remainder(rows: DataFrame, target: LoadTarget, table: Table, lacking: int) -> DataFrame:
+    """The rest of a table that was stored in part, as a database commits one partition at a time."""
+    names = table.clean_schema.names
+    rest = rows.select(*names).exceptAll(target.read(table).select(*names))
+    if rest.count() != lacking:
+        raise RowCountError(f"{table.clean_name} is {lacking} rows short, but its content does not tell which.")
+    return rest
+
+
+def _record(spark: SparkSession, target: LoadTarget, load_id: str, counts: Mapping[str, int], finished: bool) -> None:
+    entry = spark.range(1, numPartitions=1).select(*map(F.lit, (load_id, finished, json.dumps(counts))))
+    target.append(JOURNAL, entry.toDF(*JOURNAL.clean_schema.names))
 
 
 def _keys_after_load(clean: Tables, target: LoadTarget, table: Table) -> DataFrame:

@@ -7,7 +7,7 @@ two to the same rows. Many-to-one joins use `<=>` for the reason given in `opera
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.money import EXACT_TYPE
+from ordermart.functions import money
 from ordermart.model.calendar import DEFAULT_CALENDAR, Calendar, dim_date
 from ordermart.model.relationships import MODEL_TABLES
 from ordermart.model.star import (
@@ -45,8 +45,7 @@ _VIEW_ROWS = {
     FACT_ORDERS: """
         WITH paid AS (
             FROM {order_payments}
-            |> AGGREGATE double(sum(payment_value::{exact_type})) AS total_payment_value, count(1) AS payment_count
-               GROUP BY order_id
+            |> AGGREGATE {paid} AS total_payment_value, count(1) AS payment_count GROUP BY order_id
         ), reviewed AS (
             FROM {order_reviews}
             |> AGGREGATE mean(review_score) AS avg_review_score, count(1) AS review_count GROUP BY order_id
@@ -61,7 +60,7 @@ _VIEW_ROWS = {
 
 def publish_star(warehouse: Warehouse, calendar: Calendar = DEFAULT_CALENDAR) -> StarSchema:
     """Replace the five views and the date table over the warehouse's clean tables."""
-    warehouse.replace_table(DIM_DATE, dim_date(warehouse.spark, calendar))
+    warehouse.replace_table(DIM_DATE, dim_date(warehouse.spark, calendar), f"{calendar.start}_{calendar.end}")
     publish_views(warehouse)
     return published_star(warehouse, calendar)
 
@@ -70,7 +69,7 @@ def publish_views(warehouse: Warehouse) -> None:
     """Create or replace the three dimension views and the two fact views."""
     tables = {table.name: warehouse.qualified(table.clean_name) for table in CORE_TABLES}
     for name, template in _VIEW_ROWS.items():
-        rows = template.format(**tables, unknown_category=UNKNOWN_CATEGORY, exact_type=EXACT_TYPE)
+        rows = template.format(**tables, unknown_category=UNKNOWN_CATEGORY, paid=money.total_sql("payment_value"))
         warehouse.replace_view(name, f"{rows} |> SELECT {', '.join(STAR_COLUMNS[name])}")
 
 

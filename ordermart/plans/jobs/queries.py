@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from ordermart.jobs import publish_dashboard as dashboard_job
 from ordermart.jobs.buyer_sketches import monthly_buyers, store_daily_buyers
 from ordermart.jobs.export import clean_to_csv
-from ordermart.jobs.guards import PrimaryKeyError
-from ordermart.jobs.load import append_load
+from ordermart.jobs.load import RepeatedLoadError, append_load
 from ordermart.jobs.monthly_summary import MonthlySummary
 from ordermart.jobs.order_updates import OrderStore
 from ordermart.jobs.publish_star import create_session_views, model_inventory, publish_star
@@ -28,7 +27,7 @@ def load_clean_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = clean_to_csv(spark, read_raw_tables(spark, data_dir), scratch_folder(spark, "exports"))
     warehouse = _empty_warehouse(spark, "load", data_dir)
     rows_loaded = append_load(spark, exports, warehouse)
-    with suppress(PrimaryKeyError):
+    with suppress(RepeatedLoadError):
         append_load(spark, exports, warehouse)
     stored = {table: warehouse.read(table) for table in exports}
     return union_all(

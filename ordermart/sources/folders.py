@@ -1,6 +1,7 @@
 """Small file operations on any storage that Spark can reach, through Hadoop's file system interface."""
 
 import uuid
+from collections.abc import Callable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -19,11 +20,6 @@ class Folder:
         """The folder with its scheme, which means the same to every reader."""
         return self._files.makeQualified(self._root).toString()
 
-    def size(self) -> int:
-        """The bytes of all files at or under the path, which may be a glob."""
-        matches = self._files.globStatus(self._root) or []
-        return sum(self._files.getContentSummary(match.getPath()).getLength() for match in matches)
-
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._files.exists(self._child(name))
@@ -36,6 +32,13 @@ class Folder:
         """Create a subfolder unless it exists."""
         self._files.mkdirs(self._child(name))
 
+    def create_subfolder(self, name: str, write: Callable[[str], None]) -> None:
+        """Have `write` fill a new path, and give that the `name` once it is whole. Nothing is done if it exists."""
+        if not self.exists(name):
+            pending = self._files.makeQualified(self._child(f"_pending-{uuid.uuid4().hex}"))
+            write(pending.toString())
+            self._publish(pending, name)
+
     def remove(self) -> None:
         """Delete the folder and its content. This is only for scratch folders of the running job."""
         self._files.delete(self._root, True)
@@ -56,6 +59,9 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
+        self._publish(pending, name)
+
+    def _publish(self, pending: JavaObject, name: str) -> None:
         if self.exists(name) or not self._files.rename(pending, self._child(name)):
             raise FileExistsError(f"Could not create {self._child(name).toString()}. Is another job writing there?")
 

@@ -64,16 +64,19 @@ class Warehouse:
         """Add rows to a table."""
         conform_schema(rows, table.clean_schema).write.insertInto(self.qualified(table.clean_name))
 
-    def replace_table(self, name: str, rows: DataFrame) -> None:
-        """Drop a table if it exists and build it anew. The old one serves until the rows are written."""
+    def replace_table(self, name: str, rows: DataFrame, edition: str | None = None) -> None:
+        """Drop a table if it exists and build it anew. The old one serves until the rows are written.
+
+        An `edition` names the content, so that files written for it before serve again.
+        """
         catalog, qualified = self.spark.catalog, self.qualified(name)
         self._create_namespace()
         if catalog.tableExists(qualified) and catalog.getTable(qualified).tableType != "EXTERNAL":
             raise ValueError(f"{qualified} is not an external table; dropping it could destroy data.")
-        path = f"{self.location}/{name}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(path)
+        subfolder = f"{name}-{edition or uuid.uuid4().hex[:12]}"
+        self._folder.create_subfolder(subfolder, rows.write.parquet)
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self._create_table(qualified, path, rows.schema)
+        self._create_table(qualified, f"{self.location}/{subfolder}", rows.schema)
 
     def replace_view(self, name: str, query: str) -> None:
         """Create a view, or give an existing one a new definition."""

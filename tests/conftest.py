@@ -3,9 +3,10 @@
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, DataFrameWriter, SparkSession
 
 from ordermart.model.star import StarSchema
 from ordermart.plans.inputs import open_clean, open_star
@@ -92,3 +93,18 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def database(spark, monkeypatch) -> SimpleNamespace:
+    """Stands in for Spark's JDBC reader and writer, so that no database is needed."""
+    tables, writes = {}, []
+
+    def write(writer, url, name, mode, options):
+        rows = spark.createDataFrame(writer._df.toArrow(), writer._df.schema)
+        tables[name] = tables[name].union(rows) if name in tables else rows
+        writes.append((url, mode, options))
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write)
+    monkeypatch.setattr(DataFrameReader, "jdbc", lambda reader, url, name, **options: tables[name])
+    return SimpleNamespace(tables=tables, writes=writes)

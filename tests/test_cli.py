@@ -1,8 +1,10 @@
 """The command line, from raw CSV files to answers."""
 
+import shutil
+
 import pytest
 
-from ordermart.cli import main
+from ordermart.cli import PASSWORD_VARIABLE, main
 from ordermart.sources.csv_files import csv_export
 from ordermart.sources.parquet_files import read_raw_tables
 from ordermart.sources.table_sets import by_raw_name
@@ -59,6 +61,31 @@ def test_queries_run_on_ingested_exports(exports, shown, tmp_path):
     assert shown("query", "date_order_violations", str(tmp_path)) == [["1", "2"]]
 
 
+def test_exports_may_have_their_own_names_and_orders_outside_the_calendar_are_reported(exports, shown, tmp_path, caplog):
+    renamed = shutil.copytree(exports, tmp_path / "exports", ignore=shutil.ignore_patterns("raw_sellers.csv"))
+    (renamed / "shops.txt").write_text("seller_id,seller_zip_code_prefix,seller_city,seller_state\r\ns1,1,x,NO\r\n")
+    source = (str(renamed), "--file", "sellers=shops.txt")
+    assert ["raw_sellers", "1", "4", "0", "5"] in shown("ingest", *source, str(tmp_path / "tables"))
+    shown("refresh", *source, str(tmp_path / "mart"), "--namespace", "own_names", "--calendar", "2018-01-01/2018-12-31")
+    assert shown("sql", str(tmp_path / "mart"), "SELECT seller_city FROM dim_sellers") == [["x"]]
+    assert "2 orders lie outside the calendar" in caplog.text
+
+
+def test_load_into_a_database(exports, database, monkeypatch, capsys):
+    url, options = "jdbc:example://made-up-host/db", {"user": "loader", "password": "made up for the test"}
+    monkeypatch.setenv(PASSWORD_VARIABLE, options["password"])
+    assert main(["load", exports, url, "--option", "user=loader"]) == 0
+    assert ["order_items_clean", "7"] in map(str.split, capsys.readouterr().out.splitlines())
+    assert database.tables["orders_clean"].where("extreme_delivery_delay_flag").count() == 2
+    assert database.writes[-1] == (url, "append", options)
+
+
+def test_load_into_a_folder_once(spark, exports, tmp_path, capsys):
+    assert [main(["load", exports, str(tmp_path)]) for _ in range(2)] == [0, 1]
+    assert "loaded before" in capsys.readouterr().err
+    assert spark.table("ordermart_loads.order_items_clean").count() == 7
+
+
 def test_a_saved_query(spark, small_dir, tmp_path):
     assert main(["query", "top_sellers", small_dir, "--save", str(tmp_path / "result")]) == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2

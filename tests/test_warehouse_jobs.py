@@ -6,11 +6,10 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from ordermart.jobs import export, refresh
 from ordermart.jobs.guards import PrimaryKeyError, RowCountError, row_counts
-from ordermart.jobs.load import append_load
+from ordermart.jobs.load import RepeatedLoadError, UnfinishedLoadError, append_load
 from ordermart.jobs.publish_dashboard import dashboard_inventory, publish_dashboard, read_dashboard
 from ordermart.jobs.publish_star import model_inventory, publish_star
 from ordermart.jobs.snapshot import check_relationships, read_snapshot, write_snapshot
@@ -24,7 +23,7 @@ from ordermart.reports.analytics import ANALYTICAL_QUERIES
 from ordermart.sources.csv_files import csv_export, read_clean_csv
 from ordermart.sources.parquet_files import read_raw_tables
 from ordermart.sources.table_sets import by_raw_name
-from ordermart.sources.tables import CORE_TABLES, ORDER_ITEMS, ORDERS, SELLERS
+from ordermart.sources.tables import CORE_TABLES, ORDER_ITEMS, ORDER_PAYMENTS, ORDERS, SELLERS
 from ordermart.sources.versioned_folder import VersionedFolder
 from ordermart.sources.warehouse import JdbcWarehouse, Warehouse, key_ranges
 from tests.comparison import assert_same_result, assert_same_rows, duckdb_over
@@ -109,16 +108,43 @@ def test_a_fresh_catalog_finds_the_stored_rows_also_by_a_relative_path(spark, sm
     assert_same_rows(reopened.read(ORDERS).collect(), small_clean[ORDERS].collect())
 
 
-def test_a_database_load_appends_through_sparks_jdbc_writer(spark, small_clean, monkeypatch):
-    """Spark's JDBC reader and writer are stood in for, so no database is needed."""
-    url, sellers, writer = "jdbc:example://made-up-host/db", small_clean[SELLERS], Mock()
-    monkeypatch.setattr(DataFrameWriter, "jdbc", writer)
-    monkeypatch.setattr(DataFrameReader, "jdbc", Mock(side_effect=[sellers.limit(0), sellers]))
-    database = JdbcWarehouse(spark, url, {"batchsize": "500"})
-    assert append_load(spark, {SELLERS: sellers}, database) == {SELLERS: 2}
-    writer.assert_called_with(url, "sellers_clean", "append", {"batchsize": "500"})
+def test_a_repeated_load_is_refused_even_without_keys_and_in_another_order(spark, small_clean, warehouse):
+    items = small_clean[ORDER_ITEMS]
+    append_load(spark, {ORDER_ITEMS: items}, warehouse)
+    with pytest.raises(RepeatedLoadError):
+        append_load(spark, {ORDER_ITEMS: items.repartition(3)}, warehouse)
+    assert warehouse.read(ORDER_ITEMS).count() == 7
+
+
+@pytest.mark.parametrize("stop_at, rows_written", [(ORDERS, 0), (ORDER_ITEMS, 9), (ORDER_PAYMENTS, 6)])
+def test_a_stopped_load_is_finished_with_each_row_once(spark, small_clean, warehouse, stop_at, rows_written):
+    load = {table: small_clean[table] for table in (ORDERS, ORDER_PAYMENTS)}
+    load[ORDER_ITEMS] = small_clean[ORDER_ITEMS].union(small_clean[ORDER_ITEMS])
+
+    def append_then_stop(table, rows):
+        warehouse.append(table, rows.limit(rows_written) if table == stop_at else rows)
+        if table == stop_at:
+            raise Stop
+
+    with pytest.raises(Stop):
+        append_load(spark, load, Mock(wraps=warehouse, append=append_then_stop))
+    with pytest.raises(UnfinishedLoadError):
+        append_load(spark, {SELLERS: small_clean[SELLERS]}, warehouse)
+    assert append_load(spark, load, warehouse) == {ORDERS: 6, ORDER_PAYMENTS: 6, ORDER_ITEMS: 14}
+    for table, rows in load.items():
+        assert_same_rows(warehouse.read(table).collect(), rows.collect())
+
+
+def test_a_database_load_appends_through_sparks_jdbc_writer(spark, small_clean, database):
+    url, sellers = "jdbc:example://made-up-host/db", small_clean[SELLERS]
+    target = JdbcWarehouse(spark, url, {"batchsize": "500"})
+    assert append_load(spark, {SELLERS: sellers}, target) == {SELLERS: 2}
+    with pytest.raises(RepeatedLoadError):
+        append_load(spark, {SELLERS: sellers}, target)
     with pytest.raises(PrimaryKeyError):
-        append_load(spark, {SELLERS: sellers}, database)
+        append_load(spark, {SELLERS: sellers.limit(1)}, target)
+    assert_same_rows(database.tables["sellers_clean"].collect(), sellers.collect())
+    assert all(call == (url, "append", {"batchsize": "500"}) for call in database.writes)
 
 
 def test_key_ranges_cover_every_row_once(spark):
@@ -144,7 +170,9 @@ def test_a_namespace_must_be_a_plain_name(spark):
 def test_the_published_views_hold_the_same_rows_as_the_star(spark, messy_dir, messy_star, warehouse):
     append_load(spark, open_clean(spark, messy_dir), warehouse)
     publish_star(warehouse, Calendar.of_years(2000, 2000))
-    publish_star(warehouse)
+    for _ in range(2):
+        publish_star(warehouse)
+    assert len(list(Path(warehouse.location.removeprefix("file:")).glob("dim_date-*"))) == 2
     other_session = spark.newSession()
     for name in STAR_COLUMNS:
         published = other_session.sql(f"SELECT * FROM {warehouse.namespace}.{name}")
