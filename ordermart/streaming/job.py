@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ordermart.session import local_settings, unset_among
+from ordermart.sources.folders import Folder
 from ordermart.sources.upsert_table import UpsertTable
 
 _STATE_SETTINGS = {
@@ -40,10 +41,19 @@ class StreamJob:
     def store(self, rows: DataFrame, name: str) -> DataFrame:
         """Append each row exactly once to `<folder>/<name>`, and return the stored rows as a stream."""
         path = f"{self._folder}/{name}"
-        query = self._start(rows.writeStream.format("parquet").option("path", path), name)
-        if self._interval is None:
-            query.awaitTermination()
-        return self._spark.readStream.schema(rows.schema).parquet(path)
+        return self._relay(rows.writeStream.format("parquet").option("path", path), name, rows.schema, path)
+
+    def store_prepared(
+        self, rows: DataFrame, name: str, prepare: Callable[[DataFrame], DataFrame], schema: StructType
+    ) -> DataFrame:
+        """`store` what a batch query makes of each batch, in a folder per batch that a replay leaves alone."""
+        Folder(self._spark, self._folder).make_subfolder(name)
+        batches = Folder(self._spark, f"{self._folder}/{name}")
+
+        def write(batch: DataFrame, number: int) -> None:
+            batches.create_subfolder(f"batch-{number}", lambda path: prepare(batch).write.parquet(path))
+
+        return self._relay(rows.writeStream.foreachBatch(write), name, schema, f"{self._folder}/{name}/batch-*")
 
     def maintain(
         self, changes: DataFrame, settle: Callable[[DataFrame], DataFrame] = lambda batch: batch
@@ -72,6 +82,12 @@ class StreamJob:
         for query in self.queries:
             query.stop()
 
+    def _relay(self, writer: DataStreamWriter, name: str, schema: StructType, path: str) -> DataFrame:
+        query = self._start(writer, name)
+        if self._interval is None:
+            query.awaitTermination()
+        return self._spark.readStream.schema(schema).parquet(path)
+
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self._interval} if self._interval else {"availableNow": True}
         with _state_settings(self._spark):

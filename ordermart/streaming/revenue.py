@@ -1,12 +1,14 @@
 """Revenue per purchase date and category, as order lines arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions import money
-from ordermart.model.star import fact_order_items
-from ordermart.operators.joins import lookup
+from ordermart.model.star import item_total, order_keys
+from ordermart.operators.joins import lookup, mark_found, rows_matching
 from ordermart.operators.reshape import union_all
+from ordermart.sources.scratch import materialize
+from ordermart.sources.tables import ORDER_ITEMS
 from ordermart.streaming.distinct import first_occurrences
 from ordermart.streaming.job import StreamJob
 
@@ -18,13 +20,20 @@ def keep_daily_revenue(
 ) -> StreamJob:
     """Keep the lines, distinct orders and revenue of each day and category. Only `items` is a stream.
 
-    The joins run in a query of their own, because Spark splits hot keys only in a query without
-    state. A second query adds up the stored lines, and counts an order when it first shows up in a
-    category.
+    The dates of the orders and the categories of the products are worked out once, when the job starts.
+    A first query looks up those that a batch needs; it has no state, so Spark can split its hot keys. A
+    second adds up the stored lines, and counts an order when it first shows up in a category. Lines of
+    unknown orders are kept for `unmatched_lines`.
     """
     job = StreamJob(items.sparkSession, folder, _KEYS, interval)
-    categorised = lookup(fact_order_items(items, clean_orders), dim_products, "product_id")
-    lines = job.store(categorised.select(*_KEYS, "order_id", "item_total"), "lines")
+    dates = materialize(order_keys(clean_orders).drop("customer_id"), "order-dates")
+    categories = materialize(dim_products.select("product_id", "product_category_english"), "product-categories")
+
+    def place(batch: DataFrame) -> DataFrame:
+        return _placed(batch, rows_matching(dates, batch, "order_id"), rows_matching(categories, batch, "product_id"))
+
+    lines = job.store_prepared(items, "lines", place, _placed(items, dates, categories).schema)
+    lines = lines.where(F.isnull("unmatched"))
     events = union_all(
         [
             lines.select(*_KEYS, "item_total", F.lit(True).alias("line")),
@@ -38,3 +47,14 @@ def keep_daily_revenue(
             money.total("item_total").alias("total_revenue"),
         )
     )
+
+
+def unmatched_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines, as they arrived, whose order the job did not know. Deliver them again once it does."""
+    return spark.read.parquet(f"{folder}/lines/batch-*").where(F.isnotnull("unmatched")).select("unmatched.*")
+
+
+def _placed(items: DataFrame, dates: DataFrame, categories: DataFrame) -> DataFrame:
+    lines = lookup(mark_found(items, dates, "order_id", "has_order"), categories, "product_id")
+    unmatched = F.when(~F.col("has_order"), F.struct(*ORDER_ITEMS.raw_schema.names))
+    return lines.select(*_KEYS, "order_id", item_total().alias("item_total"), unmatched.alias("unmatched"))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ordermart.concurrency import run_for_each
 from ordermart.jobs.load import append_load
+from ordermart.jobs.monthly_summary import MonthlySummary
+from ordermart.jobs.order_updates import OrderStore
 from ordermart.jobs.publish_star import publish_star
 from ordermart.jobs.refresh import yearly_headlines
 from ordermart.jobs.snapshot import read_snapshot, write_snapshot
@@ -23,9 +25,12 @@ from ordermart.plans.catalog import all_queries
 from ordermart.plans.inputs import open_clean, open_star
 from ordermart.reports.analytics import ANALYTICAL_QUERIES
 from ordermart.sources.parquet_files import read_raw_table, read_raw_tables
-from ordermart.sources.tables import EXPORTED_TABLES, ORDER_ITEMS, ORDER_REVIEWS, ORDER_UPDATES, TEXT
+from ordermart.sources.tables import EXPORTED_TABLES, ORDER_ITEMS, ORDER_REVIEWS, ORDER_UPDATES, ORDERS, TEXT
 from ordermart.sources.warehouse import Warehouse
+from ordermart.streaming.landing import read_arriving
+from ordermart.streaming.revenue import keep_daily_revenue
 from tests.background import started_cases
+from tests.marketplaces import raw_frame
 
 QUERIES = all_queries()
 READING_TOPICS = ("analytics", "dashboard", "findings", "measures", "profiling", "quality", "star")
@@ -40,8 +45,8 @@ STORING_QUERIES = (
     "merge_order_updates",
     "publish_dashboard",
     "refresh_report_model",
-    "regional_delay_confidence",
     "review_bundles",
+    "stream_daily_revenue",
 )
 
 # Thresholds scaled down so far that a few thousand rows are planned as a large table would be.
@@ -193,6 +198,49 @@ def test_queries_scan_each_table_once_and_only_for_the_columns_they_need(spark,
     }
 
 
+@pytest.mark.parametrize("name, scans", [("slice_measures", 2), ("measures_by_status", 2), ("kpi_scorecard", 1)])
+def test_many_measures_share_their_scans_of_the_orders(spark, sample_dir, name, scans):
+    assert scanned_columns(QUERIES[name](spark, sample_dir))["orders"].count("order_id") == scans
+
+
+@pytest.fixture
+def rows_shuffled(monkeypatch):
+    """Grows by the number of rows of every shuffle behind every table that is written."""
+    write, counts = DataFrameWriter.parquet, []
+
+    def count_and_write(writer, path):
+        stages = (node for node in descendants(executed(writer._df)) if node.nodeName() == "ShuffleQueryStage")
+        counts.extend(stage.shuffle().metrics().apply("shuffleRecordsWritten").value() for stage in stages)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    return counts
+
+
+def test_one_update_does_not_shuffle_the_stored_orders(large, sample_dir, tmp_path, rows_shuffled):
+    raw = read_raw_tables(large, sample_dir, (ORDERS, ORDER_ITEMS, ORDER_UPDATES))
+    store, summary = OrderStore(large, str(tmp_path / "orders")), MonthlySummary(large, str(tmp_path / "summary"))
+    store.initialize(raw[ORDERS])
+    summary.rebuild(raw[ORDERS], raw[ORDER_ITEMS])
+    rows_shuffled.clear()
+    for update in raw[ORDER_UPDATES].join(raw[ORDERS], "order_id", "left_semi").take(2):
+        batch = raw_frame(large, ORDER_UPDATES, [update.asDict()])
+        store.append(batch)
+        store.merge(batch)
+        summary.apply_updates(batch, raw[ORDER_ITEMS])
+    assert 0 < max(rows_shuffled) < 20
+
+
+def test_a_small_batch_of_lines_shuffles_neither_orders_nor_products(large, sample_dir, tmp_path, rows_shuffled):
+    star = open_star(large, sample_dir)
+    read_raw_table(large, sample_dir, ORDER_ITEMS).limit(5).write.parquet(f"{tmp_path}/{ORDER_ITEMS.raw_name}.parquet")
+    products = large.createDataFrame(star["dim_products"].toArrow())
+    rows_shuffled.clear()
+    items = read_arriving(large, str(tmp_path), ORDER_ITEMS)
+    keep_daily_revenue(items, star.clean[ORDERS], products, str(tmp_path / "job")).wait()
+    assert 0 < max(rows_shuffled) <= 5
+
+
 def test_a_slicer_reaches_the_scan_of_its_dimension(spark, sample_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     sliced = slice_measures(open_star(spark, sample_dir), ["total_revenue"], filters={"customer_state": "NO"})

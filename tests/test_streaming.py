@@ -9,9 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ordermart.plans.catalog import all_sql
+from ordermart.sources.folders import Folder
 from ordermart.sources.tables import (
     CATEGORY_TRANSLATION,
     CORE_TABLES,
+    ORDER_ITEMS,
     ORDER_REVIEWS,
     ORDER_UPDATES,
     ORDERS,
@@ -20,6 +22,7 @@ from ordermart.sources.tables import (
 )
 from ordermart.sources.upsert_table import UpsertTable
 from ordermart.streaming import landing
+from ordermart.streaming.revenue import unmatched_lines
 from ordermart.streaming.reviews import ROW_ID, keep_shared_review_flags
 from tests.comparison import assert_same_result, assert_same_rows, duckdb_over
 from tests.marketplaces import messy_marketplace, records, write_raw_file
@@ -70,6 +73,19 @@ def test_the_table_is_current_after_each_delivery_and_a_crash(spark, tmp_path, m
         assert_matches_batch_result(spark.read.parquet(str(tmp_path / "job" / "orders_clean")), name, arrivals)
 
 
+def test_lines_of_unknown_orders_are_kept_and_a_replayed_lookup_counts_once(spark, small_dir, tmp_path, monkeypatch):
+    def store_then_crash(folder, name, write, create=Folder.create_subfolder):
+        create(folder, name, write)
+        raise OSError("lost before the batch was marked as done")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Folder, "create_subfolder", store_then_crash)
+        landing.daily_revenue(spark, small_dir, str(tmp_path)).wait()
+    table = landing.daily_revenue(spark, small_dir, str(tmp_path)).wait()
+    assert table.groupBy().sum("line_count", "total_revenue").first() == (6, 530)
+    assert unmatched_lines(spark, str(tmp_path)).collect() == [("o9", 1, "p1", "s1", None, 999, 1)]
+
+
 def test_a_lone_review_is_corrected_when_its_id_comes_again(spark, tmp_path):
     for batch in ([("r1", "a"), (None, "b"), ("r2", "c")], [("r1", "a")], [(None, "d"), ("r1", "e")]):
         deliver(tmp_path, ORDER_REVIEWS, records("review_id order_id", *batch))
