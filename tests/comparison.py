@@ -9,9 +9,9 @@ import pyarrow as pa
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A connection with one view per raw table of the folder."""
+    """A connection with one view per table of the folder."""
     connection = duckdb.connect()
-    for path in Path(data_dir).glob("raw_*.parquet"):
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         # Parquet statistics leave out NaN, and by default DuckDB concludes from them that there is none.
         connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}', can_have_nan = true)")
