@@ -3,6 +3,8 @@
 Long outputs are given as digests, so that two runs or two implementations can be compared cheaply.
 """
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ QUALITY_THRESHOLD = 0.3
 SHARDS = 8
 
 
+def plain_sql(query: str) -> str:
+    """A query's result stated in DuckDB SQL over views named as the tables, for those queries that have one."""
+    return (resources.files(__package__) / f"{query}.sql").read_text("utf-8")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, one file or a folder of files."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
