@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions import money
-from ordermart.model.facts import fact_rows
+from ordermart.model.facts import fact_rows, order_totals_by
 from ordermart.model.star import DIM_SELLERS, FACT_ORDER_ITEMS, FACT_ORDERS, PAYMENTS, StarSchema
 from ordermart.operators.cleaning import DELIVERED
 
@@ -19,17 +19,17 @@ _KNOWN_CUSTOMER = {"customer_id": F.isnotnull}
 def revenue_by_category(star: StarSchema) -> DataFrame:
     """Orders and revenue per English product category, highest revenue first."""
     return (
-        fact_rows(star, FACT_ORDER_ITEMS, ["product_category_english"], _KNOWN_PRODUCT)
+        order_totals_by(star, "product_category_english", _KNOWN_PRODUCT)
         .groupBy("product_category_english")
-        .agg(_order_count(), _total_revenue())
+        .agg(F.count("*").alias("order_count"), _total_revenue())
         .orderBy(F.desc_nulls_last("total_revenue"), "product_category_english")
     )
 
 
 def top_sellers(star: StarSchema, count: int = 10, offset: int = 0) -> DataFrame:
     """The `count` sellers with the most revenue, after skipping the best `offset`."""
-    lines = fact_rows(star, FACT_ORDER_ITEMS, ["line_seller_id"])
-    sales = lines.groupBy(F.col("line_seller_id").alias("seller_id")).agg(_order_count(), _total_revenue())
+    sellers = order_totals_by(star, "line_seller_id").groupBy(F.col("line_seller_id").alias("seller_id"))
+    sales = sellers.agg(F.count("*").alias("order_count"), _total_revenue())
     return (
         sales.join(star[DIM_SELLERS], "seller_id")
         .select("seller_id", "seller_state", "order_count", "total_revenue")
@@ -58,7 +58,8 @@ def monthly_revenue(star: StarSchema) -> DataFrame:
     """Revenue and orders for each month of the calendar that has sales, in time order."""
     month = ("year", "month", "month_name")
     lines = fact_rows(star, FACT_ORDER_ITEMS, month, {"date_key": F.isnotnull})
-    return lines.groupBy(*month).agg(_total_revenue(), _order_count()).orderBy("year", "month")
+    orders = F.count_distinct("line_order_id").alias("order_count")
+    return lines.groupBy(*month).agg(_total_revenue(), orders).orderBy("year", "month")
 
 
 def payment_type_breakdown(star: StarSchema) -> DataFrame:
@@ -120,9 +121,5 @@ ANALYTICAL_QUERIES = (
 )
 
 
-def _order_count() -> Column:
-    return F.count_distinct("line_order_id").alias("order_count")
-
-
 def _total_revenue() -> Column:
     return money.total("item_total").alias("total_revenue")
