@@ -33,7 +33,7 @@ _DIALECT = {
 }
 
 # `from_csv` ends a record at U+FFFF, so that character passes through it escaped by U+FFFE.
-_ESCAPES = {"￾": "￾0", "￿": "￾1"}
+_ESCAPES = {"\ufffe": "\ufffe0", "\uffff": "\ufffe1"}
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

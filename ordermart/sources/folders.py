@@ -1,7 +1,8 @@
 """Small file operations on any storage that Spark can reach, through Hadoop's file system interface."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -39,9 +40,15 @@ class Folder:
             write(pending.toString())
             self._publish(pending, name)
 
-    def remove(self) -> None:
-        """Delete the folder and its content. This is only for scratch folders of the running job."""
-        self._files.delete(self._root, True)
+    @contextmanager
+    def temporary_subfolder(self, label: str) -> Iterator[str]:
+        """The name of a subfolder that is made for the block, and deleted with its content after it."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        self.make_subfolder(name)
+        try:
+            yield name
+        finally:
+            self._files.delete(self._child(name), True)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

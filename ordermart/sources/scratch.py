@@ -17,7 +17,7 @@ Store = Callable[[DataFrame], DataFrame]
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a folder that no other run uses."""
-    return f"{_shared_root(spark).rstrip('/')}/ordermart/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -27,12 +27,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """A new scratch folder that is removed, with all that was written to it, when the block ends."""
-    folder = scratch_folder(spark, label)
-    try:
-        yield folder
-    finally:
-        Folder(spark, folder).remove()
+    """A new scratch path that is removed, with all that was written to it, when the block ends."""
+    root = _scratch_root(spark)
+    with Folder(spark, root).temporary_subfolder(label) as name:
+        yield f"{root}/{name}/work"
 
 
 @contextmanager
@@ -42,13 +40,11 @@ def working_tables(spark: SparkSession, label: str) -> Iterator[Store]:
         yield lambda rows: write_parquet(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
-def _shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    if not is_local(spark):
+def _scratch_root(spark: SparkSession) -> str:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    return _local_root()
+    return f"{(shared or _local_root()).rstrip('/')}/ordermart"
 
 
 @cache

@@ -7,12 +7,14 @@ from ordermart.functions import money
 from ordermart.model.star import item_total, order_keys
 from ordermart.operators.joins import lookup, mark_found, rows_matching
 from ordermart.operators.reshape import union_all
-from ordermart.sources.scratch import materialize
+from ordermart.sources.parquet_files import write_parquet
 from ordermart.sources.tables import ORDER_ITEMS
+from ordermart.sources.versioned_folder import VersionedFolder
 from ordermart.streaming.distinct import first_occurrences
 from ordermart.streaming.job import StreamJob
 
-_KEYS = ("order_date_key", "product_category_english")
+_CATEGORY = "product_category_english"
+_KEYS = ("order_date_key", _CATEGORY)
 
 
 def keep_daily_revenue(
@@ -26,8 +28,9 @@ def keep_daily_revenue(
     unknown orders are kept for `unmatched_lines`.
     """
     job = StreamJob(items.sparkSession, folder, _KEYS, interval)
-    dates = materialize(order_keys(clean_orders).drop("customer_id"), "order-dates")
-    categories = materialize(dim_products.select("product_id", "product_category_english"), "product-categories")
+    with VersionedFolder(items.sparkSession, f"{folder}/lookups").draft() as lookups:
+        dates = write_parquet(order_keys(clean_orders).drop("customer_id"), f"{lookups}/dates")
+        categories = write_parquet(dim_products.select("product_id", _CATEGORY), f"{lookups}/categories")
 
     def place(batch: DataFrame) -> DataFrame:
         return _placed(batch, rows_matching(dates, batch, "order_id"), rows_matching(categories, batch, "product_id"))
