@@ -19,7 +19,6 @@ from ordermart.llm.arrays import as_lists, from_lists, pack_rows, padded, scramb
 from ordermart.llm.documents import id_and_text
 from ordermart.llm.perceptron import Adam, Perceptron
 from ordermart.llm.words import LETTER_OR_DIGIT, NOT_SPACE, Words, split_words
-from ordermart.operators.joins import lookup
 from ordermart.sources.scratch import materialize, working_tables
 
 _VECTOR_BLOCKS = 256
@@ -192,9 +191,12 @@ def _training_sample(
 ) -> tuple[np.ndarray, np.ndarray]:
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     usable = usable.groupBy("doc_id").agg(F.min("label").cast("long").alias("label"))
-    labelled = lookup(features, usable, "doc_id", "inner").groupBy("doc_id", "label")
-    examples = labelled.agg(F.min("features").alias("features"), F.xxhash64("doc_id").alias("draw"))
-    sample = examples.orderBy("draw").limit(settings.max_training_rows).toArrow()
+    drawn = usable.join(features.select("doc_id").distinct(), "doc_id").withColumn("draw", F.xxhash64("doc_id") / 2.0**64)
+    # Draws are uniform from -0.5 to 0.5. Those that are far too high for the sample never reach the one last task.
+    share = 2 * (settings.max_training_rows + 100) / max(drawn.count(), 1)
+    chosen = drawn.where(F.col("draw") < share - 0.5).orderBy("draw", "doc_id").limit(settings.max_training_rows)
+    examples = features.join(F.broadcast(chosen), "doc_id").groupBy(*chosen.columns)
+    sample = examples.agg(F.min("features").alias("features")).orderBy("draw", "doc_id").toArrow()
     return _matrix(sample["features"], settings), sample["label"].to_numpy()
 
 
