@@ -11,6 +11,7 @@ import gzip
 import hashlib
 import io
 import json
+import re
 import uuid
 import zipfile
 import zlib
@@ -235,8 +236,8 @@ def _open(path: str) -> pa.NativeFile:
 
 
 def _file_system(path: str) -> tuple[FileSystem, str]:
-    """Hadoop writes a path with a scheme but without escapes, which Arrow expects of a URI."""
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, "/:@"))
+    """Unlike Hadoop, Arrow expects a path with a scheme to be escaped, and knows S3 under one scheme only."""
+    return FileSystem.from_uri(path if path.startswith("/") else quote(re.sub("^s3a:", "s3:", path), "/:@"))
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

@@ -45,7 +45,7 @@ def odd_rows() -> Rows:
         "",
         " \t\r\n\x0b\x0c",
         "One",
-        "İSTANBUL ÉCOLE Straße \U0001f44d\U0001f44d a b c d e\x00f g\x1fh i\x85j",
+        "İSTANBUL ÉCOLE Straße \U0001f44d\U0001f44d a\u00a0b c\u2028d e\x00f g\x1fh i\x85j",
         "same " * 3_000,
         "x" * 20_000,
         prose(-1, 30_000),

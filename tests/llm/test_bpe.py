@@ -58,7 +58,7 @@ def test_documents_encode_as_in_tiktoken_and_decode_to_their_bytes(spark, tokeni
 
 
 def test_any_mix_of_characters_encodes_as_in_tiktoken(tokenizer, library):
-    chance, characters = random.Random(1), "aab ee'st\n\t\r 01²½é́ß中\U0001f44d\x00\x1c\x85\xa0 ﻿.!"
+    chance, characters = random.Random(1), "aab ee'st\n\t\r 01²½é\u0301ß中\U0001f44d\x00\x1c\x85\xa0\u2003\ufeff.!"
     texts = ["".join(chance.choices(characters, k=chance.randrange(60))) for _ in range(3_000)]
     assert tokenizer.encode(texts).to_pylist() == [library.encode_ordinary(text) for text in texts]
 

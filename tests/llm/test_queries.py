@@ -1,7 +1,9 @@
 """The report queries and the whole pipeline on the sample tables."""
 
 import hashlib
+import re
 import zlib
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -83,3 +85,8 @@ def test_the_pipeline_on_no_documents(spark, tmp_path):
     corpus(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": ["item"]}), tmp_path / "benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_example_in_the_guide_runs(spark, sample_dir, tmp_path):
+    (code,) = re.findall(r"```python\n(.*?)```", Path(queries.__file__).with_name("README.md").read_text(), re.DOTALL)
+    exec(code.replace('"tables/', f'"{sample_dir}/').replace('"out/', f'"{tmp_path}/'), {})
