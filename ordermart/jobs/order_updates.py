@@ -70,7 +70,8 @@ class OrderStore:
         """An update that is offered again keeps the outcome it got first."""
         refused = refused.select(*ORDER_UPDATES.raw_schema.names, "outcome")
         if self.quarantine.exists():
-            refused = refused.join(rows_matching(self.quarantine.read(), refused, "update_id"), "update_id", "left_anti")
+            known = rows_matching(self.quarantine.read(), refused, "update_id")
+            refused = refused.join(known, "update_id", "left_anti")
         self.quarantine.upsert(refused)
 
 

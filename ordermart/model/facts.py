@@ -89,8 +89,8 @@ def orders_with_totals(star: StarSchema, facts: Collection[str], columns: Iterab
         rows = rows.join(lines, F.col("order_id") == F.col("line_order_id"), "left")
     if PAYMENTS in facts:
         payments = star.clean[ORDER_PAYMENTS].groupBy(F.col("order_id").alias("_paid"))
-        payments = payments.agg(money.total("payment_value").alias("payment_value"), F.count("*").alias(PAYMENTS_IN_ROW))
-        rows = rows.join(payments, F.col("order_id") == F.col("_paid"), "full")
+        paid = payments.agg(money.total("payment_value").alias("payment_value"), F.count("*").alias(PAYMENTS_IN_ROW))
+        rows = rows.join(paid, F.col("order_id") == F.col("_paid"), "full")
     return apply_filters(_attach_related(star, rows, wanted), filters)
 
 

@@ -41,6 +41,11 @@ class Aggregate:
         """The aggregates that must be computed for this measure."""
         return [self]
 
+    @property
+    def is_additive(self) -> bool:
+        """Whether its results for any separate sets of rows add up to that for all of them."""
+        return self.function in (money.total, F.sum, _count)
+
     def column(self, results: Mapping["Aggregate", Column]) -> Column:
         """The measure's value, given the result of each aggregate."""
         return results[self]
@@ -53,7 +58,7 @@ class Aggregate:
 
     def over(self, dates: Dates) -> "Aggregate":
         """The same measure over other days. Only sums and row counts can run from year start."""
-        if dates.accumulates and self.function not in (money.total, F.sum, _count):
+        if dates.accumulates and not self.is_additive:
             raise ValueError("Only additive measures can be accumulated over the year.")
         return replace(self, dates=dates)
 

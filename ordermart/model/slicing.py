@@ -154,7 +154,7 @@ class _Slice:
         """The rows of a pass under the slicers that all its terms share, and which rows count for each term."""
         facts = {term.aggregate.fact for term in terms}
         columns = {column for term in terms for column in term.columns}
-        shared = {name: slicer for name, slicer in self._filters.items() if all(name in term.filtered for term in terms)}
+        shared = {name: self._filters[name] for name in self._filters if all(name in term.filtered for term in terms)}
         counts = {
             term: selected_by({name: self._filters[name] for name in term.filtered if name not in shared})
             for term in terms
@@ -185,13 +185,17 @@ class _Slice:
         return rows.select([as_rows(copies)] if len(copies) > 1 else named(*copies)).where("_counts")
 
     def _aggregate(self, values: DataFrame, terms: Sequence[_Term], keys: Sequence[str]) -> DataFrame:
+        results = {term.alias: term.aggregate.function(F.col(term.alias)) for term in terms}
+        if all(term.on_timeline and term.aggregate.is_additive and set(term.by) <= _FEW_VALUED for term in terms):
+            # Few sums per day are then repeated for the periods, instead of all rows.
+            values = values.groupBy("date_key", *(key for key in keys if key != PERIOD_END)).agg(*named(results))
+            results = {term.alias: term.aggregate.added_up(term.alias) for term in terms}
         if dated := [term for term in terms if term.on_timeline]:
             exempt = F.col("_off_timeline") if len(dated) < len(terms) else None
             values = self._timeline.assign(values, {term.aggregate.dates for term in dated}, exempt).withColumns(
                 {term.alias: F.when(F.col(term.aggregate.dates.value), F.col(term.alias)) for term in dated}
             )
         keys = [key for key in keys if key in values.columns]
-        results = {term.alias: term.aggregate.function(F.col(term.alias)) for term in terms}
         if personal := {term.alias: F.count(term.alias) for term in terms if term.aggregate.per_person}:
             values = values.groupBy(*keys, "_person").agg(*named(results | personal))
             results |= {term.alias: term.aggregate.added_up(term.alias) for term in terms if term.alias not in personal}

@@ -61,7 +61,7 @@ def test_queries_run_on_ingested_exports(exports, shown, tmp_path):
     assert shown("query", "date_order_violations", str(tmp_path)) == [["1", "2"]]
 
 
-def test_exports_may_have_their_own_names_and_orders_outside_the_calendar_are_reported(exports, shown, tmp_path, caplog):
+def test_own_file_names_and_the_warning_of_orders_outside_the_calendar(exports, shown, tmp_path, caplog):
     renamed = shutil.copytree(exports, tmp_path / "exports", ignore=shutil.ignore_patterns("raw_sellers.csv"))
     (renamed / "shops.txt").write_text("seller_id,seller_zip_code_prefix,seller_city,seller_state\r\ns1,1,x,NO\r\n")
     source = (str(renamed), "--file", "sellers=shops.txt")

@@ -61,7 +61,7 @@ def test_csv_from_other_tools(spark, tmp_path):
 
 
 @pytest.mark.parametrize("split_bytes", [700, 1_000_000])
-@pytest.mark.parametrize("cities", [AWKWARD_TEXTS + ("\n\n", "a\r\n" * 900), ('a, "b"', "a\rb")], ids=["breaks", "plain"])
+@pytest.mark.parametrize("cities", [(*AWKWARD_TEXTS, "\n\n", "a\r\n" * 900), ('a, "b"', "a\rb")], ids=["LF", "no LF"])
 @pytest.mark.parametrize("ends", [["\n"], ["\r\n"], ["\n", "\r\n", "\r\n"]], ids=["LF", "CRLF", "mixed"])
 def test_one_csv_file_gives_the_same_rows_at_any_split_size(spark, tmp_path, configure, split_bytes, cities, ends):
     configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})

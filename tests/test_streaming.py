@@ -13,7 +13,6 @@ from ordermart.sources.folders import Folder
 from ordermart.sources.tables import (
     CATEGORY_TRANSLATION,
     CORE_TABLES,
-    ORDER_ITEMS,
     ORDER_REVIEWS,
     ORDER_UPDATES,
     ORDERS,
