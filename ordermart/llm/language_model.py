@@ -184,7 +184,8 @@ def _vocabulary(counts: DataFrame, settings: ModelSettings) -> Vocabulary:
     classes[predicted] = settings.endings + np.arange(len(predicted))
     np.subtract.at(by_ending, endings[predicted], frequencies[predicted])
     class_of_symbol = np.concatenate([[0], np.arange(settings.endings), classes[commonest]])
-    return Vocabulary(hashes, frequencies, symbols, class_of_symbol, np.concatenate([by_ending, frequencies[predicted]]))
+    class_counts = np.concatenate([by_ending, frequencies[predicted]])
+    return Vocabulary(hashes, frequencies, symbols, class_of_symbol, class_counts)
 
 
 def _encode(documents: DataFrame, vocabulary: Vocabulary, settings: ModelSettings) -> DataFrame:

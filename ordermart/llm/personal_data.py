@@ -223,7 +223,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
     def widen(partial: Column, level: Column) -> Column:
         distance = F.pow(2, level).cast("int")
-        return F.transform(partial, lambda value, at: combine(value, F.coalesce(F.get(partial, at - distance), F.lit(0))))
+        return F.transform(partial, lambda value, at: combine(value, F.zeroifnull(F.get(partial, at - distance))))
 
     return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values)).cast("int")), values, widen)
 

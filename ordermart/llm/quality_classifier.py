@@ -191,7 +191,8 @@ def _training_sample(
 ) -> tuple[np.ndarray, np.ndarray]:
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     usable = usable.groupBy("doc_id").agg(F.min("label").cast("long").alias("label"))
-    drawn = usable.join(features.select("doc_id").distinct(), "doc_id").withColumn("draw", F.xxhash64("doc_id") / 2.0**64)
+    labelled = usable.join(features.select("doc_id").distinct(), "doc_id")
+    drawn = labelled.withColumn("draw", F.xxhash64("doc_id") / 2.0**64)
     # Draws are uniform from -0.5 to 0.5. Those that are far too high for the sample never reach the one last task.
     share = 2 * (settings.max_training_rows + 100) / max(drawn.count(), 1)
     chosen = drawn.where(F.col("draw") < share - 0.5).orderBy("draw", "doc_id").limit(settings.max_training_rows)

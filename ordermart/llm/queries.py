@@ -46,8 +46,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a ten-word quotation of the benchmark, and from which items."""
     overlap = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    n_items = F.size("item_ids").cast("long").alias("n_items")
-    return overlap.select("doc_id", "n_words", "n_hit", n_items, F.sha2(items, 256).alias("items_sha256"), "contaminated")
+    n_items, digest = F.size("item_ids").cast("long").alias("n_items"), F.sha2(items, 256).alias("items_sha256")
+    return overlap.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

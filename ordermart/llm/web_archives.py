@@ -37,6 +37,7 @@ RECORDS_PER_PACKAGE = 100_000
 SPLIT_BYTES = 4 * 1024**2
 
 _ROWS_AT_ONCE = 256
+_ARCHIVE, _INDEX = "data.warc.gz", "indexes/index.cdxj"
 _PAGE_ID_FIELD = "Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
@@ -82,9 +83,8 @@ def write_archives(
             yield pa.record_batch({"path": [path], "records": [count]})
 
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    hashed = pages.select(
-        F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"), F.sha1(payload).alias("sha")
-    )
+    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
+    hashed = rows.withColumn("sha", F.sha1("payload"))
     with working_tables(pages.sparkSession, "web-archives") as store:
         payloads = hashed.where(F.length("payload") >= min_revisit_bytes).groupBy("sha")
         payloads = payloads.agg(F.min("page_id").alias("original_id"), F.count("*").alias("pages"))
@@ -138,18 +138,18 @@ def _write_package(path: str, pages: Iterable[dict], date: str) -> int:
     files, location = _file_system(path)
     index, checksum, offset = [], hashlib.sha256(), 0
     with files.open_output_stream(location, buffer_size=1024**2) as file, zipfile.ZipFile(file, "w") as package:
-        with package.open("archive/data.warc.gz", "w", force_zip64=True) as archive:
+        with package.open(f"archive/{_ARCHIVE}", "w", force_zip64=True) as archive:
             for page in pages:
                 fields, block = _page_record(page, date)
                 record = warc_records.format_record(fields, block)
-                entry = {"digest": fields["WARC-Payload-Digest"], "filename": "data.warc.gz"}
+                entry = {"digest": fields["WARC-Payload-Digest"], "filename": _ARCHIVE}
                 entry |= {"offset": offset, "length": len(record)}
                 index.append(warc_records.format_index_line(fields["WARC-Target-URI"], date, entry))
                 checksum.update(record)
                 offset += archive.write(record)
         lines = "".join(sorted(index)).encode()
-        package.writestr("indexes/index.cdxj", lines)
-        members = [("archive/data.warc.gz", checksum, offset), ("indexes/index.cdxj", hashlib.sha256(lines), len(lines))]
+        package.writestr(_INDEX, lines)
+        members = [(f"archive/{_ARCHIVE}", checksum, offset), (_INDEX, hashlib.sha256(lines), len(lines))]
         resources = [
             {"name": name.rpartition("/")[2], "path": name, "hash": f"sha256:{digest.hexdigest()}", "bytes": size}
             for name, digest, size in members

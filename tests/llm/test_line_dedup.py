@@ -40,12 +40,13 @@ def test_suffixes_are_sorted_and_their_longest_earlier_repeats_found(spark):
     rows = [(position, suffix[0], first[suffix[0]]) for position, suffix in suffixes.items()]
 
     def longest_repeat(position):
-        shared = {other: len(commonprefix([suffixes[position], suffixes[other]])) for other in suffixes if other < position}
+        shared = {at: len(commonprefix([suffixes[position], other])) for at, other in suffixes.items() if at < position}
         return position, max(shared, key=shared.get), max(shared.values())
 
     with working_tables(spark, "test") as store:
         array = SuffixArray.build(frame(spark, "position long, symbol long, first long", rows), store)
-        assert [suffixes[row.position] for row in array.suffixes().orderBy("ranks").collect()] == sorted(suffixes.values())
+        in_order = array.suffixes().orderBy("ranks").collect()
+        assert [suffixes[row.position] for row in in_order] == sorted(suffixes.values())
         expected = [longest_repeat(position) for position in suffixes if position not in first.values()]
         assert_same_rows(array.longest_repeats().select("position", "source", "length").collect(), expected)
 
@@ -67,7 +68,8 @@ def test_deleted_runs_match_all_pairs(spark, min_lines, min_chars):
 
 def test_emptied_documents_go_and_the_other_columns_follow(spark):
     passage, own = prose(1), prose(2)
-    rows = [(1, f"{passage}\nEnd"), (2, f"{passage}\nEnd\n{own}\nEnd"), (3, f" \n{passage}"), (4, None), (5, ""), (6, "")]
+    rows = [(1, f"{passage}\nEnd"), (2, f"{passage}\nEnd\n{own}\nEnd"), (3, f" \n{passage}")]
+    rows += [(4, None), (5, ""), (6, "")]
     documents = corpus(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     kept = drop_repeated_lines(documents)
     assert kept.dtypes == documents.dtypes

@@ -40,7 +40,7 @@ def test_groups_match_all_pairs_across_many_small_tiles(spark, configure, monkey
     for seed in range(25):
         chain.append(edited(chain[-1], 3, seed))
     cloud = [edited(prose(2, 120), chance.randrange(1, 6), seed) for seed in range(120)]
-    pairs = [text for seed in range(10, 60) for text in (prose(seed, 100), edited(prose(seed, 100), 2 + seed % 3, seed))]
+    pairs = [edited(prose(seed, 100), changes, seed) for seed in range(10, 60) for changes in (0, 2 + seed % 3)]
     boilerplate = [f"{prose(3, 60)} {prose(seed, seed % 20)}" for seed in range(100, 160)]
     at_the_threshold = [prose(4, 103), prose(4, 83), prose(5, 103), prose(5, 82), "ONE", "one\n", "a b", "a b a"]
     texts = chain + cloud + pairs + boilerplate + at_the_threshold + [prose(6)] * 150

@@ -45,7 +45,8 @@ def test_held_out_documents_are_told_apart_in_any_partitioning(spark):
 
 
 def test_words_with_the_same_neighbours_get_the_same_vector_and_documents_their_moments(spark):
-    texts = id_and_text(corpus(spark, enumerate(["the cat sat", "The dog sat", "one fish swam!", "alone", "the " * 5_000])))
+    rows = enumerate(["the cat sat", "The dog sat", "one fish swam!", "alone", "the " * 5_000])
+    texts = id_and_text(corpus(spark, rows))
     vectors = word_vectors(texts, SMALL)
     cat, dog, fish, alone = (vectors[bucket(word)] for word in ("cat", "dog", "fish", "alone"))
     assert cat @ dog == pytest.approx(1) and abs(cat @ fish) < 0.5 and not alone.any()

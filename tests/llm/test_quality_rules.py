@@ -54,8 +54,8 @@ def test_expectation_maximisation_recovers_accuracies_without_labels():
     chance, accuracies, coverage = random.Random(3), (0.95, 0.85, 0.7, 0.6, 0.9), (0.9, 0.5, 1.0, 0.7, 0.3)
 
     def votes(truth):
-        cast = zip(accuracies, coverage)
-        return tuple((chance.random() < often) * (truth if chance.random() < right else -truth) for right, often in cast)
+        opinions = (truth if chance.random() < accuracy else -truth for accuracy in accuracies)
+        return tuple(opinion * (chance.random() < often) for opinion, often in zip(opinions, coverage))
 
     model = LabelModel.fit(Counter(votes(1 if chance.random() < 0.65 else -1) for _ in range(50_000)), 5)
     assert (model.good_share, *model.accuracies) == pytest.approx((0.65, *accuracies), abs=0.015)
