@@ -2,7 +2,7 @@
 
 Documents are laid end to end in the order of their groups, and a shard may only end where a group does.
 A capacity is feasible if filling one shard after the other as far as it allows uses up the corpus, and
-binary search finds the smallest such capacity.
+binary search finds the smallest such capacity. Where that leaves a choice, the cuts even out the shards.
 
 The group ends stay in Spark. The search sees stretches of them, each known by its first and last end,
 and assumes it may cut anywhere inside a stretch, which can only lower the capacity. Stretches in which
@@ -10,8 +10,10 @@ it does cut are then fetched in finer detail, until every cut is a real group en
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import accumulate, pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +35,30 @@ class _Stretch(NamedTuple):
     bits: int
 
 
+class _GroupEnds:
+    """What is known of the `end` of every group. Any point inside a stretch is taken to be one."""
+
+    def __init__(self, ends: DataFrame, total: int) -> None:
+        self._ends = ends
+        self._stretches = sorted({_Stretch(0, 0, 0)} | _in_detail(ends, {_Stretch(1, total, total.bit_length())}))
+
+    def at_most(self, limit: int) -> int:
+        return min(limit, self._from(limit).last)
+
+    def at_least(self, limit: int) -> int:
+        return max(limit, self._stretches[bisect_left(self._stretches, limit, key=attrgetter("last"))].first)
+
+    def confirm(self, points: Sequence[int]) -> bool:
+        """Whether all `points` are known group ends. If not, more is fetched of the stretches around them."""
+        vague = {self._from(point) for point in points if self._from(point).first < point < self._from(point).last}
+        if vague:
+            self._stretches = sorted(set(self._stretches) - vague | _in_detail(self._ends, vague))
+        return not vague
+
+    def _from(self, point: int) -> _Stretch:
+        return self._stretches[bisect_right(self._stretches, point, key=attrgetter("first")) - 1]
+
+
 def assign_shards(
     documents: DataFrame, shards: int, group: Column | None = None, size: Column | None = None
 ) -> DataFrame:
@@ -41,8 +67,8 @@ def assign_shards(
     Rows with the same `group`, null included, share a shard, and rows are ordered by group and then by
     id. By default the group is a digest of the text, which keeps copies together and shuffles the rest,
     and `size` is the text's UTF-8 bytes plus one for a separator. A size that is null or below 1 counts
-    as 1, and a null text as empty. Rows with null or repeated ids each get a slot. The last shards stay
-    empty if the best capacity needs fewer, as it does when one group outweighs a fair share by far.
+    as 1, and a null text as empty. Rows with null or repeated ids each get a slot. The last shards are
+    empty only if there are fewer groups than shards.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -66,23 +92,25 @@ def assign_shards(
 
 def minimax_cuts(ends: DataFrame, total: int, shards: int) -> list[int]:
     """Where each shard ends at the smallest feasible capacity, given the `end` of every group up to `total`."""
-    stretches = [_Stretch(0, 0, 0), _Stretch(1, total, total.bit_length())]
+    known = _GroupEnds(ends, total)
+
+    def is_feasible(capacity: int) -> bool:
+        return reduce(lambda end, _: known.at_most(end + capacity), range(shards), 0) == total
 
-    def fill(capacity: int) -> list[tuple[int, _Stretch]]:
-        cuts, end = [], 0
-        for _ in range(shards):
-            stretch = stretches[bisect_right(stretches, end + capacity, key=lambda known: known.first) - 1]
-            end = min(end + capacity, stretch.last)
-            cuts.append((end, stretch))
-        return cuts
+    def backwards(step: Callable[[int], int]) -> list[int]:
+        return list(accumulate(range(shards - 1), lambda end, _: step(end), initial=total))[::-1]
 
-    vague = {stretches[-1]}
     while True:
-        stretches = sorted(set(stretches) - vague | _in_detail(ends, vague))
-        cuts = fill(bisect_left(range(total), True, key=lambda capacity: fill(capacity)[-1][0] == total))
-        vague = {stretch for end, stretch in cuts if stretch.first < end < stretch.last}
-        if not vague:
-            return [end for end, _ in cuts]
+        capacity = bisect_left(range(total), True, key=is_feasible)
+        # A cut must leave no more than the later shards can hold, and a group for each of them.
+        earliest = backwards(lambda end: known.at_least(end - capacity))
+        latest = backwards(lambda end: known.at_most(max(end - 1, 0)))
+        cuts = [0]
+        for left, low, high in zip(range(shards, 0, -1), earliest, latest, strict=True):
+            fair = known.at_least(cuts[-1] + (total - cuts[-1] + left - 1) // left)
+            cuts.append(min(max(fair, low), high, known.at_most(cuts[-1] + capacity)))
+        if known.confirm([*cuts, *latest]):
+            return sorted(cut or total for cut in cuts[1:])
 
 
 def _in_detail(ends: DataFrame, stretches: set[_Stretch]) -> set[_Stretch]:
@@ -116,12 +144,12 @@ def _end_to_end(rows: DataFrame, store: Store) -> tuple[DataFrame, int]:
 
 
 def _place(laid_out: DataFrame, cuts: Sequence[int]) -> DataFrame:
-    """Add the `shard`. Two shards in a row exceed the capacity, so at most two end within any one capacity."""
-    capacity = max(1, *(end - start for start, end in pairwise([0, *cuts])))
-    ended_before = _longs([bisect_left(cuts, start) for start in range(0, cuts[-1] + 1, capacity)])
-    earliest = ended_before[F.expr(f"`end` div {capacity}").cast("int")].cast("int")
-    passed = F.filter(F.slice(_longs(cuts), earliest + 1, 2), lambda cut: cut < F.col("end"))
-    return laid_out.withColumn("shard", earliest + F.size(passed))
+    """Add the `shard`. A row is compared only with the cuts in its own equal part of the corpus."""
+    width = cuts[-1] // len(cuts) + 1
+    cuts_before = _longs([bisect_left(cuts, part * width) for part in range(len(cuts) + 1)]).cast("array<int>")
+    part = F.expr(f"`end` div {width}").cast("int")
+    nearby = F.slice(_longs(cuts), cuts_before[part] + 1, cuts_before[part + 1] - cuts_before[part])
+    return laid_out.withColumn("shard", cuts_before[part] + F.size(F.filter(nearby, lambda cut: cut < F.col("end"))))
 
 
 def _longs(values: Sequence[int]) -> Column:

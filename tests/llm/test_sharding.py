@@ -42,7 +42,7 @@ def test_the_largest_shard_is_as_small_as_possible(spark, monkeypatch, shards, d
     assert max(loads.values()) == best_capacity([len("".join(texts[n : n + 3])) + 3 for n in range(0, 360, 3)], shards)
     assert [row.doc_id for row in rows] == list(range(360))
     assert len({(row.doc_id // 3, row.shard) for row in rows}) == 120
-    assert set(loads) <= set(range(shards))
+    assert set(loads) == set(range(min(shards, 120)))
 
 
 def test_every_odd_row_gets_a_slot_and_equal_texts_stay_together(spark, configure):
