@@ -23,15 +23,16 @@ from ordermart.llm.documents import text_or_empty
 from ordermart.operators.reshape import union_all
 from ordermart.sources.scratch import Store, materialize, working_tables
 
-# A stretch is fetched as at most 2 ** DETAIL_BITS finer ones, so a pass returns that many rows per shard.
+# A stretch is fetched as at most 2 ** DETAIL_BITS finer ones, so a pass returns some hundred rows per shard.
 DETAIL_BITS = 8
 
 
 class _Stretch(NamedTuple):
-    """The group ends that agree in all but their lowest `bits` bits."""
+    """The so many group `ends` that agree in all but their lowest `bits` bits."""
 
     first: int
     last: int
+    ends: int
     bits: int
 
 
@@ -40,23 +41,31 @@ class _GroupEnds:
 
     def __init__(self, ends: DataFrame, total: int) -> None:
         self._ends = ends
-        self._stretches = sorted({_Stretch(0, 0, 0)} | _in_detail(ends, {_Stretch(1, total, total.bit_length())}))
+        start, everything = _Stretch(0, 0, 1, 0), _Stretch(1, total, total, total.bit_length())
+        self._stretches = sorted({start} | _in_detail(ends, {everything}))
 
     def at_most(self, limit: int) -> int:
-        return min(limit, self._from(limit).last)
+        return min(limit, self._stretches[self._number(limit)].last)
 
     def at_least(self, limit: int) -> int:
         return max(limit, self._stretches[bisect_left(self._stretches, limit, key=attrgetter("last"))].first)
 
     def confirm(self, points: Sequence[int]) -> bool:
         """Whether all `points` are known group ends. If not, more is fetched of the stretches around them."""
-        vague = {self._from(point) for point in points if self._from(point).first < point < self._from(point).last}
+        vague = set()
+        for point in points:
+            number = self._number(point)
+            own = self._stretches[number]
+            if own.first < point < own.last:
+                # Settling one cut shifts the later ones a little, so short stretches bring their neighbours.
+                reach = 2**DETAIL_BITS // own.ends
+                vague.update(self._stretches[max(number - reach, 1) : number + reach + 1])
         if vague:
             self._stretches = sorted(set(self._stretches) - vague | _in_detail(self._ends, vague))
         return not vague
 
-    def _from(self, point: int) -> _Stretch:
-        return self._stretches[bisect_right(self._stretches, point, key=attrgetter("first")) - 1]
+    def _number(self, point: int) -> int:
+        return bisect_right(self._stretches, point, key=attrgetter("first")) - 1
 
 
 def assign_shards(
@@ -118,7 +127,7 @@ def _in_detail(ends: DataFrame, stretches: set[_Stretch]) -> set[_Stretch]:
         prefixes = [stretch.last >> bits for stretch in stretches if stretch.bits == bits]
         finer = max(bits - DETAIL_BITS, 0)
         parts = ends.where(F.shiftright("end", bits).isin(prefixes)).groupBy(F.shiftright("end", finer).alias("part"))
-        return parts.agg(F.min("end"), F.max("end"), F.lit(finer).alias("bits")).drop("part")
+        return parts.agg(F.min("end"), F.max("end"), F.count("*"), F.lit(finer).alias("bits")).drop("part")
 
     return {_Stretch(*row) for row in union_all(map(split, {stretch.bits for stretch in stretches})).collect()}
 
