@@ -19,8 +19,8 @@ def is_before(timestamp: str, day: date) -> Column:
 
 
 def damped(value: Column) -> Column:
-    """A signed logarithm, which keeps the order of all values but lets no misdated order sway a fit. Null is 0."""
-    return F.zeroifnull(F.signum(value) * F.log1p(F.abs(value)))
+    """A signed logarithm, which keeps the order of all values but lets no misdated order sway a fit."""
+    return F.signum(value) * F.log1p(F.abs(value))
 
 
 def undamped(value: Column) -> Column:

@@ -77,6 +77,6 @@ def _features() -> dict[str, Column]:
     return {
         "state_slot": F.pmod(F.xxhash64("customer_state"), F.lit(_STATE_SLOTS)).cast("double"),
         "purchase_weekday": F.weekday("order_purchase_timestamp").cast("double"),
-        "log_promised_days": damped(F.when(promised > 0, promised)),
+        "log_promised_days": damped(F.when(promised > 0, promised).otherwise(0)),
         "no_promise": (~(promised > 0).eqNullSafe(True)).cast("double"),
     }

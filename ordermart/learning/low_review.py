@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,7 @@ from ordermart.sources.scratch import materialize
 
 HIGHEST_LOW_SCORE = 2
 
-# Damped times are rounded to steps of one percent.
-_FEATURE_DECIMALS = 2
+_TIMES = ("days_waited", "days_late")
 
 
 def split(fact_orders: DataFrame, hold_out_from: date = HOLD_OUT_FROM) -> tuple[DataFrame, DataFrame]:
@@ -31,9 +30,9 @@ def split(fact_orders: DataFrame, hold_out_from: date = HOLD_OUT_FROM) -> tuple[
 def train(labelled_orders: DataFrame) -> PipelineModel:
     """Fit the model on orders that have a `low_review` label.
 
-    Orders with the same label and the same features become one weighted example. So the orders are read
-    once, and the solver iterates over some thousands of rows however many there are. Without orders of
-    both labels, the model gives their smoothed share.
+    Orders with the same label and the same features, to the day, become one weighted example. So the
+    orders are read once, and the solver iterates over a few thousand rows however many there are. Without
+    orders of both labels, the model gives their smoothed share.
     """
     features = _features()
     orders = labelled_orders.select(F.col("low_review").cast("double").alias("label"), *named(features))
@@ -42,8 +41,13 @@ def train(labelled_orders: DataFrame) -> PipelineModel:
     by_label = dict(examples.groupBy("label").sum("count").collect())
     if len(by_label) < 2:
         return constant_model((by_label.get(1.0, 0) + 1) / (sum(by_label.values()) + 2))
+    # A missing time counts as a typical one. As zero, it would dwarf the differences between real times.
+    means = examples.agg(*(F.zeroifnull(F.round(F.avg(name), 3)) for name in _TIMES)).first()
+    filled = ", ".join(f"coalesce({name}, {mean}D) AS {name}_filled" for name, mean in zip(_TIMES, means, strict=True))
+    inputs = [f"{name}_filled" if name in _TIMES else name for name in features]
     stages = [
-        VectorAssembler(inputCols=list(features), outputCol="features"),
+        SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
+        VectorAssembler(inputCols=inputs, outputCol="features"),
         LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(examples)
@@ -61,8 +65,8 @@ def _features() -> dict[str, Column]:
     waited = seconds_between("order_purchase_timestamp", delivered) / SECONDS_PER_DAY
     late = seconds_between("order_estimated_delivery_date", delivered) / SECONDS_PER_DAY
     return {
-        "days_waited": F.round(damped(waited), _FEATURE_DECIMALS),
-        "days_late": F.round(damped(F.when(late > 0, late)), _FEATURE_DECIMALS),
+        "days_waited": damped(F.rint(waited)),
+        "days_late": damped(F.when(late <= 0, 0).otherwise(F.rint(late))),
         "came_late": (late > 0).eqNullSafe(True).cast("double"),
         "no_delivery_time": F.isnull(delivered).cast("double"),
         "delivered_without_time": F.col("delivery_date_missing_flag").cast("double"),
