@@ -32,7 +32,7 @@ from ordermart.model.star import (
     order_keys,
     order_lines,
 )
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import inner_lookup, lookup
 from ordermart.operators.reshape import computed_once
 from ordermart.sources.tables import ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS, ORDERS
 
@@ -58,20 +58,6 @@ def fact_rows(star: StarSchema, fact: str, columns: Iterable[str], filters: Filt
     return apply_filters(_attach_related(star, _open(star, fact, wanted), wanted), filters)
 
 
-def order_totals_by(star: StarSchema, column: str, filters: Filters | None = None) -> DataFrame:
-    """The `item_total` per order and value of `column`. It and the filters must be of lines or products."""
-
-    def added_up(lines: DataFrame) -> DataFrame:
-        return lines.groupBy("line_order_id", column).agg(money.total("item_total").alias("item_total"))
-
-    filters = filters or {}
-    if star.clean is None:
-        return added_up(fact_rows(star, FACT_ORDER_ITEMS, [column], filters))
-    lines = _with_aliases(order_lines(star.clean[ORDER_ITEMS]), FACT_ORDER_ITEMS)
-    totals = added_up(apply_filters(_attach_related(star, lines, {column, *filters}), filters))
-    return totals.join(star.clean[ORDERS].select(F.col("order_id").alias("line_order_id")), "line_order_id")
-
-
 def adds_up_by_order(star: StarSchema, columns: Iterable[str]) -> bool:
     """Whether `orders_with_totals` can stand in for lines or payments of which these columns are asked."""
     return star.clean is not None and all(reaches(column, FACT_ORDERS) for column in columns)
@@ -146,7 +132,7 @@ def _assemble_lines(star: StarSchema, wanted: set[str]) -> DataFrame:
         return _with_aliases(line_totals(lines), FACT_ORDER_ITEMS).join(orders, "line_order_id")
     product_columns = {column for column in wanted if table_of(column) == DIM_PRODUCTS}
     lines = _attach_related(star, _with_aliases(lines, FACT_ORDER_ITEMS), product_columns)
-    return lookup(lines, orders, "line_order_id", "inner")
+    return inner_lookup(lines, orders, "line_order_id")
 
 
 def _attach_related(star: StarSchema, rows: DataFrame, wanted: set[str]) -> DataFrame:

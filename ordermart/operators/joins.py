@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.reshape import union_all
+from ordermart.session import ALWAYS_SPLIT_HOT_KEYS
 
 MAX_BROADCAST_KEYS = 500_000
 
@@ -29,6 +30,17 @@ def lookup(
     return lookup(rows, entries.withColumnsRenamed(aliases), aliases, how).drop(*aliases.values())
 
 
+def inner_lookup(rows: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+    """An inner `lookup` on a key without nulls, after which counting distinct keys needs no further shuffle.
+
+    That takes a join on plain equality, which is safe only if the session splits a hot key even where the
+    next step counts on the join's partitioning. Any other session gets an ordinary `lookup`.
+    """
+    if rows.sparkSession.conf.get(ALWAYS_SPLIT_HOT_KEYS) == "true":
+        return rows.join(entries, key)
+    return lookup(rows, entries, key, "inner")
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Count a table of short keys, and mark it for broadcast if it has at most `MAX_BROADCAST_KEYS` rows.
 

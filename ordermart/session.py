@@ -10,11 +10,15 @@ _AT_START = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+ALWAYS_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 # These give way to the cluster's own settings and to those passed to `spark-submit`.
 _UNLESS_SET = {
     # Rows of one key compress so well that Spark's default of 256 MB would split them too late.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    # Lets an aggregate reuse a join's partitioning, and pay for a shuffle of its own only behind a hot key.
+    ALWAYS_SPLIT_HOT_KEYS: "true",
     # A join skips sorting when every partition of its smaller side turns out to be below this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }

@@ -24,6 +24,7 @@ from ordermart.operators.joins import lookup
 from ordermart.plans.catalog import all_queries
 from ordermart.plans.inputs import open_clean, open_star
 from ordermart.reports.analytics import ANALYTICAL_QUERIES
+from ordermart.session import ALWAYS_SPLIT_HOT_KEYS
 from ordermart.sources.parquet_files import read_raw_table, read_raw_tables
 from ordermart.sources.tables import EXPORTED_TABLES, ORDER_ITEMS, ORDER_REVIEWS, ORDER_UPDATES, ORDERS, TEXT
 from ordermart.sources.warehouse import Warehouse
@@ -183,6 +184,21 @@ def test_a_lookup_is_split_between_aggregates_on_its_key_where_a_plain_join_is_n
     assert "skew=true" in plan_of(lookup(items, dearest, "order_id"))
 
 
+@pytest.mark.parametrize("query", ["revenue_by_category", "top_sellers"])
+def test_counting_orders_reuses_the_join_unless_an_order_is_hot(large, sample_dir, hot_dir, query):
+    forcing = large.newSession()
+    for key, value in {**AS_IF_LARGE, ALWAYS_SPLIT_HOT_KEYS: "true"}.items():
+        forcing.conf.set(key, value)
+    forcing.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2.5")
+
+    def shuffles(session):
+        plan = executed(QUERIES[query](session, sample_dir))
+        return sum(node.nodeName() == "ShuffleQueryStage" for node in descendants(plan))
+
+    assert shuffles(forcing) == shuffles(large) - 1
+    assert_scales(executed(QUERIES[query](forcing, hot_dir)))
+
+
 def test_queries_scan_each_table_once_and_only_for_the_columns_they_need(spark, sample_dir):
     assert scanned_columns(QUERIES["revenue_time_intelligence"](spark, sample_dir)) == {
         "order_items": ["order_id", "price", "freight_value"],
