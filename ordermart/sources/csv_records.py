@@ -29,7 +29,7 @@ def read_records(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
         F.monotonically_increasing_id().alias("number"),
         F.col("value").alias("record"),
         (quotes % 2).alias("toggles"),
-        F.col("value").rlike(rf"\A{header}\r?\z").alias("like_header"),
+        F.col("value").rlike(rf"(?i)\A{header}\r?\z").alias("like_header"),
     )
     records = lines.where(~F.col("like_header")) if _lines_are_records(lines) else _rejoined(lines)
     text = F.col("record")
