@@ -188,7 +188,7 @@ class _Slice:
         results = {term.alias: term.aggregate.function(F.col(term.alias)) for term in terms}
         if all(term.on_timeline and term.aggregate.is_additive and set(term.by) <= _FEW_VALUED for term in terms):
             # Few sums per day are then repeated for the periods, instead of all rows.
-            values = values.groupBy("date_key", *(key for key in keys if key != PERIOD_END)).agg(*named(results))
+            values = values.groupBy("date_key", *(key for key in keys if key in values.columns)).agg(*named(results))
             results = {term.alias: term.aggregate.added_up(term.alias) for term in terms}
         if dated := [term for term in terms if term.on_timeline]:
             exempt = F.col("_off_timeline") if len(dated) < len(terms) else None

@@ -1,5 +1,6 @@
 """Measures under groupings and slicers: by hand, against a brute-force version, and against each other."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 from itertools import chain
 
@@ -80,6 +81,23 @@ def test_slices_equal_their_brute_force_values_and_miss_no_group(request, slice_
         assert occurring <= {row[: len(by)] for row in rows}
 
 
+@pytest.mark.parametrize("stored", [False, True], ids=["clean tables", "stored facts"])
+def test_few_measures_that_share_a_pass_or_override_a_grouping(messy_star, model, stored):
+    star = replace(messy_star, clean=None) if stored else messy_star
+    requests = [
+        (["revenue_ytd", "orders_py"], ["year", "order_status"], {}),
+        (["revenue_py"], ["order_status"], {"year": [2018]}),
+        (["total_revenue", "payment_rows"], ["customer_state"], {"order_status": ["canceled", None]}),
+        (["repeat_customer_rate_all_time"], ["year"], {}),
+        (["revenue_py", "repeat_customer_rate_all_time"], ["year"], {}),
+        (["total_payment_value", "delivered_orders"], [], {"order_status": ["canceled"]}),
+        (["repeat_customers", "avg_delivery_days"], ["customer_unique_id"], {}),
+    ]
+    results = run_for_each(star.spark, lambda request: slice_measures(star, *request).collect(), requests)
+    for rows, (_, by, filters) in zip(results, requests, strict=True):
+        assert_cells_are_right(model, rows, by, filters)
+
+
 def test_the_query_of_all_measures(spark, messy_dir, empty_dir, model):
     rows = queries.slice_measures(spark, messy_dir).collect()
     assert_cells_are_right(model, rows, ["year", "customer_state"], queries.EXAMPLE_SLICERS)
