@@ -2,8 +2,8 @@
 
 Every token has a fixed sparse random index vector, and its word vector is the sum of the index vectors
 of its neighbours over the whole corpus (Kanerva, Kristoferson and Holst, 2000). A document is the mean and
-the spread of its word vectors. A two-layer network maps that to a logit, which is divided by a temperature
-fitted on labels that the network did not see (Guo et al., 2017).
+the spread of its word vectors, and how alike nearby ones are. A two-layer network maps that to a logit, which
+is divided by a temperature fitted on labels that the network did not see (Guo et al., 2017).
 """
 
 from collections.abc import Iterator
@@ -24,6 +24,10 @@ from ordermart.sources.scratch import materialize, working_tables
 _VECTOR_BLOCKS = 256
 _TOKENS_AT_ONCE = 2048
 _CALIBRATE_ONE_IN = 5
+_LAGS = (1, 2, 3)
+
+# Gives a text of one repeated word, whose vectors do not vary, an autocorrelation of 1.
+_SMALL_VARIANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -128,7 +132,11 @@ def word_vectors(texts: DataFrame, settings: ClassifierSettings) -> np.ndarray:
 
 
 def pool_documents(texts: DataFrame, vectors: np.ndarray) -> DataFrame:
-    """`doc_id` and `features`: the mean and the standard deviation of the vectors of all tokens, as floats."""
+    """`doc_id` and `features`, as packed floats.
+
+    They are the mean and the standard deviation of the vectors of all tokens, then their autocorrelation
+    at distances of one, two and three tokens. Only that shows words that repeat in a row.
+    """
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -177,13 +185,21 @@ def _add_contexts(table: np.ndarray, words: Words, settings: ClassifierSettings)
 def _pooled(words: Words, vectors: np.ndarray) -> np.ndarray:
     rows = (words.hashes() % np.uint64(len(vectors))).astype(np.intp)[words.ids]
     totals = np.zeros((2, len(words.bounds) - 1, vectors.shape[1]))
+    products = np.zeros((len(words.bounds) - 1, len(_LAGS)))
     for document, own_rows in enumerate(np.split(rows, words.bounds[1:-1])):
         for start in range(0, len(own_rows), _TOKENS_AT_ONCE):
-            chunk = vectors.take(own_rows[start : start + _TOKENS_AT_ONCE], axis=0)
+            extended = vectors.take(own_rows[start : start + _TOKENS_AT_ONCE + max(_LAGS)], axis=0)
+            chunk = extended[:_TOKENS_AT_ONCE]
             totals[0, document] += np.einsum("ij->j", chunk)
             totals[1, document] += np.einsum("ij,ij->j", chunk, chunk)
-    mean, mean_square = totals / np.maximum(np.diff(words.bounds), 1)[:, None]
-    return np.hstack([mean, np.sqrt(np.maximum(mean_square - mean**2, 0))]).astype(np.float32)
+            shifted = (extended[lag : lag + _TOKENS_AT_ONCE] for lag in _LAGS)
+            products[document] += [np.einsum("ij,ij->", chunk[: len(later)], later) for later in shifted]
+    tokens = np.maximum(np.diff(words.bounds), 1)[:, None]
+    mean, mean_square = totals / tokens
+    variance, pairs = np.maximum(mean_square - mean**2, 0), tokens - np.array(_LAGS)
+    unlikeness = mean_square.sum(axis=1, keepdims=True) - products / np.maximum(pairs, 1)
+    correlation = np.where(pairs > 0, 1 - unlikeness / (variance.sum(axis=1, keepdims=True) + _SMALL_VARIANCE), 0)
+    return np.hstack([mean, np.sqrt(variance), correlation]).astype(np.float32)
 
 
 def _training_sample(
@@ -202,4 +218,4 @@ def _training_sample(
 
 
 def _matrix(features: pa.Array | pa.ChunkedArray, settings: ClassifierSettings) -> np.ndarray:
-    return unpack(features, np.float32)[0].reshape(-1, 2 * settings.dimensions)
+    return unpack(features, np.float32)[0].reshape(-1, 2 * settings.dimensions + len(_LAGS))

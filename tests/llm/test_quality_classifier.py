@@ -51,11 +51,12 @@ def test_words_with_the_same_neighbours_get_the_same_vector_and_documents_their_
     cat, dog, fish, alone = (vectors[bucket(word)] for word in ("cat", "dog", "fish", "alone"))
     assert cat @ dog == pytest.approx(1) and abs(cat @ fish) < 0.5 and not alone.any()
 
-    features = dict(pool_documents(texts, vectors).collect())
+    texts = texts.union(id_and_text(corpus(spark, [(5, "cat fish " * 2_000)])))
+    features = {doc_id: np.frombuffer(data, np.float32) for doc_id, data in pool_documents(texts, vectors).collect()}
     for doc_id, words in {2: ["one", "fish", "swam", "!"], 4: ["the"]}.items():
         own = vectors[[bucket(word) for word in words]]
-        expected = np.concatenate([own.mean(axis=0), own.std(axis=0)])
-        assert np.frombuffer(features[doc_id], np.float32) == pytest.approx(expected, abs=5e-3)
+        assert features[doc_id][:-3] == pytest.approx(np.concatenate([own.mean(axis=0), own.std(axis=0)]), abs=5e-3)
+    assert [*features[4][-3:], *features[5][-3:]] == pytest.approx([1, 1, 1, -1, 1, -1], abs=0.05)
 
 
 def test_the_temperature_undoes_overconfidence():
