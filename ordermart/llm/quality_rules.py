@@ -7,7 +7,7 @@ not reject it. Every step over documents is a built-in Spark expression.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.columns import named
 from ordermart.llm.documents import id_and_text, row_key, without_rows
-from ordermart.llm.words import NOT_SPACE
 from ordermart.operators.reshape import computed_once
 from ordermart.sources.scratch import materialize
 
@@ -136,11 +135,12 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     parts = {
-        "words": F.regexp_extract_all(text, F.lit(f"{NOT_SPACE}+"), 0),
-        "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE)),
+        "words": F.regexp_extract_all(text, F.lit(r"\S+"), 0),
+        "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")),
     }
     split = id_and_text(documents).select("*", computed_once(parts))
-    split = split.select("*", computed_once({"phrases": _sorted_phrases(words)}))
+    split = split.withColumn("hashes", _sorted_hashes(words))
+    split = split.select("*", computed_once({"phrases": _suspect_phrases(words, F.col("hashes"))}))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
@@ -162,25 +162,39 @@ def _words_like(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(rf"(?:^|\s){pattern}(?!\S)"))
 
 
-def _sorted_phrases(words: Column) -> Column:
-    """Every window of words with its start, sorted so that equal windows are neighbours."""
+def _sorted_hashes(words: Column) -> Column:
+    """For every window of words, a number with its hash in the high half and its start in the low half."""
 
-    def phrase(word: Column, start: Column) -> Column:
+    def hashed(word: Column, start: Column) -> Column:
         following = (words[start + step] for step in range(1, _REPEAT_WINDOW))
-        return F.struct(F.concat_ws(" ", word, *following).alias("text"), start.alias("start"))
+        return F.shiftleft(F.hash(word, *following).cast("long"), 32).bitwiseOR(start)
 
     first_words = F.slice(words, 1, F.greatest(F.size(words) - (_REPEAT_WINDOW - 1), F.lit(0)))
-    return F.sort_array(F.transform(first_words, phrase))
+    return F.sort_array(F.transform(first_words, hashed))
 
 
-def _words_in_repeats(phrases: Column) -> Column:
-    def has_twin(phrase: Column, place: Column) -> Column:
-        return (phrase.text == F.get(phrases, place - 1).text) | (phrase.text == F.get(phrases, place + 1).text)
+def _suspect_phrases(words: Column, hashes: Column) -> Column:
+    """The few windows that share their hash, with their starts, sorted by their real text."""
+
+    def phrase(hashed: Column) -> Column:
+        start = hashed.bitwiseAND(2**32 - 1).cast("int")
+        text = F.array_join(F.slice(words, start + 1, _REPEAT_WINDOW), " ")
+        return F.struct(text.alias("text"), start.alias("start"))
+
+    return F.sort_array(F.transform(_with_twin(hashes, lambda hashed: F.shiftright(hashed, 32)), phrase))
+
 
+def _words_in_repeats(phrases: Column) -> Column:
     def positions(phrase: Column) -> Column:
         return F.array(*(phrase.start + step for step in range(_REPEAT_WINDOW)))
 
-    return F.size(F.array_distinct(F.flatten(F.transform(F.filter(phrases, has_twin), positions))))
+    repeated = _with_twin(phrases, lambda phrase: phrase.text)
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated, positions))))
+
+
+def _with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items of a sorted array that have the same key as a neighbour."""
+    return F.filter(items, lambda item, at: key(item).isin(key(F.get(items, at - 1)), key(F.get(items, at + 1))))
 
 
 def _logit(probability: float) -> float:
