@@ -37,7 +37,10 @@ def deal_into_tiles(members: DataFrame) -> DataFrame:
     placed = placed.withColumn("block", F.when(core, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer)))
     others = F.array_remove(F.sequence(F.lit(0), F.when(core, outer).otherwise(outer + inner) - 1), F.col("block"))
     paired = placed.withColumn("other", F.explode(others))
-    tile = F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other"))
+    low, high = F.least("block", "other").cast("long"), F.greatest("block", "other")
+    # A group's tiles get consecutive numbers, which deals them over the tasks more evenly than hashes would.
+    pairs_before = low * (outer + inner) - F.shiftright(low * (low + 1), 1)
+    tile = F.shiftright(F.xxhash64("group"), 1) + pairs_before + high - low
     return paired.select(tile.alias("tile"), *members.drop("group", "core", "weight").columns)
 
 
@@ -57,8 +60,8 @@ def link_within_tiles(tiled: DataFrame, comparer: Callable[[pa.Table], Partners]
 
     # With an explicit number, partitions that are small in bytes but long in the comparing are not merged.
     partitions = int(tiled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_order = tiled.repartition(partitions, "tile").sortWithinPartitions("tile", "node")
-    return in_order.mapInArrow(link, "one long, other long")
+    dealt = tiled.repartitionById(partitions, F.pmod("tile", F.lit(partitions)).cast("int"))
+    return dealt.sortWithinPartitions("tile", "node").mapInArrow(link, "one long, other long")
 
 
 def _span(labels: np.ndarray, start: int, partners: Partners) -> Iterator[tuple[int, int]]:
