@@ -46,8 +46,10 @@ def find_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     with working_tables(documents.sparkSession, "near-duplicates") as store:
         sketches = store(_sketch(texts, minhash))
         linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        nodes = store(linkable.groupBy("digest", "n_shingles", "signature").agg(F.min("doc_id").alias("node")))
-        copies = lookup(linkable, nodes.select("digest", "node"), "digest", "inner").select("doc_id", "node")
+        equal_sets = linkable.groupBy("digest", "n_shingles", "signature")
+        nodes = store(equal_sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("rows")))
+        copied = broadcast_if_few(nodes.where(F.col("rows") > 1).select("digest", "node"))
+        copies = lookup(linkable, copied, "digest", "inner").select("doc_id", "node")
         roots = _components(copies.union(_similar_nodes(texts, nodes, minhash, store)), store)
         component = F.coalesce("root", "doc_id")
         verdicts = lookup(sketches, roots, {"doc_id": "node"}).select(
