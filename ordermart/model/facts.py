@@ -151,8 +151,8 @@ def _follow(star: StarSchema, rows: DataFrame, link: Relationship, wanted: set[s
         return with_date_columns(rows.withColumn(link.to_column, star.calendar.date_key(link.alias)), wanted)
     if table == FACT_ORDERS:
         return lookup(rows, _open(star, table, wanted), on)
-    # The map label comes after the join, so an unknown customer gets that of a missing state.
-    return with_report_columns(lookup(rows, star[table], on), table, wanted)
+    # The map label comes before the join, so an unknown customer gets none.
+    return lookup(rows, with_report_columns(star[table], table, wanted), on)
 
 
 def _with_aliases(rows: DataFrame, table: str) -> DataFrame:

@@ -41,9 +41,6 @@ class Model:
         lines = attach(lines, "product_id", rows("dim_products"), "product_id")
         lines = attach(lines, "seller_id", rows("dim_sellers"), "seller_id")
         payments = attach(rows("order_payments_clean"), "order_id", orders, "order_id")
-        # On the map, an unknown customer has the same label as one without a state.
-        for row in (*lines, *orders, *payments):
-            row["state_location"] = row["state_location"] or ", Brazil"
         return cls(days, lines, orders, payments)
 
     def cell(self, conditions: list[tuple[str, list]]) -> "Cell":
