@@ -11,21 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.statistics import as_number
-from ordermart.sources.scratch import materialize
+from ordermart.operators.sequences import Sequences, one_task_per_slice, sorted_slices, sum_after, sum_before
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 def sliced_frequencies(values: DataFrame) -> DataFrame:
-    """Each distinct value with its `frequency` and its `slice`; higher slices hold higher values.
-
-    Nulls are left out. The result is stored, because Spark draws the slice boundaries anew each time
-    it runs the plan.
-    """
-    counted = values.groupBy("series", "value").agg(F.count("value").alias("frequency"))
-    frequencies = counted.where(F.col("frequency") > 0)
-    sliced = frequencies.repartitionByRange("series", "value").withColumn("slice", F.spark_partition_id())
-    return materialize(sliced, "frequencies")
+    """Each distinct non-null value with its `frequency` and its `slice`; higher slices hold higher values."""
+    return sorted_slices(_frequencies(values), "series", "value")
 
 
 def column_frequencies(rows: DataFrame, column: str) -> DataFrame:
@@ -49,6 +42,20 @@ def summarize(frequencies: DataFrame) -> DataFrame:
     )
 
 
+def medians(values: DataFrame) -> DataFrame:
+    """The exact `median` of each series. Unlike `summarize`, this suits series that are too many to broadcast."""
+    counted = Sequences.of(_frequencies(values), "series", "value")
+    ranked = counted.with_figures(smaller=sum_before("frequency"), larger=sum_after("frequency")).rows
+    # One value is in the middle, or the two on either side of it.
+    in_middle = F.abs(F.col("smaller") - F.col("larger")) <= F.col("frequency")
+    return ranked.where(in_middle).groupBy("series").agg(F.avg("value").alias("median"))
+
+
+def _frequencies(values: DataFrame) -> DataFrame:
+    counted = values.groupBy("series", "value").agg(F.count("value").alias("frequency"))
+    return counted.where(F.col("frequency") > 0)
+
+
 def _with_ranks(frequencies: DataFrame) -> DataFrame:
     """Add the totals of each series and `first_rank`, the number of smaller values in it."""
     series = Window.partitionBy("series")
@@ -66,11 +73,8 @@ def _with_ranks(frequencies: DataFrame) -> DataFrame:
     )
     up_to_value = F.sum("frequency").over(Window.partitionBy("series", "slice").orderBy("value"))
     # There is at most one row of `slices` for each series plus one for each partition.
-    located = frequencies.join(F.broadcast(slices), ["series", "slice"])
-    # Hashing so few slices would pile several into one task, so each is sent to a partition of its own.
-    # A slice was stored as one file.
-    spread = located.repartitionById(max(len(frequencies.inputFiles()), 1), "slice")
-    return spread.withColumn("first_rank", F.col("slice_start") + up_to_value - F.col("frequency"))
+    located = one_task_per_slice(frequencies.join(F.broadcast(slices), ["series", "slice"]))
+    return located.withColumn("first_rank", F.col("slice_start") + up_to_value - F.col("frequency"))
 
 
 def _quantile(share: float) -> Column:
