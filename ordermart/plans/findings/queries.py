@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.plans.inputs import open_clean, open_star
-from ordermart.reports import findings, reconciliation
+from ordermart.reports import deliveries, findings, loyalty, reconciliation
 from ordermart.sources.parquet_files import read_raw_table
 from ordermart.sources.tables import ORDER_REVIEWS
 
@@ -38,6 +38,21 @@ def delivery_review_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     return findings.delivery_review_correlation(open_star(spark, data_dir))
 
 
+def late_delivery_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each state's promised day is missed, and whether the seller had already shipped late."""
+    return deliveries.late_delivery_causes(open_clean(spark, data_dir))
+
+
+def weekend_delay_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether Friday's and Saturday's orders take longer than chance explains, overall and per state."""
+    return deliveries.weekend_delay_test(open_star(spark, data_dir))
+
+
+def repeat_purchase_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each repeat order, the wait since the last one and how many of its sellers the person knew."""
+    return loyalty.repeat_purchase_loyalty(open_clean(spark, data_dir))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many people of each first-purchase month order again in later months."""
     return findings.cohort_retention(open_star(spark, data_dir))

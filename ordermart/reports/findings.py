@@ -1,6 +1,6 @@
 """Closer looks at what the dashboard shows: sellers, regional delays, reviews and repeat buying."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import money
@@ -52,14 +52,22 @@ def regional_delay_confidence(star: StarSchema, z: float = Z_95_PERCENT) -> Data
     return delivery_by_state(star).drop("avg_delivery_days").withColumns(bounds)
 
 
+def overall_and_per_state(orders: DataFrame) -> GroupedData:
+    """Group the orders twice: all together at `level` 'all', and by `customer_state` at level 'state'.
+
+    One row of nulls keeps the first group in the result when there are no orders, so count columns, not rows.
+    """
+    overall = {"level": F.lit("all"), "customer_state": F.lit(None).cast("string")}
+    per_state = {"level": F.lit("state"), "customer_state": F.col("customer_state")}
+    twice = orders.select(*orders.drop("customer_state").columns, as_rows([overall, per_state]))
+    no_order = orders.sparkSession.range(1, numPartitions=1).select(as_rows([overall]))
+    return union_all([twice, no_order]).groupBy("level", "customer_state")
+
+
 def delivery_review_correlation(star: StarSchema) -> DataFrame:
     """The correlation of review score with delivery days and its straight line, overall and per state."""
     days, score = F.col("delivery_time_days"), F.col("avg_review_score")
     pairs = fact_rows(star, FACT_ORDERS, ["customer_state", "avg_review_score"]).where((days + score).isNotNull())
-    overall = {"level": F.lit("all"), "customer_state": F.lit(None).cast("string")}
-    per_state = {"level": F.lit("state"), "customer_state": F.col("customer_state")}
-    # One empty pair keeps the overall row in the result when there are no orders.
-    no_pair = pairs.sparkSession.range(1, numPartitions=1).select(as_rows([overall]))
 
     def varies(value: Column) -> Column:
         return F.min(value) < F.max(value)
@@ -67,15 +75,11 @@ def delivery_review_correlation(star: StarSchema) -> DataFrame:
     covariance = F.covar_pop(days, score)
     correlation = F.try_divide(covariance, F.stddev_pop(days) * F.stddev_pop(score))
     slope = F.when(varies(days), F.try_divide(covariance, F.var_pop(days)))
-    return (
-        union_all([pairs.select(days, score, as_rows([overall, per_state])), no_pair])
-        .groupBy("level", "customer_state")
-        .agg(
-            F.count(days).alias("order_count"),
-            F.when(varies(days) & varies(score), correlation).alias("correlation"),
-            slope.alias("slope"),
-            (F.avg(score) - slope * F.avg(days)).alias("intercept"),
-        )
+    return overall_and_per_state(pairs).agg(
+        F.count(days).alias("order_count"),
+        F.when(varies(days) & varies(score), correlation).alias("correlation"),
+        slope.alias("slope"),
+        (F.avg(score) - slope * F.avg(days)).alias("intercept"),
     )
 
 
