@@ -91,12 +91,17 @@ _STEPS = {
 }
 
 
-def clean_table(raw: DataFrame, table: Table) -> DataFrame:
-    """The raw rows of `table` in its clean schema. Only the reviews need a shuffle."""
+def typed_and_flagged(raw: DataFrame, table: Table) -> DataFrame:
+    """Apply every cleaning step of `table`. Columns that it does not declare pass through."""
     rows = parse_timestamps(raw, table.timestamp_columns)
     for step in _STEPS.get(table, ()):
         rows = step(rows)
-    return conform_schema(rows, table.clean_schema)
+    return rows
+
+
+def clean_table(raw: DataFrame, table: Table) -> DataFrame:
+    """The raw rows of `table` in its clean schema. Only the reviews need a shuffle."""
+    return conform_schema(typed_and_flagged(raw, table), table.clean_schema)
 
 
 def clean_all(raw: Tables) -> Tables:

@@ -15,6 +15,8 @@ from ordermart.operators.reshape import aggregate_to_rows, first_rows, union_all
 from ordermart.sources.table_sets import Tables
 from ordermart.sources.tables import ORDER_REVIEWS, Table
 
+PRODUCT_SIZES = ("product_length_cm", "product_height_cm", "product_width_cm")
+
 
 def full_row_duplicates(rows: DataFrame) -> DataFrame:
     """One row: `row_count`, and `duplicate_rows`, the surplus copies of whole rows."""
@@ -30,6 +32,11 @@ def key_duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def repeated_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every row that equals another in all `columns`, the first copy included. Nulls are equal."""
+    return lookup(rows, _copies(rows, columns).where(F.col("_copies") > 1), columns, "left_semi")
+
+
 def duplicate_key_rows(rows: DataFrame, keys: Sequence[str], count: int = 10) -> DataFrame:
     """The first rows whose key repeats, sorted by the key and then the other columns, nulls last."""
     order = [F.asc_nulls_last(column) for column in dict.fromkeys([*keys, *rows.columns])]
@@ -89,8 +96,7 @@ def zero_value_counts(rows: DataFrame, checks: Mapping[str, Sequence[str]]) -> D
 
 def zero_dimension_count(products: DataFrame) -> DataFrame:
     """The products whose length, height or width is zero, as the one check 'zero_dimension'."""
-    sizes = ["product_length_cm", "product_height_cm", "product_width_cm"]
-    return zero_value_counts(products, {"zero_dimension": sizes})
+    return zero_value_counts(products, {"zero_dimension": PRODUCT_SIZES})
 
 
 def iqr_outliers(rows: DataFrame, column: str, width: float = FENCE_WIDTH) -> DataFrame:

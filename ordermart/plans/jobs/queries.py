@@ -7,18 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.jobs import publish_dashboard as dashboard_job
+from ordermart.jobs.audit import AUDITED_TABLES, audit_tables
 from ordermart.jobs.buyer_sketches import monthly_buyers, store_daily_buyers
 from ordermart.jobs.export import clean_to_csv
 from ordermart.jobs.load import RepeatedLoadError, append_load
+from ordermart.jobs.locations import store_zip_locations
 from ordermart.jobs.monthly_summary import MonthlySummary
+from ordermart.jobs.order_history import OrderHistory
 from ordermart.jobs.order_updates import OrderStore
 from ordermart.jobs.publish_star import create_session_views, model_inventory, publish_star
 from ordermart.jobs.snapshot import check_relationships, write_snapshot
 from ordermart.operators.reshape import union_all
 from ordermart.plans.inputs import open_clean, open_star
+from ordermart.reports import deliveries
 from ordermart.sources.parquet_files import read_raw_table, read_raw_tables
 from ordermart.sources.scratch import scratch_folder
-from ordermart.sources.tables import ORDER_ITEMS, ORDER_UPDATES, ORDERS
+from ordermart.sources.tables import GEOLOCATION, ORDER_ITEMS, ORDER_UPDATES, ORDERS
 from ordermart.sources.warehouse import Warehouse
 
 
@@ -88,6 +92,28 @@ def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_buyers(store_daily_buyers(open_star(spark, data_dir), scratch_folder(spark, "buyers")))
 
 
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the orders, apply their updates, and list every version with the period in which it held."""
+    history = OrderHistory(spark, scratch_folder(spark, "order-history"))
+    history.initialize(read_raw_table(spark, data_dir, ORDERS))
+    history.apply(read_raw_table(spark, data_dir, ORDER_UPDATES))
+    return history.versions().select(
+        "order_id", "version", "order_status", "update_id", "valid_from", "valid_to", "is_current", "changed_columns"
+    )
+
+
+def audit_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every raw row that fails a data-quality check, and count them by record and check."""
+    raw = read_raw_tables(spark, data_dir, AUDITED_TABLES)
+    return audit_tables(spark, raw, scratch_folder(spark, "audit")).by_record()
+
+
+def delivery_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a location per zip prefix, and show how freight and delivery time vary with the distance."""
+    locations = store_zip_locations(read_raw_table(spark, data_dir, GEOLOCATION), scratch_folder(spark, "locations"))
+    return deliveries.delivery_by_distance(open_clean(spark, data_dir), locations)
+
+
 def _empty_warehouse(spark: SparkSession, job: str, data_dir: str) -> Warehouse:
     """Runs of one job on one folder share a namespace, so each replaces the objects of the last."""
     namespace = f"ordermart_{job}_{hashlib.sha256(str(data_dir).encode()).hexdigest()[:8]}"

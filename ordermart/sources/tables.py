@@ -193,7 +193,7 @@ ORDER_UPDATES = Table(
     added_fields=ORDERS.added_fields,
 )
 
-# The tables that are cleaned, loaded and modelled. Geolocation is only read and counted.
+# The tables that are cleaned, loaded and modelled. Geolocation only serves to place zip prefixes.
 CORE_TABLES = (
     ORDERS,
     ORDER_ITEMS,

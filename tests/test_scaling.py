@@ -39,13 +39,17 @@ READING_QUERIES = [name for name, query in QUERIES.items() if query.__module__.s
 STORING_QUERIES = (
     "append_new_orders",
     "approx_unique_customers",
+    "audit_raw_records",
+    "delivery_by_distance",
     "delivery_days_model",
     "describe_numeric",
     "incremental_monthly_refresh",
     "low_review_model",
     "merge_order_updates",
+    "order_history",
     "publish_dashboard",
     "refresh_report_model",
+    "repeat_purchase_loyalty",
     "review_bundles",
     "stream_daily_revenue",
 )
