@@ -10,9 +10,11 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
+from ordermart.jobs.audit import AUDITED_TABLES, audit_tables
 from ordermart.jobs.guards import DataCheckError
 from ordermart.jobs.ingest import ingest_csv
-from ordermart.jobs.load import append_load
+from ordermart.jobs.load_exports import load_exports
+from ordermart.jobs.order_history import OrderHistory
 from ordermart.jobs.order_updates import OrderStore
 from ordermart.jobs.publish_dashboard import dashboard_inventory, publish_dashboard
 from ordermart.jobs.publish_star import create_session_views
@@ -23,18 +25,16 @@ from ordermart.model.measures import MEASURES
 from ordermart.model.relationships import MODEL_COLUMNS
 from ordermart.model.slicing import slice_measures
 from ordermart.model.star import StarSchema
-from ordermart.operators.cleaning import clean_all
 from ordermart.operators.profiling import content_totals
 from ordermart.plans.catalog import all_queries
 from ordermart.reports.dashboard import COVERAGE
 from ordermart.session import build_session
-from ordermart.sources.csv_files import read_raw_csv
-from ordermart.sources.parquet_files import read_raw_table
-from ordermart.sources.scratch import working_tables
-from ordermart.sources.table_sets import by_raw_name, opened
-from ordermart.sources.tables import ORDER_UPDATES, ORDERS, RAW_TABLES, Table
+from ordermart.sources.csv_files import raw_csv_path
+from ordermart.sources.parquet_files import read_raw_table, read_raw_tables
+from ordermart.sources.table_sets import by_raw_name
+from ordermart.sources.tables import CORE_TABLES, ORDER_UPDATES, ORDERS, RAW_TABLES, Table
 from ordermart.sources.versioned_folder import VersionedFolder
-from ordermart.sources.warehouse import JdbcWarehouse, Warehouse
+from ordermart.sources.warehouse import open_target
 from ordermart.streaming.landing import STREAM_JOBS
 
 Arguments = argparse.Namespace
@@ -66,15 +66,10 @@ def _refresh(arguments: Arguments) -> None:
 def _load(arguments: Arguments) -> None:
     """Clean raw CSV exports and append them, once only, to a database or a warehouse folder."""
     spark = build_session()
-    if arguments.target.startswith("jdbc:"):
-        password = {"password": os.environ[PASSWORD_VARIABLE]} if PASSWORD_VARIABLE in os.environ else {}
-        target = JdbcWarehouse(spark, arguments.target, dict(arguments.option) | password)
-    else:
-        target = Warehouse(spark, arguments.namespace, arguments.target)
-    clean = clean_all(opened(spark, read_raw_csv(spark, arguments.exports, files=dict(arguments.file))))
-    with working_tables(spark, "load") as store:
-        loaded = append_load(spark, {table: store(rows) for table, rows in clean.items()}, target)
-    for table, count in loaded.items():
+    password = {"password": os.environ[PASSWORD_VARIABLE]} if PASSWORD_VARIABLE in os.environ else {}
+    target = open_target(spark, arguments.target, arguments.namespace, dict(arguments.option) | password)
+    paths = {table: raw_csv_path(arguments.exports, table, dict(arguments.file)) for table in CORE_TABLES}
+    for table, count in load_exports(spark, paths, target).items():
         print(f"{table.clean_name:32}{count}")
 
 
@@ -132,6 +127,24 @@ def _update(arguments: Arguments) -> None:
         _deliver(store.orders.read().groupBy("change").count(), arguments)
 
 
+def _history(arguments: Arguments) -> None:
+    """Add a folder's order updates to a history of all versions, which starts from the folder's orders."""
+    spark = build_session()
+    history = OrderHistory(spark, arguments.folder)
+    updates = read_raw_table(spark, arguments.data_dir, ORDER_UPDATES)
+    if not history.exists():
+        history.initialize(read_raw_table(spark, arguments.data_dir, ORDERS))
+    history.apply(updates)
+    _deliver(history.versions(), arguments)
+
+
+def _audit(arguments: Arguments) -> None:
+    """Store the raw rows that fail a data-quality check, and count them per table and check."""
+    spark = build_session()
+    audit = audit_tables(spark, read_raw_tables(spark, arguments.data_dir, AUDITED_TABLES), arguments.folder)
+    _deliver(audit.summary.orderBy("failing_rows", ascending=False), arguments)
+
+
 def _stream(arguments: Arguments) -> None:
     """Keep a table current from the Parquet files that arrive in a folder of raw tables."""
     job = STREAM_JOBS[arguments.job](build_session(), arguments.data_dir, arguments.folder, arguments.interval)
@@ -255,6 +268,14 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("store", help="the folder of the stored orders")
     command.add_argument("--append-only", action="store_true", help="add new orders, change none")
 
+    command = add("history", _history, result)
+    command.add_argument("data_dir", help=data_help)
+    command.add_argument("folder", help="where the versions are kept")
+
+    command = add("audit", _audit, result)
+    command.add_argument("data_dir", help=data_help)
+    command.add_argument("folder", help="where the findings are kept")
+
     command = add("stream", _stream, result)
     command.add_argument("job", choices=STREAM_JOBS)
     command.add_argument("data_dir", help=data_help)

@@ -5,6 +5,7 @@ record at any line break and trim white space on writing. The options here turn
 """
 
 import posixpath
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,6 +66,16 @@ def csv_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.csv"
 
 
+def literal_path(path: str) -> str:
+    """The path in a form that Spark takes for that one file or folder, even if it looks like a pattern.
+
+    Raises `ValueError` for a name that Spark would skip as hidden, which would give a table without rows.
+    """
+    if posixpath.basename(path.rstrip("/")).startswith(("_", ".")):
+        raise ValueError(f"Spark skips names that start with a dot or an underscore: {path}")
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def raw_csv_path(folder: str, table: Table, files: FileNames | None = None) -> str:
     """Where the raw export of a table lies."""
     return posixpath.join(folder, files[table]) if files and table in files else csv_path(folder, table.raw_name)

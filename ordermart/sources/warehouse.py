@@ -120,6 +120,15 @@ class JdbcWarehouse:
         conform_schema(rows, table.clean_schema).write.jdbc(self.url, table.clean_name, "append", self.options)
 
 
+def open_target(
+    spark: SparkSession, location: str, namespace: str, options: Mapping[str, str] | None = None
+) -> LoadTarget:
+    """The database at a JDBC URL, reached with `options`, or else a warehouse folder shown as `namespace`."""
+    if location.startswith("jdbc:"):
+        return JdbcWarehouse(spark, location, options)
+    return Warehouse(spark, namespace, location)
+
+
 def key_ranges(column: str, splits: Sequence[str]) -> list[str]:
     """SQL conditions on a text column of which every row meets exactly one."""
     bounds = ["'{}'".format(split.replace("'", "''")) for split in splits]

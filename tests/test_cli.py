@@ -96,6 +96,14 @@ def test_update(messy_dir, shown, tmp_path):
     assert dict(shown("update", messy_dir, str(tmp_path)))["inserted"] == outcomes["appended"]
 
 
+def test_history(small_dir, shown, tmp_path):
+    assert ["o1", "1", "c1", "delivered"] in [row[:4] for row in shown("history", small_dir, str(tmp_path))]
+
+
+def test_audit(small_dir, shown, tmp_path):
+    assert ["raw_orders", "extreme_delay", "6", "2"] in shown("audit", small_dir, str(tmp_path))
+
+
 def test_stream(small_dir, shown, tmp_path):
     assert ["o1", "delivered", "150.0", "2", "4.5", "2"] in shown("stream", "fact_orders", small_dir, str(tmp_path))
 
