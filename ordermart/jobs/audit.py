@@ -92,6 +92,7 @@ def _any(*conditions: Column) -> Column:
 
 
 def _summary(findings: DataFrame, table: Table, checked: int) -> DataFrame:
-    counts = count_matches(findings, {name: findings.check_name == name for name in (*_row_checks(table), DUPLICATE_ROW)})
+    checks = (*_row_checks(table), DUPLICATE_ROW)
+    counts = count_matches(findings, {name: F.col("check_name") == name for name in checks})
     checked_rows = F.lit(checked).cast("long").alias("checked_rows")
     return counts.select("check_name", checked_rows, F.col("row_count").alias("failing_rows"))
