@@ -55,8 +55,8 @@ def _with_versions(states: DataFrame) -> DataFrame:
     opens = ~changes.eqNullSafe("")
     numbered = (
         Sequences.of(states, *_KEYS)
-        .with_figures(previous=last_before(F.struct(*_DETAILS)))
+        .storing(previous=last_before(F.struct(*_DETAILS)))
         .with_figures(earlier=sum_before(opens.cast("int")), valid_to=first_after(F.when(opens, F.col("valid_from"))))
     )
     version = F.when(opens, F.col("earlier") + 1).cast("int")
-    return numbered.rows.withColumns({"version": version, "changed_columns": changes})
+    return numbered.withColumns({"version": version, "changed_columns": changes})

@@ -45,7 +45,7 @@ def summarize(frequencies: DataFrame) -> DataFrame:
 def medians(values: DataFrame) -> DataFrame:
     """The exact `median` of each series. Unlike `summarize`, this suits series that are too many to broadcast."""
     counted = Sequences.of(_frequencies(values), "series", "value")
-    ranked = counted.with_figures(smaller=sum_before("frequency"), larger=sum_after("frequency")).rows
+    ranked = counted.with_figures(smaller=sum_before("frequency"), larger=sum_after("frequency"))
     # One value is in the middle, or the two on either side of it.
     in_middle = F.abs(F.col("smaller") - F.col("larger")) <= F.col("frequency")
     return ranked.where(in_middle).groupBy("series").agg(F.avg("value").alias("median"))

@@ -76,24 +76,27 @@ def first_after(value: ColumnOrName) -> Running:
 
 @dataclass(frozen=True)
 class Sequences:
-    """The `rows` of each non-null `key`, sorted by the column `order`, which has no ties. A null sorts first."""
+    """The stored `rows` of each non-null `key`, sorted by the column `order`, which has no ties. Null comes first."""
 
     rows: DataFrame
     key: str
     order: str
-    keys_at_cuts: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: str) -> "Sequences":
         """Sort and store the rows."""
-        stored = sorted_slices(rows, key, order)
-        return cls(one_task_per_slice(stored), key, order, stored.groupBy("slice").agg(F.min(key).alias(key)))
+        return cls(sorted_slices(rows, key, order), key, order)
 
-    def with_figures(self, **figures: Running) -> "Sequences":
-        """Add a column per running figure."""
+    def storing(self, **figures: Running) -> "Sequences":
+        """Store running figures with the rows, so that further figures can build on them."""
+        return replace(self, rows=materialize(self.with_figures(**figures), "slices"))
+
+    def with_figures(self, **figures: Running) -> DataFrame:
+        """The rows with a column per running figure."""
         place = [self.key, "slice"]
+        first_keys = self.rows.groupBy("slice").agg(F.min(self.key).alias(self.key)).drop("slice")
         # Both broadcasts hold at most two rows per slice: its first key, and one that goes on in the next.
-        cut = self.rows.join(F.broadcast(self.keys_at_cuts.select(self.key)), self.key, "left_semi")
+        cut = self.rows.join(F.broadcast(first_keys), self.key, "left_semi")
         parts = cut.groupBy(*place).agg(*(figure.handed_on(self.order).alias(name) for name, figure in figures.items()))
         from_other_slices = (
             replace(figure, value=F.col(name)).over([self.key], "slice").alias(name) for name, figure in figures.items()
@@ -103,5 +106,5 @@ class Sequences:
             name: figure.combined(figure.over(place, self.order), F.col("_carried")[name])
             for name, figure in figures.items()
         }
-        rows = self.rows.join(F.broadcast(carried), place, "left").withColumns(columns)
-        return replace(self, rows=rows.drop("_carried"))
+        located = one_task_per_slice(self.rows).join(F.broadcast(carried), place, "left")
+        return located.withColumns(columns).drop("_carried")

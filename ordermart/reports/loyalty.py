@@ -23,7 +23,7 @@ def repeat_purchase_loyalty(clean: Tables) -> DataFrame:
     # Few people order twice, so the later steps read a small stored table in place of all orders and customers.
     purchases = materialize(_purchases_of_returning_people(clean), "repeat-purchases")
     moments = Sequences.of(purchases.groupBy(_PERSON, "purchased").count(), _PERSON, "purchased")
-    past = moments.with_figures(earlier_orders=sum_before("count"), previous=last_before("purchased")).rows
+    past = moments.with_figures(earlier_orders=sum_before("count"), previous=last_before("purchased"))
     repeats = lookup(purchases, past.where(F.col("earlier_orders") > 0), [_PERSON, "purchased"], "inner")
     return repeats.join(_seller_counts(clean[ORDER_ITEMS], purchases), "order_id", "left").select(
         "order_id",

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from ordermart.concurrency import run_for_each
 from ordermart.jobs.load import append_load
+from ordermart.jobs.locations import store_zip_locations
 from ordermart.jobs.monthly_summary import MonthlySummary
+from ordermart.jobs.order_history import OrderHistory
 from ordermart.jobs.order_updates import OrderStore
 from ordermart.jobs.publish_star import publish_star
 from ordermart.jobs.refresh import yearly_headlines
@@ -150,7 +152,9 @@ def test_no_task_gets_a_hot_key_whole_and_no_row_leaves_the_jvm(request, execute
     assert_scales(executed_plans[request.node].result())
 
 
-def test_the_same_holds_for_every_table_that_is_stored_on_the_way(large, hot_dir, monkeypatch):
+@pytest.fixture
+def checked(monkeypatch):
+    """Checks the plan of every table that is written, and grows by its path."""
     write, checked = DataFrameWriter.parquet, []
 
     def check_and_write(writer, path):
@@ -159,10 +163,35 @@ def test_the_same_holds_for_every_table_that_is_stored_on_the_way(large, hot_dir
         write(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+    return checked
+
+
+def test_the_same_holds_for_every_table_that_is_stored_on_the_way(large, hot_dir, checked):
     run_for_each(large, lambda name: assert_scales(executed(QUERIES[name](large, hot_dir))), STORING_QUERIES)
     assert len(checked) > len(STORING_QUERIES)
 
 
+def test_the_same_holds_for_an_order_with_thousands_of_versions(large, tmp_path, checked):
+    updates = large.range(30_000, numPartitions=6).selectExpr(
+        "id AS update_id",
+        "TIMESTAMP_NTZ '2018-11-01' + id * INTERVAL 1 SECOND AS exported_at",
+        "if(id % 3 = 0, 'hot', string(id)) AS order_id",
+        *(f"string(id) AS {name}" for name in ORDERS.raw_schema.names[1:]),
+    )
+    history = OrderHistory(large, str(tmp_path))
+    history.initialize(raw_frame(large, ORDERS, []))
+    history.apply(updates)
+    assert checked and history.versions().where("order_id = 'hot' AND is_current").first().version == 10_000
+
+
+def test_the_same_holds_for_a_zip_prefix_with_thousands_of_points(large, tmp_path, checked):
+    points = large.range(30_000, numPartitions=6).selectExpr(
+        "if(id % 3 = 0, 0, id) AS geolocation_zip_code_prefix", "id / 1024 AS geolocation_lat", "0d AS geolocation_lng"
+    )
+    locations = store_zip_locations(points, str(tmp_path))
+    assert checked and locations.where("zip_code_prefix = 0").collect() == [(0, 29_997 / 2 / 1024, 0)]
+
+
 def test_the_same_holds_for_queries_on_the_published_views(large, hot_dir, tmp_path):
     warehouse = Warehouse(large, "hot_keys", str(tmp_path))
     append_load(large, open_clean(large, hot_dir), warehouse)

@@ -28,8 +28,8 @@ def test_figures_carry_over_slices_that_hold_only_nulls(spark):
             expected.append((*rows[-1], sum(before), sum(after), [None, *before][-1], [*after, None][0]))
 
     sequences = Sequences.of(frame(spark, "key string, place int, value int", rows), "key", "place")
-    sums = sequences.with_figures(before=sum_before("value"), after=sum_after("value"))
-    result = sums.with_figures(last=last_before("value"), next=first_after("value")).rows
+    sums = sequences.storing(before=sum_before("value"), after=sum_after("value"))
+    result = sums.with_figures(last=last_before("value"), next=first_after("value"))
     assert_same_rows(result.drop("slice").collect(), expected)
     assert sequences.rows.where("key = 'hot'").select("slice").distinct().count() > 5
 
