@@ -18,11 +18,11 @@ from ordermart.sources.tables import Table
 from ordermart.sources.versioned_folder import VersionedFolder
 
 
-def clean_to_csv(spark: SparkSession, raw: Tables, folder: str, **notes: str) -> Tables:
+def clean_to_csv(spark: SparkSession, raw: Tables, folder: str, compression: str | None = None, **notes: str) -> Tables:
     """Publish one CSV export per table in `folder`, with a note of the row counts, and return them as read back."""
     output, raw = VersionedFolder(spark, folder), opened(spark, raw)
     draft, counts = output.new_path(), row_counts(raw)
-    csv_export(spark, by_clean_name(clean_all(raw)), draft)
+    csv_export(spark, by_clean_name(clean_all(raw)), draft, compression)
     exports = opened(spark, read_clean_csv(spark, draft, raw))
     check_row_counts(counts, exports)
     output.commit([draft], **notes, **{table.clean_name: str(count) for table, count in counts.items()})

@@ -1,12 +1,13 @@
 """The full refresh: from raw CSV exports to the published star and the answers of the standing queries.
 
-Under the output folder, `exports/` holds the clean CSV files, `warehouse/` the loaded tables and
+Under the output folder, `exports/` holds the gzipped clean CSV files, `warehouse/` the loaded tables and
 `analytics/` the query results. Each stage commits its output whole, and notes which input it was
 made from. A run skips the stages whose input is unchanged. So after a stop it carries on where it
 was, running it twice changes nothing, and new raw files replace everything.
 """
 
 import logging
+from dataclasses import replace
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from ordermart.model.slicers import of_known_orders
 from ordermart.model.slicing import slice_measures
 from ordermart.model.star import StarSchema, build_star, order_date_key
 from ordermart.reports.analytics import ANALYTICAL_QUERIES
+from ordermart.session import always_splitting_hot_keys
 from ordermart.sources.csv_files import FileNames, raw_csv_path, read_clean_csv, read_raw_csv
 from ordermart.sources.parquet_files import read_clean_tables, write_parquet_tables
 from ordermart.sources.table_sets import by_clean_name, opened
@@ -30,6 +32,10 @@ from ordermart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# Each refresh stores all rows twice and keeps the earlier versions, so both copies are packed tightly.
+EXPORT_COMPRESSION = "gzip"
+TABLE_COMPRESSION = "zstd"
+
 
 def refresh(
     spark: SparkSession,
@@ -49,7 +55,9 @@ def refresh(
     warehouse = Warehouse(spark, namespace, tables)
     warehouse.declare()
     star = publish_star(warehouse, calendar)
-    _analyse(star, tables, f"{output_folder}/analytics")
+    # Given the tables behind the fact views, each query joins just the part of a fact that it needs.
+    clean = {table: warehouse.read(table) for table in CORE_TABLES}
+    _analyse(replace(star, clean=clean), tables, f"{output_folder}/analytics")
     if outside := orders_outside_calendar(warehouse.read(ORDERS), calendar):
         logger.warning("%d orders lie outside the calendar %s, and reports count them as undated.", outside, calendar)
     return star
@@ -77,7 +85,7 @@ def _export(spark: SparkSession, input_folder: str, files: FileNames | None, fol
     output = VersionedFolder(spark, folder)
     source = _fingerprint(spark, [raw_csv_path(input_folder, table, files) for table in CORE_TABLES])
     if _is_stale("export", output, source):
-        clean_to_csv(spark, read_raw_csv(spark, input_folder, files=files), folder, source=source)
+        clean_to_csv(spark, read_raw_csv(spark, input_folder, files=files), folder, EXPORT_COMPRESSION, source=source)
     return output.require_current()
 
 
@@ -86,7 +94,8 @@ def _load(spark: SparkSession, exports: Version, folder: str) -> str:
     output, source = VersionedFolder(spark, folder), basename(exports.path)
     if _is_stale("load", output, source):
         with output.draft(source=source) as draft:
-            write_parquet_tables(spark, by_clean_name(opened(spark, read_clean_csv(spark, exports.path))), draft)
+            clean = by_clean_name(opened(spark, read_clean_csv(spark, exports.path)))
+            write_parquet_tables(spark, clean, draft, compression=TABLE_COMPRESSION)
             loaded = read_clean_tables(spark, draft)
             check_primary_keys(loaded)
             check_row_counts({table: int(exports.notes[table.clean_name]) for table in loaded}, loaded)
@@ -96,7 +105,7 @@ def _load(spark: SparkSession, exports: Version, folder: str) -> str:
 def _analyse(star: StarSchema, tables: str, folder: str) -> None:
     output, source = VersionedFolder(star.spark, folder), f"{basename(tables)} in {star.calendar}"
     if _is_stale("analyse", output, source):
-        with output.draft(source=source, calendar=str(star.calendar)) as draft:
+        with always_splitting_hot_keys(star.spark), output.draft(source=source, calendar=str(star.calendar)) as draft:
             write_parquet_tables(star.spark, {query.__name__: query(star) for query in ANALYTICAL_QUERIES}, draft)
 
 

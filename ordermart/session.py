@@ -1,6 +1,7 @@
 """The Spark session that the command line and the tests use."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +48,19 @@ def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, s
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
+@contextmanager
+def always_splitting_hot_keys(spark: SparkSession) -> Iterator[None]:
+    """Turn `ALWAYS_SPLIT_HOT_KEYS` on for the block, unless the session's owner has chosen a value."""
+    added = unset_among(spark, {ALWAYS_SPLIT_HOT_KEYS: "true"})
+    for key, value in added.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

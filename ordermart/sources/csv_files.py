@@ -47,8 +47,11 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -
     return conform_schema(_parsed(read_records(spark, path, schema.names), schema), schema)
 
 
-def csv_export(spark: SparkSession, tables: NamedTables, folder: str) -> None:
-    """Write each table as CSV files with headers to `<folder>/<name>.csv`, which must not exist yet."""
+def csv_export(spark: SparkSession, tables: NamedTables, folder: str, compression: str | None = None) -> None:
+    """Write each table as CSV files with headers to `<folder>/<name>.csv`, which must not exist yet.
+
+    `compression` names one of Spark's codecs, such as 'gzip'. `csv_scan` knows it from the files' names.
+    """
 
     def export(name: str) -> None:
         tables[name].write.options(
@@ -56,7 +59,7 @@ def csv_export(spark: SparkSession, tables: NamedTables, folder: str) -> None:
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
             maxRecordsPerFile=MAX_ROWS_PER_FILE,
-        ).csv(csv_path(folder, name))
+        ).csv(csv_path(folder, name), compression=compression)
 
     run_for_each(spark, export, tables)
 

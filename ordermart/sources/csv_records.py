@@ -5,8 +5,9 @@ lines, by as many tasks as their size calls for. Where lines with an odd number
 counted across the splits, and each pair of them is put together again with the lines in between.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,12 +56,16 @@ def _lines_are_records(lines: DataFrame) -> bool:
 
 
 def _rejoined(lines: DataFrame) -> DataFrame:
-    """The lines are stored first, since a second scan could be split differently. A window holds one split."""
-    lines = materialize(lines, "csv-lines")
-    splits = lines.groupBy("file", "split").agg(F.sum("toggles").alias("own"), F.min("number").alias("first"))
-    before = F.sum("own").over(Window.partitionBy("file").orderBy("split")) - F.col("own")
-    located = lines.join(splits.withColumn("before", before), ["file", "split"])
-    so_far = F.col("before") + F.sum("toggles").over(Window.partitionBy("file", "split").orderBy("number"))
+    """Only the lines of records that span several are shuffled. Whole records stay in the task that read them."""
+    lines = _with_fixed_splits(lines.drop("like_header"))
+    by_split = lines.withColumn("task", F.spark_partition_id()).groupBy("file", "split", "task")
+    splits = by_split.agg(F.sum("toggles").alias("own"), F.min("number").alias("first"))
+    # A task may read splits of several files. Each split's shift turns the task's count into its file's.
+    in_file = F.sum("own").over(Window.partitionBy("file").orderBy("split"))
+    in_task = F.sum("own").over(Window.partitionBy("task").orderBy("first"))
+    shifts = materialize(splits.select("file", "split", "first", (in_file - in_task).alias("shift")), "csv-splits")
+    located = _with_toggles_in_task(lines).join(F.broadcast(shifts), ["file", "split"])
+    so_far = F.col("toggles_in_task") + F.col("shift")
     counted = located.withColumn("so_far", so_far).where((F.col("split") > 0) | (F.col("number") > F.col("first")))
 
     is_whole = (F.col("toggles") == 0) & (F.col("so_far") % 2 == 0)
@@ -70,3 +75,22 @@ def _rejoined(lines: DataFrame) -> DataFrame:
     stray_quote = F.raise_error(F.concat("file", F.lit(" has a quote inside an unquoted value.")))
     checked = F.when(F.col("record").rlike(_WELL_QUOTED), F.col("record")).otherwise(stray_quote)
     return counted.where(is_whole).select("record").union(joined.select(checked))
+
+
+def _with_fixed_splits(lines: DataFrame) -> DataFrame:
+    """A DataFrame cuts its files anew for each scan, by the cores and settings of the moment. Its RDD does so once."""
+    spark = lines.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema()), spark)
+
+
+def _with_toggles_in_task(lines: DataFrame) -> DataFrame:
+    """Add the running sum of `toggles` in each task, for which a window would shuffle and sort every line."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
+        for batch in batches:
+            toggles = batch["toggles"].to_numpy()
+            yield batch.append_column("toggles_in_task", pa.array(before + toggles.cumsum(), pa.int64()))
+            before += int(toggles.sum())
+
+    return lines.mapInArrow(add_up, f"{lines.schema.toNullable().toDDL()}, toggles_in_task bigint")

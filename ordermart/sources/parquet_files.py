@@ -30,11 +30,13 @@ def read_clean_tables(spark: SparkSession, folder: str, tables: Iterable[Table]
     return LazyTables(tables, scan)
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Write `rows` to a path that does not exist yet, and return them as read back from it."""
     # Rebalancing gathers each partition into few files, but splits one that is too large.
     writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-    writer.parquet(path)
+    (writer.option("compression", compression) if compression else writer).parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
@@ -44,15 +46,19 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def write_parquet_tables(
-    spark: SparkSession, tables: NamedTables, folder: str, partition_by: str | None = None
+    spark: SparkSession,
+    tables: NamedTables,
+    folder: str,
+    partition_by: str | None = None,
+    compression: str | None = None,
 ) -> NamedTables:
     """Write each table to `<folder>/<name>`, side by side, and return them as read back.
 
-    The tables that have the column `partition_by` are partitioned by it.
+    The tables that have the column `partition_by` are partitioned by it. `compression` defaults to the session's.
     """
 
     def write(name: str) -> DataFrame:
         rows = tables[name]
-        return write_parquet(rows, f"{folder}/{name}", partition_by if partition_by in rows.columns else None)
+        return write_parquet(rows, f"{folder}/{name}", partition_by if partition_by in rows.columns else None, compression)
 
     return dict(zip(tables, run_for_each(spark, write, tables), strict=True))

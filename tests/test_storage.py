@@ -19,6 +19,7 @@ from ordermart.sources.upsert_table import UpsertTable
 from ordermart.sources.versioned_folder import VersionedFolder
 from tests.comparison import assert_same_rows
 from tests.marketplaces import AWKWARD_TEXTS, frame
+from tests.test_scaling import descendants, executed
 
 SELLERS_HEADER = ",".join(SELLERS.raw_schema.names)
 PAIRS = "key string, value int"
@@ -76,6 +77,33 @@ def test_one_csv_file_gives_the_same_rows_at_any_split_size(spark, tmp_path, con
     assert len({row[-1] for row in read}) > 2 or split_bytes > len(text.getvalue())
 
 
+def sellers_with_line_breaks(folder: Path, every: int) -> tuple[str, list[tuple]]:
+    rows = [(f"s{n}", n, "one line" if n % every else "on\nthree\nlines", "NO") for n in range(1_000)]
+    text = io.StringIO()
+    csv.writer(text).writerows([SELLERS.raw_schema.names, *rows])
+    return csv_file(folder, text.getvalue()), rows
+
+
+def test_only_records_with_line_breaks_are_shuffled_and_no_line_is_stored(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4000"})
+    path, rows = sellers_with_line_breaks(tmp_path, every=500)
+    sellers = csv_scan(spark, path, SELLERS.raw_schema)
+    stages = [node for node in descendants(executed(sellers)) if node.nodeName() == "ShuffleQueryStage"]
+    assert sum(stage.shuffle().metrics().apply("shuffleRecordsWritten").value() for stage in stages) <= 6
+    assert spark.read.parquet(*sellers.inputFiles()).count() < 10
+    assert_same_rows(sellers.collect(), rows)
+
+
+def test_csv_records_stay_whole_over_files_batches_and_a_later_change_of_split_size(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "7001", "spark.sql.files.openCostInBytes": "0"})
+    configure({"spark.sql.files.maxPartitionNum": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    path, rows = sellers_with_line_breaks(tmp_path, every=1)
+    (tmp_path / "again.csv").write_bytes(Path(path).read_bytes())
+    sellers = csv_scan(spark, str(tmp_path), SELLERS.raw_schema)
+    configure({"spark.sql.files.maxPartitionBytes": "1234"})
+    assert_same_rows(sellers.collect(), rows * 2)
+
+
 def test_a_row_that_reads_like_the_header_is_kept(spark, tmp_path):
     path = csv_file(tmp_path, '"a",b\na,b\n\nc,d')
     assert_same_rows(csv_scan(spark, path).collect(), [("a", "b"), ("c", "d")])

@@ -20,6 +20,7 @@ from ordermart.plans.catalog import all_sql
 from ordermart.plans.inputs import open_clean
 from ordermart.plans.jobs import queries
 from ordermart.reports.analytics import ANALYTICAL_QUERIES
+from ordermart.session import ALWAYS_SPLIT_HOT_KEYS
 from ordermart.sources.csv_files import csv_export, read_clean_csv
 from ordermart.sources.parquet_files import read_raw_tables
 from ordermart.sources.table_sets import by_raw_name
@@ -259,6 +260,22 @@ def test_a_refresh_carries_on_after_a_stop_in_any_stage(spark, small_csv, small_
         assert_same_result(stored, duckdb_over(small_dir).sql(all_sql()[query.__name__]))
 
 
+def test_a_refresh_packs_its_copies_and_spares_shuffles_in_any_session(
+    spark, small_csv, namespace, tmp_path, monkeypatch
+):
+    def conditions(star):
+        seen.append((star.clean is not None, star.spark.conf.get(ALWAYS_SPLIT_HOT_KEYS)))
+        return star.spark.range(1)
+
+    seen, plain_session = [], spark.newSession()
+    monkeypatch.setattr(refresh, "ANALYTICAL_QUERIES", [conditions])
+    refresh.refresh(plain_session, small_csv, str(tmp_path), namespace)
+    for stage, suffixes in (("exports", ".csv.gz"), ("warehouse", ".zstd.parquet")):
+        assert {"".join(file.suffixes) for file in tmp_path.glob(f"{stage}/*/*_clean*/part-*")} == {suffixes}
+    assert seen == [(True, "true")]
+    assert plain_session.conf.get(ALWAYS_SPLIT_HOT_KEYS, None) is None
+
+
 def test_new_exports_replace_the_tables_unless_their_keys_are_broken(
     spark, small_csv, as_csv, store, namespace, tmp_path
 ):
