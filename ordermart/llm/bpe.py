@@ -150,19 +150,25 @@ class MinimumTrees:
         self._nodes[origins + path] = np.minimum.accumulate(values)
 
 
-def encode_documents(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def encode_documents(documents: DataFrame, tokenizer: Tokenizer, with_bytes: bool = False) -> DataFrame:
     """`doc_id`, `n_tokens` and `token_ids` of every row, whatever its id.
 
     A null or empty text has no tokens, and the spelling of a special token is ordinary text.
+
+    `with_bytes` adds the columns `packed_ids` and `decoded_bytes`, made from each small batch of ids in turn.
+    The functions of those names are for stored ids: on this result, they cost each task a second Python worker.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, limit=_TEXT_BYTES_AT_ONCE):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": tokenizer.encode(batch["text"].to_pylist())})
+            ids = tokenizer.encode(batch["text"].to_pylist())
+            as_bytes = {"packed_ids": _packed(ids), "decoded_bytes": tokenizer.decode(ids)} if with_bytes else {}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids, **as_bytes})
 
     texts = id_and_text(documents).withColumn("text", F.make_valid_utf8("text"))
-    encoded = texts.mapInArrow(encode, "doc_id long, token_ids array<int>")
-    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    added = ", packed_ids binary, decoded_bytes binary" if with_bytes else ""
+    encoded = texts.mapInArrow(encode, f"doc_id long, token_ids array<int>{added}")
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), *encoded.columns[1:])
 
 
 def decoded_bytes(token_ids: ColumnOrName, tokenizer: Tokenizer) -> Column:
@@ -176,9 +182,9 @@ def decoded_bytes(token_ids: ColumnOrName, tokenizer: Tokenizer) -> Column:
 
 def packed_ids(token_ids: ColumnOrName) -> Column:
     """Token ids as little-endian unsigned 32-bit integers, the form that training loaders map into memory."""
+    return F.arrow_udf(_packed, "binary")(token_ids)
 
-    def as_bytes(lists: pa.Array) -> pa.Array:
-        ids, bounds = from_lists(lists)
-        return pack(ids.to_numpy().astype("<i4", copy=False), bounds)
 
-    return F.arrow_udf(as_bytes, "binary")(token_ids)
+def _packed(lists: pa.Array) -> pa.Array:
+    ids, bounds = from_lists(lists)
+    return pack(ids.to_numpy().astype("<i4", copy=False), bounds)

@@ -8,7 +8,7 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm.bpe import Tokenizer, decoded_bytes, encode_documents, packed_ids
+from ordermart.llm.bpe import Tokenizer, encode_documents
 from ordermart.llm.decontamination import find_contamination
 from ordermart.llm.language_model import score_corpus
 from ordermart.llm.line_dedup import deduplicate_lines
@@ -77,12 +77,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokens_with_digests(documents: DataFrame) -> DataFrame:
     """The documents in the multilingual vocabulary, with digests of the ids and of what they decode to."""
-    tokenizer = Tokenizer.from_file()
-    return encode_documents(documents, tokenizer).select(
+    return encode_documents(documents, Tokenizer.from_file(), with_bytes=True).select(
         "doc_id",
         "n_tokens",
-        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(decoded_bytes("token_ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
         "token_ids",
     )
 

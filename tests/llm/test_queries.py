@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import struct
 import zlib
 from pathlib import Path
 
@@ -63,6 +64,20 @@ def test_per_document_work_needs_no_shuffle_and_no_python(spark, sample_dir, cap
     assert not any(step in plan for step in ("Exchange", "Python", "Arrow"))
 
 
+def test_tokens_and_both_digests_take_one_python_worker_per_task(spark, capsys):
+    tokens = queries.tokens_with_digests(corpus(spark, odd_rows()))
+    tokens.explain()
+    assert re.findall(r"\w*(?:Python|Arrow|Pandas)\w*", capsys.readouterr().out) == ["MapInArrow"]
+
+    def expected(doc_id, text, ids):
+        digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        return doc_id, len(ids), *digests, ids
+
+    doc_ids, texts = zip(*((doc_id, text or "") for doc_id, text in odd_rows()))
+    assert tokens.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids"]
+    assert_same_rows(tokens.collect(), map(expected, doc_ids, texts, Tokenizer.from_file().encode(texts).to_pylist()))
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     banner = prose(99, 12)
     removed = [
